@@ -120,7 +120,7 @@ class Advisor:
         return Outcome(np.ravel(q), (1 - alpha) ** _updates_per_pair(steps, self.rules), rows)
 
 
-def _draws(seeds: np.ndarray, count: int):
+def random_draws(seeds: np.ndarray, count: int):
     """For each 64-bit seed, a list of ``count`` random 30-bit numbers that depends on nothing else.
 
     This is the SplitMix64 generator (Steele, Lea and Flood, 2014), a thousand seeds at a time.
@@ -166,7 +166,7 @@ class Dyna:
         seen = [tuple(pair) for pair in np.argwhere(tables[2]).tolist()]
         rehearsals = [rehearsal(*pair) for pair in seen]
         moves = _rows(steps, (*_MOVE, "likely_state"))
-        for (state, action, reward, reached, likely), draws in zip(moves, _draws(steps["seed"], self.planning_updates)):
+        for (state, action, reward, reached, likely), draws in zip(moves, random_draws(steps["seed"], self.planning_updates)):
             q[state][action] += alpha * (reward + gamma * max(q[reached]) - q[state][action])
             place = bisect_left(seen, (state, action))
             if not leads_to[state][action]:

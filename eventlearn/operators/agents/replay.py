@@ -55,7 +55,8 @@ def _run_groups(
 
     if starts is None:
         return steps.groupBy(*group).applyInArrow(lambda group_steps: run(group_steps, None), full_schema)
-    return steps.groupBy(*group).cogroup(starts.groupBy(*group)).applyInArrow(run, full_schema)
+    # Renaming tells the two sides' columns apart where the starts were derived from the steps.
+    return steps.groupBy(*group).cogroup(starts.toDF(*starts.columns).groupBy(*group)).applyInArrow(run, full_schema)
 
 
 def _pass_ends_on(slot_rows: pa.Table) -> pa.Table:

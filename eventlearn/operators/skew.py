@@ -70,14 +70,15 @@ def lookup(
     broadcast. Otherwise ordinary keys take a shuffle join, while the rows of hot keys stay where
     they are and meet a broadcast of just those keys.
 
-    ``sample_from`` names a frame with the same keys that is cheaper to scan than ``rows``.
+    ``sample_from`` names a frame with the same keys that is cheaper to scan than ``rows``. A stream
+    cannot be sampled, so to split its hot keys, look up each micro-batch instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
     keys = list(keys)
     if table_rows is not None and table_rows <= BROADCAST_ROWS.get(rows.sparkSession):
         return rows.join(F.broadcast(table), keys, how)
-    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
+    hot = None if rows.isStreaming else find_hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return rows.join(table, keys, how)
     ordinary = hot.outside(rows).join(table, keys, how)

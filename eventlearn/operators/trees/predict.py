@@ -71,5 +71,5 @@ class Forest:
         def through_block(block_walks, block_nodes):
             return HeldNodes(block_nodes).advance(block_walks.select(schema.names), holds_start=True)
 
-        together = walks.groupBy(*block, "_copy").cogroup(nodes.groupBy(*block, "_copy"))
-        return together.applyInArrow(through_block, schema)
+        by_copy = [side.drop("_copies").groupBy(*block, "_copy") for side in (walks, nodes)]
+        return by_copy[0].cogroup(by_copy[1]).applyInArrow(through_block, schema)

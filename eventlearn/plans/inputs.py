@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlearn.operators.dictionary import Dictionary
-from eventlearn.sources import event_lines
+from eventlearn.sources import event_lines, svmlight
+from eventlearn.sources.folders import Scratch
+from eventlearn.sources.svmlight import Layout
 from eventlearn.sources.tables import read_table
 
 
@@ -27,3 +29,18 @@ def clinical(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered event files, parsed and judged."""
     return event_lines.parse_lines(read_table(spark, data_dir, "event_csv_lines"))
+
+
+def saved_examples(parsed: DataFrame, layout: Layout) -> DataFrame:
+    """Models read their examples many times, so SVMLight text is parsed once into a table of vectors."""
+    return Scratch(parsed.sparkSession).save(svmlight.examples(parsed, layout).drop("positions", "feature_values"))
+
+
+def examples(spark: SparkSession, data_dir: str, dataset: str, layout: Layout) -> DataFrame:
+    """The ``line_id``, ``label`` and ``features`` of the ``train`` or the ``validate`` table."""
+    return saved_examples(svmlight.parse_lines(read_table(spark, data_dir, f"svmlight_{dataset}"), layout), layout)
+
+
+def stored_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``tree_nodes``, with each model's id as the name of its ``tree``."""
+    return read_table(spark, data_dir, "tree_nodes").selectExpr("*", "string(model_id) AS tree")

@@ -28,16 +28,6 @@ def _parse_both(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame
     return svmlight.parse_lines(train.unionByName(validate), layout)
 
 
-def _saved_examples(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """Models read their examples many times, so the text is parsed once into a table of vectors."""
-    return Scratch(parsed.sparkSession).save(svmlight.examples(parsed, layout).drop("positions", "feature_values"))
-
-
-def load_examples(spark: SparkSession, data_dir: str, dataset: str, layout: Layout = Layout()) -> DataFrame:
-    """The ``line_id``, ``label`` and ``features`` of the ``train`` or the ``validate`` table."""
-    return _saved_examples(svmlight.parse_lines(read_table(spark, data_dir, f"svmlight_{dataset}"), layout), layout)
-
-
 def svmlight_read(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, layout: Layout = Layout()
 ) -> DataFrame:
@@ -57,8 +47,8 @@ def svmlight_rejects(spark: SparkSession, data_dir: str, layout: Layout = Layout
 
 
 def _classify(spark: SparkSession, data_dir: str, model: str, layout: Layout) -> DataFrame:
-    fitted = classifiers.fit(load_examples(spark, data_dir, "train", layout), model)
-    scored = fitted.transform(load_examples(spark, data_dir, "validate", layout))
+    fitted = classifiers.fit(inputs.examples(spark, data_dir, "train", layout), model)
+    scored = fitted.transform(inputs.examples(spark, data_dir, "validate", layout))
     return scored.withColumn("prediction", F.col("prediction").cast("int"))
 
 
@@ -89,7 +79,7 @@ def _compare(train_lines: DataFrame, validate_lines: DataFrame, quarantine: Outp
     for name, lines in (("train", train_lines), ("validate", validate_lines)):
         parsed = svmlight.parse_lines(lines, layout)
         quarantine.save(name, svmlight.malformed_lines(parsed))
-        examples.append(_saved_examples(parsed, layout))
+        examples.append(inputs.saved_examples(parsed, layout))
     return classifiers.evaluate(*examples, [Trial(model) for model in ESTIMATORS]).drop("c", "fold")
 
 
@@ -144,7 +134,7 @@ def logistic_coefficients(
 
     The id just below the first feature's holds the intercept.
     """
-    fitted = classifiers.fit(load_examples(spark, data_dir, "train", layout), "logistic")
+    fitted = classifiers.fit(inputs.examples(spark, data_dir, "train", layout), "logistic")
     weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
     table = spark.createDataFrame(enumerate(weights, layout.first_id - 1), "feature_id bigint, weight double")
     named = table.join(inputs.dictionary(spark, data_dir).entries, "feature_id", "left")
@@ -152,7 +142,7 @@ def logistic_coefficients(
 
 
 def _in_folds(spark: SparkSession, data_dir: str, folds: int, layout: Layout) -> DataFrame:
-    return load_examples(spark, data_dir, "train", layout).withColumn("fold", F.expr(f"int(pmod(line_id, {folds}))"))
+    return inputs.examples(spark, data_dir, "train", layout).withColumn("fold", F.expr(f"int(pmod(line_id, {folds}))"))
 
 
 def cross_validate_classifiers(
@@ -179,7 +169,7 @@ def tune_logistic(
     trials = [Trial("logistic", 10.0**exponent, fold) for exponent in set(c_exponents) for fold in range(folds)]
     cv_auc = dict(classifiers.evaluate(examples, examples, trials).groupBy("c").avg("auc").collect())
     best = max(sorted(c_exponents), key=lambda exponent: cv_auc.get(10.0**exponent) or 0.0)
-    validation = load_examples(spark, data_dir, "validate", layout)
+    validation = inputs.examples(spark, data_dir, "validate", layout)
     winner = classifiers.evaluate(examples, validation, [Trial("logistic", 10.0**best)]).first()
     n_train = examples.count()
     rows = [

@@ -14,6 +14,7 @@ from eventlearn.operators.trees.growth import Growth
 from eventlearn.operators.trees.level import NODE_FEATURE, Level, at_root, feature_stats, is_usable
 from eventlearn.operators.trees.predict import Forest
 from eventlearn.operators.trees.sparse import grow_sparse
+from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
 from eventlearn.sources.folders import Output, Scratch
 from eventlearn.sources.svmlight import Layout
@@ -41,11 +42,6 @@ def _segment_roots(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
     return at_root(_samples(spark, data_dir, width), _segment_tree())
 
 
-def stored_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``tree_nodes``, with each model's id as the name of its ``tree``."""
-    return read_table(spark, data_dir, "tree_nodes").withColumn("tree", F.expr("string(model_id)"))
-
-
 def _through_every_model(points: DataFrame, table: DataFrame) -> DataFrame:
     models = table.select("tree").distinct().limit(MAX_STORED_MODELS + 1).collect()
     if len(models) > MAX_STORED_MODELS:
@@ -156,13 +152,13 @@ def tree_leaf_size_validation(
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every query point with each stored tree, and name the leaf that it reaches."""
     points = read_table(spark, data_dir, "regression_points").select("point_id", "features")
-    predicted = _through_every_model(points, stored_trees(spark, data_dir))
+    predicted = _through_every_model(points, inputs.stored_trees(spark, data_dir))
     return predicted.selectExpr(_MODEL_ID, "point_id", "leaf_row_no", "prediction")
 
 
 def tree_leaf_errors(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Check each stored tree against the samples, leaf by leaf. ``mean_y`` is the leaf's refitted value."""
-    table = stored_trees(spark, data_dir)
+    table = inputs.stored_trees(spark, data_dir)
     predicted = _through_every_model(_samples(spark, data_dir, width).drop("segment_id"), table)
     reached = predicted.groupBy("tree", F.col("leaf_row_no").alias("row_no")).agg(
         F.expr("count(*) AS n"), F.expr("avg(y) AS mean_y"), F.expr("sqrt(avg(pow(y - prediction, 2))) AS rmse")
@@ -175,7 +171,7 @@ def tree_node_paths(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Import the stored trees as ``nodes``, giving each reachable node its path, parent and leaf count."""
-    nodes = preorder.with_leaf_counts(preorder.with_paths(stored_trees(spark, data_dir)))
+    nodes = preorder.with_leaf_counts(preorder.with_paths(inputs.stored_trees(spark, data_dir)))
     imported = nodes.selectExpr(_MODEL_ID, "row_no", "path", "length(path) AS depth", "parent_row_no", "n_leaves")
     return Output(spark, out_dir, overwrite).save("nodes", imported)
 

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.operators import classifiers, metrics
 from eventlearn.operators.trees.predict import Forest
-from eventlearn.plans.models import load_examples
-from eventlearn.plans.trees import stored_trees
+from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
 from eventlearn.sources.folders import write_once
 from eventlearn.sources.store import Commit, Store, Table
@@ -45,7 +44,7 @@ def stream_classifier_scoring(
     store = Store(spark, out_dir, [SCORES, QUARANTINE])
 
     def train(path: str) -> None:
-        classifiers.fit(load_examples(spark, data_dir, "train", layout), "logistic").save(path)
+        classifiers.fit(inputs.examples(spark, data_dir, "train", layout), "logistic").save(path)
 
     model = LogisticRegressionModel.load(write_once(spark, f"{store.root}/model", train))
 
@@ -64,7 +63,7 @@ def stream_tree_predict(
 ) -> DataFrame:
     """Estimate arriving query points with one stored tree: by default the largest, ties to the lowest id."""
     store = Store(spark, out_dir, [PREDICTIONS])
-    trees = stored_trees(spark, data_dir)
+    trees = inputs.stored_trees(spark, data_dir)
     if model_id is None:
         largest = trees.groupBy("model_id").count().orderBy(F.desc("count"), "model_id").first()
         if largest is None:
