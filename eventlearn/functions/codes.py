@@ -4,25 +4,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Diagnoses and drugs are summed, lab tests are counted. A marker may stand anywhere in the code.
-KIND_MARKERS = {"sum": "DIAG|DRUG", "count": "LAB"}
+KIND_MARKERS = {"sum": ("DIAG", "DRUG"), "count": ("LAB",)}
 
 
-def has_kind(code: Column | str, kind: str) -> Column:
+def has_kind(code: str, kind: str) -> Column:
     """Whether the code is totalled in this way. A null code has no kind."""
-    return F.coalesce(F.regexp_like(code, F.lit(KIND_MARKERS[kind])), F.lit(False))
+    marked = " OR ".join(f"contains({code}, '{marker}')" for marker in KIND_MARKERS[kind])
+    return F.expr(f"({marked}) IS TRUE")
 
 
-def has_class(code: Column | str) -> Column:
+def has_class(code: str) -> Column:
     return has_kind(code, "sum") | has_kind(code, "count")
 
 
-def has_two_classes(code: Column | str) -> Column:
+def has_two_classes(code: str) -> Column:
     return has_kind(code, "sum") & has_kind(code, "count")
 
 
-def kinds(code: Column | str) -> Column:
+def kinds(code: str) -> Column:
     """The list of ways in which the code is totalled: none, one or both."""
-    return F.array_compact(F.array(*[F.when(has_kind(code, kind), kind) for kind in KIND_MARKERS]))
+    return F.concat(*[F.when(has_kind(code, kind), F.lit([kind])).otherwise(F.array()) for kind in KIND_MARKERS])
 
 
 def amount() -> Column:

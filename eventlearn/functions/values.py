@@ -15,6 +15,15 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """The same value, for a ``select`` or ``withColumn`` whose result is filtered on later.
+
+    Spark pushes a filter below a projection by pasting the column's whole expression into it, once
+    per mention. It cannot do so with a generator, and this one always generates exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text, not just a part of it, fits the pattern."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
@@ -47,7 +56,7 @@ def parse_id(text: Column | str) -> Column:
 def six_decimals(number: Column) -> Column:
     """Print like C's ``%.6f``: the double's exact value, rounded half to even.
 
-    ``format_string`` rounds the shortest decimal form half up instead, and so prints 1/128 as
+    ``format_string`` takes the shortest decimal form half up instead, and so prints 1/128 as
     0.007813. ``format_number`` is exact until a double has fewer than six decimals of precision;
     from there to the end of the bigint range, the whole part and the fraction are printed apart.
     """

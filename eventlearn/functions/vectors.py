@@ -10,7 +10,7 @@ def sparse_vector(width: int, positions: Column, values: Column) -> Column:
     """A sparse vector from ascending zero-based positions and their values.
 
     ``array_to_vector`` only makes dense vectors and a struct cannot be cast to a vector, but the
-    JSON reader accepts a vector's stored form. Doubles survive the round trip exactly.
+    JSON reader accepts a vector's stored form. Doubles come through exactly.
     """
     stored = F.struct(
         F.lit(0).alias("type"), F.lit(width).alias("size"), positions.alias("indices"), values.alias("values")

@@ -11,17 +11,16 @@ from eventlearn.operators.agents import log, model, replay
 from eventlearn.operators.agents.rules import AGENT, CELL, Rules
 from eventlearn.operators.skew import lookup
 from eventlearn.sources.store import Commit, Store, Table
+from eventlearn.sources.tables import SCHEMAS
 
-_STEP = "agent_id bigint, seq bigint, episode bigint, state_no int, action_no int, reward double, received_at timestamp_ntz"
+_STEP = SCHEMAS["agent_observations"]
 _CELL = "agent_id bigint, state_no int, action_no int"
 
 # Each agent's last applied step: how far its log was read, and where its next transition starts.
 PROGRESS = Table("progress", _STEP, key=("agent_id",))
 LATE_STEPS = Table("late_steps", _STEP, key=("agent_id", "seq"))
 Q_VALUES = Table("q_values", f"{_CELL}, q double, updates bigint", key=tuple(CELL))
-ACTIONS = Table(
-    "actions", f"{_CELL}, seq bigint, q double, best_action int, state_value double"
-)
+ACTIONS = Table("actions", f"{_CELL}, seq bigint, q double, best_action int, state_value double")
 MODEL = Table(
     "model", f"{_CELL}, n bigint, next_state int, expected_reward double, counts map<int, bigint>", key=tuple(CELL)
 )
@@ -64,7 +63,7 @@ class Increment:
             F.expr("sum(reward_share) AS reward_new"),
             F.expr("map_from_entries(collect_list(struct(next_state, n))) AS counts_new"),
         )
-        merged = news.join(self._store.read(MODEL), CELL, "left").selectExpr(
+        merged = news.join(self._of_agents(self._store.read(MODEL)), CELL, "left").selectExpr(
             *CELL,
             "zeroifnull(n) + n_new AS n",
             f"zeroifnull(expected_reward) * pow({1 - self._rules.alpha}D, n_new) + reward_new AS expected_reward",

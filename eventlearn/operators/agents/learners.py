@@ -165,8 +165,8 @@ class Dyna:
 
         seen = [tuple(pair) for pair in np.argwhere(tables[2]).tolist()]
         rehearsals = [rehearsal(*pair) for pair in seen]
-        moves = _rows(steps, (*_MOVE, "likely_state"))
-        for (state, action, reward, reached, likely), draws in zip(moves, random_draws(steps["seed"], self.planning_updates)):
+        moves = zip(_rows(steps, (*_MOVE, "likely_state")), random_draws(steps["seed"], self.planning_updates))
+        for (state, action, reward, reached, likely), draws in moves:
             q[state][action] += alpha * (reward + gamma * max(q[reached]) - q[state][action])
             place = bisect_left(seen, (state, action))
             if not leads_to[state][action]:

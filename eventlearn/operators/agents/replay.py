@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 
 from eventlearn.operators.agents import model
 from eventlearn.operators.agents.learners import Advisor, Columns, Dyna, Learner, Outcome, QTables
-from eventlearn.operators.agents.rules import AGENT, CELL, Rules
+from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, Rules
 from eventlearn.operators.ordered import SLICE, find_cuts
-from eventlearn.settings import UPDATES_PER_TASK
+from eventlearn.settings import ROWS_PER_TASK, UPDATES_PER_TASK
 from eventlearn.sources.folders import Scratch
 
 # A start that changes by less than this, relative to its size, differs only by floating-point noise.
@@ -105,7 +105,8 @@ def replay(
     """
     spark = steps.sparkSession
     steps = steps.select(*AGENT, "seq", *learner.inputs)
-    steps_per_task = max(1, UPDATES_PER_TASK.get(spark) // learner.updates_per_step)
+    # Slicing repeats work, so a log is left whole for longer than other groups, within bounds of memory and time.
+    steps_per_task = min(4 * ROWS_PER_TASK.get(spark), UPDATES_PER_TASK.get(spark) // learner.updates_per_step or 1)
     cuts = find_cuts(steps if sample_from is None else sample_from, AGENT, ["seq"], steps_per_task)
     group = AGENT
     if cuts is not None:
@@ -168,7 +169,7 @@ def advise(
     """
     steps = linked_steps.fillna({"state_no": -1, "action_no": -1, "reward": 0.0})
     advice = replay(steps, Advisor(rules), _as_slots(start, rules), sample_from).drop("last_seq")
-    return advice.withColumns({name: F.expr(f"IF(state_no < 0, NULL, {name})") for name in ("action_no", "q", "state_no")})
+    return advice.withColumns({name: F.expr(f"IF(state_no < 0, NULL, {name})") for name in (*PAIR, "q")})
 
 
 def dyna_q_tables(moves: DataFrame, rules: Rules = Rules(), planning_updates: int = 99, seed: int = 1) -> DataFrame:

@@ -1,6 +1,5 @@
 """The four mortality classifiers, trained with MLlib on sparse, unscaled vectors."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,8 +27,8 @@ ESTIMATORS: dict[str, Callable[[float], Estimator]] = {
 }
 LINEAR_MODELS = ("logistic", "svm")
 
-# A gradient over fewer sparse rows than this takes less time than starting the task.
-_MIN_LINEAR_ROWS_PER_TASK = 20_000
+# MLlib's trees hold every row densely, some 13 kB at the usual width, so partitions stay this small.
+_ROWS_PER_PARTITION = 20_000
 
 # A fit alternates between short jobs and solver steps, so several at once keep the executors busy.
 CONCURRENT_FITS = 12
@@ -48,7 +47,7 @@ class Trial:
 def _cached(examples: DataFrame) -> Iterator[DataFrame]:
     """The examples in memory, spread evenly over enough partitions for every core."""
     spark = examples.sparkSession
-    n_partitions = max(spark.sparkContext.defaultParallelism, examples.count() // ROWS_PER_TASK.get(spark))
+    n_partitions = max(spark.sparkContext.defaultParallelism, examples.count() // _ROWS_PER_PARTITION)
     cached = examples.repartition(n_partitions).persist()
     try:
         yield cached
@@ -57,18 +56,21 @@ def _cached(examples: DataFrame) -> Iterator[DataFrame]:
 
 
 def _fit_one(examples: DataFrame, trial: Trial) -> tuple[Model, int]:
+    spark = examples.sparkSession
     rows = examples if trial.fold is None else examples.where(f"fold <> {trial.fold}")
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError(f"There are no training examples for {trial}")
     is_linear = trial.model in LINEAR_MODELS
     if is_linear:
-        rows = rows.coalesce(1 + math.ceil(n_rows / _MIN_LINEAR_ROWS_PER_TASK))
+        # A gradient over sparse rows is so cheap that fewer, larger tasks finish sooner.
+        busy_cores = min(spark.sparkContext.defaultParallelism, 3 + n_rows // _ROWS_PER_PARTITION)
+        rows = rows.coalesce(max(busy_cores, n_rows // ROWS_PER_TASK.get(spark)))
     fitted = ESTIMATORS[trial.model](1 / (trial.c * n_rows)).fit(rows)
     if is_linear:
         # The training summary holds the session. It would travel with every scoring task, and
         # fails to serialize once anything in that session has used an Observation.
-        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
+        fitted._java_obj.setSummary(spark._jvm.scala.Option.empty())
     return fitted, n_rows
 
 

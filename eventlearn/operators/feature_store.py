@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventlearn.operators import cohort, features
 from eventlearn.operators.cohort import Horizon
 from eventlearn.operators.dictionary import Dictionary
+from eventlearn.operators.skew import lookup
 from eventlearn.sources.store import Commit, Store, Table
 
 PATIENTS = Table(
@@ -49,5 +50,6 @@ def merge_records(
     dated = features.amounts(events, dictionary).where("event_date IS NOT NULL")
     daily = dated.groupBy(*features.FEATURE, "event_date").agg(F.expr("sum(amount) AS amount"))
     history = store.read(HISTORY).unionByName(commit.append(HISTORY, daily))
-    in_window = cohort.keep_window(history, affected.select("patient_id", "index_date"), horizon)
+    index = affected.select("patient_id", "index_date")
+    in_window = lookup(history, index, cohort.PATIENT, table_rows=index.count()).where(horizon.in_window())
     commit.upsert(FEATURES, features.total(in_window), clear=affected if store.version else None)

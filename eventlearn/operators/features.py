@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.functions import codes
 from eventlearn.functions.statistics import sparse_correlation
-from eventlearn.functions.values import is_finite
+from eventlearn.functions.values import computed_once, is_finite
 from eventlearn.operators import cohort
 from eventlearn.operators.cohort import Horizon
 from eventlearn.operators.dictionary import Dictionary
@@ -25,8 +25,9 @@ def amounts(events: DataFrame, dictionary: Dictionary) -> DataFrame:
 
     Events without a finite value, with an unknown code or in no class add nothing.
     """
-    encoded = dictionary.encode_by_kind(cohort.with_dates(events).where(is_finite("event_value")))
-    return encoded.select(*FEATURE, "event_date", codes.amount().alias("amount"))
+    encoded = cohort.with_dates(dictionary.encode_by_kind(events.where(is_finite("event_value"))))
+    date = computed_once(F.col("event_date"))
+    return encoded.select(*FEATURE, date.alias("event_date"), codes.amount().alias("amount"))
 
 
 def total(event_amounts: DataFrame, *carried: str) -> DataFrame:

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlearn.functions.values import computed_once
 from eventlearn.operators.skew import find_hot_keys
 from eventlearn.settings import ROWS_PER_TASK
 from eventlearn.sources.folders import Scratch, checkpoint
@@ -22,6 +23,13 @@ SLICE = "_slice"
 MAX_CUTS = 200_000
 
 
+def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join a broadcast table. As in a window, the null key is a group like any other."""
+    renamed = {key: f"_own_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {own}" for key, own in renamed.items()))
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same, "left").drop(*renamed.values())
+
+
 @dataclass(frozen=True)
 class Cuts:
     """For each hot group, the sorted positions at which a new slice begins; at most ``limit`` in all."""
@@ -33,13 +41,13 @@ class Cuts:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``: 0 in a group that is not cut, and rising from 1 along a group that is."""
-        position = f"struct({', '.join(self.order)})"
-        found = rows.join(F.broadcast(self.table), self.keys, "left").withColumn(SLICE, F.lit(0))
+        position = f"struct({', '.join(self.order)}) AS _position"
+        found = _attach(rows, self.table, self.keys).selectExpr("*", position, "0 AS _passed")
         # A binary search for the number of cuts at or before the row, one bit at a time.
         for step in (1 << bit for bit in reversed(range(self.limit.bit_length()))):
-            passed = f"get(_cuts, {SLICE} + {step - 1}) <= {position}"
-            found = found.withColumn(SLICE, F.expr(f"{SLICE} + IF({passed}, {step}, 0)"))
-        return found.select(*rows.columns, F.expr(f"IF(_cuts IS NULL, 0L, {SLICE} + 1) AS {SLICE}"))
+            further = f"_passed + IF(get(_cuts, _passed + {step - 1}) <= _position, {step}, 0)"
+            found = found.withColumn("_passed", F.expr(further))
+        return found.select(*rows.columns, computed_once(F.expr("IF(_cuts IS NULL, 0L, _passed + 1)")).alias(SLICE))
 
 
 def find_cuts(
@@ -130,7 +138,7 @@ def over_earlier_rows(
     carried = summaries.select(
         *keys, SLICE, *[c.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, c in columns.items()]
     )
-    joined = within(sliced, [*keys, SLICE]).join(F.broadcast(carried), [*keys, SLICE], "left")
+    joined = _attach(within(sliced, [*keys, SLICE]), carried, [*keys, SLICE])
     return joined.select(*rows.columns, *[c.combine(name, f"_{name}").alias(name) for name, c in columns.items()])
 
 

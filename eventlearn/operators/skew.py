@@ -18,6 +18,9 @@ MAX_HOT_KEYS = 10_000
 # How many rows of a key that just fills a task the sample is expected to catch.
 _SAMPLED_PER_TASK = 20
 
+# Input with fewer stored bytes than this per row of a single task is not worth sampling: 4 MB by default.
+_SMALL_BYTES_PER_ROW = 16
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -37,14 +40,27 @@ class HotKeys:
         return rows.join(F.broadcast(self.keys), same, how)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which starts from the sizes of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if their files are too few or small to occupy the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys | None:
     """The keys with more rows than one task should take, or None if there are none.
 
-    Runs one job over a small sample of the key columns. The sample only decides which route a key
-    takes; every route processes all of its rows.
+    Runs one job over a small sample of the key columns, unless the whole input is small. The sample
+    only decides which route a key takes; every route processes all of its rows.
     """
     spark = rows.sparkSession
     rows_per_task = rows_per_task or ROWS_PER_TASK.get(spark)
+    if _estimated_bytes(rows) < _SMALL_BYTES_PER_ROW * min(rows_per_task, ROWS_PER_TASK.get(spark)):
+        return None
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     counts = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
     largest = counts.where(f"count > {fraction * rows_per_task}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)

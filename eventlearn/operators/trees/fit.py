@@ -1,6 +1,5 @@
 """Grow whole trees: large nodes level by level across the cluster, small ones each in one task."""
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,21 +16,27 @@ def _finish_small_nodes(level: Level, growth: Growth, subtree_rows: int) -> Data
     if level.largest > subtree_rows:
         rows = level.rows_of(level.nodes.where(f"n <= {subtree_rows}").select(*NODE))
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, level.n_rows // (4 * subtree_rows))
-    by_node = rows.repartition(n_tasks, *NODE).groupBy(*NODE)
+    # Ranges even out the rows per task, where hashing a few large nodes would let them collide.
+    by_node = rows.repartitionByRange(n_tasks, *NODE).groupBy(*NODE)
     return by_node.applyInArrow(lambda node_rows: grow_subtree(node_rows, growth), NODE_SCHEMA)
 
 
+def _default_subtree_rows(roots: Level) -> int:
+    """A third of the input, within what is worth a task and what fits one, and never all of it."""
+    most = ROWS_PER_TASK.get(roots.rows.sparkSession)
+    return max(1, min(max(roots.n_rows // 3, most // 8), most, roots.n_rows - 1))
+
+
 def grow(rows: DataFrame, growth: Growth = Growth(), subtree_rows: int | None = None) -> DataFrame:
     """Grow every tree whose root holds some of ``rows``, and return all nodes.
 
     A node with at most ``subtree_rows`` rows is shuffled to one task, which grows the rest of its
-    subtree. By default that is what a task should take, but never more than a third of the input.
-    Balanced trees thus need about log2(rows / subtree_rows) distributed levels, and each row is
-    shuffled once. Every level is written to the shared folder and deleted when the next is done.
+    subtree. Balanced trees thus need about log2(rows / subtree_rows) distributed levels, and each
+    row is shuffled once. Every level is written to the shared folder and deleted after the next.
     """
     scratch = Scratch(rows.sparkSession)
     level = Level(rows)
-    subtree_rows = subtree_rows or min(ROWS_PER_TASK.get(rows.sparkSession), math.ceil(level.n_rows / 3) or 1)
+    subtree_rows = subtree_rows or _default_subtree_rows(level)
     nodes = []
     while level is not None:
         if level.smallest <= subtree_rows:

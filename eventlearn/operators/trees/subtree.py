@@ -11,26 +11,29 @@ from eventlearn.operators.trees.growth import TIE, Growth
 
 
 def _choose_features(x: np.ndarray, y: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run of rows, the candidate most correlated with ``y``, or -1 if there is none."""
+    """For each run of samples, the candidate most correlated with ``y``, or -1 if there is none.
+
+    ``x`` has one row per feature, and NaN wherever a reading is not finite.
+    """
 
     def total(values):
         return np.add.reduceat(values, starts)
 
-    def spread(per_run):
-        return np.repeat(per_run, sizes, axis=0)
-
-    finite = np.isfinite(x)
-    x = np.where(finite, x, 0.0)
-    n_at_top = total((x == spread(np.maximum.reduceat(x, starts))).astype(np.int32))
-    candidate = np.logical_and.reduceat(finite, starts) & (2 * n_at_top <= sizes[:, None])
+    def centred(values):
+        return values - np.repeat(total(values) / sizes, sizes)
 
+    strength = np.empty((len(x), len(sizes)))
     with np.errstate(all="ignore"):
-        dx = x - spread(total(x) / sizes[:, None])
-        dy = (y - spread(total(y) / sizes))[:, None]
-        r = total(dx * dy) / (np.sqrt(total(dx * dx)) * np.sqrt(total(dy * dy)))
-    strength = np.where(candidate, np.nan_to_num(np.abs(r), posinf=0.0), -1.0)
-    winner = (strength.max(axis=1, keepdims=True) - strength <= TIE).argmax(axis=1)
-    return np.where(candidate.any(axis=1), winner, -1)
+        dy = centred(y)
+        y_spread = np.sqrt(total(dy * dy))
+        for feature, readings in enumerate(x):
+            top = np.maximum.reduceat(readings, starts)
+            is_candidate = ~np.isnan(top) & (2 * total(readings == np.repeat(top, sizes)) <= sizes)
+            dx = centred(readings)
+            r = total(dx * dy) / (np.sqrt(total(dx * dx)) * y_spread)
+            strength[feature] = np.where(is_candidate, np.where(np.isfinite(r), np.abs(r), 0.0), -1.0)
+    best = strength.max(axis=0)
+    return np.where(best >= 0, (best - strength <= TIE).argmax(axis=0), -1)
 
 
 def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
@@ -38,6 +41,7 @@ def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
     tree, paths = rows["tree"][0], [rows["path"][0].as_py()]
     y = rows["y"].to_numpy()
     x = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
+    x = np.where(np.isfinite(x), x, np.nan).T.copy()
     sizes = np.array([len(y)])
     depths = []
     while paths:
@@ -47,7 +51,7 @@ def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
         splits = (feature >= 0) & varied & (sizes > growth.leaf_size) & growth.allows_split_at(len(paths[0]))
 
         node = np.repeat(np.arange(len(sizes)), sizes)
-        reading = np.where(splits[node], x[np.arange(len(y)), feature[node]], 0.0)
+        reading = np.where(splits[node], x[feature[node], np.arange(len(y))], 0.0)
         order = np.lexsort((reading, node))
         lower, upper = reading[order[starts + (sizes - 1) // 2]], reading[order[starts + sizes // 2]]
         halfway = np.maximum(lower / 2 + upper / 2, lower)
@@ -66,9 +70,9 @@ def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
             )
         )
 
-        n_left = np.add.reduceat((reading <= threshold[node]).astype(np.int64), starts)
+        n_left = np.add.reduceat(reading <= threshold[node], starts)
         sizes = np.column_stack([n_left, sizes - n_left])[splits].ravel()
         paths = [path + side for path, split in zip(paths, splits) if split for side in "LR"]
         remaining = order[splits[node]]
-        x, y = x[remaining], y[remaining]
+        x, y = x.take(remaining, axis=1), y[remaining]
     return pa.concat_tables(depths)

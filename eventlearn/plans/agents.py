@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventlearn.operators.agents import log, model, planning, policy, replay
 from eventlearn.operators.agents.incremental import PROGRESS, Q_VALUES, Increment
 from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, TIE, Rules
-from eventlearn.sources.folders import Output, Scratch
+from eventlearn.sources.folders import Output, Scratch, scratch_scope
 from eventlearn.sources.store import Store
 from eventlearn.sources.tables import read_table
 
@@ -27,6 +27,7 @@ def _pooled_successors(spark: SparkSession, data_dir: str, rules: Rules) -> Data
     return model.successors(_saved_transitions(spark, data_dir, rules), [], rules)
 
 
+@scratch_scope()
 def rl_transitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, rules: Rules = Rules()
 ) -> DataFrame:
@@ -72,6 +73,7 @@ def rl_likely_successor(spark: SparkSession, data_dir: str, rules: Rules = Rules
     return model.summarize(edges, AGENT).select(*CELL, "next_state", "next_state_last_seen")
 
 
+@scratch_scope()
 def rl_q_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, rules: Rules = Rules()
 ) -> DataFrame:
@@ -125,6 +127,7 @@ def rl_dyna_replay(
     return replay.dyna_q_tables(_saved_transitions(spark, data_dir, rules), rules, planning_updates, seed)
 
 
+@scratch_scope()
 def rl_learn_and_plan(
     spark: SparkSession,
     data_dir: str,
@@ -146,6 +149,7 @@ def rl_learn_and_plan(
     return out.save("policy", policy.greedy(planned, AGENT, rules, TIE))
 
 
+@scratch_scope()
 def rl_plan(
     spark: SparkSession,
     data_dir: str,

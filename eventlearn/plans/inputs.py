@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlearn.operators.dictionary import Dictionary
+from eventlearn.operators.skew import use_all_cores
 from eventlearn.sources import event_lines, svmlight
 from eventlearn.sources.folders import Scratch
 from eventlearn.sources.svmlight import Layout
@@ -31,6 +32,11 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_lines.parse_lines(read_table(spark, data_dir, "event_csv_lines"))
 
 
+def svmlight_lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    """The raw lines of the ``train`` or the ``validate`` table."""
+    return use_all_cores(read_table(spark, data_dir, f"svmlight_{dataset}"))
+
+
 def saved_examples(parsed: DataFrame, layout: Layout) -> DataFrame:
     """Models read their examples many times, so SVMLight text is parsed once into a table of vectors."""
     return Scratch(parsed.sparkSession).save(svmlight.examples(parsed, layout).drop("positions", "feature_values"))
@@ -38,7 +44,7 @@ def saved_examples(parsed: DataFrame, layout: Layout) -> DataFrame:
 
 def examples(spark: SparkSession, data_dir: str, dataset: str, layout: Layout) -> DataFrame:
     """The ``line_id``, ``label`` and ``features`` of the ``train`` or the ``validate`` table."""
-    return saved_examples(svmlight.parse_lines(read_table(spark, data_dir, f"svmlight_{dataset}"), layout), layout)
+    return saved_examples(svmlight.parse_lines(svmlight_lines(spark, data_dir, dataset), layout), layout)
 
 
 def stored_trees(spark: SparkSession, data_dir: str) -> DataFrame:

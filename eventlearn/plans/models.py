@@ -6,6 +6,8 @@ Only well-formed SVMLight lines are used. Absent features are 0, and nothing is
 import datetime
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from eventlearn.functions.vectors import sparse_vector
 from eventlearn.operators import classifiers, features, metrics
 from eventlearn.operators.classifiers import ESTIMATORS, Trial, positive_score
 from eventlearn.operators.cohort import Horizon
+from eventlearn.operators.skew import use_all_cores
 from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
 from eventlearn.sources.folders import Output, Scratch
@@ -22,7 +25,7 @@ from eventlearn.sources.tables import read_table
 
 def _parse_both(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     train, validate = (
-        read_table(spark, data_dir, f"svmlight_{name}").selectExpr(f"'{name}' AS dataset", "*")
+        inputs.svmlight_lines(spark, data_dir, name).selectExpr(f"'{name}' AS dataset", "*")
         for name in ("train", "validate")
     )
     return svmlight.parse_lines(train.unionByName(validate), layout)
@@ -77,7 +80,7 @@ def classify_gbt(spark: SparkSession, data_dir: str, layout: Layout = Layout())
 def _compare(train_lines: DataFrame, validate_lines: DataFrame, quarantine: Output, layout: Layout) -> DataFrame:
     examples = []
     for name, lines in (("train", train_lines), ("validate", validate_lines)):
-        parsed = svmlight.parse_lines(lines, layout)
+        parsed = svmlight.parse_lines(use_all_cores(lines), layout)
         quarantine.save(name, svmlight.malformed_lines(parsed))
         examples.append(inputs.saved_examples(parsed, layout))
     return classifiers.evaluate(*examples, [Trial(model) for model in ESTIMATORS]).drop("c", "fold")
@@ -135,8 +138,9 @@ def logistic_coefficients(
     The id just below the first feature's holds the intercept.
     """
     fitted = classifiers.fit(inputs.examples(spark, data_dir, "train", layout), "logistic")
-    weights = [fitted.intercept, *fitted.coefficients.toArray().tolist()]
-    table = spark.createDataFrame(enumerate(weights, layout.first_id - 1), "feature_id bigint, weight double")
+    weights = np.r_[fitted.intercept, fitted.coefficients.toArray()]
+    feature_ids = layout.first_id - 1 + np.arange(len(weights))
+    table = spark.createDataFrame(pa.table({"feature_id": feature_ids, "weight": weights}))
     named = table.join(inputs.dictionary(spark, data_dir).entries, "feature_id", "left")
     return Output(spark, out_dir, overwrite).save("weights", named.select("feature_id", "event_id", "weight"))
 
@@ -167,16 +171,15 @@ def tune_logistic(
     """
     examples = _in_folds(spark, data_dir, folds, layout)
     trials = [Trial("logistic", 10.0**exponent, fold) for exponent in set(c_exponents) for fold in range(folds)]
-    cv_auc = dict(classifiers.evaluate(examples, examples, trials).groupBy("c").avg("auc").collect())
-    best = max(sorted(c_exponents), key=lambda exponent: cv_auc.get(10.0**exponent) or 0.0)
+    by_c = classifiers.evaluate(examples, examples, trials).groupBy("c")
+    scores = Scratch(spark).save(by_c.agg(F.sum("n").alias("n_train"), F.avg("auc").alias("cv_auc")))
+    best = scores.orderBy(F.desc("cv_auc"), "c").first()
+
     validation = inputs.examples(spark, data_dir, "validate", layout)
-    winner = classifiers.evaluate(examples, validation, [Trial("logistic", 10.0**best)]).first()
-    n_train = examples.count()
-    rows = [
-        (exponent, n_train, cv_auc.get(10.0**exponent), exponent == best, winner.auc if winner and exponent == best else None)
-        for exponent in sorted(set(c_exponents))
-    ]
-    return spark.createDataFrame(rows, "c_exponent int, n_train bigint, cv_auc double, is_best boolean, validate_auc double")
+    winner = classifiers.evaluate(examples, validation, [Trial("logistic", best.c)])
+    return scores.join(winner.selectExpr("c", "auc AS validate_auc"), "c", "left").selectExpr(
+        "int(round(log10(c))) AS c_exponent", "n_train", "cv_auc", f"c = {best.c}D AS is_best", "validate_auc"
+    )
 
 
 def score_living_patients(
@@ -191,7 +194,7 @@ def score_living_patients(
     """
     events, notices, dictionary = inputs.clinical(spark, data_dir)
     scratch = Scratch(spark)
-    last_id = dictionary.entries.agg(F.max("feature_id")).first()[0]
+    last_id = dictionary.entries.agg(F.max("feature_id")).first()[0] or 0
 
     def as_vectors(scaled: DataFrame, keys: Sequence[str]) -> DataFrame:
         # The sum and the count of one code are separate inputs of the model.
@@ -200,7 +203,7 @@ def score_living_patients(
         return features.nest(placed, keys).select(*keys, vector.alias("features"))
 
     raw = scratch.save(features.training_features(events, notices, dictionary, horizon))
-    divisors = scratch.save(dictionary.entries.join(features.maxima(raw), "feature_id", "left").fillna({"max_value": 0}))
+    divisors = scratch.save(dictionary.entries.join(features.maxima(raw), "feature_id", "left").fillna(0))
     training = scratch.save(as_vectors(features.scale(raw, dictionary, divisors), ["patient_id", "label"]))
     fitted = classifiers.fit(training, "logistic")
     scratch.release(raw, training)

@@ -16,7 +16,7 @@ from eventlearn.operators.trees.predict import Forest
 from eventlearn.operators.trees.sparse import grow_sparse
 from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
-from eventlearn.sources.folders import Output, Scratch
+from eventlearn.sources.folders import Output, Scratch, scratch_scope
 from eventlearn.sources.svmlight import Layout
 from eventlearn.sources.tables import read_table
 
@@ -50,6 +50,7 @@ def _through_every_model(points: DataFrame, table: DataFrame) -> DataFrame:
     return Forest(table).predict(points.withColumn("tree", F.explode(names)))
 
 
+@scratch_scope()
 def tree_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, leaf_size: int = 10, width: int = WIDTH
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def tree_fit_predict(
     return Forest(stored).predict(points).select("point_id", "prediction")
 
 
+@scratch_scope()
 def tree_fit_approx(
     spark: SparkSession,
     data_dir: str,
@@ -116,7 +118,7 @@ def tree_fit_sparse(
     spark: SparkSession, data_dir: str, leaf_size: int = 10, max_depth: int = 5, layout: Layout = Layout()
 ) -> DataFrame:
     """Grow a shallow tree on the sparse clinical examples, as a readable table of mortality risks."""
-    parsed = svmlight.parse_lines(read_table(spark, data_dir, "svmlight_train"), layout)
+    parsed = svmlight.parse_lines(inputs.svmlight_lines(spark, data_dir, "train"), layout)
     nodes = grow_sparse(svmlight.examples(parsed, layout), layout.width, leaf_size, max_depth)
     return nodes.selectExpr("path", f"feature + {layout.first_id} AS feature_id", "threshold", "n", "risk")
 
@@ -138,7 +140,10 @@ def tree_leaf_size_validation(
         return sized.withColumn("tree", F.concat_ws("/", "fold", "leaf_size"))
 
     cut = per_leaf_size(table).withColumns(
-        {"feature": F.expr("IF(n > leaf_size, feature, NULL)"), "node_value": F.expr("IF(n > leaf_size, node_value, mean_y)")}
+        {
+            "feature": F.expr("IF(n > leaf_size, feature, NULL)"),
+            "node_value": F.expr("IF(n > leaf_size, node_value, mean_y)"),
+        }
     )
     sizes = cut.groupBy("leaf_size", "fold").agg(F.expr("count(feature) + 1 AS n_leaves"))
     points = per_leaf_size(samples.drop("segment_id").withColumn("fold", F.explode(F.lit([0, 1]))))
@@ -167,6 +172,7 @@ def tree_leaf_errors(spark: SparkSession, data_dir: str, width: int = WIDTH) ->
     return leaves.selectExpr("model_id", "row_no", "coalesce(n, 0) AS n", "mean_y", "rmse")
 
 
+@scratch_scope()
 def tree_node_paths(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:

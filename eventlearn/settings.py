@@ -29,4 +29,4 @@ ROWS_PER_TASK = Limit("spark.eventlearn.rowsPerTask", 250_000)
 BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 500_000)
 
 # An agent whose log needs more Q updates than this is replayed in parallel slices.
-UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 4_000_000)
+UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 20_000_000)

@@ -1,11 +1,18 @@
 """Where jobs put their results and their intermediate tables."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_SUCCESS|_temporary|\w+=.*|\..*\.crc")
+
+_open_scratches: ContextVar[list["Scratch"]] = ContextVar("open_scratches")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -34,12 +41,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(
-    rows: DataFrame, path: str, overwrite: bool = False, partition_by: Sequence[str] = ()
-) -> DataFrame:
+def save_mode(spark: SparkSession, path: str, overwrite: bool) -> str:
+    """Spark's save mode for an output. Only an earlier output may be overwritten, so a wrong path costs nothing."""
+    if not overwrite:
+        return "errorifexists"
+    foreign = [name for name in Folder(spark, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise ValueError(f"Not replacing {path}, since {foreign[0]} is not part of an earlier output")
+    return "overwrite"
+
+
+def write_table(rows: DataFrame, path: str, overwrite: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return it as read back, so that later steps do not recompute it."""
-    writer = rows.write.mode("overwrite" if overwrite else "errorifexists")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode(save_mode(rows.sparkSession, path, overwrite)).partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(rows.columns) if partition_by else written
 
@@ -79,16 +93,22 @@ class Output:
 
 
 class Scratch:
-    """Intermediate tables of one computation, in a folder of its own below the shared one."""
+    """Intermediate tables of one computation, in a new folder of its own below the shared one.
+
+    They are deleted on ``release``, at the end of the enclosing ``scratch_scope``, or at the latest
+    when the application exits. A lazy result may need them for that long.
+    """
 
     def __init__(self, spark: SparkSession):
         self._folder = Folder(spark, fresh_folder(spark, "scratch"))
         self._saved: dict[DataFrame, str] = {}
+        _open_scratches.get([]).append(self)
 
     def save(self, rows: DataFrame) -> DataFrame:
         name = uuid.uuid4().hex
         saved = write_table(rows, f"{self._folder.path}/{name}")
         self._saved[saved] = name
+        self._folder.file_system.deleteOnExit(self._folder.location)
         return saved
 
     def release(self, *tables: DataFrame) -> None:
@@ -98,7 +118,21 @@ class Scratch:
                 self._folder.file_system.delete(self._folder.child(self._saved.pop(table)), True)
 
     def release_all(self) -> None:
-        self.release(*self._saved)
+        self._saved.clear()
+        self._folder.file_system.delete(self._folder.location, True)
+        self._folder.file_system.cancelDeleteOnExit(self._folder.location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Around work whose results are all written by its end: deletes the scratch tables that it made."""
+    token = _open_scratches.set([])
+    try:
+        yield
+    finally:
+        for scratch in _open_scratches.get():
+            scratch.release_all()
+        _open_scratches.reset(token)
 
 
 class Folder:
@@ -107,17 +141,17 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self.file_system = self._to_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._to_path(path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
     def names(self) -> list[str]:
         """What the folder holds, sorted; nothing if it does not exist."""
-        folder = self._to_path(self.path)
-        if not self.file_system.exists(folder):
+        if not self.file_system.exists(self.location):
             return []
-        return sorted(status.getPath().getName() for status in self.file_system.listStatus(folder))
+        return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.location))
 
     def add_folder(self, name: str) -> None:
         self.file_system.mkdirs(self.child(name))

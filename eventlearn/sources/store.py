@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlearn.sources.folders import Folder, fresh_folder, write_table
+from eventlearn.sources.folders import Folder, fresh_folder, scratch_scope, write_table
+
+# Every so many commits, keyed tables are written in full, which bounds the changes that a read merges.
+# Readers count on this number, so it cannot change for an existing store.
+SNAPSHOT_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -52,19 +56,12 @@ class Commit:
 
 
 class Store:
-    """Tables below one folder that change together.
-
-    Every ``compact_every``-th commit also writes the keyed tables in full, so a read merges one
-    snapshot with a bounded number of change sets.
-    """
+    """Tables below one folder that change together. A writer lists all its ``tables``; a reader need not."""
 
-    def __init__(
-        self, spark: SparkSession, root: str | None, tables: Sequence[Table], compact_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, root: str | None, tables: Sequence[Table] = ()):
         self.spark = spark
         self.root = root or fresh_folder(spark, "output")
         self._tables = tables
-        self._compact_every = compact_every
         self._markers = Folder(spark, f"{self.root}/_commits")
         self._commits = self._markers.names()
 
@@ -89,10 +86,11 @@ class Store:
         """Collect changes, and publish them all at once if the block ends without an error."""
         name = f"{self.version:010d}-{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self.root}/{name}")
-        yield Commit(folder)
+        with scratch_scope():
+            yield Commit(folder)
         for table in self._tables:
             folder.add_folder(table.name)
-            if table.key and self.version > 0 and self.version % self._compact_every == 0:
+            if table.key and self.version > 0 and self.version % SNAPSHOT_EVERY == 0:
                 merged = self._merged(table, [*self._commits, name], self.version - 1)
                 write_table(merged, f"{folder.path}/{table.name}.snapshot")
         if len(self._markers.names()) != self.version:
@@ -107,7 +105,7 @@ class Store:
             reader = self.spark.read.schema(f"{table.schema}, _live boolean")
             return reader.parquet(f"{self.root}/{commits[number]}/{table.name}{suffix}")
 
-        base = last_published - last_published % self._compact_every
+        base = last_published - last_published % SNAPSHOT_EVERY
         rows = scan(base, ".snapshot" if base else "")
         later = [scan(number).withColumn("_commit", F.lit(number)) for number in range(base + 1, len(commits))]
         if later:

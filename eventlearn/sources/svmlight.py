@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlearn.functions.values import DECIMAL_PATTERN, matches, six_decimals
+from eventlearn.functions.values import DECIMAL_PATTERN, computed_once, matches, six_decimals
 from eventlearn.functions.vectors import sparse_vector
+from eventlearn.sources.folders import save_mode
 
 
 @dataclass(frozen=True)
@@ -38,31 +39,30 @@ def parse_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     and id_order. Works on streams too.
     """
     last_id = layout.first_id + layout.width - 1
-    bodies = lines.withColumn("_body", F.expr("trim(substring_index(line_text, '#', 1))")).where("_body <> ''")
-    # Generators keep later filters from inlining, and so repeating, the splitting and the casts.
-    numbers = bodies.selectExpr("*", "explode(array(split(_body, ' +'))) AS _tokens").selectExpr(
-        "*",
-        """inline(array(struct(
-               transform(slice(_tokens, 2, size(_tokens)),
-                         pair -> try_cast(substring_index(pair, ':', 1) AS bigint)) AS _ids,
-               transform(slice(_tokens, 2, size(_tokens)),
-                         pair -> try_cast(substring_index(pair, ':', -1) AS double)) AS feature_values)))""",
+    body = F.expr("trim(substring_index(line_text, '#', 1))")
+    parts = F.struct(
+        F.expr("substring_index(_body, ' ', 1) AS label"),
+        F.expr("try_cast(regexp_extract_all(_body, ' ([0-9]++):') AS array<int>) AS ids"),
+        F.expr("try_cast(regexp_extract_all(_body, ':([^ ]++)') AS array<double>) AS numbers"),
+        matches("_body", f"[01](?: ++[0-9]++:{DECIMAL_PATTERN})*+").alias("only_pairs"),
     )
-    only_pairs = matches("_body", f"[01](?: ++[0-9]++:{DECIMAL_PATTERN})*+")
-    overflows = F.expr("exists(feature_values, value -> abs(value) = double('inf'))")
-    outside = F.expr(f"exists(_ids, id -> id IS NULL OR id < {layout.first_id} OR id > {last_id})")
-    reason = (
-        F.when(F.expr("_tokens[0] NOT IN ('0', '1')"), "bad_label")
-        .when(~only_pairs | overflows, "bad_pair")
-        .when(outside, "id_out_of_range")
-        .when(F.expr("_ids <> sort_array(array_distinct(_ids))"), "id_order")
-    )
-    return numbers.select(
+    bodies = lines.withColumn("_body", computed_once(body)).where("_body <> ''")
+    split = bodies.withColumn("_line", computed_once(parts))
+    # An id too large for an integer has become null, which sorts first.
+    reason = f"""CASE
+        WHEN _line.label NOT IN ('0', '1') THEN 'bad_label'
+        WHEN NOT _line.only_pairs THEN 'bad_pair'
+        WHEN size(_line.ids) = 0 THEN NULL
+        WHEN double('inf') IN (array_max(_line.numbers), -array_min(_line.numbers)) THEN 'bad_pair'
+        WHEN (sort_array(_line.ids)[0] >= {layout.first_id}) IS NOT TRUE THEN 'id_out_of_range'
+        WHEN array_max(_line.ids) > {last_id} THEN 'id_out_of_range'
+        WHEN _line.ids <> sort_array(array_distinct(_line.ids)) THEN 'id_order' END"""
+    return split.withColumn("reason", computed_once(F.expr(reason))).selectExpr(
         *lines.columns,
-        F.expr("try_cast(_tokens[0] AS int) AS label"),
-        F.expr(f"transform(_ids, id -> try_cast(try_subtract(id, {layout.first_id}) AS int)) AS positions"),
-        "feature_values",
-        reason.alias("reason"),
+        "try_cast(_line.label AS int) AS label",
+        f"transform(_line.ids, id -> id - {layout.first_id}) AS positions",
+        "_line.numbers AS feature_values",
+        "reason",
     )
 
 
@@ -89,4 +89,4 @@ def format_line(label: str, feature_ids: str, feature_values: str) -> Column:
 
 def write_lines(ordered: DataFrame, column: str, path: str, overwrite: bool) -> None:
     """Write a text column as UTF-8 part files, which hold the rows in order when read by name."""
-    ordered.select(column).write.mode("overwrite" if overwrite else "errorifexists").text(path)
+    ordered.select(column).write.mode(save_mode(ordered.sparkSession, path, overwrite)).text(path)

@@ -12,7 +12,7 @@ from eventlearn.plans.agents import rl_greedy_policy
 from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import stream_table
-from eventlearn.streaming.runner import Pace, run_stream
+from eventlearn.streaming.runner import Pace, first_deliveries, run_stream
 
 RECOMMENDATIONS = Table(
     "recommendations", "agent_id bigint, seq bigint, received_on date, best_action int, followed boolean"
@@ -87,14 +87,12 @@ def rl_policy_stream(
     policies = scratch.save(rl_greedy_policy(spark, data_dir, rules))
 
     def recommend(observations: DataFrame, commit: Commit) -> None:
-        # Written down first, so that the deduplicating operator runs once per batch.
-        unseen = scratch.save(observations)
-        commit.append(RECOMMENDATIONS, policy.recommend(unseen, policies))
-        scratch.release(unseen)
+        # Written down first, so that the stateful operator behind it runs once per batch.
+        commit.append(RECOMMENDATIONS, policy.recommend(Scratch(spark).save(observations), policies))
 
     arriving = stream_table(spark, data_dir, "agent_observations", pace.files_per_batch)
-    seen = arriving.where(log.has_valid_state(rules)).select(*CELL, "seq", F.to_date("received_at").alias("received_on"))
-    run_stream(seen.dropDuplicates(["agent_id", "seq"]), store, recommend, pace)
+    seen = arriving.where(log.has_valid_state(rules)).selectExpr(*CELL, "seq", "date(received_at) AS received_on")
+    run_stream(first_deliveries(seen), store, recommend, pace, "update")
     scratch.release(policies)
     return store.read(RECOMMENDATIONS).groupBy("received_on", "best_action").agg(
         F.count("*").alias("n_recommended"), F.count_if("followed").alias("n_followed")

@@ -28,7 +28,7 @@ def _events(rng):
         value = {"DRUGZERO": 0.0, "DIAGMINUS": -rng.randint(1, 4) / 2}.get(code, rng.randint(-2, 12) / 4)
         value = rng.choice([None, NAN, INF, -INF]) if rng.random() < 0.1 else value
         patient = 7 if rng.random() < 0.33 else rng.randint(-2, 40)
-        description = rng.choice([None, "", 'a, "b"', "c:\\d\\", "two\nlines\r\n", "µg ×10³"])
+        description = rng.choice([None, "", 'a, "b"', "c:\\d\\", "two\nlines\r\n", "a\rb", '"', " #", "µg ×10³"])
         rows.append((patient, code, description, _date_text(rng), value))
     only_undated = (50, "DIAG1", None, "never", 1.0)
     only_unusable = (51, "NOTE1", None, "2020-01-01", 1.0)

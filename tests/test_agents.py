@@ -31,7 +31,8 @@ def data_dir(request):
 
 @pytest.fixture
 def trace(spark):
-    rows = [(1, 0, 0, -1.0, 1), (2, 1, 0, 10.0, 0), (3, 0, 1, 0.0, 1), (4, 1, 0, 5.0, 2), (5, 2, 0, 0.0, 1), (6, 1, 0, 5.0, 2)]
+    states, actions, rewards = [0, 1, 0, 1, 2, 1, 2], [0, 0, 1, 0, 0, 0], [-1.0, 10.0, 0.0, 5.0, 0.0, 5.0]
+    rows = zip(range(6), states, actions, rewards, states[1:])
     moves = spark.createDataFrame(rows, "seq bigint, state_no int, action_no int, reward double, next_state int")
     return moves.selectExpr("1L AS agent_id", "*")
 
@@ -96,7 +97,8 @@ def test_slices_start_from_the_priors(spark, awkward_dir):
 
 def test_resume_applies_each_part_of_a_growing_log_once(spark, small_dir, tmp_path):
     ordered = arrow_table(small_dir, "agent_observations").sort_by("seq")
-    data_dir = write_tables(tmp_path / "in", q_priors=arrow_table(small_dir, "q_priors"), agent_observations=ordered[:900])
+    priors = arrow_table(small_dir, "q_priors")
+    data_dir = write_tables(tmp_path / "in", q_priors=priors, agent_observations=ordered[:900])
     out_dir = str(tmp_path / "out")
     assert_rows(agents.rl_q_resume(spark, data_dir, out_dir), expected_resume(data_dir))
     add_file(data_dir, "agent_observations", ordered[900:])
@@ -126,7 +128,7 @@ def test_converged_values_solve_the_bellman_equation(spark, data_dir):
     targets = defaultdict(list)
     for _, pair, reward, reached in pooled(data_dir):
         targets[pair].append(reward + 0.9 * solved.value(reached))
-    expected = [(*pair, statistics.fmean(values), solved.best_action(pair[0], 1e-6)) for pair, values in targets.items()]
+    expected = [(*pair, statistics.fmean(seen), solved.best_action(pair[0], 1e-6)) for pair, seen in targets.items()]
     assert_rows(rows, expected, tolerance=1e-11)
 
 

@@ -55,6 +55,7 @@ def test_zero_based_ids(spark, tmp_path):
 
 
 def test_logistic_predictions_agree_with_the_exact_minimizer(spark, medium_dir, validate, exact_weights):
+    # Once a session has observed anything, a model that still refers to it cannot be sent to tasks.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     line_ids, x, y = validate
     result = np.array(sorted(tuples(models.classify_logistic(spark, medium_dir))))
@@ -74,7 +75,11 @@ def test_logistic_weights_minimize_the_objective(spark, medium_dir, train, exact
 
 @pytest.mark.parametrize(
     ("job", "score", "cutoff"),
-    [(models.classify_svm, "margin", 0), (models.classify_tree, "prediction", 0), (models.classify_gbt, "probability", 0.5)],
+    [
+        (models.classify_svm, "margin", 0),
+        (models.classify_tree, "prediction", 0),
+        (models.classify_gbt, "probability", 0.5),
+    ],
 )
 def test_held_out_accuracy(spark, medium_dir, validate, job, score, cutoff):
     result = job(spark, medium_dir).toArrow().sort_by("line_id").to_pydict()
@@ -89,7 +94,7 @@ def test_tuning_matches_exact_minimizers(spark, medium_dir, train, validate):
     def auc(weights, x_test, y_test):
         return mean_recall(y_test, probabilities(weights, x_test) > 0.5)
 
-    rows = models.tune_logistic(spark, medium_dir).collect()
+    rows = sorted(models.tune_logistic(spark, medium_dir).collect())
     assert [row.c_exponent for row in rows] == [-2, -1, 0, 1]
     best = max(rows, key=lambda row: row.cv_auc)
     for row in rows:

@@ -85,7 +85,8 @@ def test_scoring_uses_the_stored_maxima_and_not_new_ones(spark, awkward_dir, tmp
     doubled = extraction.feature_maxima(spark, awkward_dir).selectExpr("feature_id", "2 * max_value AS max_value")
     doubled.write.parquet(f"{tmp_path}/maxima")
     halved = f"SELECT * REPLACE (feature_value / 2 AS feature_value) FROM ({extraction_sql.SCORING_FEATURES})"
-    assert_matches_sql(extraction.scoring_features(spark, awkward_dir, maxima_path=f"{tmp_path}/maxima"), awkward_dir, halved)
+    scored = extraction.scoring_features(spark, awkward_dir, maxima_path=f"{tmp_path}/maxima")
+    assert_matches_sql(scored, awkward_dir, halved)
 
 
 def test_rerunning_a_backfill_date_replaces_only_that_date(spark, tmp_path):
@@ -121,7 +122,8 @@ def test_estimated_reach_is_close_to_the_exact_one(spark, tmp_path):
         for patient in [*range(n_patients), 0, 0]
     ]
     odd = [(1, "LAB0", None, "2020-13-1", 1.0), (1, "lab0", None, "2020-1-1", 1.0), (1, None, None, None, None)]
-    data_dir = write_tables(tmp_path, clinical_events=events + odd, event_feature_map=[(c, f"LAB{c}") for c in range(4)])
+    dictionary = [(code, f"LAB{code}") for code in range(4)]
+    data_dir = write_tables(tmp_path, clinical_events=events + odd, event_feature_map=dictionary)
     exact = f"""WITH {RECORDS} SELECT idx, year(event_date), count(*), count(DISTINCT patient_id)
                 FROM log JOIN event_feature_map USING (event_id) WHERE event_date IS NOT NULL GROUP BY ALL"""
     estimated = sorted(tuples(profiling.approx_code_reach(spark, data_dir)))
@@ -130,7 +132,8 @@ def test_estimated_reach_is_close_to_the_exact_one(spark, tmp_path):
 
 
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, medium_dir):
-    exact = dict(tuples(run_sql(medium_dir, f"{WITH_FEATURES} SELECT feature_id, list(raw_value) FROM raw GROUP BY ALL")))
+    all_values = f"{WITH_FEATURES} SELECT feature_id, list(raw_value) FROM raw GROUP BY ALL"
+    exact = dict(tuples(run_sql(medium_dir, all_values)))
     for feature_id, n, max_value, p50, p99 in tuples(profiling.approx_feature_quantiles(spark, medium_dir)):
         values = sorted(round(value, 9) for value in exact.pop(feature_id))
         assert (n, max_value) == (len(values), pytest.approx(values[-1])) and p50 <= p99

@@ -34,10 +34,11 @@ def test_refresh_in_parts_with_a_crash_and_a_rerun(spark, awkward_dir, growing,
         patch.setattr(Commit, "upsert", crash)
         refresh.refresh_features(spark, data_dir, out_dir)
     for _ in range(2):
-        assert_matches_sql(refresh.refresh_features(spark, data_dir, out_dir), awkward_dir, refresh_sql.REFRESH_FEATURES)
+        refreshed = refresh.refresh_features(spark, data_dir, out_dir)
+        assert_matches_sql(refreshed, awkward_dir, refresh_sql.REFRESH_FEATURES)
     bad_lines = f"""WITH {DELIVERIES} SELECT line_id, file_name, line_text, status
                     FROM judged WHERE status LIKE 'bad%'"""
-    assert_matches_sql(Store(spark, out_dir, []).read(refresh.QUARANTINE), awkward_dir, bad_lines)
+    assert_matches_sql(Store(spark, out_dir).read(refresh.QUARANTINE), awkward_dir, bad_lines)
 
 
 def test_index_dates_merged_in_parts_and_then_again(spark, awkward_dir, growing, tmp_path):

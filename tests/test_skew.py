@@ -56,7 +56,8 @@ def test_running_aggregates_equal_a_plain_window(spark, rows, rows_per_task, des
     }
     with limits(spark, rows_per_task=rows_per_task):
         doubled = rows.unionByName(rows)
-        assert_rows(ordered.over_earlier_rows(doubled, ["key"], order, columns, descending=descending, distinct=True), expected)
+        result = ordered.over_earlier_rows(doubled, ["key"], order, columns, descending=descending, distinct=True)
+    assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 400_000])

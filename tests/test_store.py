@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException
 
-from eventlearn.sources.folders import Output, Scratch, shared_root
+from eventlearn.sources.folders import Output, Scratch, scratch_scope, shared_root, write_table
 from eventlearn.sources.store import Store, Table
 from tests.helpers import assert_rows
 
@@ -19,10 +19,11 @@ def frame(spark, rows, columns):
     return spark.sql(f"SELECT * FROM VALUES {listed} AS rows({columns})")
 
 
-def test_upserts_and_deletes_read_like_a_dictionary_across_snapshots(spark, tmp_path):
+def test_upserts_and_deletes_read_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventlearn.sources.store.SNAPSHOT_EVERY", 3)
     rng, expected = random.Random(3), {}
     for version in range(8):
-        store = Store(spark, str(tmp_path), [GROUPS, JOURNAL], compact_every=3)
+        store = Store(spark, str(tmp_path), [GROUPS, JOURNAL])
         rows = [(rng.randrange(8), 10 * version + i) for i in range(4)]
         cleared = [(rng.randrange(8),), (rows[0][0],)]
         with store.commit() as commit:
@@ -59,6 +60,21 @@ def test_an_existing_output_is_replaced_only_on_request(spark, tmp_path):
     assert Output(spark, str(tmp_path), overwrite=True).save("table", spark.range(3)).count() == 3
 
 
+def test_a_folder_with_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="notes.txt"):
+            write_table(spark.range(1), str(path), overwrite=True)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_a_scope_deletes_the_scratch_tables_made_within_it(spark):
+    outside = Scratch(spark).save(spark.range(1))
+    with scratch_scope():
+        inside = Scratch(spark).save(outside)
+    assert not Path(urlparse(inside.inputFiles()[0]).path).exists() and outside.count() == 1
+
+
 def test_scratch_lies_in_the_shared_folder_and_deletes_only_its_own_tables(spark, tmp_path):
     foreign = Output(spark, str(tmp_path)).save("table", spark.range(1))
     scratch = Scratch(spark)

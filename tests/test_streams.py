@@ -53,7 +53,7 @@ def run_interrupted(spark, awkward_dir, tmp_path, monkeypatch):
             if part < 2:
                 crash(JOBS[name], after_publishing=part == 0)
         result = JOBS[name](spark, data_dir, out_dir)
-        assert Store(spark, out_dir, []).version == 3
+        assert Store(spark, out_dir).version == 3
         return result
 
     return run
@@ -103,7 +103,7 @@ def test_late_steps_are_set_aside_once_and_not_learned_from(spark, run_interrupt
         cells += Agent(brute_force.moves(kept)).cells(agent)
     assert late
     assert_rows(run_interrupted("rl_q_stream_late_rows", ["agent_observations"], ["received_at", "seq"]), cells)
-    assert_rows(Store(spark, f"{tmp_path}/out", []).read(LATE_STEPS), [step.values() for step in late])
+    assert_rows(Store(spark, f"{tmp_path}/out").read(LATE_STEPS), [step.values() for step in late])
 
 
 def test_scoring_stream_keeps_one_model_across_restarts(spark, run_interrupted, awkward_dir, tmp_path):
@@ -112,12 +112,13 @@ def test_scoring_stream_keeps_one_model_across_restarts(spark, run_interrupted,
         run_sql(awkward_dir, f"FROM ({SVMLIGHT_READ}) WHERE dataset = '{name}'").to_pylist()
         for name in ("train", "validate")
     )
-    exact = brute_force.probabilities(brute_force.logistic_weights(*brute_force.dense(train)), brute_force.dense(validate)[0])
+    weights = brute_force.logistic_weights(*brute_force.dense(train))
+    exact = brute_force.probabilities(weights, brute_force.dense(validate)[0])
     assert_rows([row[:2] for row in scores], zip([row["line_id"] for row in validate], exact.tolist()), tolerance=0.02)
     assert all(prediction == (probability > 0.5) for _, probability, prediction in scores)
     assert len(list(Path(tmp_path, "out/model").glob("*/metadata"))) == 1
     rejects = run_sql(awkward_dir, f"SELECT line_id, reason FROM ({SVMLIGHT_REJECTS}) WHERE dataset = 'validate'")
-    assert_rows(Store(spark, f"{tmp_path}/out", []).read(scoring.QUARANTINE).drop("line_text"), rejects)
+    assert_rows(Store(spark, f"{tmp_path}/out").read(scoring.QUARANTINE).drop("line_text"), rejects)
 
 
 def test_pace_limits_the_files_in_a_batch(spark, awkward_dir, tmp_path):
@@ -126,4 +127,4 @@ def test_pace_limits_the_files_in_a_batch(spark, awkward_dir, tmp_path):
         add_file(tmp_path / "in", "prediction_log", part)
     result = scoring.stream_metrics(spark, f"{tmp_path}/in", f"{tmp_path}/out", Pace(files_per_batch=1))
     assert_matches_sql(result, awkward_dir, sql_of("stream_metrics"))
-    assert Store(spark, f"{tmp_path}/out", []).version == 2
+    assert Store(spark, f"{tmp_path}/out").version == 2

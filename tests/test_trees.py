@@ -6,14 +6,17 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 
+from eventlearn.operators.trees.estimator import CorrelationTreeModel, CorrelationTreeRegressor
 from eventlearn.operators.trees.fit import grow
 from eventlearn.operators.trees.growth import Growth
 from eventlearn.operators.trees.subtree import grow_subtree
 from eventlearn.plans import trees
 from eventlearn.plans.models_sql import SVMLIGHT_READ
 from tests import brute_force
-from tests.helpers import assert_rows, limits, records, run_sql, tuples, write_tables
+from tests.helpers import arrow_table, assert_rows, limits, records, run_sql, tuples, write_tables
 
 NAN = float("nan")
 JUST_ABOVE_ONE = math.nextafter(1.0, 2.0)
@@ -53,15 +56,11 @@ def test_worked_examples(spark, subtree_rows):
         assert [node.mean_y for node in own if node.feature is None] == leaves, name
 
 
+FEW_READINGS = st.lists(st.sampled_from([-2.0, -0.0, 0.0, 0.5, 1.0, 3.0, 8.0]), min_size=3, max_size=3)
+
+
 @settings(deadline=None, max_examples=200)
-@given(
-    st.lists(
-        st.tuples(st.lists(st.sampled_from([-2.0, -0.0, 0.0, 0.5, 1.0, 3.0, 8.0]), min_size=3, max_size=3), st.integers(0, 5)),
-        min_size=1,
-        max_size=40,
-    ),
-    st.integers(1, 4),
-)
+@given(st.lists(st.tuples(FEW_READINGS, st.integers(0, 5)), min_size=1, max_size=40), st.integers(1, 4))
 def test_a_subtree_equals_brute_force_however_many_ties(rows, leaf_size):
     samples = [{"tree": "t", "path": "", "features": x, "y": float(y)} for x, y in rows]
     grown = grow_subtree(pa.Table.from_pylist(samples), Growth(leaf_size))
@@ -100,8 +99,8 @@ def test_each_segment_gets_its_own_tree(spark, awkward_dir, samples, tmp_path):
         by_segment[sample["segment_id"]].append(sample)
     forest = {segment: brute_force.tree(rows) for segment, rows in by_segment.items()}
     expected = [
-        (p["point_id"], brute_force.predict(forest[p["segment_id"]], p["features"]) if p["segment_id"] in forest else None)
-        for p in records(awkward_dir, "regression_points")
+        (point_id, brute_force.predict(forest[segment], readings) if segment in forest else None)
+        for point_id, segment, readings in tuples(arrow_table(awkward_dir, "regression_points"))
     ]
     assert_rows(trees.tree_fit_per_segment(spark, awkward_dir, str(tmp_path)), expected)
     stored = [(segment, *row) for segment, nodes in forest.items() for row in brute_force.preorder(nodes)]
@@ -155,3 +154,19 @@ def test_cutting_one_tree_back_equals_growing_one_per_leaf_size(spark, awkward_d
 def test_validation_with_an_empty_fold(spark, tmp_path):
     data_dir = write_tables(tmp_path, regression_samples=[(2, 1, [1.0] * 10, 1.0), (4, 1, [2.0] * 10, 3.0)])
     assert_rows(trees.tree_leaf_size_validation(spark, data_dir, leaf_sizes=[5]), [(5, 1, 1, 1.0, None)])
+
+
+def test_estimator_in_a_pipeline_and_reloaded_from_its_node_table(spark, tmp_path):
+    rows = spark.createDataFrame(zip(*WORKED_EXAMPLES["plain"][:3]), "a int, b int, target int")
+    assembler = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+    tree = CorrelationTreeRegressor(leafSize=2, labelCol="target", predictionCol="estimate")
+    fitted = Pipeline(stages=[assembler, tree]).fit(rows)
+    scored = fitted.transform(rows).collect()
+    assert [(row.features[0], row.estimate) for row in scored] == [(1, 1), (2, 1), (3, 6), (4, 6)]
+
+    fitted.stages[-1].nodes.write.parquet(f"{tmp_path}/nodes")
+    reloaded = CorrelationTreeModel(spark.read.parquet(f"{tmp_path}/nodes"))
+    points = spark.createDataFrame([([2.5, 0.0],), ([2.6, 0.0],), ([NAN, 0.0],), (None,)], "features array<double>")
+    assert [row.prediction for row in reloaded.transform(points).collect()] == [1, 6, 6, 6]
+    with pytest.raises(ValueError, match="same number of features"):
+        CorrelationTreeRegressor().fit(points.selectExpr("features", "1 AS label"))

@@ -16,7 +16,7 @@ def evaluate(spark, function, inputs):
 
 def test_only_real_days_parse(spark):
     assert evaluate(spark, values.parse_date, [*BAD_DATES, "2015-13-01", "2018-01-02 00:00:00"]) == [None] * 11
-    days = {"2014-1-5": (2014, 1, 5), "2020-02-29": (2020, 2, 29), "0001-01-01": (1, 1, 1), "1582-10-10": (1582, 10, 10)}
+    days = {"2014-1-5": (2014, 1, 5), "2020-02-29": (2020, 2, 29), "0001-1-1": (1, 1, 1), "1582-10-10": (1582, 10, 10)}
     assert evaluate(spark, values.parse_date, days) == [datetime.date(*day) for day in days.values()]
 
 
@@ -37,7 +37,7 @@ def test_six_decimals_prints_like_c(spark):
 
 def test_a_class_marker_counts_anywhere_in_the_code_but_only_in_capitals(spark):
     kinds = {"DIAG1": ["sum"], "XLAB2": ["count"], "DRUGLAB1": ["sum", "count"], "lab1": [], "PROC1": [], None: []}
-    assert evaluate(spark, codes.kinds, kinds) == list(kinds.values())
+    assert evaluate(spark, lambda _: codes.kinds("value"), kinds) == list(kinds.values())
 
 
 def test_sparse_vectors_keep_every_bit(spark):
