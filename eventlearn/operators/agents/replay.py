@@ -1,14 +1,16 @@
 """Replay every agent's log in order, without ever handing one task an unbounded log.
 
-Agents are independent, so an ordinary one is a single group. A very long log is cut into slices
-that run side by side, although each needs the Q table that the one before it ends with. Those
-starting tables are found by iteration, as in parallel-in-time solvers (Lions, Maday and Turinici,
-2001): run all slices from a guess, pass each end on as the next start, and repeat until no start
-moves. Q-learning forgets its start geometrically, so long slices settle within a few passes. In
-any case the first k slices are exact after k passes.
+Agents are independent. Spark groups and sorts their steps, and a task streams through them in
+constant memory. A very long log is also cut into slices that run side by side, although each needs
+the Q table that the one before it ends with. Those starting tables are found by iteration, as in
+parallel-in-time solvers (Lions, Maday and Turinici, 2001): run all slices from a guess, pass each
+end on as the next start, and repeat until no start moves. Q-learning forgets its start
+geometrically, so long slices settle within a few passes. In any case the first k slices are exact
+after k passes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,43 +22,71 @@ from pyspark.sql.types import StructType
 from eventlearn.operators.agents import model
 from eventlearn.operators.agents.learners import Advisor, Columns, Dyna, Learner, Outcome, QTables
 from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, Rules
-from eventlearn.operators.ordered import SLICE, find_cuts
-from eventlearn.settings import ROWS_PER_TASK, UPDATES_PER_TASK
+from eventlearn.operators.ordered import SLICE, slice_hot_groups
+from eventlearn.operators.skew import find_hot_keys
+from eventlearn.settings import UPDATES_PER_TASK
 from eventlearn.sources.folders import Scratch
 
+_AGENT_SLICE = [*AGENT, SLICE]
+
 # A start that changes by less than this, relative to its size, differs only by floating-point noise.
 _SETTLED = 1e-12
 
 
+def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[Columns]:
+    """The runs of rows with equal keys in a sorted batch."""
+    columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
+    changes = np.any([columns[key][1:] != columns[key][:-1] for key in keys], axis=0)
+    for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+        yield {name: values[first:end] for name, values in columns.items()}
+
+
 def _run_groups(
     steps: DataFrame,
     starts: DataFrame | None,
     group: Sequence[str],
     learner: Learner,
-    output: Callable[[np.ndarray, Outcome], Columns],
-    schema: str,
+    output: Callable[[np.ndarray, Outcome], Columns] = lambda _, outcome: outcome.rows,
+    output_schema: str | None = None,
 ) -> DataFrame:
-    """Run the learner on each group of steps. Output rows also get the group and its ``last_seq``."""
-    full_schema = StructType.fromDDL(", ".join([*(f"{name} bigint" for name in [*group, "last_seq"]), schema]))
-    arrow_schema = to_arrow_schema(full_schema)
-
-    def run(group_steps, group_start):
-        if group_steps.num_rows == 0:
-            return arrow_schema.empty_table()
-        start = np.zeros(learner.num_slots)
-        if group_start is not None:
-            start[group_start["slot"].to_numpy()] = group_start["value"].to_numpy()
-        ordered = group_steps.sort_by("seq")
-        columns = {name: ordered[name].to_numpy() for name in ordered.column_names}
-        rows = output(start, learner.run(start, columns))
-        labels = {name: columns[name][0] for name in group} | {"last_seq": columns["seq"][-1]}
-        n_rows = len(next(iter(rows.values())))
-        return pa.table({name: np.full(n_rows, label) for name, label in labels.items()} | rows, arrow_schema)
-
-    if starts is None:
-        return steps.groupBy(*group).applyInArrow(lambda group_steps: run(group_steps, None), full_schema)
-    # Renaming tells the two sides' columns apart where the starts were derived from the steps.
-    return steps.groupBy(*group).cogroup(starts.toDF(*starts.columns).groupBy(*group)).applyInArrow(run, full_schema)
+    """Run the learner along each group's steps, a stretch at a time, from the slot values in ``starts``.
+
+    ``output`` makes rows from a stretch's starting memory and its outcome. They also get the
+    group's columns and the stretch's ``last_seq``.
+    """
+    own_fields = StructType.fromDDL(f"last_seq bigint, {output_schema or learner.schema}").fields
+    schema = StructType([*steps.select(*group).schema, *own_fields]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches):
+        current = memory = None
+        for batch in batches:
+            results = []
+            for stretch in _stretches(batch, [*group, "is_step"]):
+                keys = {name: stretch[name][0] for name in group}
+                if keys != current:
+                    current, memory = keys, np.zeros(learner.num_slots)
+                if not stretch["is_step"][0]:
+                    memory[stretch["slot"]] = stretch["value"]
+                    continue
+                outcome = learner.run(memory, stretch)
+                rows = {**keys, "last_seq": stretch["seq"][-1], **output(memory, outcome)}
+                results.append(np.broadcast_arrays(*(rows[name] for name in arrow_schema.names)))
+                memory = outcome.end
+            if results:
+                yield pa.record_batch([np.concatenate(column) for column in zip(*results)], schema=arrow_schema)
+
+    rows = steps.withColumn("is_step", F.lit(1))
+    if starts is not None:
+        # Starting values travel as rows that sort before their group's steps.
+        rows = rows.unionByName(starts.select(*group, "slot", "value"), allowMissingColumns=True).fillna(0)
+    # Rows are few for the work that they cause, so a fixed count keeps partitions from being merged by size.
+    n_tasks = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_tasks, *group).sortWithinPartitions(*group, "is_step", "seq").mapInArrow(run, schema)
+
+
+def _slot_rows(start: np.ndarray, outcome: Outcome) -> Columns:
+    return {"slot": np.arange(len(start)), "start": start, "end": outcome.end, "retention": outcome.retention}
 
 
 def _pass_ends_on(slot_rows: pa.Table) -> pa.Table:
@@ -71,29 +101,31 @@ def _pass_ends_on(slot_rows: pa.Table) -> pa.Table:
     for start, end, retention in zip(old[:-1], ordered["end"].to_numpy(), ordered["retention"].to_numpy()):
         new.append(retention * new[-1] + (end - retention * start))
     moved = np.abs(new - old) > _SETTLED * np.maximum(1.0, np.abs(new))
-    keys = ordered.select([*AGENT, SLICE, "slot"])
+    keys = ordered.select([*_AGENT_SLICE, "slot"])
     return keys.append_column("value", pa.array(new)).append_column("moved", pa.array(moved))
 
 
 def _settle_starts(sliced: DataFrame, start: DataFrame | None, learner: Learner) -> DataFrame:
     """The memory with which each slice begins."""
-    group = [*AGENT, SLICE]
     scratch = Scratch(sliced.sparkSession)
-
-    def slots(memory: np.ndarray, outcome: Outcome) -> Columns:
-        return {"slot": np.arange(len(memory)), "start": memory, "end": outcome.end, "retention": outcome.retention}
-
     # The number of slices is bounded by the number of cuts.
-    guess = None if start is None else start.join(F.broadcast(sliced.select(*group).distinct()), AGENT)
+    guess = None if start is None else start.join(F.broadcast(sliced.select(*_AGENT_SLICE).distinct()), AGENT)
     while True:
-        ran = _run_groups(sliced, guess, group, learner, slots, "slot int, start double, end double, retention double")
-        better = ran.groupBy(*AGENT, "slot").applyInArrow(
-            _pass_ends_on, f"agent_id bigint, {SLICE} bigint, slot int, value double, moved boolean"
+        stretches = _run_groups(
+            sliced, guess, _AGENT_SLICE, learner, _slot_rows, "slot int, start double, end double, retention double"
+        )
+        slices = stretches.groupBy(*_AGENT_SLICE, "slot").agg(
+            F.min_by("start", "last_seq").alias("start"),
+            F.max_by("end", "last_seq").alias("end"),
+            F.product("retention").alias("retention"),
+        )
+        better = slices.groupBy(*AGENT, "slot").applyInArrow(
+            _pass_ends_on, f"agent_id bigint, {SLICE} int, slot int, value double, moved boolean"
         )
         previous, guess = guess, scratch.save(better)
         scratch.release(previous)
         if guess.where("moved").isEmpty():
-            return guess.drop("moved")
+            return guess
 
 
 def replay(
@@ -103,18 +135,15 @@ def replay(
 
     ``start`` holds the ``value`` of each ``slot`` that an agent does not begin at 0.
     """
-    spark = steps.sparkSession
     steps = steps.select(*AGENT, "seq", *learner.inputs)
-    # Slicing repeats work, so a log is left whole for longer than other groups, within bounds of memory and time.
-    steps_per_task = min(4 * ROWS_PER_TASK.get(spark), UPDATES_PER_TASK.get(spark) // learner.updates_per_step or 1)
-    cuts = find_cuts(steps if sample_from is None else sample_from, AGENT, ["seq"], steps_per_task)
-    group = AGENT
-    if cuts is not None:
-        group = [*AGENT, SLICE]
-        steps = Scratch(spark).save(cuts.assign(steps))
-        settled = _settle_starts(steps.where(f"{SLICE} > 0"), start, learner)
-        start = settled if start is None else settled.unionByName(start.withColumn(SLICE, F.lit(0)))
-    return _run_groups(steps, start, group, learner, lambda _, outcome: outcome.rows, learner.schema)
+    sample_from = steps if sample_from is None else sample_from
+    steps_per_task = UPDATES_PER_TASK.get(steps.sparkSession) // learner.updates_per_step or 1
+    hot = find_hot_keys(sample_from, AGENT, steps_per_task)
+    if hot is None:
+        return _run_groups(steps, start, AGENT, learner)
+    sliced = slice_hot_groups(hot.within(steps), hot, ["seq"], steps_per_task, sample_from)
+    in_slices = _run_groups(sliced, _settle_starts(sliced, start, learner), _AGENT_SLICE, learner)
+    return _run_groups(hot.outside(steps), start, AGENT, learner).unionByName(in_slices.drop(SLICE))
 
 
 def _as_slots(q_values: DataFrame | None, rules: Rules) -> DataFrame | None:
@@ -178,8 +207,5 @@ def dyna_q_tables(moves: DataFrame, rules: Rules = Rules(), planning_updates: in
     Those use the model so far: the pair's moving average reward and its commonest next state. The
     draws depend only on the seed, the agent and ``seq``, so a retried task repeats them.
     """
-    spark = moves.sparkSession
     seeded = model.with_likely_state(moves).withColumn("seed", F.xxhash64(F.lit(seed), "agent_id", "seq"))
-    # The rows are few for the work that they cause, so their partitions must not be merged by size.
-    spread = seeded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *AGENT)
-    return _final_cells(replay(spread, Dyna(rules, planning_updates), sample_from=moves))
+    return _final_cells(replay(seeded, Dyna(rules, planning_updates), sample_from=moves))

@@ -9,11 +9,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlearn.functions.values import computed_once
-from eventlearn.operators.skew import find_hot_keys
+from eventlearn.operators.skew import HotKeys, find_hot_keys
 from eventlearn.settings import ROWS_PER_TASK
 from eventlearn.sources.folders import Scratch, checkpoint
 
@@ -30,43 +29,27 @@ def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same, "left").drop(*renamed.values())
 
 
-@dataclass(frozen=True)
-class Cuts:
-    """For each hot group, the sorted positions at which a new slice begins; at most ``limit`` in all."""
-
-    table: DataFrame
-    keys: list[str]
-    order: list[str]
-    limit: int
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``: 0 in a group that is not cut, and rising from 1 along a group that is."""
-        position = f"struct({', '.join(self.order)}) AS _position"
-        found = _attach(rows, self.table, self.keys).selectExpr("*", position, "0 AS _passed")
-        # A binary search for the number of cuts at or before the row, one bit at a time.
-        for step in (1 << bit for bit in reversed(range(self.limit.bit_length()))):
-            further = f"_passed + IF(get(_cuts, _passed + {step - 1}) <= _position, {step}, 0)"
-            found = found.withColumn("_passed", F.expr(further))
-        return found.select(*rows.columns, computed_once(F.expr("IF(_cuts IS NULL, 0L, _passed + 1)")).alias(SLICE))
-
-
-def find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int | None = None
-) -> Cuts | None:
-    """Cut the hot groups at randomly drawn rows, or return None if every group fits a task.
-
-    Random gaps vary in length, so they average a quarter of what a task should take.
+def slice_hot_groups(
+    hot_rows: DataFrame, hot: HotKeys, order: Sequence[str], rows_per_task: int, sample_from: DataFrame
+) -> DataFrame:
+    """Write down the rows of hot groups with a ``SLICE`` number, which rises along each group's order.
+
+    Groups are cut at positions drawn at random from ``sample_from``. Random gaps vary in length, so
+    they average a quarter of ``rows_per_task``.
     """
-    rows_per_task = rows_per_task or ROWS_PER_TASK.get(rows.sparkSession)
-    hot = find_hot_keys(rows, keys, rows_per_task)
-    if hot is None:
-        return None
+    scratch, keys = Scratch(hot_rows.sparkSession), hot.keys.columns
+    position = f"struct({', '.join(order)}) AS _position"
     wanted = min(4 * hot.n_rows // rows_per_task, MAX_CUTS // 2)
     limit = min(2 * wanted + 32, MAX_CUTS)
-    positions = hot.within(rows).select(*keys, F.struct(*order).alias("_cut"))
-    drawn = positions.sample(min(1.0, wanted / hot.n_rows), seed=2).limit(limit)
-    table = drawn.groupBy(*keys).agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
-    return Cuts(Scratch(rows.sparkSession).save(table), list(keys), list(order), limit)
+    drawn = hot.within(sample_from.selectExpr(*keys, position).sample(min(1.0, wanted / hot.n_rows), seed=2))
+    cuts = drawn.limit(limit).groupBy(*keys).agg(F.expr("sort_array(collect_set(_position)) AS _cuts"))
+
+    found = _attach(hot_rows, scratch.save(cuts), keys).selectExpr("*", position, f"0 AS {SLICE}")
+    # A binary search for the number of cuts at or before the row, one bit at a time.
+    for step in (1 << bit for bit in reversed(range(limit.bit_length()))):
+        further = f"{SLICE} + IF(get(_cuts, {SLICE} + {step - 1}) <= _position, {step}, 0)"
+        found = found.withColumn(SLICE, F.expr(further))
+    return scratch.save(found.select(*hot_rows.columns, SLICE))
 
 
 @dataclass(frozen=True)
@@ -114,32 +97,32 @@ def over_earlier_rows(
     groups are looked for in ``sample_from``, or else in ``rows``, unless ``group_rows`` is an upper
     bound on the size of a group that rules them out.
     """
-    small = group_rows is not None and group_rows <= ROWS_PER_TASK.get(rows.sparkSession)
-    cuts = None if small else find_cuts(rows if sample_from is None else sample_from, keys, order)
+    rows_per_task = ROWS_PER_TASK.get(rows.sparkSession)
+    sample_from = rows if sample_from is None else sample_from
+    hot = find_hot_keys(sample_from, keys) if group_rows is None or group_rows > rows_per_task else None
 
-    def earlier(partition: Sequence[str], by: Sequence[str]):
+    def earlier(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
         window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, by))
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
-    def within(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
+    def aggregated(frame: DataFrame, partition: Sequence[str], carry: Callable[[str], Column]) -> DataFrame:
         window = earlier(partition, order)
-        return frame.withColumns(
-            {name: c.combine(c.aggregate(c.value).over(window), F.lit(None)) for name, c in columns.items()}
-        )
-
-    if cuts is None:
-        return within(rows.repartition(*keys).distinct() if distinct else rows, keys)
-
-    # Copies of one row cannot be cut apart, so here they are merged before the shuffle.
-    sliced = cuts.assign(rows.distinct() if distinct else rows)
-    summaries = sliced.where(f"{SLICE} > 0").groupBy(*keys, SLICE)
-    summaries = summaries.agg(*[c.aggregate(c.value).alias(name) for name, c in columns.items()])
-    earlier_slices = earlier(keys, [SLICE])
-    carried = summaries.select(
-        *keys, SLICE, *[c.aggregate(name).over(earlier_slices).alias(f"_{name}") for name, c in columns.items()]
-    )
-    joined = _attach(within(sliced, [*keys, SLICE]), carried, [*keys, SLICE])
-    return joined.select(*rows.columns, *[c.combine(name, f"_{name}").alias(name) for name, c in columns.items()])
+        added = [c.combine(c.aggregate(c.value).over(window), carry(name)).alias(name) for name, c in columns.items()]
+        return frame.select(*rows.columns, *added)
+
+    whole = rows if hot is None else hot.outside(rows)
+    whole = aggregated(whole.repartition(*keys).distinct() if distinct else whole, keys, lambda _: F.lit(None))
+    if hot is None:
+        return whole
+
+    # Copies of one row cannot be cut apart, so here they are merged before any shuffle by group.
+    hot_rows = hot.within(rows).distinct() if distinct else hot.within(rows)
+    sliced = slice_hot_groups(hot_rows, hot, order, rows_per_task, sample_from)
+    part = [*keys, SLICE]
+    summaries = sliced.groupBy(*part).agg(*[c.aggregate(c.value).alias(name) for name, c in columns.items()])
+    carries = [c.aggregate(name).over(earlier(keys, [SLICE])).alias(f"_{name}") for name, c in columns.items()]
+    with_carries = _attach(sliced.repartition(*part), summaries.select(*part, *carries), part)
+    return whole.unionByName(aggregated(with_carries, part, lambda name: F.col(f"_{name}")))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK
+from eventlearn.sources.folders import Scratch
 
 # Only this many of the largest keys count as hot; any other holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
@@ -40,9 +41,10 @@ class HotKeys:
         return rows.join(F.broadcast(self.keys), same, how)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which starts from the sizes of the files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _is_small(rows: DataFrame, rows_per_task: int) -> bool:
+    """Judged by the planner's size estimate, which starts from the sizes of the files."""
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes < _SMALL_BYTES_PER_ROW * rows_per_task
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -52,23 +54,28 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys | None:
-    """The keys with more rows than one task should take, or None if there are none.
+    """The keys with more rows than a task should take and than an average shuffle partition gets, or None.
 
     Runs one job over a small sample of the key columns, unless the whole input is small. The sample
     only decides which route a key takes; every route processes all of its rows.
     """
     spark = rows.sparkSession
     rows_per_task = rows_per_task or ROWS_PER_TASK.get(spark)
-    if _estimated_bytes(rows) < _SMALL_BYTES_PER_ROW * min(rows_per_task, ROWS_PER_TASK.get(spark)):
+    if _is_small(rows, min(rows_per_task, ROWS_PER_TASK.get(spark))):
         return None
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
-    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
-    largest = counts.where(f"count > {fraction * rows_per_task}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    found = largest.toArrow()
-    if found.num_rows == 0:
+    sample = rows.select(*keys).sample(fraction, seed=1)
+    # The empty grouping set adds the size of the whole sample, which sorts first.
+    counts = sample.groupingSets([list(keys), []], *keys).agg(F.count("*").alias("n"), F.grouping_id().alias("total"))
+    large = counts.where(f"n > {fraction * rows_per_task}").orderBy(F.desc("total"), F.desc("n"))
+    found = large.limit(1 + MAX_HOT_KEYS).toArrow()
+    total, *sizes = found["n"].to_pylist() or [0]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_sizes = [size for size in sizes if size > total / partitions]
+    if not hot_sizes:
         return None
-    n_rows = int(sum(found["count"].to_pylist()) / fraction)
-    return HotKeys(spark.createDataFrame(found.select(list(keys))), n_rows)
+    hot_keys = found.slice(1, len(hot_sizes)).select(list(keys))
+    return HotKeys(spark.createDataFrame(hot_keys), int(sum(hot_sizes) / fraction))
 
 
 def lookup(
@@ -82,19 +89,25 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` that has only a few rows per key.
 
-    If ``table_rows``, an upper bound that the caller has established, is small, the table is
-    broadcast. Otherwise ordinary keys take a shuffle join, while the rows of hot keys stay where
-    they are and meet a broadcast of just those keys.
+    The table is written down and counted, unless ``table_rows`` is an upper bound that the caller
+    has established. A small table is then broadcast. With a large one, ordinary keys take a shuffle
+    join, while the rows of hot keys stay where they are and meet a broadcast of just those keys.
 
     ``sample_from`` names a frame with the same keys that is cheaper to scan than ``rows``. A stream
     cannot be sampled, so to split its hot keys, look up each micro-batch instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    keys = list(keys)
-    if table_rows is not None and table_rows <= BROADCAST_ROWS.get(rows.sparkSession):
+    spark, keys = rows.sparkSession, list(keys)
+    sample_from = rows if sample_from is None else sample_from
+    if table_rows is None:
+        if rows.isStreaming or _is_small(sample_from, ROWS_PER_TASK.get(spark)):
+            return rows.join(table, keys, how)
+        table = Scratch(spark).save(table)
+        table_rows = table.count()
+    if table_rows <= BROADCAST_ROWS.get(spark):
         return rows.join(F.broadcast(table), keys, how)
-    hot = None if rows.isStreaming else find_hot_keys(rows if sample_from is None else sample_from, keys)
+    hot = None if rows.isStreaming else find_hot_keys(sample_from, keys)
     if hot is None:
         return rows.join(table, keys, how)
     ordinary = hot.outside(rows).join(table, keys, how)

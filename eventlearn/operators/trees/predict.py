@@ -53,9 +53,13 @@ class Forest:
 
     def _finish_by_block(self, walks: DataFrame, schema: StructType) -> DataFrame:
         scratch = Scratch(walks.sparkSession)
-        passes = [scratch.save(walks)]
+
+        def save(advanced: DataFrame) -> DataFrame:
+            return scratch.save(advanced.withColumn("features", F.expr("IF(next_row_no IS NULL, NULL, features)")))
+
+        passes = [save(walks)]
         while not (waiting := passes[-1].where("next_row_no IS NOT NULL")).isEmpty():
-            passes.append(scratch.save(self._through_blocks(waiting, schema, scratch)))
+            passes.append(save(self._through_blocks(waiting, schema, scratch)))
         return reduce(DataFrame.unionByName, passes).where("next_row_no IS NULL")
 
     def _through_blocks(self, waiting: DataFrame, schema: StructType, scratch: Scratch) -> DataFrame:

@@ -29,7 +29,7 @@ def clinical(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the delivered event files, parsed and judged."""
-    return event_lines.parse_lines(read_table(spark, data_dir, "event_csv_lines"))
+    return event_lines.parse_lines(use_all_cores(read_table(spark, data_dir, "event_csv_lines")))
 
 
 def svmlight_lines(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from eventlearn.operators import cohort, feature_store, features
 from eventlearn.operators.cohort import Horizon
 from eventlearn.operators.feature_store import FEATURES, PATIENTS
-from eventlearn.operators.skew import lookup
+from eventlearn.operators.skew import lookup, use_all_cores
 from eventlearn.plans import inputs
 from eventlearn.sources import event_lines
+from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import read_table
 
@@ -27,11 +28,11 @@ def _take_new_deliveries(store: Store, commit: Commit, data_dir: str) -> DataFra
 
     Files are told apart by name, and must be delivered whole.
     """
-    delivered = read_table(store.spark, data_dir, "event_csv_lines")
+    delivered = use_all_cores(read_table(store.spark, data_dir, "event_csv_lines"))
     merged = store.read(MERGED_FILES)
     new = lookup(delivered, merged, ["file_name"], "left_anti", table_rows=merged.count())
-    commit.append(MERGED_FILES, new.select("file_name").distinct())
-    parsed = event_lines.parse_lines(new)
+    parsed = Scratch(store.spark).save(event_lines.parse_lines(new))
+    commit.append(MERGED_FILES, parsed.select("file_name").distinct())
     commit.append(QUARANTINE, event_lines.bad_lines(parsed))
     return event_lines.good_records(parsed)
 

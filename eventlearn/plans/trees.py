@@ -14,6 +14,7 @@ from eventlearn.operators.trees.growth import Growth
 from eventlearn.operators.trees.level import NODE_FEATURE, Level, at_root, feature_stats, is_usable
 from eventlearn.operators.trees.predict import Forest
 from eventlearn.operators.trees.sparse import grow_sparse
+from eventlearn.operators.trees.validation import errors_by_leaf_size
 from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
 from eventlearn.sources.folders import Output, Scratch, scratch_scope
@@ -128,30 +129,15 @@ def tree_leaf_size_validation(
 ) -> DataFrame:
     """Measure overfitting across leaf sizes by two-fold cross-validation on odd and even sample ids.
 
-    A split never depends on the leaf size. So each fold grows one tree, with the smallest size, and
-    the others are cut from it. ``fold`` is the held-out one.
+    ``fold`` is the held-out one.
     """
-    samples = _samples(spark, data_dir, width).withColumn("own_fold", F.expr("int(pmod(sample_id, 2))"))
+    samples = _samples(spark, data_dir, width).selectExpr("* EXCEPT (segment_id)", "pmod(sample_id, 2) AS own_fold")
     grown = grow(at_root(samples, F.expr("string(1 - own_fold)")), Growth(min(leaf_sizes)))
-    table = Scratch(spark).save(preorder.number_nodes(grown).selectExpr("int(tree) AS fold", "* EXCEPT (tree, path)"))
-
-    def per_leaf_size(rows: DataFrame) -> DataFrame:
-        sized = rows.withColumn("leaf_size", F.explode(F.lit(sorted(set(leaf_sizes)))))
-        return sized.withColumn("tree", F.concat_ws("/", "fold", "leaf_size"))
-
-    cut = per_leaf_size(table).withColumns(
-        {
-            "feature": F.expr("IF(n > leaf_size, feature, NULL)"),
-            "node_value": F.expr("IF(n > leaf_size, node_value, mean_y)"),
-        }
-    )
-    sizes = cut.groupBy("leaf_size", "fold").agg(F.expr("count(feature) + 1 AS n_leaves"))
-    points = per_leaf_size(samples.drop("segment_id").withColumn("fold", F.explode(F.lit([0, 1]))))
-    errors = Forest(cut).predict(points).groupBy("leaf_size", "fold").agg(
-        F.expr("sqrt(avg(pow(y - prediction, 2)) FILTER (WHERE own_fold <> fold)) AS train_rmse"),
-        F.expr("sqrt(avg(pow(y - prediction, 2)) FILTER (WHERE own_fold = fold)) AS test_rmse"),
-    )
-    return sizes.join(errors, ["leaf_size", "fold"])
+    table = Scratch(spark).save(preorder.number_nodes(grown))
+    in_both = samples.selectExpr("*", "explode(array('0', '1')) AS tree")
+    checked = in_both.withColumn("held_out", F.expr("tree = string(own_fold)"))
+    errors = errors_by_leaf_size(table, checked, leaf_sizes)
+    return errors.selectExpr("leaf_size", "int(tree) AS fold", "n_leaves", "train_rmse", "test_rmse")
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,11 @@ class Limit:
         return value
 
 
-# A key with more rows than this is hot, and its rows are spread over several tasks.
+# How many rows of one key a task should take. A key with more can be spread over several tasks.
 ROWS_PER_TASK = Limit("spark.eventlearn.rowsPerTask", 250_000)
 
 # The most rows of a narrow table that are sent to every executor.
-BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 1_000_000)
 
 # An agent whose log needs more Q updates than this is replayed in parallel slices.
-UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 20_000_000)
+UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 200_000_000)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.operators import cohort, feature_store, features
 from eventlearn.operators.cohort import Horizon
+from eventlearn.operators.skew import use_all_cores
 from eventlearn.plans import inputs
 from eventlearn.plans.refresh import QUARANTINE
 from eventlearn.sources import event_lines
@@ -35,7 +36,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, out_dir, [EVENTS, QUARANTINE])
 
     def load(lines: DataFrame, commit: Commit) -> None:
-        parsed = event_lines.parse_lines(lines)
+        parsed = event_lines.parse_lines(use_all_cores(lines))
         commit.append(EVENTS, event_lines.good_records(parsed))
         commit.append(QUARANTINE, event_lines.bad_lines(parsed))
 

@@ -98,13 +98,16 @@ def assert_matches_sql(result, folder, sql: str) -> None:
 
 
 @contextmanager
-def limits(spark, **values):
-    """Lower size limits, such as ``rows_per_task=50``, so that small data takes the routes of large data."""
-    keys = {getattr(settings, name.upper()).key: value for name, value in values.items()}
-    for key, value in keys.items():
+def configured(spark, values: dict):
+    for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in keys:
+        for key in values:
             spark.conf.unset(key)
+
+
+def limits(spark, **values):
+    """Lower size limits, such as ``rows_per_task=50``, so that small data takes the routes of large data."""
+    return configured(spark, {getattr(settings, name.upper()).key: value for name, value in values.items()})

@@ -10,7 +10,7 @@ from eventlearn.plans import agents
 from eventlearn.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import Agent
-from tests.helpers import add_file, arrow_table, assert_rows, limits, records, tuples, write_tables
+from tests.helpers import add_file, arrow_table, assert_rows, configured, limits, records, tuples, write_tables
 
 SMALL_WORLD = Rules(num_states=3, num_actions=2)
 
@@ -90,8 +90,8 @@ def expected_resume(data_dir):
             yield agent, *pair, q, status
 
 
-def test_slices_start_from_the_priors(spark, awkward_dir):
-    with limits(spark, updates_per_task=150):
+def test_slices_start_from_the_priors_and_carry_them_across_arrow_batches(spark, awkward_dir):
+    with limits(spark, updates_per_task=150), configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert_rows(agents.rl_q_resume(spark, awkward_dir), expected_resume(awkward_dir), tolerance=1e-11)
 
 

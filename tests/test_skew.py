@@ -11,8 +11,8 @@ from tests.helpers import assert_rows, limits, tuples
 
 @pytest.fixture
 def rows(spark):
-    """30,000 rows. Key 7 holds a third of them, and the null key a sixth."""
-    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 = 1 THEN NULL ELSE id % 997 END AS key"
+    """30,000 rows. Key 7 holds a third of them, and so does the null key."""
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN NULL ELSE id % 997 END AS key"
     return spark.range(0, 30_000, 1, 8).selectExpr(key, "id * id AS position", "hash(id) % 100 AS value")
 
 
@@ -36,7 +36,8 @@ def test_lookup_leaves_a_hot_key_spread_out(spark, rows):
 
 
 def test_slices_are_small_and_in_order(rows):
-    sliced = ordered.find_cuts(rows, ["key"], ["position"], 1000).assign(rows).where("key = 7")
+    hot = find_hot_keys(rows, ["key"], 1000)
+    sliced = ordered.slice_hot_groups(hot.within(rows), hot, ["position"], 1000, rows).where("key = 7")
     slices = sorted(tuples(sliced.groupBy(ordered.SLICE).agg(F.min("position"), F.max("position"), F.count("*"))))
     assert max(size for *_, size in slices) < 2000
     assert all(earlier[2] < later[1] for earlier, later in zip(slices, slices[1:]))
