@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.functions.values import is_finite
 from eventlearn.operators.agents.rules import AGENT, Rules
-from eventlearn.operators.ordered import Running, over_earlier_rows, running_count, running_max, running_min
+from eventlearn.operators.ordered import Running, with_running, running_count, running_max, running_min
 
 TRANSITION_COLUMNS = ["agent_id", "seq", "episode", "state_no", "action_no", "reward", "next_state"]
 
@@ -38,7 +38,7 @@ def link_steps(steps: DataFrame, sample_from: DataFrame | None = None) -> DataFr
     ``state_no`` and ``action_no`` become those of the step before, or null if the two form no
     transition. Other columns are kept.
     """
-    linked = over_earlier_rows(
+    linked = with_running(
         steps, AGENT, ["seq"], {"previous": _previous_step()}, distinct=True, sample_from=sample_from
     )
     origin = F.when(_ends_transition(), F.col("previous"))
@@ -54,8 +54,8 @@ def transitions(observations: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def mark_late(steps: DataFrame) -> DataFrame:
     """The distinct steps, with ``is_late`` set where a step with a higher ``seq`` was received earlier."""
-    overtaker = {"overtaken_at": running_min("received_at")}
-    marked = over_earlier_rows(steps, AGENT, ["seq"], overtaker, descending=True, distinct=True)
+    overtaker = {"overtaken_at": running_min("received_at").backwards()}
+    marked = with_running(steps, AGENT, ["seq"], overtaker, distinct=True)
     return marked.selectExpr(*steps.columns, "coalesce(overtaken_at < received_at, false) AS is_late")
 
 
@@ -63,10 +63,11 @@ def audit(observations: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per agent, its rows divided into repeats, invalid ones and steps, and its transitions and late steps."""
     counted = observations.groupBy(observations.columns).agg(F.expr("count(*) AS copies"))
     rows = counted.withColumn("is_step", is_step(rules))
-    before = {"previous": _previous_step(F.col("is_step"))}
-    after = {"overtaken_at": running_min(F.expr("IF(is_step, received_at, NULL)"))}
-    rows = over_earlier_rows(rows, AGENT, ["seq"], before, sample_from=observations)
-    rows = over_earlier_rows(rows, AGENT, ["seq"], after, descending=True, sample_from=observations)
+    neighbours = {
+        "previous": _previous_step(F.col("is_step")),
+        "overtaken_at": running_min(F.expr("IF(is_step, received_at, NULL)")).backwards(),
+    }
+    rows = with_running(rows, AGENT, ["seq"], neighbours, sample_from=observations)
     return rows.groupBy(*AGENT).agg(
         F.expr("sum(copies) AS n_rows"),
         F.expr("sum(copies - 1) AS n_repeats"),
@@ -80,7 +81,7 @@ def audit(observations: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def episode_returns(moves: DataFrame, gamma: float, sample_from: DataFrame | None = None) -> DataFrame:
     """Per episode with a transition: its total reward, discounted return and final state."""
     episode = [*AGENT, "episode"]
-    numbered = over_earlier_rows(moves, episode, ["seq"], {"k": running_count()}, sample_from=sample_from)
+    numbered = with_running(moves, episode, ["seq"], {"k": running_count()}, sample_from=sample_from)
     return numbered.groupBy(*episode).agg(
         F.expr("count(*) AS n_transitions"),
         F.expr("sum(reward) AS total_reward"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlearn.operators.agents.rules import CELL, PAIR, Rules
-from eventlearn.operators.ordered import over_earlier_rows, running_count, running_max
+from eventlearn.operators.ordered import with_running, running_count, running_max
 
 # The count with which every possible next state starts.
 PRIOR_COUNT = 1e-9
@@ -29,7 +29,7 @@ def successors(
     """
     pair = [*keys, *PAIR]
     order = [name for name in ("seq", "agent_id") if name not in keys]
-    aged = over_earlier_rows(moves, pair, order, {"j": running_count()}, descending=True, sample_from=sample_from)
+    aged = with_running(moves, pair, order, {"j": running_count().backwards()}, sample_from=sample_from)
     edges = aged.groupBy(*pair, "next_state").agg(
         F.expr("count(*) AS n"),
         F.expr("min(j) AS n_since"),
@@ -71,7 +71,7 @@ def with_likely_state(moves: DataFrame) -> DataFrame:
 
     Counts only grow, so the leader at any time is the running maximum of the counts reached so far.
     """
-    counted = over_earlier_rows(moves, [*CELL, "next_state"], ["seq"], {"seen": running_count()})
+    counted = with_running(moves, [*CELL, "next_state"], ["seq"], {"seen": running_count()})
     claim = "struct(seen, -next_state AS negated)"
-    led = over_earlier_rows(counted, CELL, ["seq"], {"leader": running_max(F.expr(claim))}, sample_from=moves)
+    led = with_running(counted, CELL, ["seq"], {"leader": running_max(F.expr(claim))}, sample_from=moves)
     return led.selectExpr(*moves.columns, f"-greatest(leader, {claim}).negated AS likely_state")

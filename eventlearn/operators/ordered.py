@@ -6,10 +6,10 @@ the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlearn.operators.skew import HotKeys, find_hot_keys
@@ -59,6 +59,15 @@ class Running:
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column | str, Column | str], Column]
+    descending: bool = False
+
+    def backwards(self) -> "Running":
+        """The same aggregate run from the group's end, so that it covers the rows after each row."""
+        return replace(self, descending=True)
+
+    def over_earlier(self, value: Column | str, partition: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.descending else F.asc, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def running_sum(value: Column | str) -> Running:
@@ -80,13 +89,12 @@ def running_max(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def over_earlier_rows(
+def with_running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     columns: Mapping[str, Running],
     *,
-    descending: bool = False,
     distinct: bool = False,
     group_rows: int | None = None,
     sample_from: DataFrame | None = None,
@@ -101,14 +109,9 @@ def over_earlier_rows(
     sample_from = rows if sample_from is None else sample_from
     hot = find_hot_keys(sample_from, keys) if group_rows is None or group_rows > rows_per_task else None
 
-    def earlier(partition: Sequence[str], by: Sequence[str]) -> WindowSpec:
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if descending else F.asc, by))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
     def aggregated(frame: DataFrame, partition: Sequence[str], carry: Callable[[str], Column]) -> DataFrame:
-        window = earlier(partition, order)
-        added = [c.combine(c.aggregate(c.value).over(window), carry(name)).alias(name) for name, c in columns.items()]
-        return frame.select(*rows.columns, *added)
+        added = {name: c.combine(c.over_earlier(c.value, partition, order), carry(name)) for name, c in columns.items()}
+        return frame.withColumns(added).select(*rows.columns, *columns)
 
     whole = rows if hot is None else hot.outside(rows)
     whole = aggregated(whole.repartition(*keys).distinct() if distinct else whole, keys, lambda _: F.lit(None))
@@ -120,7 +123,7 @@ def over_earlier_rows(
     sliced = slice_hot_groups(hot_rows, hot, order, rows_per_task, sample_from)
     part = [*keys, SLICE]
     summaries = sliced.groupBy(*part).agg(*[c.aggregate(c.value).alias(name) for name, c in columns.items()])
-    carries = [c.aggregate(name).over(earlier(keys, [SLICE])).alias(f"_{name}") for name, c in columns.items()]
+    carries = [c.over_earlier(name, keys, [SLICE]).alias(f"_{name}") for name, c in columns.items()]
     with_carries = _attach(sliced.repartition(*part), summaries.select(*part, *carries), part)
     return whole.unionByName(aggregated(with_carries, part, lambda name: F.col(f"_{name}")))
 
@@ -145,7 +148,7 @@ def weighted_median(counts: DataFrame, keys: Sequence[str], group_rows: int | No
     ``n`` is the group's total weight. The result has ``median``, which averages the middle two
     values, and ``n_left``, the weight at or below it.
     """
-    placed = over_earlier_rows(counts, keys, ["x"], {"below": running_sum("weight")}, group_rows=group_rows)
+    placed = with_running(counts, keys, ["x"], {"below": running_sum("weight")}, group_rows=group_rows)
     middle = placed.where("2 * below <= n AND 2 * (below + weight) >= n")
     # Halfway between two neighbouring doubles can come out as the upper one, which must stay right.
     halfway = "min(x) / 2 + max(x) / 2"

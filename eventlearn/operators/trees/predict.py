@@ -1,5 +1,6 @@
 """Predict with stored preorder trees of any number, size and depth."""
 
+import json
 from functools import reduce
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlearn.operators.ordered import number_rows
 from eventlearn.operators.skew import lookup
 from eventlearn.operators.trees.walk import NODE_COLUMNS, HeldNodes
 from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK
@@ -51,6 +53,16 @@ class Forest:
             walks = self._finish_by_block(walks, schema)
         return walks.drop("features", "next_row_no")
 
+    def predict_with_each_tree(self, points: DataFrame) -> DataFrame:
+        """Like ``predict``, with each point repeated for every ``tree``."""
+        if self._complete:
+            names = F.from_json(F.lit(json.dumps(self._top.value["tree"].unique().to_pylist())), "array<string>")
+            return self.predict(points.withColumn("tree", F.explode(names)))
+        trees = number_rows(self._nodes.select("tree").distinct(), ["tree"], "_tree_no")
+        n_trees = trees.count()
+        repeated = points.withColumn("_tree_no", F.expr(f"explode(sequence(1L, {n_trees}L))"))
+        return self.predict(lookup(repeated, trees, ["_tree_no"], table_rows=n_trees).drop("_tree_no"))
+
     def _finish_by_block(self, walks: DataFrame, schema: StructType) -> DataFrame:
         scratch = Scratch(walks.sparkSession)
 

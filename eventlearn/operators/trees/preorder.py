@@ -7,7 +7,7 @@ In that table the root has ``row_no`` 0, and a split node's children lie ``left_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlearn.operators.ordered import over_earlier_rows, running_count, running_sum
+from eventlearn.operators.ordered import with_running, running_count, running_sum
 from eventlearn.operators.skew import lookup
 from eventlearn.operators.trees.growth import NODE
 from eventlearn.sources.folders import Scratch
@@ -15,7 +15,7 @@ from eventlearn.sources.folders import Scratch
 
 def number_nodes(nodes: DataFrame) -> DataFrame:
     """Number grown nodes within their tree. Sorting by path is preorder."""
-    numbered = over_earlier_rows(nodes, ["tree"], ["path"], {"row_no": running_count()})
+    numbered = with_running(nodes, ["tree"], ["path"], {"row_no": running_count()})
     right_children = numbered.where("endswith(path, 'R')").selectExpr(
         "tree", "left(path, length(path) - 1) AS path", "row_no AS right_row_no"
     )
@@ -70,5 +70,5 @@ def with_leaf_counts(nodes: DataFrame) -> DataFrame:
         """inline(array(struct(path AS mark, -1 AS sign, int(is_leaf) AS leaf),
                         struct(concat(path, 'Z') AS mark, 1 AS sign, 0 AS leaf)))""",
     )
-    counted = over_earlier_rows(marks, ["tree"], ["mark"], {"leaves_before": running_sum("leaf")})
+    counted = with_running(marks, ["tree"], ["mark"], {"leaves_before": running_sum("leaf")})
     return nodes.join(counted.groupBy(*NODE).agg(F.expr("sum(sign * leaves_before) AS n_leaves")), NODE)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlearn.operators.ordered import over_earlier_rows, running_max
+from eventlearn.operators.ordered import with_running, running_max
 from eventlearn.operators.trees.growth import NODE
 from eventlearn.operators.trees.predict import Forest
 
@@ -24,7 +24,7 @@ def _leaves_cut_back(table: DataFrame, leaf_sizes: Sequence[int]) -> DataFrame:
     )
     survivor = {size: f"IF(parent_n <= {size}, NULL, struct(row_no, mean_y))" for size in leaf_sizes}
     latest = {f"before_{size}": running_max(F.expr(survivor[size])) for size in survivor}
-    nodes = over_earlier_rows(table.join(parents, NODE, "left"), ["tree"], ["row_no"], latest, sample_from=table)
+    nodes = with_running(table.join(parents, NODE, "left"), ["tree"], ["row_no"], latest, sample_from=table)
     owners = [f"struct({size} AS leaf_size, coalesce({survivor[size]}, before_{size}) AS owner)" for size in survivor]
     return nodes.where("feature IS NULL").selectExpr("tree", "row_no", f"array({', '.join(owners)}) AS owners")
 

@@ -102,30 +102,36 @@ def compare_classifiers(
     return _compare(train, validate, Output(spark, quarantine_dir, overwrite), layout).drop("n_train")
 
 
+def _write_training_text(spark: SparkSession, data_dir: str, path: str, overwrite: bool, horizon: Horizon) -> None:
+    """A well-formed line names each id once, so if a code is both summed and counted, its two values are added."""
+    events, notices, dictionary = inputs.clinical(spark, data_dir)
+    dictionary.require_one_to_one()
+    scaled = features.scale(features.training_features(events, notices, dictionary, horizon), dictionary)
+    per_id = scaled.repartition("patient_id").groupBy("patient_id", "label", "feature_id")
+    examples = features.nest(per_id.agg(F.sum("feature_value").alias("feature_value")), ["patient_id", "label"])
+    lines = examples.select(svmlight.format_line("label", "feature_ids", "feature_values").alias("line"))
+    svmlight.write_lines(lines, "line", path, overwrite)
+
+
 def mortality_model_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     overwrite: bool = False,
+    train_path: str | None = None,
     horizon: Horizon = Horizon(),
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Extract features from the clinical tables, then train and compare the four classifiers on them.
+    """Extract features from the clinical tables, then train the four classifiers on them and validate each.
 
-    The features are handed over as the SVMLight text ``train``, from which ``compare_classifiers``
-    can repeat the second half alone. A line names each id once, so if a code is both summed and
-    counted, its two values are added.
+    The features are handed over as the SVMLight text ``train``. Pass that text as ``train_path`` to
+    run the comparison again without the extraction.
     """
     out = Output(spark, out_dir, overwrite)
-    events, notices, dictionary = inputs.clinical(spark, data_dir)
-    dictionary.require_one_to_one()
-    scaled = features.scale(features.training_features(events, notices, dictionary, horizon), dictionary)
-    per_id = scaled.repartition("patient_id").groupBy("patient_id", "label", "feature_id")
-    examples = features.nest(per_id.agg(F.sum("feature_value").alias("feature_value")), ["patient_id", "label"])
-    lines = examples.select(svmlight.format_line("label", "feature_ids", "feature_values").alias("line"))
-    svmlight.write_lines(lines, "line", out.path("train"), overwrite)
-
-    train, validate = svmlight.read_lines(spark, out.path("train")), read_table(spark, data_dir, "svmlight_validate")
+    if train_path is None:
+        train_path = out.path("train")
+        _write_training_text(spark, data_dir, train_path, overwrite, horizon)
+    train, validate = svmlight.read_lines(spark, train_path), read_table(spark, data_dir, "svmlight_validate")
     report = _compare(train, validate, Output(spark, out.path("quarantine"), overwrite), layout)
     return report.selectExpr("model", "n_train", "n AS n_validate", *metrics.METRICS)
 

@@ -23,9 +23,6 @@ from eventlearn.sources.tables import read_table
 
 WIDTH = 10
 
-# Every point is repeated once per stored model, so a longer list of models is surely a mistake.
-MAX_STORED_MODELS = 10_000
-
 _SEGMENT_ID = "try_cast(tree AS bigint) AS segment_id"
 _MODEL_ID = "bigint(tree) AS model_id"
 
@@ -43,14 +40,6 @@ def _segment_roots(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
     return at_root(_samples(spark, data_dir, width), _segment_tree())
 
 
-def _through_every_model(points: DataFrame, table: DataFrame) -> DataFrame:
-    models = table.select("tree").distinct().limit(MAX_STORED_MODELS + 1).collect()
-    if len(models) > MAX_STORED_MODELS:
-        raise ValueError(f"Cannot walk every point through more than {MAX_STORED_MODELS} models")
-    names = F.lit([model.tree for model in models]).cast("array<string>")
-    return Forest(table).predict(points.withColumn("tree", F.explode(names)))
-
-
 @scratch_scope()
 def tree_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, leaf_size: int = 10, width: int = WIDTH
@@ -143,14 +132,14 @@ def tree_leaf_size_validation(
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every query point with each stored tree, and name the leaf that it reaches."""
     points = read_table(spark, data_dir, "regression_points").select("point_id", "features")
-    predicted = _through_every_model(points, inputs.stored_trees(spark, data_dir))
+    predicted = Forest(inputs.stored_trees(spark, data_dir)).predict_with_each_tree(points)
     return predicted.selectExpr(_MODEL_ID, "point_id", "leaf_row_no", "prediction")
 
 
 def tree_leaf_errors(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Check each stored tree against the samples, leaf by leaf. ``mean_y`` is the leaf's refitted value."""
     table = inputs.stored_trees(spark, data_dir)
-    predicted = _through_every_model(_samples(spark, data_dir, width).drop("segment_id"), table)
+    predicted = Forest(table).predict_with_each_tree(_samples(spark, data_dir, width).drop("segment_id"))
     reached = predicted.groupBy("tree", F.col("leaf_row_no").alias("row_no")).agg(
         F.expr("count(*) AS n"), F.expr("avg(y) AS mean_y"), F.expr("sqrt(avg(pow(y - prediction, 2))) AS rmse")
     )

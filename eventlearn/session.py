@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.app.name": "eventlearn",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs generate the same code at every level, and more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -153,6 +153,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self.file_system.listStatus(self.location))
 
+    def holds(self, pattern: str) -> bool:
+        return bool(self.file_system.globStatus(self.child(pattern)))
+
     def add_folder(self, name: str) -> None:
         self.file_system.mkdirs(self.child(name))
 

@@ -84,7 +84,8 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect changes, and publish them all at once if the block ends without an error."""
-        name = f"{self.version:010d}-{uuid.uuid4().hex}"
+        number = f"{self.version:010d}"
+        name = f"{number}-{uuid.uuid4().hex}"
         folder = Folder(self.spark, f"{self.root}/{name}")
         with scratch_scope():
             yield Commit(folder)
@@ -93,7 +94,7 @@ class Store:
             if table.key and self.version > 0 and self.version % SNAPSHOT_EVERY == 0:
                 merged = self._merged(table, [*self._commits, name], self.version - 1)
                 write_table(merged, f"{folder.path}/{table.name}.snapshot")
-        if len(self._markers.names()) != self.version:
+        if self._markers.holds(f"{number}-*"):
             raise RuntimeError(f"Another job has written to {self.root} in the meantime")
         self._markers.add_empty_file(name)
         self._commits.append(name)

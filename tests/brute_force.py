@@ -136,19 +136,18 @@ def logistic_objective(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> flo
 
 def logistic_weights(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> np.ndarray:
     """The exact minimizer of C times the logistic loss plus half the squared weights, by Newton's method."""
-    used = np.flatnonzero(x.any(axis=0))
-    design = np.column_stack([np.ones(len(x)), x[:, used]])
-    penalty = np.r_[0.0, np.ones(len(used))]
+    # The minimizer lies in the span of the examples, which often has fewer dimensions than the features.
+    basis = np.linalg.qr(x.T).Q
+    design = np.column_stack([np.ones(len(x)), x @ basis])
+    penalty = np.r_[0.0, np.ones(basis.shape[1])]
     found = np.zeros(len(penalty))
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ found))
         gradient = c * design.T @ (p - y) + penalty * found
         if np.abs(gradient).max() < 1e-8:
-            break
+            return np.r_[found[0], basis @ found[1:]]
         found -= np.linalg.solve(c * (design.T * p * (1 - p)) @ design + np.diag(penalty), gradient)
-    weights = np.zeros(x.shape[1] + 1)
-    weights[np.r_[0, used + 1]] = found
-    return weights
+    raise ArithmeticError("Newton's method did not converge")
 
 
 def mean_recall(labels, predictions) -> float:

@@ -1,6 +1,7 @@
 """Linear models are checked against exact minimizers, and all four by their held-out accuracy."""
 
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -40,6 +41,16 @@ def exact_weights(train):
     return logistic_weights(*train[1:])
 
 
+@pytest.fixture(scope="module")
+def trained(spark, medium_dir):
+    """The rows of some slow jobs, by job. Training on small tables mostly waits, so they run side by side."""
+    # Once a session has observed anything, a model that still refers to it cannot be sent to tasks.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    jobs = [models.classify_logistic, models.classify_svm, models.classify_tree, models.classify_gbt]
+    with ThreadPoolExecutor() as pool:
+        yield {job: pool.submit(lambda job: job(spark, medium_dir).toArrow(), job) for job in jobs}
+
+
 def test_lines_become_sparse_vectors_and_malformed_ones_are_quarantined(spark, awkward_dir, tmp_path):
     models.svmlight_read(spark, awkward_dir, str(tmp_path))
     for row in spark.read.parquet(f"{tmp_path}/examples").collect():
@@ -54,11 +65,9 @@ def test_zero_based_ids(spark, tmp_path):
     assert_rows(models.svmlight_read(spark, data_dir, layout=Layout(3, 1)), [("train", 2, 1, [2], [1.0])])
 
 
-def test_logistic_predictions_agree_with_the_exact_minimizer(spark, medium_dir, validate, exact_weights):
-    # Once a session has observed anything, a model that still refers to it cannot be sent to tasks.
-    spark.range(1).observe(Observation(), F.count("*")).collect()
+def test_logistic_predictions_agree_with_the_exact_minimizer(trained, validate, exact_weights):
     line_ids, x, y = validate
-    result = np.array(sorted(tuples(models.classify_logistic(spark, medium_dir))))
+    result = np.array(sorted(tuples(trained[models.classify_logistic].result())))
     assert (result[:, 0] == line_ids).all() and (result[:, 1] == y).all()
     assert (result[:, 2] != (probabilities(exact_weights, x) > 0.5)).mean() <= 0.005
 
@@ -81,8 +90,8 @@ def test_logistic_weights_minimize_the_objective(spark, medium_dir, train, exact
         (models.classify_gbt, "probability", 0.5),
     ],
 )
-def test_held_out_accuracy(spark, medium_dir, validate, job, score, cutoff):
-    result = job(spark, medium_dir).toArrow().sort_by("line_id").to_pydict()
+def test_held_out_accuracy(trained, validate, job, score, cutoff):
+    result = trained[job].result().sort_by("line_id").to_pydict()
     assert result["line_id"] == validate[0].tolist()
     assert result["prediction"] == [int(value > cutoff) for value in result[score]]
     assert mean_recall(result["label"], result["prediction"]) >= 0.72

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state must agree with DuckDB."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,13 +16,29 @@ def sql_of(name: str) -> str | None:
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
 
+SETUPS = {
+    "sample tables": ("small_dir", {}),
+    "awkward tables": ("awkward_dir", {}),
+    "hot keys and no broadcasts": ("awkward_dir", {"rows_per_task": 50, "broadcast_rows": 8}),
+}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_dir), small_dir, sql_of(name))
+
+@pytest.fixture(scope="module", params=SETUPS)
+def comparisons(request, spark):
+    """Starts the selected comparisons in the background. On small tables, one alone leaves most cores idle."""
+    folder, lowered = SETUPS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [params["name"] for params in selected if params["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(name))
+
+    with limits(spark, **lowered), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables_with_hot_keys_and_no_broadcasts(spark, awkward_dir, name):
-    with limits(spark, rows_per_task=50, broadcast_rows=8):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(name))
+def test_job_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()

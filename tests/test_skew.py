@@ -55,9 +55,11 @@ def test_running_aggregates_equal_a_plain_window(spark, rows, rows_per_task, des
         "low": ordered.running_min("position"),
         "high": ordered.running_max("position"),
     }
+    if descending:
+        columns = {name: running.backwards() for name, running in columns.items()}
     with limits(spark, rows_per_task=rows_per_task):
         doubled = rows.unionByName(rows)
-        result = ordered.over_earlier_rows(doubled, ["key"], order, columns, descending=descending, distinct=True)
+        result = ordered.with_running(doubled, ["key"], order, columns, distinct=True)
     assert_rows(result, expected)
 
 
