@@ -66,10 +66,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | Non
     fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
     sample = rows.select(*keys).sample(fraction, seed=1)
     # The empty grouping set adds the size of the whole sample, which sorts first.
-    counts = sample.groupingSets([list(keys), []], *keys).agg(F.count("*").alias("n"), F.grouping_id().alias("total"))
-    large = counts.where(f"n > {fraction * rows_per_task}").orderBy(F.desc("total"), F.desc("n"))
+    counts = sample.groupingSets([list(keys), []], *keys).agg(F.expr("count(*) AS _n"), F.expr("grouping_id() AS _all"))
+    large = counts.where(f"_n > {fraction * rows_per_task}").orderBy(F.desc("_all"), F.desc("_n"))
     found = large.limit(1 + MAX_HOT_KEYS).toArrow()
-    total, *sizes = found["n"].to_pylist() or [0]
+    total, *sizes = found["_n"].to_pylist() or [0]
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     hot_sizes = [size for size in sizes if size > total / partitions]
     if not hot_sizes:

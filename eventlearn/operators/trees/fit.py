@@ -10,11 +10,15 @@ from eventlearn.operators.trees.subtree import grow_subtree
 from eventlearn.settings import ROWS_PER_TASK
 from eventlearn.sources.folders import Scratch
 
+# Each level doubles the nodes that a file mixes, and partial aggregates shrink less and less. So every
+# few levels the rows are regrouped by node, with Spark splitting the groups that are still large.
+REGROUP_EVERY = 6
+
 
 def _finish_small_nodes(level: Level, growth: Growth, subtree_rows: int) -> DataFrame:
     rows = level.rows
     if level.largest > subtree_rows:
-        rows = level.rows_of(level.nodes.where(f"n <= {subtree_rows}").select(*NODE))
+        rows = level.rows_in(level.nodes.where(f"n <= {subtree_rows}"))
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, level.n_rows // (4 * subtree_rows))
     # Ranges even out the rows per task, where hashing a few large nodes would let them collide.
     by_node = rows.repartitionByRange(n_tasks, *NODE).groupBy(*NODE)
@@ -31,20 +35,22 @@ def grow(rows: DataFrame, growth: Growth = Growth(), subtree_rows: int | None =
     """Grow every tree whose root holds some of ``rows``, and return all nodes.
 
     A node with at most ``subtree_rows`` rows is shuffled to one task, which grows the rest of its
-    subtree. Balanced trees thus need about log2(rows / subtree_rows) distributed levels, and each
-    row is shuffled once. Every level is written to the shared folder and deleted after the next.
+    subtree. Balanced trees thus need about log2(rows / subtree_rows) distributed levels. Each is
+    written to the shared folder, and deleted when the next one is there.
     """
     scratch = Scratch(rows.sparkSession)
     level = Level(rows)
     subtree_rows = subtree_rows or _default_subtree_rows(level)
-    nodes = []
+    nodes, depth = [], 0
     while level is not None:
+        depth += 1
         if level.smallest <= subtree_rows:
             nodes.append(scratch.save(_finish_small_nodes(level, growth, subtree_rows)))
         deeper = None
         if level.largest > subtree_rows:
             nodes.append(scratch.save(level.decide(growth, larger_than=subtree_rows).drop("constant_y")))
-            deeper = Level(scratch.save(level.route(nodes[-1])))
+            routed = level.route(nodes[-1])
+            deeper = Level(scratch.save(routed if depth % REGROUP_EVERY else routed.hint("rebalance", *NODE)))
         scratch.release(level.rows)
         level.release()
         level = deeper

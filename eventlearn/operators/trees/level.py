@@ -1,7 +1,7 @@
 """Split all nodes of one depth at once, with aggregates and joins.
 
-Training rows are never shuffled by node while a node is large. They meet the node's few parameters
-in a lookup, and only partial aggregates travel.
+A large node's rows are never brought together. They meet the node's few parameters in a lookup, and
+only partial aggregates travel.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ NODE_FEATURE = [*NODE, "feature"]
 
 # The sketch misplaces a rank by at most 0.1% of the rows, so these two enclose the middle readings.
 _BRACKET = "percentile_approx(x, array(0.496D, 0.504D), 1000)"
+_COLLAPSED = "CASE WHEN x < bracket[0] THEN double('-inf') WHEN x > bracket[1] THEN double('inf') ELSE x END"
 
 
 def is_usable(width: int) -> Column:
@@ -33,17 +34,22 @@ def at_root(samples: DataFrame, tree: Column, *carried: str) -> DataFrame:
     return samples.select(tree.alias("tree"), F.lit("").alias("path"), "features", "y", *carried)
 
 
+def node_stats(rows: DataFrame) -> DataFrame:
+    """Each node's number of rows ``n``, its ``mean_y`` and whether it has a ``constant_y``."""
+    return rows.groupBy(*NODE).agg(
+        F.expr("count(*) AS n"), F.expr("avg(y) AS mean_y"), F.expr("min(y) = max(y) AS constant_y")
+    )
+
+
 def feature_stats(rows: DataFrame) -> DataFrame:
     """One row per node and feature, from a single pass.
 
-    ``n``, ``mean_y`` and ``constant_y`` describe the node. ``surely_splits`` rests on the median
-    lying within one standard deviation of the mean: a maximum further out must be above it.
+    ``surely_splits`` rests on the median lying within one standard deviation of the mean: a maximum
+    further out must be above it.
     """
-    readings = rows.selectExpr(*NODE, "y", "posexplode(features) AS (feature, x)")
-    return readings.withColumn("x", finite_or_null("x")).groupBy(*NODE_FEATURE).agg(
+    readings = rows.selectExpr(*NODE, "y", "posexplode(features) AS (feature, x)").withColumn("x", finite_or_null("x"))
+    return readings.groupBy(*NODE_FEATURE).agg(
         F.expr("count(*) AS n"),
-        F.expr("avg(y) AS mean_y"),
-        F.expr("min(y) = max(y) AS constant_y"),
         F.expr("count(x) = count(*) AS finite"),
         F.expr("min(x) < max(x) AS varies"),
         F.expr("max(x) AS top"),
@@ -69,70 +75,69 @@ def strongest(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 class Level:
-    """Rows that sit in nodes of the same depth, with those nodes' statistics."""
+    """Rows that sit in nodes of the same depth, with those ``nodes`` counted."""
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
         self._scratch = Scratch(rows.sparkSession)
-        self.stats = self._scratch.save(feature_stats(rows))
-        sizes = self.stats.selectExpr("count(*)", "min(n)", "max(n)", "sum(n) FILTER (WHERE feature = 0)").first()
-        self._n_stats, self.smallest, self.largest, self.n_rows = (size or 0 for size in sizes)
-
-    @property
-    def nodes(self) -> DataFrame:
-        return self.stats.where("feature = 0").select(*NODE, "n", "mean_y", "constant_y")
+        self.nodes = self._scratch.save(node_stats(rows))
+        sizes = self.nodes.selectExpr("count(*)", "min(n)", "max(n)", "sum(n)").first()
+        self.n_nodes, self.smallest, self.largest, self.n_rows = (size or 0 for size in sizes)
 
     def release(self) -> None:
         """Delete the level's intermediate tables, once everything derived from them is written."""
         self._scratch.release_all()
 
-    def rows_of(self, per_node: DataFrame) -> DataFrame:
-        """The rows in the given nodes, joined to a table with at most one row per node and feature."""
-        return lookup(self.rows, per_node, NODE, table_rows=self._n_stats)
+    def rows_in(self, some_nodes: DataFrame) -> DataFrame:
+        return lookup(self.rows, some_nodes, NODE, "left_semi", table_rows=self.n_nodes)
 
     def medians(self, wanted: DataFrame) -> DataFrame:
-        """The exact ``median``, and the count ``n_left`` at or below it, for some finite rows of ``stats``.
+        """Add the exact ``median``, and the count ``n_left`` at or below it, to rows of ``feature_stats``.
 
-        In large nodes a sketch first brackets the middle. Readings outside the bracket then collapse
-        into two counts before the shuffle, which leaves about 1% of them to be sorted.
+        Those features must be finite. In large nodes a sketch first brackets the middle. Readings
+        outside the bracket then collapse into two counts before the shuffle, which leaves about 1%
+        of them to be sorted.
         """
-        readings = self._readings(wanted.select(*NODE_FEATURE, "n"))
+        keys = wanted.columns
+        readings = self._readings(wanted)
         large = self.largest > ROWS_PER_TASK.get(self.rows.sparkSession)
         if large:
-            brackets = readings.groupBy(*NODE_FEATURE, "n").agg(F.expr(f"{_BRACKET} AS bracket"))
-            collapsed = "CASE WHEN x < bracket[0] THEN double('-inf') WHEN x > bracket[1] THEN double('inf') ELSE x END"
-            readings = self._readings(self._scratch.save(brackets)).withColumn("x", F.expr(collapsed))
-        counts = readings.groupBy(*NODE_FEATURE, "n", "x").agg(F.expr("count(*) AS weight"))
-        return weighted_median(self._scratch.save(counts) if large else counts, NODE_FEATURE, self.largest)
+            brackets = readings.groupBy(*keys).agg(F.expr(f"{_BRACKET} AS bracket"))
+            readings = self._readings(brackets).withColumn("x", F.expr(_COLLAPSED))
+        counts = readings.groupBy(*keys, "x").agg(F.expr("count(*) AS weight"))
+        return weighted_median(self._scratch.save(counts) if large else counts, keys, self.largest)
 
     def decide(self, growth: Growth, larger_than: int = 0) -> DataFrame:
         """The nodes with more than ``larger_than`` rows, with the ``feature`` and ``threshold`` of each split."""
-        open_stats = self.stats.where(f"n > {max(larger_than, growth.leaf_size)} AND NOT constant_y")
+        nodes = self.nodes.where(f"n > {larger_than}")
+        open_nodes = nodes.where(f"n > {growth.leaf_size} AND NOT constant_y")
         if growth.max_depth is not None:
-            open_stats = open_stats.where(f"length(path) < {growth.max_depth}")
-        strengths = open_stats.where("finite AND varies").selectExpr(
-            "*", "nanvl(coalesce(abs(correlation), 0D), 0D) AS strength"
-        )
-        wanted = contenders(strengths, NODE)
-        thresholds = self._near_medians(wanted) if growth.approximate else self._exact_medians(wanted)
-        return self.nodes.where(f"n > {larger_than}").join(strongest(thresholds, NODE), NODE, "left")
+            open_nodes = open_nodes.where(f"length(path) < {growth.max_depth}")
+        stats = feature_stats(self.rows_in(open_nodes)).where("finite AND varies")
+        wanted = contenders(stats.selectExpr("*", "nanvl(coalesce(abs(correlation), 0D), 0D) AS strength"), NODE)
+        candidates = self._near_medians(wanted) if growth.approximate else self._exact_medians(wanted)
+        return nodes.join(strongest(candidates, NODE), NODE, "left")
 
     def route(self, decided: DataFrame) -> DataFrame:
         """Move the rows of split nodes one level down: left if at or below the threshold, else right."""
         splits = decided.where("feature IS NOT NULL").select(*NODE_FEATURE, "threshold")
+        placed = lookup(self.rows, splits, NODE, table_rows=self.n_nodes)
         child = F.expr("concat(path, IF(features[feature] <= threshold, 'L', 'R'))")
-        return self.rows_of(splits).withColumn("path", child).select(self.rows.columns)
+        return placed.withColumn("path", child).select(self.rows.columns)
 
     def _readings(self, wanted: DataFrame) -> DataFrame:
-        return self.rows_of(wanted).selectExpr(*wanted.columns, "features[feature] AS x")
+        """Each row of a table per node and feature, repeated for every reading ``x`` of it."""
+        saved = self._scratch.save(wanted)
+        joined = lookup(self.rows, saved, NODE, table_rows=saved.count())
+        return joined.selectExpr(*wanted.columns, "features[feature] AS x")
 
     def _exact_medians(self, wanted: DataFrame) -> DataFrame:
-        found = wanted.join(self.medians(wanted), NODE_FEATURE)
+        found = self.medians(wanted.select(*NODE_FEATURE, "n", "strength"))
         return found.where("n_left < n").withColumnRenamed("median", "threshold")
 
     def _near_medians(self, wanted: DataFrame) -> DataFrame:
-        keys = [*NODE_FEATURE, "strength"]
-        found = self._readings(wanted.select(*keys, "top")).groupBy(*keys).agg(
+        readings = self._readings(wanted.select(*NODE_FEATURE, "strength", "top"))
+        found = readings.groupBy(*NODE_FEATURE, "strength").agg(
             F.expr(f"{_BRACKET}[0] AS threshold"), F.expr("2 * count_if(x = top) <= count(*) AS splits")
         )
         return found.where("splits")

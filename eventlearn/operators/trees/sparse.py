@@ -11,25 +11,23 @@ from eventlearn.operators.skew import lookup
 from eventlearn.operators.trees.level import contenders, strongest
 from eventlearn.sources.folders import Scratch
 
-_NODE_FEATURE = ["path", "feature"]
+_NODE = ["path"]
 
 # A row's value for the node's feature. A feature that is not stored has position 0, and reads as 0.
 _READING = "coalesce(get(feature_values, int(array_position(positions, feature)) - 1), 0D)"
 
 
-def _splits(rows: DataFrame, nodes: DataFrame, n_nodes: int, width: int, largest: int, scratch: Scratch) -> DataFrame:
-    """The ``feature`` and ``threshold`` for those of the ``n_nodes`` open nodes that have a candidate."""
-    stored = rows.selectExpr("path", "label", "inline(arrays_zip(positions, feature_values)) AS (feature, x)")
-    in_nodes = lookup(stored.where("x <> 0"), nodes, ["path"], table_rows=n_nodes)
-    stats = in_nodes.groupBy(*_NODE_FEATURE, "n", "risk").agg(
+def _contenders(rows: DataFrame) -> DataFrame:
+    """The features that can win their node, from its stored values alone.
+
+    If at most half the rows are positive, and some are, then the median is below the maximum.
+    """
+    stored = rows.selectExpr("*", "inline(arrays_zip(positions, feature_values)) AS (feature, x)").where("x <> 0")
+    stats = stored.groupBy("path", "feature", "n", "risk").agg(
         F.abs(sparse_correlation("x", "label", "n", "risk")).alias("strength"),
         F.expr("2 * count_if(x > 0) BETWEEN 1 AND n AS surely_splits"),
     )
-    wanted = scratch.save(contenders(stats.where("strength IS NOT NULL"), ["path"]))
-    readings = lookup(rows, wanted, ["path"], table_rows=n_nodes * width).withColumn("x", F.expr(_READING))
-    counts = readings.groupBy(*_NODE_FEATURE, "n", "x").agg(F.expr("count(*) AS weight"))
-    found = wanted.join(weighted_median(counts, _NODE_FEATURE, largest), _NODE_FEATURE)
-    return strongest(found.where("n_left < n").withColumnRenamed("median", "threshold"), ["path"])
+    return contenders(stats.where("strength IS NOT NULL"), _NODE).select("path", "feature", "n", "strength")
 
 
 def grow_sparse(examples: DataFrame, width: int, leaf_size: int = 10, max_depth: int = 5) -> DataFrame:
@@ -42,16 +40,24 @@ def grow_sparse(examples: DataFrame, width: int, leaf_size: int = 10, max_depth:
     rows = scratch.save(examples.selectExpr("'' AS path", "label", "positions", "feature_values"))
     n_rows = rows.count()
     levels = []
-    for depth in range(max_depth + 1):
-        nodes = rows.groupBy("path").agg(F.expr("count(*) AS n"), F.expr("avg(label) AS risk"))
-        if depth == max_depth:
-            levels.append(nodes.selectExpr("*", "int(NULL) AS feature", "double(NULL) AS threshold"))
-            break
+
+    def nodes_of(placed: DataFrame) -> DataFrame:
+        return placed.groupBy(_NODE).agg(F.expr("count(*) AS n"), F.expr("avg(label) AS risk"))
+
+    for depth in range(max_depth):
+        nodes, most_nodes = nodes_of(rows), 2**depth
         open_nodes = nodes.where(f"n > {leaf_size} AND risk > 0 AND risk < 1")
-        splits = _splits(rows, open_nodes, 2**depth, width, n_rows, scratch)
-        levels.append(scratch.save(nodes.join(splits, "path", "left")))
-        routed = lookup(rows, levels[-1].where("feature IS NOT NULL"), ["path"], table_rows=2**depth)
+        wanted = scratch.save(_contenders(lookup(rows, open_nodes, _NODE, table_rows=most_nodes)))
+
+        readings = lookup(rows, wanted, _NODE, table_rows=most_nodes * width).withColumn("x", F.expr(_READING))
+        counts = readings.groupBy(*wanted.columns, "x").agg(F.expr("count(*) AS weight"))
+        candidates = weighted_median(counts, wanted.columns, n_rows).where("n_left < n")
+        splits = strongest(candidates.withColumnRenamed("median", "threshold"), _NODE)
+        levels.append(scratch.save(nodes.join(splits, _NODE, "left")))
+
+        placed = lookup(rows, levels[-1].where("feature IS NOT NULL"), _NODE, table_rows=most_nodes)
         child = F.expr(f"concat(path, IF({_READING} <= threshold, 'L', 'R'))")
-        previous, rows = rows, scratch.save(routed.withColumn("path", child).select(rows.columns))
+        previous, rows = rows, scratch.save(placed.withColumn("path", child).select(rows.columns))
         scratch.release(previous)
-    return reduce(DataFrame.unionByName, levels)
+    leaves = nodes_of(rows).selectExpr("*", "int(NULL) AS feature", "double(NULL) AS threshold")
+    return reduce(DataFrame.unionByName, levels, leaves)

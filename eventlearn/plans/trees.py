@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventlearn.operators.trees import preorder
 from eventlearn.operators.trees.fit import grow
 from eventlearn.operators.trees.growth import Growth
-from eventlearn.operators.trees.level import NODE_FEATURE, Level, at_root, feature_stats, is_usable
+from eventlearn.operators.trees.level import NODE_FEATURE, Level, at_root, feature_stats, is_usable, node_stats
 from eventlearn.operators.trees.predict import Forest
 from eventlearn.operators.trees.sparse import grow_sparse
 from eventlearn.operators.trees.validation import errors_by_leaf_size
@@ -165,11 +165,8 @@ def tree_node_table(spark: SparkSession, data_dir: str, leaf_size: int = 10, wid
 
 def tree_leaf_stats(spark: SparkSession, data_dir: str, leaf_size: int = 10, width: int = WIDTH) -> DataFrame:
     """Tell for each segment whether its size or a constant target already makes it a leaf."""
-    return _samples(spark, data_dir, width).groupBy("segment_id").agg(
-        F.expr("count(*) AS n"),
-        F.expr("avg(y) AS mean_y"),
-        F.expr(f"count(*) <= {leaf_size} OR min(y) = max(y) AS is_leaf"),
-    )
+    nodes = node_stats(_segment_roots(spark, data_dir, width))
+    return nodes.selectExpr(_SEGMENT_ID, "n", "mean_y", f"n <= {leaf_size} OR constant_y AS is_leaf")
 
 
 def tree_correlations(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
@@ -190,7 +187,9 @@ def tree_rank_features(spark: SparkSession, data_dir: str, width: int = WIDTH) -
 def tree_medians(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Find the exact median of every feature in every segment, and whether it leaves rows on both sides."""
     level = Level(_segment_roots(spark, data_dir, width))
-    found = level.stats.join(level.medians(level.stats.where("finite")), NODE_FEATURE, "left")
+    keys = [*NODE_FEATURE, "n"]
+    stats = Scratch(spark).save(feature_stats(level.rows).select(*keys, "finite"))
+    found = stats.join(level.medians(stats.where("finite").select(keys)), keys, "left")
     return found.selectExpr(
         _SEGMENT_ID, "feature", "n", "median AS threshold", "n_left", "coalesce(n_left < n, false) AS can_split"
     )

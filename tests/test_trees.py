@@ -12,6 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from eventlearn.operators.trees.estimator import CorrelationTreeModel, CorrelationTreeRegressor
 from eventlearn.operators.trees.fit import grow
 from eventlearn.operators.trees.growth import Growth
+from eventlearn.operators.trees.level import Level, feature_stats
 from eventlearn.operators.trees.subtree import grow_subtree
 from eventlearn.plans import trees
 from eventlearn.plans.models_sql import SVMLIGHT_READ
@@ -75,11 +76,21 @@ def test_fit_and_predict_on_sample_tables(spark, medium_dir, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/nodes"), brute_force.preorder(expected))
 
 
-def test_nodes_too_large_for_a_task_give_the_same_tree(spark, awkward_dir, samples):
+def test_nodes_too_large_for_a_task_give_the_same_tree(spark, awkward_dir, samples, monkeypatch):
+    monkeypatch.setattr("eventlearn.operators.trees.fit.REGROUP_EVERY", 2)
     with limits(spark, rows_per_task=60, broadcast_rows=8):
         assert_rows(trees.tree_fit(spark, awkward_dir), brute_force.preorder(brute_force.tree(samples)))
 
 
+def test_medians_found_through_a_sketch_are_exact_on_sorted_and_lopsided_readings(spark):
+    readings = "array(id, exp(id / 200D), id % 2, IF(id % 100 < 49, -id, 7), hash(id) / 1e3) AS features"
+    rows = spark.range(0, 120_001, 1, 16).selectExpr("string(id % 3 = 0) AS tree", "'' AS path", readings, "0D AS y")
+    with limits(spark, rows_per_task=1000):
+        found = Level(rows).medians(feature_stats(rows).select("tree", "path", "feature", "n"))
+    expected = rows.selectExpr("tree", "posexplode(features)").groupBy("tree", "pos").agg({"col": "median"})
+    assert_rows(found.select("tree", "feature", "median"), expected, tolerance=1e-15)
+
+
 def test_fitting_again_replaces_the_tree_and_quarantines_unusable_rows(spark, awkward_dir, samples, tmp_path):
     trees.tree_fit(spark, awkward_dir, str(tmp_path), leaf_size=200)
     trees.tree_fit(spark, awkward_dir, str(tmp_path), leaf_size=1000)
