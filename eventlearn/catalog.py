@@ -15,6 +15,7 @@ from eventlearn.plans import (
     models,
     profiling,
     refresh,
+    risk,
     stages,
     trees,
 )
@@ -22,7 +23,7 @@ from eventlearn.streaming import agents as agent_streams
 from eventlearn.streaming import clinical as clinical_streams
 from eventlearn.streaming import scoring as scoring_streams
 
-_BATCH = (ingest, cohorts, extraction, export, profiling, refresh, stages, models, evaluation, trees, agents)
+_BATCH = (ingest, cohorts, extraction, export, profiling, refresh, stages, models, risk, evaluation, trees, agents)
 _STREAMING = (clinical_streams, scoring_streams, agent_streams)
 
 # Each public function of these modules is a job.

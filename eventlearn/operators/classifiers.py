@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.operators import metrics
@@ -92,6 +94,12 @@ def fit(examples: DataFrame, model: str, c: float = 1.0) -> Model:
     return fitted
 
 
+def weights(spark: SparkSession, linear: Model) -> DataFrame:
+    """A linear model's ``weight`` per vector ``position``, with its intercept at position -1."""
+    values = np.r_[linear.intercept, linear.coefficients.toArray()]
+    return spark.createDataFrame(pa.table({"position": np.arange(len(values)) - 1, "weight": values}))
+
+
 def positive_score(column: str) -> Column:
     """Class 1's entry in one of a model's output vectors."""
     return vector_to_array(column)[1]

@@ -105,3 +105,9 @@ def keep_window(
 ) -> DataFrame:
     """The events within their patient's observation window, with the columns of ``index`` added."""
     return lookup(with_dates(events), index, PATIENT, sample_from=sample_from).where(horizon.in_window())
+
+
+def label_survivors(rows: DataFrame, notices: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
+    """Keep the patients known to be alive on their ``query_date``; ``label`` a death within the gap after it."""
+    alive = rows.join(deaths(notices), PATIENT, "left").where("label IS NULL OR death_date > query_date")
+    return alive.selectExpr(*rows.columns, f"IF(datediff(death_date, query_date) <= {horizon.gap_days}, 1, 0) AS label")

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlearn.operators.ordered import running_sum, with_running
+from eventlearn.sources.folders import Scratch
+
 COUNTS = ("tp", "fp", "fn", "tn")
 
 # Class 1 is the positive one. A hard prediction gives a ROC curve with a single corner, so the area
@@ -49,6 +52,23 @@ def roc_points(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.where("NOT (point_no = 1 AND fpr = tpr AND tpr IN (0, 1))")
 
 
+def roc_curve(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and distinct ``score``: ``tp``, ``fp`` and their rates if that score is the ``threshold``.
+
+    A rate is null if the group lacks that class.
+    """
+    by_score = scores.groupBy(*keys, F.col("score").alias("threshold"))
+    ties = Scratch(scores.sparkSession).save(
+        by_score.agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
+    )
+    missed = {"fn": running_sum("ones"), "tn": running_sum("zeros")}
+    flagged = {"ones_above": running_sum("ones").backwards(), "zeros_above": running_sum("zeros").backwards()}
+    counts = with_running(ties, keys, ["threshold"], missed | flagged)
+    return counts.selectExpr("*", "ones + ones_above AS tp", "zeros + zeros_above AS fp").selectExpr(
+        *keys, "threshold", "tp", "fp", "try_divide(fp, fp + tn) AS fpr", "try_divide(tp, tp + fn) AS tpr"
+    )
+
+
 def best_by_auc(reports: DataFrame, keys: Sequence[str], tolerance: float = 1e-12) -> DataFrame:
     """Per group, the ``model_name`` with the largest ``auc``; near ties go to the first name."""
     competing = reports.where("auc IS NOT NULL").withColumn("top", F.max("auc").over(Window.partitionBy(*keys)))

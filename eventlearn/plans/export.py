@@ -28,7 +28,6 @@ def feature_job(
     keyed_lines_path: str,
     quarantine_dir: str | None = None,
     horizon: Horizon = Horizon(),
-    multi_line: bool = True,
 ) -> DataFrame:
     """Turn a folder of clinical CSV files into SVMLight text, without and with patient ids.
 
@@ -41,7 +40,7 @@ def feature_job(
     notices = clinical_csv.read_notices(spark, input_dir)
     # The events are scanned several times, so the CSV is parsed once into a columnar copy.
     scratch = Scratch(spark)
-    events = scratch.save(clinical_csv.read_events(spark, input_dir, multi_line))
+    events = scratch.save(clinical_csv.read_events(spark, input_dir))
 
     quarantine = Output(spark, quarantine_dir, overwrite=True)
     quarantine.save("events", cohort.unusable_rows(events, "event_date"))

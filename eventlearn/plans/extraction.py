@@ -71,7 +71,7 @@ def scoring_features(
     maxima = spark.read.parquet(maxima_path) if maxima_path else feature_maxima(spark, data_dir, horizon=horizon)
     delivered = event_lines.good_records(inputs.deliveries(spark, data_dir)).drop("line_id")
     raw = features.features_at(cohort.with_dates(events).unionByName(delivered), dictionary, [query_date], horizon)
-    living = raw.join(notices.select("patient_id").distinct(), "patient_id", "left_anti")
+    living = raw.join(cohort.deaths(notices), "patient_id", "left_anti")
     return features.scale(living, dictionary, maxima).select(*features.FEATURE, "feature_value")
 
 
@@ -91,10 +91,9 @@ def feature_backfill(
     raw = features.features_at(events, dictionary, query_dates, horizon)
     # Nesting and the join can share one shuffle, since both keep a patient's rows together.
     nested = features.nest(raw.repartition("patient_id"), ["query_date", "patient_id"], "raw_value")
-    alive = nested.join(cohort.deaths(notices), "patient_id", "left").where("label IS NULL OR death_date > query_date")
-    label = f"IF(datediff(death_date, query_date) <= {horizon.gap_days}, 1, 0) AS label"
+    labelled = cohort.label_survivors(nested, notices, horizon)
     scratch = Scratch(spark)
-    examples = scratch.save(alive.selectExpr("query_date", "patient_id", label, "feature_ids", "raw_values"))
+    examples = scratch.save(labelled.select("query_date", "patient_id", "label", "feature_ids", "raw_values"))
     stored = replace_partitions(examples, Output(spark, out_dir).path("examples"), "query_date", query_dates)
     scratch.release(examples)
     return stored

@@ -3,15 +3,11 @@
 Only well-formed SVMLight lines are used. Absent features are 0, and nothing is rescaled.
 """
 
-import datetime
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlearn.functions.vectors import sparse_vector
 from eventlearn.operators import classifiers, features, metrics
 from eventlearn.operators.classifiers import ESTIMATORS, Trial, positive_score
 from eventlearn.operators.cohort import Horizon
@@ -144,9 +140,7 @@ def logistic_coefficients(
     The id just below the first feature's holds the intercept.
     """
     fitted = classifiers.fit(inputs.examples(spark, data_dir, "train", layout), "logistic")
-    weights = np.r_[fitted.intercept, fitted.coefficients.toArray()]
-    feature_ids = layout.first_id - 1 + np.arange(len(weights))
-    table = spark.createDataFrame(pa.table({"feature_id": feature_ids, "weight": weights}))
+    table = classifiers.weights(spark, fitted).withColumn("feature_id", F.col("position") + layout.first_id)
     named = table.join(inputs.dictionary(spark, data_dir).entries, "feature_id", "left")
     return Output(spark, out_dir, overwrite).save("weights", named.select("feature_id", "event_id", "weight"))
 
@@ -188,33 +182,11 @@ def tune_logistic(
     )
 
 
-def score_living_patients(
-    spark: SparkSession,
-    data_dir: str,
-    query_date: datetime.date = datetime.date(2023, 12, 31),
-    horizon: Horizon = Horizon(),
-) -> DataFrame:
-    """Train logistic regression on the clinical cohort and give each living patient a risk on the query date.
+def logistic_roc_curve(spark: SparkSession, data_dir: str, layout: Layout = Layout()) -> DataFrame:
+    """Trace the logistic model's whole ROC curve on the validation examples, to choose a cut-off other than 0.5.
 
-    Scoring features are scaled by the training maxima; one that training never saw counts as 0.
+    There is one point per distinct probability, for flagging every example at or above it.
     """
-    events, notices, dictionary = inputs.clinical(spark, data_dir)
-    scratch = Scratch(spark)
-    last_id = dictionary.entries.agg(F.max("feature_id")).first()[0] or 0
-
-    def as_vectors(scaled: DataFrame, keys: Sequence[str]) -> DataFrame:
-        # The sum and the count of one code are separate inputs of the model.
-        placed = scaled.withColumn("feature_id", F.expr("int(2 * feature_id + IF(kind = 'sum', 0, 1))"))
-        vector = sparse_vector(2 * last_id + 2, F.col("feature_ids"), F.col("feature_values"))
-        return features.nest(placed, keys).select(*keys, vector.alias("features"))
-
-    raw = scratch.save(features.training_features(events, notices, dictionary, horizon))
-    divisors = scratch.save(dictionary.entries.join(features.maxima(raw), "feature_id", "left").fillna(0))
-    training = scratch.save(as_vectors(features.scale(raw, dictionary, divisors), ["patient_id", "label"]))
-    fitted = classifiers.fit(training, "logistic")
-    scratch.release(raw, training)
-
-    current = features.features_at(events, dictionary, [query_date], horizon)
-    vectors = as_vectors(features.scale(current, dictionary, divisors), ["patient_id"])
-    living = vectors.join(notices.select("patient_id").distinct(), "patient_id", "left_anti")
-    return fitted.transform(living).select("patient_id", positive_score("probability").alias("risk"))
+    scored = _classify(spark, data_dir, "logistic", layout)
+    scores = scored.select(F.lit("logistic").alias("model"), "label", positive_score("probability").alias("score"))
+    return metrics.roc_curve(scores, ["model"]).drop("model")

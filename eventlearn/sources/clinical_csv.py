@@ -14,20 +14,22 @@ DICTIONARY_FILE = "event_feature_map.csv"
 DICTIONARY_SCHEMA = "idx bigint, event_id string"
 
 
-def _read(spark: SparkSession, path: str, schema: str, mode: str, multi_line: bool = True) -> DataFrame:
-    # enforceSchema=False checks the header against the schema, so swapped columns stop the job.
-    return spark.read.csv(
-        path, schema, header=True, enforceSchema=False, escape='"', multiLine=multi_line, mode=mode
-    )
+def _read(spark: SparkSession, path: str, schema: str, mode: str) -> DataFrame:
+    """Read RFC 4180 text, in parallel splits unless a quoted field holds a line break.
 
+    With such breaks Spark can only give each file to one task, so a large extract should then
+    come as several files. A line with an odd number of quotes gives them away.
+    """
+    unbalanced = F.regexp_count("value", F.lit('"')) % 2 == 1
+    has_line_breaks = not spark.read.text(path).where(unbalanced).isEmpty()
+    # enforceSchema=False checks the header against the schema, so swapped columns stop the job.
+    options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": has_line_breaks, "mode": mode}
+    return spark.read.csv(path, schema, **options)
 
-def read_events(spark: SparkSession, folder: str, multi_line: bool = True) -> DataFrame:
-    """Events with their date still as text. A value that is not a finite decimal reads as null.
 
-    Descriptions may hold line breaks, which limits Spark to one task per file. If they never do,
-    ``multi_line=False`` lets it split large files.
-    """
-    return _read(spark, f"{folder}/{EVENTS_FILE}", EVENTS_SCHEMA, "PERMISSIVE", multi_line).select(
+def read_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events with their date still as text. A value that is not a finite decimal reads as null."""
+    return _read(spark, f"{folder}/{EVENTS_FILE}", EVENTS_SCHEMA, "PERMISSIVE").select(
         "patient_id",
         "event_id",
         "event_description",

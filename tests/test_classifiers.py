@@ -9,14 +9,14 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from eventlearn.operators import metrics
 from eventlearn.plans import models
 from eventlearn.plans.extraction_sql import BUILD_FEATURES
-from eventlearn.plans.inputs_sql import WITH_FEATURES
 from eventlearn.plans.models_sql import SVMLIGHT_READ, SVMLIGHT_REJECTS
 from eventlearn.sources.svmlight import Layout
 from tests import brute_force
 from tests.brute_force import logistic_weights, mean_recall, probabilities
-from tests.helpers import assert_rows, records, run_sql, tuples, write_tables
+from tests.helpers import assert_rows, limits, records, run_sql, tuples, write_tables
 
 MODELS = {"logistic", "svm", "tree", "gbt"}
 
@@ -143,22 +143,21 @@ def test_comparison_from_text_files(spark, tmp_path):
     assert_rows(quarantined, [("1 3:1 1:1", "id_order"), ("0 9:1", "id_out_of_range")])
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
-def test_risks_of_living_patients_match_the_exact_minimizer(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    training = run_sql(data_dir, f"{WITH_FEATURES} FROM scaled").to_pandas()
-    current = run_sql(
-        data_dir,
-        f"""{WITH_FEATURES}
-        SELECT patient_id, feature_id, kind, coalesce(sum(amount) / nullif(max(max_value), 0), 0) AS feature_value
-        FROM usable ANTI JOIN deaths USING (patient_id)
-        LEFT JOIN (SELECT DISTINCT feature_id, max_value FROM scaled) USING (feature_id)
-        WHERE DATE '2023-12-31' - event_date BETWEEN 0 AND 2000 GROUP BY ALL""",
-    ).to_pandas()
-    x, x_now = (
-        rows.pivot(index="patient_id", columns=["feature_id", "kind"], values="feature_value").fillna(0)
-        for rows in (training, current)
-    )
-    weights = logistic_weights(x.to_numpy(), training.groupby("patient_id")["label"].max().to_numpy())
-    exact = probabilities(weights, x_now.reindex(columns=x.columns, fill_value=0).to_numpy())
-    assert_rows(models.score_living_patients(spark, data_dir), zip(x_now.index, exact.tolist()), tolerance=0.005)
+def test_roc_curve_counts_everything_at_or_above_each_score(spark):
+    rows = [("both", i % 3 % 2, (i * 7 % 40) / 40) for i in range(200)] + [("one class", 1, 0.5)] * 2
+    expected = []
+    for model, threshold in {(model, score) for model, _, score in rows}:
+        tp, fp = (sum(r[:2] == (model, label) and r[2] >= threshold for r in rows) for label in (1, 0))
+        ones, zeros = (sum(r[:2] == (model, label) for r in rows) for label in (1, 0))
+        expected.append((model, threshold, tp, fp, fp / zeros if zeros else None, tp / ones))
+    with limits(spark, rows_per_task=20):
+        curve = metrics.roc_curve(spark.createDataFrame(rows, "model string, label int, score double"), ["model"])
+    assert_rows(curve, expected)
+
+
+def test_logistic_roc_curve_has_the_area_of_the_exact_minimizer(spark, awkward_dir):
+    _, x, y = load(awkward_dir, "validate")
+    scores = probabilities(logistic_weights(*load(awkward_dir, "train")[1:]), x)
+    ranked_right = (1 + np.sign(scores[y == 1][:, None] - scores[y == 0])).mean() / 2
+    fpr, tpr = zip((0, 0), *sorted(tuples(models.logistic_roc_curve(spark, awkward_dir).select("fpr", "tpr"))))
+    assert np.trapezoid(tpr, fpr) == pytest.approx(ranked_right, abs=0.005)

@@ -9,7 +9,8 @@ import pytest
 from eventlearn.operators.cohort import Horizon
 from eventlearn.plans import export, extraction, extraction_sql, ingest, profiling
 from eventlearn.plans.inputs_sql import RECORDS, WITH_FEATURES
-from tests.helpers import assert_matches_sql, assert_rows, run_sql, tuples, write_tables
+from eventlearn.sources.clinical_csv import read_events
+from tests.helpers import assert_matches_sql, assert_rows, configured, run_sql, tuples, write_tables
 
 # Each description says what its row is there to show.
 EVENTS_CSV = """patient_id,event_id,event_description,timestamp,value
@@ -64,6 +65,15 @@ def test_worked_example_byte_for_byte_replacing_an_earlier_run(spark, extract):
     assert_rows(spark.read.parquet(f"{extract}/bad/notices"), [(9, "unknown", 1)])
 
 
+def test_a_file_without_line_breaks_in_fields_is_read_in_parallel(spark, extract):
+    whole = tuples(read_events(spark, str(extract)).drop("event_description"))
+    (extract / "events.csv").write_text(EVENTS_CSV.replace("\nmay span", " do not span"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        events = read_events(spark, str(extract))
+        assert events.rdd.getNumPartitions() > 1
+        assert_rows(events.drop("event_description"), whole)
+
+
 @pytest.mark.parametrize("entry", ["6,DIAG1", "1,DIAG6", "6,"])
 def test_an_ambiguous_dictionary_stops_the_job_before_any_output(spark, extract, entry):
     (extract / "event_feature_map.csv").write_text(f"{DICTIONARY_CSV}{entry}\n")

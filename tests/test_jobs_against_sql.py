@@ -1,7 +1,8 @@
 """Every job whose result SQL can state must agree with DuckDB."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
@@ -11,7 +12,8 @@ from tests.helpers import assert_matches_sql, limits
 
 def sql_of(name: str) -> str | None:
     """A job's SQL is the constant of the same name in the module beside it."""
-    return getattr(importlib.import_module(f"{JOBS[name].__module__}_sql"), name.upper(), None)
+    module = f"{JOBS[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
 WITH_SQL = [name for name in JOBS if sql_of(name)]
