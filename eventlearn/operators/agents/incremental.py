@@ -20,6 +20,8 @@ _CELL = "agent_id bigint, state_no int, action_no int"
 PROGRESS = Table("progress", _STEP, key=("agent_id",))
 LATE_STEPS = Table("late_steps", _STEP, key=("agent_id", "seq"))
 Q_VALUES = Table("q_values", f"{_CELL}, q double, updates bigint", key=tuple(CELL))
+
+# The advice after each step. Where the step ended a transition, also the updated pair and its new value.
 ACTIONS = Table("actions", f"{_CELL}, seq bigint, q double, best_action int, state_value double")
 MODEL = Table(
     "model", f"{_CELL}, n bigint, next_state int, expected_reward double, counts map<int, bigint>", key=tuple(CELL)

@@ -1,7 +1,7 @@
 """The model of the world that transitions imply: where an action leads, and what it earns.
 
-``keys`` selects whose model it is: ``["agent_id"]`` for one per agent, or none to pool all agents.
-Pooled transitions are ordered by ``seq``, then by agent.
+``keys`` is ``AGENT`` for one model per agent, or ``POOLED`` for one of all agents. Pooled transitions
+are ordered by ``seq``, then by agent.
 """
 
 from collections.abc import Sequence

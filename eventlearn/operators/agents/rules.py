@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
+# Whose model or Q table it is: each agent's own, or one for all of them.
 AGENT = ["agent_id"]
+POOLED: list[str] = []
+
 PAIR = ["state_no", "action_no"]
 CELL = [*AGENT, *PAIR]
 

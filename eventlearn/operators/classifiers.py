@@ -30,7 +30,7 @@ ESTIMATORS: dict[str, Callable[[float], Estimator]] = {
 LINEAR_MODELS = ("logistic", "svm")
 
 # MLlib's trees hold every row densely, some 13 kB at the usual width, so partitions stay this small.
-_ROWS_PER_PARTITION = 20_000
+_ROWS_PER_PARTITION = 25_000
 
 # A fit alternates between short jobs and solver steps, so several at once keep the executors busy.
 CONCURRENT_FITS = 12
@@ -47,10 +47,9 @@ class Trial:
 
 @contextmanager
 def _cached(examples: DataFrame) -> Iterator[DataFrame]:
-    """The examples in memory, spread evenly over enough partitions for every core."""
-    spark = examples.sparkSession
-    n_partitions = max(spark.sparkContext.defaultParallelism, examples.count() // _ROWS_PER_PARTITION)
-    cached = examples.repartition(n_partitions).persist()
+    """The examples in memory. Every core gets as many partitions, since each of many passes waits for the last."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    cached = examples.repartition(cores * (1 + examples.count() // (cores * _ROWS_PER_PARTITION))).persist()
     try:
         yield cached
     finally:

@@ -102,12 +102,15 @@ def with_running(
     """Add ``columns`` that aggregate the rows strictly before each row in its group.
 
     ``order`` must be unique within a group, if need be after ``distinct`` has removed copies. Hot
-    groups are looked for in ``sample_from``, or else in ``rows``, unless ``group_rows`` is an upper
-    bound on the size of a group that rules them out.
+    groups are looked for unless ``group_rows``, an upper bound on a group's size, rules them out.
+    If ``rows`` are costly to compute, name a cheaper frame with the same keys and order to look in
+    as ``sample_from``. The rows are then computed only once.
     """
     rows_per_task = ROWS_PER_TASK.get(rows.sparkSession)
     sample_from = rows if sample_from is None else sample_from
     hot = find_hot_keys(sample_from, keys) if group_rows is None or group_rows > rows_per_task else None
+    if hot is not None and sample_from is not rows:
+        rows = Scratch(rows.sparkSession).save(rows)
 
     def aggregated(frame: DataFrame, partition: Sequence[str], carry: Callable[[str], Column]) -> DataFrame:
         added = {name: c.combine(c.over_earlier(c.value, partition, order), carry(name)) for name, c in columns.items()}

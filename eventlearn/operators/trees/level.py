@@ -102,7 +102,7 @@ class Level:
         readings = self._readings(wanted)
         large = self.largest > ROWS_PER_TASK.get(self.rows.sparkSession)
         if large:
-            brackets = readings.groupBy(*keys).agg(F.expr(f"{_BRACKET} AS bracket"))
+            brackets = self._in_few_tasks(readings).groupBy(*keys).agg(F.expr(f"{_BRACKET} AS bracket"))
             readings = self._readings(brackets).withColumn("x", F.expr(_COLLAPSED))
         counts = readings.groupBy(*keys, "x").agg(F.expr("count(*) AS weight"))
         return weighted_median(self._scratch.save(counts) if large else counts, keys, self.largest)
@@ -131,13 +131,17 @@ class Level:
         joined = lookup(self.rows, saved, NODE, table_rows=saved.count())
         return joined.selectExpr(*wanted.columns, "features[feature] AS x")
 
+    def _in_few_tasks(self, readings: DataFrame) -> DataFrame:
+        """Each task sends a node's sketch to one reducer, so their number follows the cores and not the data."""
+        return readings.coalesce(4 * readings.sparkSession.sparkContext.defaultParallelism + self.n_nodes)
+
     def _exact_medians(self, wanted: DataFrame) -> DataFrame:
         found = self.medians(wanted.select(*NODE_FEATURE, "n", "strength"))
         return found.where("n_left < n").withColumnRenamed("median", "threshold")
 
     def _near_medians(self, wanted: DataFrame) -> DataFrame:
         readings = self._readings(wanted.select(*NODE_FEATURE, "strength", "top"))
-        found = readings.groupBy(*NODE_FEATURE, "strength").agg(
+        found = self._in_few_tasks(readings).groupBy(*NODE_FEATURE, "strength").agg(
             F.expr(f"{_BRACKET}[0] AS threshold"), F.expr("2 * count_if(x = top) <= count(*) AS splits")
         )
         return found.where("splits")

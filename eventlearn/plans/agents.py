@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.operators.agents import log, model, planning, policy, replay
 from eventlearn.operators.agents.incremental import PROGRESS, Q_VALUES, Increment
-from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, TIE, Rules
+from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, POOLED, TIE, Rules
 from eventlearn.sources.folders import Output, Scratch, scratch_scope
 from eventlearn.sources.store import Store
 from eventlearn.sources.tables import read_table
@@ -23,8 +23,9 @@ def _saved_transitions(spark: SparkSession, data_dir: str, rules: Rules) -> Data
     return Scratch(spark).save(log.transitions(_observations(spark, data_dir), rules))
 
 
-def _pooled_successors(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
-    return model.successors(_saved_transitions(spark, data_dir, rules), [], rules)
+def _successors(spark: SparkSession, data_dir: str, keys: Sequence[str], rules: Rules) -> DataFrame:
+    observations = _observations(spark, data_dir)
+    return model.successors(log.transitions(observations, rules), keys, rules, sample_from=observations)
 
 
 @scratch_scope()
@@ -51,26 +52,25 @@ def rl_episode_returns(spark: SparkSession, data_dir: str, rules: Rules = Rules(
 
 def rl_transition_counts(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Count how often each action led from each state to each next state, over all agents."""
-    edges = model.frequencies(log.transitions(_observations(spark, data_dir), rules), [])
+    edges = model.frequencies(log.transitions(_observations(spark, data_dir), rules), POOLED)
     return edges.select(*PAIR, "next_state", "n")
 
 
 def rl_transition_probs(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Learn the smoothed probability of each next state from all agents together."""
-    return _pooled_successors(spark, data_dir, rules).select(*PAIR, "next_state", "n", "prob", "prob_last_seen")
+    return _successors(spark, data_dir, POOLED, rules).select(*PAIR, "next_state", "n", "prob", "prob_last_seen")
 
 
 def rl_reward_model(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Learn each pair's expected reward from all agents, as a moving average that starts at 0."""
-    pairs = model.summarize(_pooled_successors(spark, data_dir, rules), [])
+    pairs = model.summarize(_successors(spark, data_dir, POOLED, rules), POOLED)
     return pairs.select(*PAIR, "n", "expected_reward", "mean_reward")
 
 
 def rl_likely_successor(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
     """Find each agent's likeliest next state per tried action, by count and by probability when last seen."""
-    observations = _observations(spark, data_dir)
-    edges = model.successors(log.transitions(observations, rules), AGENT, rules, sample_from=observations)
-    return model.summarize(edges, AGENT).select(*CELL, "next_state", "next_state_last_seen")
+    pairs = model.summarize(_successors(spark, data_dir, AGENT, rules), AGENT)
+    return pairs.select(*CELL, "next_state", "next_state_last_seen")
 
 
 @scratch_scope()
@@ -159,9 +159,9 @@ def rl_plan(
     rules: Rules = Rules(),
 ) -> DataFrame:
     """Plan one shared Q table from zeros on the model of all agents, and store it as ``q_values``."""
-    pairs = model.summarize(_pooled_successors(spark, data_dir, rules), [])
+    pairs = model.summarize(_successors(spark, data_dir, POOLED, rules), POOLED)
     start = pairs.selectExpr(*PAIR, "next_state", "expected_reward", "0D AS q")
-    return Output(spark, out_dir, overwrite).save("q_values", planning.plan(start, [], rules, sweeps))
+    return Output(spark, out_dir, overwrite).save("q_values", planning.plan(start, POOLED, rules, sweeps))
 
 
 def rl_plan_converged(
@@ -171,9 +171,9 @@ def rl_plan_converged(
 
     ``best_action`` is the state's lowest action, tried or not, within ``tolerance`` of its best value.
     """
-    edges = model.frequencies(log.transitions(_observations(spark, data_dir), rules), [])
-    values = Scratch(spark).save(planning.converge(edges, [], rules))
-    return values.join(policy.greedy(values, [], rules, tolerance), "state_no").drop("state_value")
+    edges = model.frequencies(log.transitions(_observations(spark, data_dir), rules), POOLED)
+    values = Scratch(spark).save(planning.converge(edges, POOLED, rules))
+    return values.join(policy.greedy(values, POOLED, rules, tolerance), "state_no").drop("state_value")
 
 
 def rl_greedy_policy(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
