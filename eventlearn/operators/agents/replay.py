@@ -1,7 +1,7 @@
 """Replay every agent's log in order, without ever handing one task an unbounded log.
 
-Agents are independent. Spark groups and sorts their steps, and a task streams through them in
-constant memory. A very long log is also cut into slices that run side by side, although each needs
+Agents are independent. Spark groups and sorts their steps, and a task streams through them a batch
+at a time. A very long log is also cut into slices that run side by side, although each needs
 the Q table that the one before it ends with. Those starting tables are found by iteration, as in
 parallel-in-time solvers (Lions, Maday and Turinici, 2001): run all slices from a guess, pass each
 end on as the next start, and repeat until no start moves. Q-learning forgets its start
@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,7 +24,7 @@ from eventlearn.operators.agents.learners import Advisor, Columns, Dyna, Learner
 from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, Rules
 from eventlearn.operators.ordered import SLICE, slice_hot_groups
 from eventlearn.operators.skew import find_hot_keys
-from eventlearn.settings import UPDATES_PER_TASK
+from eventlearn.settings import UPDATES_PER_TASK, shuffle_partitions
 from eventlearn.sources.folders import Scratch
 
 _AGENT_SLICE = [*AGENT, SLICE]
@@ -33,6 +33,24 @@ _AGENT_SLICE = [*AGENT, SLICE]
 _SETTLED = 1e-12
 
 
+def _in_order(steps: DataFrame, starts: DataFrame | None, group: Sequence[str]) -> DataFrame:
+    """Each group's rows in one partition: first its starting values, then its steps by ``seq``."""
+
+    def spread(frame: DataFrame) -> DataFrame:
+        # Rows are few for the work that they cause, so a fixed count keeps partitions from being merged by size.
+        return frame.repartition(shuffle_partitions(frame.sparkSession), *group)
+
+    rows = spread(steps).withColumn("is_step", F.lit(1))
+    if starts is not None:
+        placeholders = [F.lit(0).alias(name) for name in rows.columns if name not in group]
+        start_rows = spread(starts).select(*group, "slot", "value", *placeholders)
+        rows = rows.selectExpr("*", "0 AS slot", "0D AS value").unionByName(start_rows)
+    # The window is what keeps a group together. Spark may drop a repartition that looks redundant, and
+    # adaptive execution may then split the group, since a map over partitions demands no grouping.
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("is_step", "seq"))
+    return rows.withColumn("opens_group", place == 1).sortWithinPartitions(*group, "is_step", "seq")
+
+
 def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[Columns]:
     """The runs of rows with equal keys in a sorted batch."""
     columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
@@ -59,30 +77,24 @@ def _run_groups(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
-        current = memory = None
+        memory = None
         for batch in batches:
             results = []
             for stretch in _stretches(batch, [*group, "is_step"]):
-                keys = {name: stretch[name][0] for name in group}
-                if keys != current:
-                    current, memory = keys, np.zeros(learner.num_slots)
+                if stretch["opens_group"][0]:
+                    memory = np.zeros(learner.num_slots)
                 if not stretch["is_step"][0]:
                     memory[stretch["slot"]] = stretch["value"]
                     continue
                 outcome = learner.run(memory, stretch)
-                rows = {**keys, "last_seq": stretch["seq"][-1], **output(memory, outcome)}
+                rows = {name: stretch[name][0] for name in group} | {"last_seq": stretch["seq"][-1]}
+                rows |= output(memory, outcome)
                 results.append(np.broadcast_arrays(*(rows[name] for name in arrow_schema.names)))
                 memory = outcome.end
             if results:
                 yield pa.record_batch([np.concatenate(column) for column in zip(*results)], schema=arrow_schema)
 
-    rows = steps.withColumn("is_step", F.lit(1))
-    if starts is not None:
-        # Starting values travel as rows that sort before their group's steps.
-        rows = rows.unionByName(starts.select(*group, "slot", "value"), allowMissingColumns=True).fillna(0)
-    # Rows are few for the work that they cause, so a fixed count keeps partitions from being merged by size.
-    n_tasks = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_tasks, *group).sortWithinPartitions(*group, "is_step", "seq").mapInArrow(run, schema)
+    return _in_order(steps, starts, group).mapInArrow(run, schema)
 
 
 def _slot_rows(start: np.ndarray, outcome: Outcome) -> Columns:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK
+from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK, shuffle_partitions
 from eventlearn.sources.folders import Scratch
 
 # Only this many of the largest keys count as hot; any other holds under 0.01% of the rows.
@@ -70,8 +70,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | Non
     large = counts.where(f"_n > {fraction * rows_per_task}").orderBy(F.desc("_all"), F.desc("_n"))
     found = large.limit(1 + MAX_HOT_KEYS).toArrow()
     total, *sizes = found["_n"].to_pylist() or [0]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_sizes = [size for size in sizes if size > total / partitions]
+    average_partition = total / shuffle_partitions(spark)
+    hot_sizes = [size for size in sizes if size > average_partition]
     if not hot_sizes:
         return None
     hot_keys = found.slice(1, len(hot_sizes)).select(list(keys))

@@ -139,7 +139,8 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_leaf_errors(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
     """Check each stored tree against the samples, leaf by leaf. ``mean_y`` is the leaf's refitted value."""
     table = inputs.stored_trees(spark, data_dir)
-    predicted = Forest(table).predict_with_each_tree(_samples(spark, data_dir, width).drop("segment_id"))
+    samples = _samples(spark, data_dir, width).drop("segment_id")
+    predicted = Forest(table).predict_with_each_tree(samples)
     reached = predicted.groupBy("tree", F.col("leaf_row_no").alias("row_no")).agg(
         F.expr("count(*) AS n"), F.expr("avg(y) AS mean_y"), F.expr("sqrt(avg(pow(y - prediction, 2))) AS rmse")
     )

@@ -30,3 +30,7 @@ BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 1_000_000)
 
 # An agent whose log needs more Q updates than this is replayed in parallel slices.
 UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 200_000_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventlearn.operators.agents import learners, log, model, planning, policy, replay
 from eventlearn.operators.agents.rules import AGENT, Rules
 from eventlearn.plans import agents
+from eventlearn.sources.folders import checkpoint
 from eventlearn.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import Agent
@@ -61,6 +62,13 @@ def test_replay(spark, data_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == n_invalid
 
 
+def test_replay_keeps_an_agent_together_when_its_moves_are_a_union_of_grouped_frames(spark, small_dir):
+    moves = log.transitions(read_table(spark, small_dir, "agent_observations"))
+    halves = moves.where("seq % 2 = 0").unionByName(checkpoint(moves.where("seq % 2 = 1")).repartition(8, *AGENT))
+    expected = [cell for agent, own in experience(small_dir).items() for cell in Agent(own).cells(agent)]
+    assert_rows(replay.q_tables(halves), expected)
+
+
 def expected_rate_sweep(data_dir):
     for agent, moves in experience(data_dir).items():
         for alpha in (0.1, 0.2, 0.5):
