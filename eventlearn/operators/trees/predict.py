@@ -6,6 +6,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventlearn.operators.ordered import number_rows
@@ -85,7 +86,8 @@ class Forest:
         nodes = nodes.withColumn("_copy", F.expr("explode(sequence(0L, _copies - 1))"))
 
         def through_block(block_walks, block_nodes):
-            return HeldNodes(block_nodes).advance(block_walks.select(schema.names), holds_start=True)
+            advanced = HeldNodes(block_nodes).advance(block_walks.select(schema.names), holds_start=True)
+            return advanced.cast(to_arrow_schema(schema))
 
         by_copy = [side.drop("_copies").groupBy(*block, "_copy") for side in (walks, nodes)]
         return by_copy[0].cogroup(by_copy[1]).applyInArrow(through_block, schema)

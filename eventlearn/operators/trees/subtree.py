@@ -38,7 +38,7 @@ def _choose_features(x: np.ndarray, y: np.ndarray, starts: np.ndarray, sizes: np
 
 def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
     """All nodes at and below the one node in which ``rows`` sit."""
-    tree, paths = rows["tree"][0], [rows["path"][0].as_py()]
+    tree, paths = rows["tree"][0].as_py(), [rows["path"][0].as_py()]
     y = rows["y"].to_numpy()
     x = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(y), -1)
     x = np.where(np.isfinite(x), x, np.nan).T.copy()
@@ -61,7 +61,7 @@ def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
             pa.table(
                 {
                     "tree": pa.repeat(tree, len(paths)),
-                    "path": pa.array(paths, tree.type),
+                    "path": paths,
                     "n": sizes,
                     "mean_y": np.add.reduceat(y, starts) / sizes,
                     "feature": pa.array(feature, pa.int32(), mask=~splits),

@@ -108,8 +108,10 @@ def apply_late_deaths(
 
     was_alive = old_patients.where("label = 0").selectExpr("patient_id", "index_date AS old_index_date")
     is_deceased = store.read(PATIENTS).where("label = 1").selectExpr("patient_id", "index_date AS new_index_date")
-    report = was_alive.join(is_deceased, "patient_id")
+    report = relabelled = Scratch(spark).save(was_alive.join(is_deceased, "patient_id"))
+    n_relabelled = relabelled.count()
     for name, stored in (("old_features", old_features), ("new_features", store.read(FEATURES))):
-        counts = stored.groupBy("patient_id").agg(F.count_distinct("feature_id").alias(name))
+        theirs = lookup(stored, relabelled, cohort.PATIENT, "left_semi", table_rows=n_relabelled)
+        counts = theirs.groupBy("patient_id").agg(F.count_distinct("feature_id").alias(name))
         report = report.join(counts, "patient_id", "left").fillna({name: 0})
     return report

@@ -82,6 +82,13 @@ def test_an_ambiguous_dictionary_stops_the_job_before_any_output(spark, extract,
     assert not (extract / "lines").exists()
 
 
+def test_part_files_hold_the_lines_in_patient_order(spark, awkward_dir, tmp_path):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        export.svmlight_write_keyed(spark, awkward_dir, str(tmp_path))
+    patients = [int(line.split()[0]) for line in text_of(tmp_path / "keyed_lines").splitlines()]
+    assert len(list(tmp_path.glob("keyed_lines/part-*"))) > 1 and patients == sorted(patients)
+
+
 def test_gap_and_window_are_parameters(spark, tmp_path):
     events = [(1, f"DIAG{day}", None, f"2020-1-{day}", 1.0) for day in range(1, 11)]
     dictionary = [(day, f"DIAG{day}") for day in range(1, 11)]
