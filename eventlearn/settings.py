@@ -1,4 +1,4 @@
-"""Size limits that decide how work is laid out. They change plans, never results.
+"""Size limits that decide how work is laid out. They change plans, but no exact result.
 
 Each one can be set on the session, for example ``--conf spark.eventlearn.rowsPerTask=1000000``.
 """

@@ -54,6 +54,13 @@ def test_worked_example_of_model_and_planning(spark, trace, rows_per_task):
     assert_rows(planned.select("state_no", "action_no", "q"), expected)
 
 
+def test_value_iteration_by_joins_equals_the_one_in_a_task(spark, trace):
+    edges = model.frequencies(trace, AGENT)
+    in_one_task = planning.converge(edges, AGENT, SMALL_WORLD, precision=0.7)
+    with limits(spark, rows_per_task=10):
+        assert_rows(planning.converge(edges, AGENT, SMALL_WORLD, precision=0.7), in_one_task)
+
+
 def test_replay(spark, data_dir, tmp_path):
     expected = [cell for agent, moves in experience(data_dir).items() for cell in Agent(moves).cells(agent)]
     assert_rows(agents.rl_q_replay(spark, data_dir, str(tmp_path)), expected)

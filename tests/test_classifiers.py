@@ -16,7 +16,7 @@ from eventlearn.plans.models_sql import SVMLIGHT_READ, SVMLIGHT_REJECTS
 from eventlearn.sources.svmlight import Layout
 from tests import brute_force
 from tests.brute_force import logistic_weights, mean_recall, probabilities
-from tests.helpers import assert_rows, limits, records, run_sql, tuples, write_tables
+from tests.helpers import arrow_table, assert_rows, limits, records, run_sql, tuples, write_tables
 
 MODELS = {"logistic", "svm", "tree", "gbt"}
 
@@ -133,6 +133,14 @@ def test_from_records_to_validated_models(spark, medium_dir, validate, tmp_path)
     assert spark.read.format("libsvm").load(f"{tmp_path}/train", numFeatures=3190).count() == n_patients
 
 
+def test_the_comparison_reruns_alone_and_keeps_patients_with_two_class_codes(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "ESTIMATORS", ["tree"])
+    first = models.mortality_model_job(spark, awkward_dir, f"{tmp_path}/out").collect()
+    assert first[0].n_train == len(run_sql(awkward_dir, BUILD_FEATURES))
+    only_validation = write_tables(tmp_path / "in", svmlight_validate=arrow_table(awkward_dir, "svmlight_validate"))
+    assert models.mortality_model_job(spark, only_validation, train_path=f"{tmp_path}/out/train").collect() == first
+
+
 def test_comparison_from_text_files(spark, tmp_path):
     (tmp_path / "train").write_text("1 1:1 3:0.5 \n0 2:1 3:0.5 \n" * 10 + "\n# note\n1 3:1 1:1\n")
     (tmp_path / "validate").write_text("1 1:1\n1 1:0.9\n1 2:1\n0 2:1\n0 9:1\n")
