@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlearn.llm.columns import spare_name
 from eventlearn.llm.components import with_label
 from eventlearn.llm.linking import link_groups, link_postings
 from eventlearn.llm.minhash import MinHash, hamming
 from eventlearn.llm.ragged import Ragged, matrix_to_binary
-from eventlearn.llm.tasks import map_blocks, spare_name, struct_of
+from eventlearn.llm.tasks import map_blocks, struct_of
 from eventlearn.llm.words import GOLDEN, scramble
 from eventlearn.operators.skew import lookup
 from eventlearn.sources.folders import Scratch

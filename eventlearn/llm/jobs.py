@@ -1,11 +1,36 @@
 """Each corpus operator applied to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eventlearn.llm.bpe import BpeCodec
 from eventlearn.llm.embedding_dedup import find_similar_vectors
 from eventlearn.llm.fingerprints import match_fingerprints
+from eventlearn.llm.language_id import fit_language_profiles, identify_languages, text_evidence
+from eventlearn.llm.language_model import score_texts, train_language_model
+from eventlearn.llm.mixing import Recipe, plan_mix, word_count
 from eventlearn.llm.near_dedup import find_near_duplicates
+from eventlearn.llm.quality import fit_quality_model, quality_score
 from eventlearn.llm.tables import read_table
+from eventlearn.llm.token_counts import count_tokens
+from eventlearn.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from eventlearn.llm.vocabulary import Vocabulary
+from eventlearn.llm.web import declared_language, url_host, visible_text
+from eventlearn.sources.folders import Scratch
+
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+LEAST_QUALITY = 0.7
+RECIPE = Recipe(weights=(3, 1, 2), share=1.5, max_copies=2)
+
+
+def _held_out(one_in: int) -> Column:
+    """Whether a document is kept out of training, by a rule that any other tool can repeat. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2)
 
 
 def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,11 +38,76 @@ def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_fingerprints(read_table(spark, data_dir, "documents")).classes()
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the embeddings of each label by links of cosine 0.93 or more, and count each one's links."""
-    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.93, label_col="label")
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's address, by ``URL_RULES`` or else by its likeness to the addresses that they cover."""
+    judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
+
+
+def quality_scores(spark: SparkSession, data_dir: str, least_quality: float = LEAST_QUALITY) -> DataFrame:
+    """Score every document's quality. The labels of a quarter of them are held out, to measure the scores against."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~_held_out(4)))
+    scored = docs.select("doc_id", _held_out(4).alias("held_out"), quality_score(spark, "text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= least_quality).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a language model on six sevenths of the documents, and give each of all of them its log10 probability."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(7).alias("held_out"), "text")
+    model = train_language_model(docs.where("NOT held_out"))
+    scored = score_texts(docs, model).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str, cosine: float = 0.93) -> DataFrame:
+    """Class the embeddings of each label by links of high cosine, and count each one's links."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), cosine, label_col="label")
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_file: str | None = None) -> DataFrame:
+    """Count each document's bytes and tokens, and mark those that exceed a context of ``limit`` tokens."""
+    counted = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        count_tokens(spark, "text", Vocabulary.load(tokenizer_file)).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, and report checksums by which to verify a tokenized copy."""
+    docs = read_table(spark, data_dir, "documents")
+    codec = BpeCodec(docs, Vocabulary.load(tokenizer_file))
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how many of each document's words a mix by ``RECIPE`` takes, repeats counted."""
+    sizes = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    planned = plan_mix(Scratch(spark).save(sizes), RECIPE, "size")
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each page's language from its visible text, its markup and its address. The documents teach the languages."""
+    profiles = fit_language_profiles(read_table(spark, data_dir, "documents"))
+    clues = read_table(spark, data_dir, "pages").select(
+        "page_id",
+        url_host("url").alias("host"),
+        declared_language("html").alias("declared"),
+        text_evidence(spark, visible_text("html"), profiles).alias("evidence"),
+    )
+    identified = identify_languages(Scratch(spark).save(clues), profiles, "evidence", declared="declared", host="host")
+    return identified.drop("evidence")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class the documents by links of 85% common three-word shingles, and mark the one to keep of each class."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, similarity=0.85).classes()
+def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, similarity: float = 0.85) -> DataFrame:
+    """Class the documents by links of common word shingles, and mark the one to keep of each class."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(docs, shingle_words=shingle_words, similarity=similarity).classes()

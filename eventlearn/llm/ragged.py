@@ -46,6 +46,12 @@ class Ragged:
         sizes = np.concatenate([part.sizes for part in parts])
         return cls(np.concatenate([part.values for part in parts]), offsets_of(sizes))
 
+    @classmethod
+    def interleave(cls, chosen: np.ndarray, if_chosen: "Ragged", otherwise: "Ragged") -> "Ragged":
+        """Take the next row of ``if_chosen`` wherever ``chosen`` holds, and that of ``otherwise`` elsewhere."""
+        rows = np.where(chosen, np.cumsum(chosen), len(if_chosen) + np.cumsum(~chosen)) - 1
+        return cls.stack([if_chosen, otherwise]).take(rows)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -66,17 +72,19 @@ class Ragged:
         """Where the last value of each row lies, leaving out empty rows."""
         return self.offsets[1:][self.sizes > 0] - 1
 
-    def owners(self) -> np.ndarray:
-        """The row of each value."""
-        return np.repeat(np.arange(len(self)), self.sizes)
-
-    def places(self) -> np.ndarray:
-        """The position of each value within its row."""
-        return ranges(0, self.sizes)
-
     def like(self, values: np.ndarray) -> "Ragged":
         return Ragged(values, self.offsets)
 
+    def ended(self, marker) -> "Ragged":
+        """Every row with ``marker`` appended."""
+        return Ragged(np.insert(self.values, self.offsets[1:], marker), self.offsets + np.arange(len(self.offsets)))
+
+    def previous(self, fill) -> "Ragged":
+        """In the place of each value the one before it in its row, or ``fill``."""
+        shifted = np.roll(self.values, 1)
+        shifted[self.firsts] = fill
+        return self.like(shifted)
+
     def where(self, keep: np.ndarray) -> "Ragged":
         kept = np.flatnonzero(keep)
         return Ragged(self.values[kept], np.searchsorted(kept, self.offsets))

@@ -2,13 +2,13 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.llm.ragged import Ragged, offsets_of
@@ -67,13 +67,3 @@ class _WithCode:
 def share(spark: SparkSession, model) -> Broadcast:
     """Broadcast an object of bounded size. Each Python worker loads it once and keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(model))
-
-
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that ``rows`` does not use."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_{stem}{number}") not in taken)
-
-
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
