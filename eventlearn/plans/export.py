@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlearn.operators import cohort, features
+from eventlearn.operators import features
 from eventlearn.operators.cohort import Horizon
 from eventlearn.operators.dictionary import Dictionary
 from eventlearn.operators.ordered import number_rows
 from eventlearn.plans.extraction import build_features
 from eventlearn.sources import clinical_csv, svmlight
-from eventlearn.sources.folders import Output, Scratch
+from eventlearn.sources.folders import Output
 
 
 def _as_text(examples: DataFrame) -> DataFrame:
@@ -32,24 +32,22 @@ def feature_job(
     """Turn a folder of clinical CSV files into SVMLight text, without and with patient ids.
 
     Both outputs are folders of part files in ascending patient order, and a rerun replaces them.
-    Rows without a patient or a real date go to ``events`` and ``notices`` in the quarantine folder.
-    An undated notice still marks its patient as deceased. Returns the numbered lines.
+    Records that are malformed or lack a patient or a real date go to ``events`` and ``notices`` in the
+    quarantine folder, with their file and raw text. An undated notice still marks its patient as
+    deceased. Returns the numbered lines.
     """
-    dictionary = Dictionary(clinical_csv.read_dictionary(spark, input_dir))
+    extract = clinical_csv.Extract(spark, input_dir)
+    dictionary = Dictionary(extract.feature_map)
     dictionary.require_one_to_one()
-    notices = clinical_csv.read_notices(spark, input_dir)
-    # The events are scanned several times, so the CSV is parsed once into a columnar copy.
-    scratch = Scratch(spark)
-    events = scratch.save(clinical_csv.read_events(spark, input_dir))
 
     quarantine = Output(spark, quarantine_dir, overwrite=True)
-    quarantine.save("events", cohort.unusable_rows(events, "event_date"))
-    quarantine.save("notices", cohort.unusable_rows(notices, "death_date"))
+    quarantine.save("events", extract.rejected_events)
+    quarantine.save("notices", extract.rejected_notices)
 
-    raw = features.training_features(events, notices, dictionary, horizon)
+    raw = features.training_features(extract.events, extract.notices, dictionary, horizon)
     examples = features.nest(features.scale(raw, dictionary), ["patient_id", "label"])
     lines = _with_keyed_line(number_rows(_as_text(examples), ["patient_id"], "line_no"))
-    scratch.release(events)
+    extract.release()
     svmlight.write_lines(lines, "line", lines_path, overwrite=True)
     svmlight.write_lines(lines, "keyed_line", keyed_lines_path, overwrite=True)
     return lines.select("patient_id", "line_no", "line", "keyed_line")

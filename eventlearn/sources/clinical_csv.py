@@ -1,49 +1,72 @@
 """The three CSV files of a clinical extract. Each has a header, and may be a folder of part files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlearn.functions.values import parse_decimal
+from eventlearn.functions.values import parse_date, parse_decimal
+from eventlearn.sources.csv_files import CsvFormat, read_csv
+from eventlearn.sources.folders import Scratch
 
-# File names and columns of an extract.
+# The file names of an extract.
 EVENTS_FILE = "events.csv"
-EVENTS_SCHEMA = "patient_id bigint, event_id string, event_description string, timestamp string, value string"
 NOTICES_FILE = "mortality_events.csv"
-NOTICES_SCHEMA = "patient_id bigint, timestamp string, label string"
 DICTIONARY_FILE = "event_feature_map.csv"
-DICTIONARY_SCHEMA = "idx bigint, event_id string"
 
 
-def _read(spark: SparkSession, path: str, schema: str, mode: str) -> DataFrame:
-    """Read RFC 4180 text, in parallel splits unless a quoted field holds a line break.
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    With such breaks Spark can only give each file to one task, so a large extract should then
-    come as several files. A line with an odd number of quotes gives them away.
-    """
-    unbalanced = F.regexp_count("value", F.lit('"')) % 2 == 1
-    has_line_breaks = not spark.read.text(path).where(unbalanced).isEmpty()
-    # enforceSchema=False checks the header against the schema, so swapped columns stop the job.
-    options = {"header": True, "enforceSchema": False, "escape": '"', "multiLine": has_line_breaks, "mode": mode}
-    return spark.read.csv(path, schema, **options)
-
-
-def read_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Events with their date still as text. A value that is not a finite decimal reads as null."""
-    return _read(spark, f"{folder}/{EVENTS_FILE}", EVENTS_SCHEMA, "PERMISSIVE").select(
-        "patient_id",
-        "event_id",
-        "event_description",
-        F.col("timestamp").alias("event_date"),
-        parse_decimal("value").alias("event_value"),
+
+def _event(patient: Column, code: Column, description: Column, date: Column, value: Column) -> Column:
+    return _struct(
+        patient_id=patient.try_cast("bigint"),
+        event_id=F.nullif(code, F.lit("")),
+        event_date=parse_date(date),
+        event_value=parse_decimal(value),
     )
 
 
-def read_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Death notices. An unreadable one would mislabel a patient, so it stops the job."""
-    notices = _read(spark, f"{folder}/{NOTICES_FILE}", NOTICES_SCHEMA, "FAILFAST")
-    return notices.selectExpr("patient_id", "timestamp AS death_date", "try_cast(label AS int) AS label")
+def _notice(patient: Column, date: Column, label: Column) -> Column:
+    return _struct(patient_id=patient.try_cast("bigint"), death_date=parse_date(date), label=label.try_cast("int"))
+
+
+def _entry(idx: Column, code: Column) -> Column:
+    return _struct(idx=idx.try_cast("bigint"), event_id=F.nullif(code, F.lit("")))
+
+
+def _fault(record: Column, date: str) -> Column:
+    return F.when(record["patient_id"].isNull(), "bad_patient_id").when(record[date].isNull(), "bad_date")
+
+
+_EVENTS = CsvFormat(
+    ("patient_id", "event_id", "event_description", "timestamp", "value"), _event, lambda row: _fault(row, "event_date")
+)
+_NOTICES = CsvFormat(("patient_id", "timestamp", "label"), _notice, lambda row: _fault(row, "death_date"))
+_DICTIONARY = CsvFormat(("idx", "event_id"), _entry, lambda row: F.when(row["idx"].isNull(), "bad_idx"))
+
+
+class Extract:
+    """An extract, parsed once. Every record is among the usable rows, among the rejected ones, or stops the job.
+
+    An event's value that is not a finite decimal reads as null. An undated notice is rejected, but still marks its
+    patient as deceased. An unreadable notice or dictionary entry would falsify other rows, so it stops the job.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._scratch = Scratch(spark)
+        entries, notices, events = (
+            read_csv(self._scratch, spark.read.text(f"{folder}/{name}"), layout)
+            for name, layout in ((DICTIONARY_FILE, _DICTIONARY), (NOTICES_FILE, _NOTICES), (EVENTS_FILE, _EVENTS))
+        )
+        self.rejected_events, self.rejected_notices = _rejected(events), _rejected(notices)
+        if bad := _rejected(entries).union(self.rejected_notices).where("status != 'bad_date'").first():
+            raise ValueError(f"{bad.file_name} has an unreadable record ({bad.status}): {bad.raw_text[:200]}")
+        self.events = events.where("status = 'good'").select("record.*")
+        self.notices, self.feature_map = notices.select("record.*"), entries.select("record.*")
+
+    def release(self) -> None:
+        self._scratch.release_all()
 
 
-def read_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature dictionary. An unreadable entry stops the job."""
-    return _read(spark, f"{folder}/{DICTIONARY_FILE}", DICTIONARY_SCHEMA, "FAILFAST")
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.where("status != 'good'").drop("record")

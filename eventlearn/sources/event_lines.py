@@ -1,24 +1,14 @@
 """Delivered event files, judged line by line so that one bad record never fails a load."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlearn.functions.values import MISSING_TOKENS, computed_once, matches, parse_date, parse_decimal, parse_id
+from eventlearn.functions.csv_fields import with_fields
+from eventlearn.functions.values import MISSING_TOKENS, parse_date, parse_decimal, parse_id
 
 HEADER = "patient_id,event_id,event_description,timestamp,value"
 RECORD_COLUMNS = ("patient_id", "event_id", "event_description", "event_date", "event_value")
 
-# One RFC 4180 field. Spark's CSV parser repairs stray quotes instead of reporting them. The
-# possessive quantifiers keep very long lines from exhausting the stack of Java's regex engine.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_FIVE_FIELDS = ",".join([f"(?:{_FIELD})"] * 5)
-
-
-def _unquoted(position: int) -> Column:
-    field = f"get(_fields, {position})"
-    inner = f"substring({field}, 2, length({field}) - 2)"
-    return F.expr(f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})""")
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the five typed fields of ``line_text`` and a ``status``.
@@ -28,14 +18,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     values are null. Works on streams too.
     """
     line = F.col("line_text")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    fields = F.when(~line.contains('"'), F.split(line, ",")).when(matches(line, _FIVE_FIELDS), with_quotes)
-    split = lines.withColumn("_fields", computed_once(fields))
-    five = F.when(F.expr("size(_fields) = 5"), F.array(*map(_unquoted, range(5))))
-    split = split.withColumn("_fields", computed_once(five))
-
     patient, code, description, date, value = (F.get("_fields", position) for position in range(5))
-    typed = split.withColumns(
+    typed = with_fields(lines, "line_text", 5).withColumns(
         {
             "patient_id": parse_id(patient),
             "event_id": F.nullif(code, F.lit("")),

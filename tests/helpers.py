@@ -99,13 +99,17 @@ def assert_matches_sql(result, folder, sql: str) -> None:
 
 @contextmanager
 def configured(spark, values: dict):
+    before = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def limits(spark, **values):

@@ -9,7 +9,6 @@ import pytest
 from eventlearn.operators.cohort import Horizon
 from eventlearn.plans import export, extraction, extraction_sql, ingest, profiling
 from eventlearn.plans.inputs_sql import RECORDS, WITH_FEATURES
-from eventlearn.sources.clinical_csv import read_events
 from tests.helpers import assert_matches_sql, assert_rows, configured, run_sql, tuples, write_tables
 
 # Each description says what its row is there to show.
@@ -55,23 +54,42 @@ def text_of(folder: Path) -> str:
     return "".join(part.read_text() for part in sorted(folder.glob("part-*")))
 
 
+def quarantined(spark, folder: Path, name: str) -> list[tuple]:
+    rows = tuples(spark.read.parquet(f"{folder}/bad/{name}"))
+    assert all(file_name.endswith("events.csv") for file_name, *_ in rows)
+    return sorted(row[1:] for row in rows)
+
+
 def test_worked_example_byte_for_byte_replacing_an_earlier_run(spark, extract):
     assert run_feature_job(spark, extract, horizon=Horizon(gap_days=0)).count() == 4
     result = run_feature_job(spark, extract)
     assert_rows(result, [(p, no, line, f"{p} {line}") for no, (p, line) in enumerate(LINES.items(), 1)])
     assert text_of(extract / "lines") == "".join(f"{line}\n" for line in LINES.values())
     assert text_of(extract / "keyed") == "".join(f"{patient} {line}\n" for patient, line in LINES.items())
-    assert_rows(spark.read.parquet(f"{extract}/bad/events"), [(10, "DIAG1", "no such day", "2013-13-01", 1.0)])
-    assert_rows(spark.read.parquet(f"{extract}/bad/notices"), [(9, "unknown", 1)])
-
-
-def test_a_file_without_line_breaks_in_fields_is_read_in_parallel(spark, extract):
-    whole = tuples(read_events(spark, str(extract)).drop("event_description"))
-    (extract / "events.csv").write_text(EVENTS_CSV.replace("\nmay span", " do not span"))
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 200}):
-        events = read_events(spark, str(extract))
-        assert events.rdd.getNumPartitions() > 1
-        assert_rows(events.drop("event_description"), whole)
+    assert quarantined(spark, extract, "events") == [("10,DIAG1,no such day,2013-13-01,1", "bad_date")]
+    assert quarantined(spark, extract, "notices") == [("9,unknown,1", "bad_date")]
+
+
+def test_damaged_records_are_quarantined_with_their_text_and_cost_no_other(spark, extract):
+    damaged = {'7,DIAG1,"cut off': "bad_fields", "7,DIAG1,x,2014-01-01,1,5": "bad_fields", "x7,,,,": "bad_patient_id"}
+    good = [f"{patient},DIAG1,fine,2014-01-01,1" for patient in range(100, 1100)]
+    (extract / "events.csv").write_text("\n".join([EVENTS_CSV.splitlines()[0], *good[:10], *damaged, *good[10:]]))
+    assert sorted(row.patient_id for row in run_feature_job(spark, extract).collect()) == list(range(100, 1100))
+    assert quarantined(spark, extract, "events") == sorted(damaged.items())
+
+
+@pytest.mark.parametrize(
+    ("file_name", "text", "message"),
+    [
+        ("mortality_events.csv", f'{NOTICES_CSV}1,"2014\n10,2014-01-01,1\n', "unreadable record"),
+        ("event_feature_map.csv", f'{DICTIONARY_CSV}6,"DIAG\n7,DIAG7\n', "unreadable record"),
+        ("events.csv", EVENTS_CSV.replace("timestamp,value", "value,timestamp"), "header"),
+    ],
+)
+def test_damage_that_would_falsify_other_rows_stops_the_job(spark, extract, file_name, text, message):
+    (extract / file_name).write_text(text)
+    with pytest.raises(ValueError, match=message):
+        run_feature_job(spark, extract)
 
 
 @pytest.mark.parametrize("entry", ["6,DIAG1", "1,DIAG6", "6,"])
