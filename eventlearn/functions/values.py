@@ -53,17 +53,38 @@ def parse_id(text: Column | str) -> Column:
     return F.when(matches(text, ID_PATTERN), _column(text).try_cast("bigint"))
 
 
+def whole_part(number: Column | str) -> Column:
+    """A number cut towards zero to a bigint; null if it is not finite or does not fit."""
+    return F.when(F.abs(number) < 2.0**63, _column(number).try_cast("bigint"))
+
+
 def six_decimals(number: Column) -> Column:
     """Print like C's ``%.6f``: the double's exact value, rounded half to even.
 
     ``format_string`` takes the shortest decimal form half up instead, and so prints 1/128 as
     0.007813. ``format_number`` is exact until a double has fewer than six decimals of precision;
-    from there to the end of the bigint range, the whole part and the fraction are printed apart.
+    from there on, the whole part and the fraction are printed apart.
     """
 
     def printed(value: Column) -> Column:
         return F.call_function("format_number", value, F.lit("0.000000"))
 
     size = F.abs(number)
-    in_parts = F.concat(number.try_cast("bigint").cast("string"), F.substring(printed(size % 1), 2, 7))
-    return F.when((size >= 2.0**33) & (size < 2.0**63), in_parts).otherwise(printed(number))
+    whole = F.when(size < 2.0**63, number.try_cast("bigint").cast("string")).otherwise(_huge_integer(number))
+    in_parts = F.concat(whole, F.substring(printed(size % 1), 2, 7))
+    return F.when((size >= 2.0**33) & is_finite(number), in_parts).otherwise(printed(number))
+
+
+def _huge_integer(number: Column) -> Column:
+    """All digits of a double beyond the bigint range: its leading bits, doubled over and over in 18-digit groups."""
+    doublings, base, n_groups = F.floor(F.log2(F.abs(number))) - 56, 10**18, 18
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), n_groups - 1)
+    leading = F.array_append(zeros, (F.abs(number) / F.pow(2, doublings)).cast("bigint"))
+
+    def doubled(groups: Column, _: Column) -> Column:
+        lower = F.slice(groups, 2, n_groups)
+        return F.zip_with(groups, lower, lambda own, below: 2 * own % base + F.when(2 * below >= base, 1).otherwise(0))
+
+    groups = F.aggregate(F.sequence(F.lit(1), doublings), leading, doubled)
+    digits = F.array_join(F.transform(groups, lambda group: F.lpad(group.cast("string"), 18, "0")), "")
+    return F.concat(F.when(number < 0, "-").otherwise(""), F.ltrim(digits, F.lit("0")))

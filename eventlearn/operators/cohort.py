@@ -37,8 +37,9 @@ class Horizon:
 
 
 def with_dates(rows: DataFrame, column: str = "event_date") -> DataFrame:
-    """Parse a date column unless it is typed already. A day that is not real becomes null."""
-    return rows.withColumn(column, parse_date(column)) if dict(rows.dtypes)[column] == "string" else rows
+    """Turn a column of text or timestamps into days. Text that is not a real day becomes null."""
+    is_text = dict(rows.dtypes)[column] == "string"
+    return rows.withColumn(column, parse_date(column) if is_text else F.col(column).cast("date"))
 
 
 def unusable_rows(rows: DataFrame, date_column: str) -> DataFrame:

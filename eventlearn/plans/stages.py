@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.functions import codes
-from eventlearn.functions.values import is_finite, parse_date
+from eventlearn.functions.values import is_finite, parse_date, whole_part
 from eventlearn.operators import cohort, features
 from eventlearn.operators.cohort import PATIENT, Horizon
 from eventlearn.operators.ordered import number_rows
@@ -24,8 +24,8 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events with typed dates; one that is not a real day is null."""
-    return cohort.with_dates(project_events(spark, data_dir))
+    """The events with typed days and each reading's ``whole_value``; null where there is no such day or integer."""
+    return cohort.with_dates(project_events(spark, data_dir)).withColumn("whole_value", whole_part("event_value"))
 
 
 def drop_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ PARSE_DATES = f"""
 SELECT date_text, count(*) AS n_events, {real_date("date_text")} AS event_date
 FROM (SELECT event_date AS date_text FROM clinical_events) GROUP BY date_text"""
 
-CAST_COLUMNS = f"WITH {RECORDS} FROM log"
+CAST_COLUMNS = f"WITH {RECORDS} SELECT *, try_cast(trunc(event_value) AS bigint) AS whole_value FROM log"
 
 DROP_MISSING_VALUES = f"{PROJECT_EVENTS} WHERE isfinite(event_value)"
 

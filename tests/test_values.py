@@ -1,11 +1,13 @@
 import datetime
 import random
+import sys
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventlearn.functions import codes, values
 from eventlearn.functions.vectors import sparse_vector
+from eventlearn.operators import cohort
 from tests.awkward_tables import BAD_DATES
 
 
@@ -31,10 +33,18 @@ def test_six_decimals_prints_like_c(spark):
     ratios = [k / m for m in (128, 640, 1280, 3200) for k in range(m)]
     near_ties = [whole + (2 * k + 1) / 2e6 for whole in (0, -1, 12345) for k in range(2000)]
     all_sizes = [rng.uniform(-1, 1) * 2.0**power for power in range(-30, 64) for _ in range(50)]
-    numbers = [0.0, -0.0, -1e-9, 0.9999995, 2.0**33, *ratios, *near_ties, *all_sizes]
+    huge = [-1e25 / 3, 2.0**63, sys.float_info.max, *(rng.uniform(-1, 1) * 2.0**power for power in range(64, 1024, 9))]
+    numbers = [0.0, -0.0, -1e-9, 0.9999995, 2.0**33, *ratios, *near_ties, *all_sizes, *huge]
     assert evaluate(spark, values.six_decimals, numbers) == [f"{number:.6f}" for number in numbers]
 
 
+def test_numbers_are_cut_to_integers_and_timestamps_to_days(spark):
+    numbers = {2.9: 2, -2.9: -2, 1e18: 10**18, 1e19: None, float("nan"): None, None: None}
+    assert evaluate(spark, values.whole_part, numbers) == list(numbers.values())
+    stamped = spark.sql("SELECT timestamp_ntz'2020-02-29 23:59:59' AS event_date")
+    assert cohort.with_dates(stamped).first().event_date == datetime.date(2020, 2, 29)
+
+
 def test_a_class_marker_counts_anywhere_in_the_code_but_only_in_capitals(spark):
     kinds = {"DIAG1": ["sum"], "XLAB2": ["count"], "DRUGLAB1": ["sum", "count"], "lab1": [], "PROC1": [], None: []}
     assert evaluate(spark, lambda _: codes.kinds("value"), kinds) == list(kinds.values())
