@@ -14,12 +14,15 @@ from eventlearn.sources.folders import Scratch
 # few levels the rows are regrouped by node, with Spark splitting the groups that are still large.
 REGROUP_EVERY = 6
 
+# A task takes its full number of rows up to this many readings each, and no more bytes of wider ones.
+_NARROW_WIDTH = 32
+
 
 def _finish_small_nodes(level: Level, growth: Growth, subtree_rows: int) -> DataFrame:
     rows = level.rows
     if level.largest > subtree_rows:
         rows = level.rows_in(level.nodes.where(f"n <= {subtree_rows}"))
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, level.n_rows // (4 * subtree_rows))
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, level.n_rows // (4 * subtree_rows or 1))
     # Ranges even out the rows per task, where hashing a few large nodes would let them collide.
     by_node = rows.repartitionByRange(n_tasks, *NODE).groupBy(*NODE)
     return by_node.applyInArrow(lambda node_rows: grow_subtree(node_rows, growth), NODE_SCHEMA)
@@ -27,7 +30,8 @@ def _finish_small_nodes(level: Level, growth: Growth, subtree_rows: int) -> Data
 
 def _default_subtree_rows(roots: Level) -> int:
     """A third of the input, within what is worth a task and what fits one, and never all of it."""
-    most = ROWS_PER_TASK.get(roots.rows.sparkSession)
+    width = max((row[0] for row in roots.rows.selectExpr("size(features)").take(1)), default=0)
+    most = ROWS_PER_TASK.get(roots.rows.sparkSession) * _NARROW_WIDTH // max(width, _NARROW_WIDTH)
     return max(1, min(max(roots.n_rows // 3, most // 8), most, roots.n_rows - 1))
 
 
@@ -36,11 +40,12 @@ def grow(rows: DataFrame, growth: Growth = Growth(), subtree_rows: int | None =
 
     A node with at most ``subtree_rows`` rows is shuffled to one task, which grows the rest of its
     subtree. Balanced trees thus need about log2(rows / subtree_rows) distributed levels. Each is
-    written to the shared folder, and deleted when the next one is there.
+    written to the shared folder, and deleted when the next one is there. Sketched thresholds come from
+    the distributed levels alone, so an approximate tree takes one for each depth.
     """
     scratch = Scratch(rows.sparkSession)
     level = Level(rows)
-    subtree_rows = subtree_rows or _default_subtree_rows(level)
+    subtree_rows = 0 if growth.approximate else subtree_rows or _default_subtree_rows(level)
     nodes, depth = [], 0
     while level is not None:
         depth += 1

@@ -10,11 +10,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventlearn.operators.ordered import number_rows
+from eventlearn.operators.sharing import share
 from eventlearn.operators.skew import lookup
 from eventlearn.operators.trees.walk import NODE_COLUMNS, HeldNodes
 from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK
 from eventlearn.sources.folders import Scratch
 
+_MAX_NAMES_IN_PLAN = 1_000
+
 
 class Forest:
     """A table of preorder trees, prepared for prediction.
@@ -31,7 +34,9 @@ class Forest:
         limit = BROADCAST_ROWS.get(spark)
         self._complete = self._nodes.count() <= limit
         top = self._nodes if self._complete else self._nodes.orderBy(F.desc("right_offset")).limit(limit)
-        self._top = spark.sparkContext.broadcast(top.toArrow())
+        held = HeldNodes(top.toArrow())
+        self._names = held.trees.to_pylist() if self._complete and len(held.trees) <= _MAX_NAMES_IN_PLAN else None
+        self._top = share(spark, held)
 
     def predict(self, points: DataFrame) -> DataFrame:
         """Add ``leaf_row_no`` and ``prediction`` to points that name their ``tree``; drop ``features``.
@@ -45,9 +50,8 @@ class Forest:
         schema, top = walks.schema.toNullable(), self._top
 
         def through_top(batches):
-            nodes = HeldNodes(top.value)
             for batch in batches:
-                yield from nodes.advance(pa.table(batch), holds_start=False).to_batches()
+                yield from top.value.advance(pa.table(batch), holds_start=False).to_batches()
 
         walks = walks.mapInArrow(through_top, schema)
         if not self._complete:
@@ -56,8 +60,8 @@ class Forest:
 
     def predict_with_each_tree(self, points: DataFrame) -> DataFrame:
         """Like ``predict``, with each point repeated for every ``tree``."""
-        if self._complete:
-            names = F.from_json(F.lit(json.dumps(self._top.value["tree"].unique().to_pylist())), "array<string>")
+        if self._names is not None:
+            names = F.from_json(F.lit(json.dumps(self._names)), "array<string>")
             return self.predict(points.withColumn("tree", F.explode(names)))
         trees = number_rows(self._nodes.select("tree").distinct(), ["tree"], "_tree_no")
         n_trees = trees.count()

@@ -55,7 +55,7 @@ def grow_subtree(rows: pa.Table, growth: Growth) -> pa.Table:
         order = np.lexsort((reading, node))
         lower, upper = reading[order[starts + (sizes - 1) // 2]], reading[order[starts + sizes // 2]]
         halfway = np.maximum(lower / 2 + upper / 2, lower)
-        threshold = lower if growth.approximate else np.where(halfway < upper, halfway, lower)
+        threshold = np.where(halfway < upper, halfway, lower)
 
         depths.append(
             pa.table(

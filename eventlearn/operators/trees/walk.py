@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 NODE_COLUMNS = ["tree", "row_no", "feature", "node_value", "left_offset", "right_offset"]
 
@@ -18,8 +19,9 @@ class HeldNodes:
     """Some nodes of some preorder trees, as arrays."""
 
     def __init__(self, nodes: pa.Table):
-        tree, self.row_no = _values(nodes["tree"]), _values(nodes["row_no"])
-        self.index = pd.MultiIndex.from_arrays([tree, self.row_no])
+        self.trees, self.row_no = nodes["tree"].unique(), _values(nodes["row_no"])
+        tree = self._tree_numbers(nodes)
+        self.index = pd.Index(self.row_no * len(self.trees) + tree)
         self.is_leaf = _values(nodes["feature"].is_null())
         self.feature = _values(nodes["feature"], null=0)
         self.value = _values(nodes["node_value"])
@@ -27,8 +29,11 @@ class HeldNodes:
         self.child_row_no = np.where(offsets > 0, self.row_no + offsets, _NONE)
         self.child = np.stack([self._find(tree, side) for side in self.child_row_no])
 
+    def _tree_numbers(self, rows: pa.Table) -> np.ndarray:
+        return _values(pc.index_in(rows["tree"].cast(self.trees.type), self.trees), null=_NONE)
+
     def _find(self, tree: np.ndarray, row_no: np.ndarray) -> np.ndarray:
-        return self.index.get_indexer(pd.MultiIndex.from_arrays([tree, row_no]))
+        return np.where(tree == _NONE, _NONE, self.index.get_indexer(row_no * len(self.trees) + tree))
 
     def advance(self, walks: pa.Table, holds_start: bool) -> pa.Table:
         """Move each walk on from ``next_row_no`` until it ends or needs a node that is not held.
@@ -43,7 +48,7 @@ class HeldNodes:
 
         next_row_no = _values(walks["next_row_no"]).copy()
         leaf_row_no, prediction = np.full(len(walks), _NONE), np.zeros(len(walks))
-        node = self._find(_values(walks["tree"]), next_row_no)
+        node = self._find(self._tree_numbers(walks), next_row_no)
         if holds_start:
             next_row_no[node == _NONE] = _NONE
         walk = np.arange(len(walks))

@@ -137,6 +137,12 @@ def test_approximate_tree_splits_the_right_feature_near_its_middle(spark, reques
     assert not nodes
 
 
+def test_size_limits_do_not_change_the_approximate_tree(spark, medium_dir):
+    usual = trees.tree_fit_approx(spark, medium_dir, max_depth=4)
+    with limits(spark, rows_per_task=1000):
+        assert_rows(trees.tree_fit_approx(spark, medium_dir, max_depth=4), usual)
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
 def test_sparse_tree_equals_the_dense_one(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
