@@ -7,6 +7,7 @@ from eventlearn.operators import cohort, features
 from eventlearn.operators.cohort import Horizon
 from eventlearn.operators.dictionary import Dictionary
 from eventlearn.operators.skew import lookup
+from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 
 PATIENTS = Table(
@@ -28,9 +29,11 @@ TABLES = (PATIENTS, HISTORY, FEATURES)
 
 def merge_patients(store: Store, commit: Commit, news: DataFrame, horizon: Horizon) -> DataFrame:
     """Merge one new timeline per patient into the stored ones, and return the rows written."""
-    known = store.read(PATIENTS).drop("index_date").join(news, "patient_id", "left_semi")
-    merged = cohort.merge_timelines(news, known) if store.version else news
-    return commit.upsert(PATIENTS, merged.withColumn("index_date", horizon.index_date()))
+    if store.version:
+        news = Scratch(store.spark).save(news)
+        known = store.read(PATIENTS, store.around(news, "patient_id")).drop("index_date")
+        news = cohort.merge_timelines(news, known.join(news, "patient_id", "left_semi"))
+    return commit.upsert(PATIENTS, news.withColumn("index_date", horizon.index_date()))
 
 
 def merge_records(
@@ -49,7 +52,7 @@ def merge_records(
     affected = merge_patients(store, commit, cohort.timelines(events, notices), horizon)
     dated = features.amounts(events, dictionary).where("event_date IS NOT NULL")
     daily = dated.groupBy(*features.FEATURE, "event_date").agg(F.expr("sum(amount) AS amount"))
-    history = store.read(HISTORY).unionByName(commit.append(HISTORY, daily))
+    history = store.read(HISTORY, store.around(affected, "patient_id")).unionByName(commit.append(HISTORY, daily))
     index = affected.select("patient_id", "index_date")
     in_window = lookup(history, index, cohort.PATIENT, table_rows=index.count()).where(horizon.in_window())
     commit.upsert(FEATURES, features.total(in_window), clear=affected if store.version else None)

@@ -19,20 +19,20 @@ from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import read_table
 
-MERGED_FILES = Table("merged_files", "file_name string")
+MERGED_LINES = Table("merged_lines", "line_id bigint")
 QUARANTINE = Table("quarantine", "line_id bigint, file_name string, line_text string, status string")
 
 
 def _take_new_deliveries(store: Store, commit: Commit, data_dir: str) -> DataFrame:
-    """The good records of the files not merged before. Notes those files and quarantines their bad lines.
+    """The good records among the lines not merged before. Notes those lines and quarantines the bad ones.
 
-    Files are told apart by name, and must be delivered whole.
+    Lines are told apart by their id, so a file may be delivered in parts, in any order, and again.
     """
-    delivered = use_all_cores(read_table(store.spark, data_dir, "event_csv_lines"))
-    merged = store.read(MERGED_FILES)
-    new = lookup(delivered, merged, ["file_name"], "left_anti", table_rows=merged.count())
+    delivered = read_table(store.spark, data_dir, "event_csv_lines")
+    merged = store.read(MERGED_LINES, store.around(delivered, "line_id"))
+    new = use_all_cores(delivered).join(merged, "line_id", "left_anti")
     parsed = Scratch(store.spark).save(event_lines.parse_lines(new))
-    commit.append(MERGED_FILES, parsed.select("file_name").distinct())
+    commit.append(MERGED_LINES, parsed)
     commit.append(QUARANTINE, event_lines.bad_lines(parsed))
     return event_lines.good_records(parsed)
 
@@ -44,7 +44,7 @@ def upsert_index_dates(
 
     Returns every index date, and whether this run's deliveries inserted, updated or left it unchanged.
     """
-    store = Store(spark, out_dir, [PATIENTS, MERGED_FILES, QUARANTINE])
+    store = Store(spark, out_dir, [PATIENTS, MERGED_LINES, QUARANTINE])
     if store.version == 0:
         with store.commit() as commit:
             base = cohort.timelines(inputs.events(spark, data_dir), inputs.notices(spark, data_dir))
@@ -71,7 +71,7 @@ def refresh_features(
     use the new maxima.
     """
     events, notices, dictionary = inputs.clinical(spark, data_dir)
-    store = Store(spark, out_dir, [*feature_store.TABLES, MERGED_FILES, QUARANTINE])
+    store = Store(spark, out_dir, [*feature_store.TABLES, MERGED_LINES, QUARANTINE])
     if store.version == 0:
         with store.commit() as commit:
             feature_store.merge_records(store, commit, events, notices, dictionary, horizon)

@@ -4,24 +4,33 @@ Parquet files cannot be changed, so each run or micro-batch writes only its chan
 its own, and then creates a marker file. Readers ignore folders without a marker. A job that stops
 halfway therefore leaves all its tables as they were, and can simply be run again.
 
-A store has one writer at a time, and never deletes anything.
+Files are sorted by a table's first column, so that Parquet's statistics let a read for some ids skip
+the others. A store has one writer at a time, and never deletes anything.
 """
 
+import operator
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlearn.sources.folders import Folder, fresh_folder, scratch_scope, write_table
+from eventlearn.sources.folders import Folder, fresh_folder, scratch_scope
 
-# Every so many commits, keyed tables are written in full, which bounds the changes that a read merges.
+# After the first commit, which is usually the bulk of the data and is never rewritten, the changes of
+# this many commits are merged into one folder, this many such folders into one again, and so on.
 # Readers count on this number, so it cannot change for an existing store.
-SNAPSHOT_EVERY = 16
+MERGED_AT_ONCE = 8
+
+# The least that a read can skip to.
+_PAGE_ROWS = 2_000
+
+_MAX_LISTED_IDS, _MAX_RANGES = 10_000, 32
 
 
 @dataclass(frozen=True)
@@ -37,6 +46,11 @@ class Table:
         return rows.to(StructType.fromDDL(self.schema))
 
 
+def _write_sorted(rows: DataFrame, path: str) -> DataFrame:
+    rows.sortWithinPartitions(rows.columns[0]).write.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Commit:
     """The changes of one run. Each table can be written once; writes return the rows as read back."""
 
@@ -44,7 +58,7 @@ class Commit:
         self._folder = folder
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return write_table(table.conform(rows), f"{self._folder.path}/{table.name}")
+        return _write_sorted(table.conform(rows), f"{self._folder.path}/{table.name}")
 
     def upsert(self, table: Table, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Replace all stored rows of the keys in ``rows`` or in ``clear`` by ``rows``."""
@@ -52,7 +66,7 @@ class Commit:
         if clear is not None:
             cleared = clear.select(*table.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        return write_table(changes, f"{self._folder.path}/{table.name}").where("_live").drop("_live")
+        return _write_sorted(changes, f"{self._folder.path}/{table.name}").where("_live").drop("_live")
 
 
 class Store:
@@ -70,16 +84,30 @@ class Store:
         """How many commits the store holds."""
         return len(self._commits)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of the latest commit. Later commits do not change the returned rows."""
+    def around(self, rows: DataFrame, column: str) -> Column:
+        """A filter for ``read`` that scans can apply: a few ranges that hold all the ids in a column of ``rows``."""
+        if not self._commits:
+            return F.lit(False)
+        ids = np.sort(rows.select(column).distinct().limit(_MAX_LISTED_IDS).toArrow()[0].to_numpy())
+        if len(ids) == _MAX_LISTED_IDS:
+            return F.col(column).between(*rows.agg(F.min(column), F.max(column)).first())
+        after_widest_gaps = 1 + np.sort(np.argsort(np.diff(ids))[1 - _MAX_RANGES :])
+        ranges = [f"{column} BETWEEN {run[0]} AND {run[-1]}" for run in np.split(ids, after_widest_gaps) if len(run)]
+        return reduce(operator.or_, map(F.expr, ranges), F.lit(False))
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The table as of the latest commit, or its rows whose key passes ``where``. Later commits change neither."""
         if not self._commits:
             fields = StructType.fromDDL(table.schema).fields
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        if table.key:
-            return self._merged(table, self._commits, self.version - 1).drop("_live")
-        paths = [f"{self.root}/{commit}/{table.name}" for commit in self._commits]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        paths = [f"{self.root}/{self._commits[0]}/{table.name}", *self._changes(table, 0, self.version - 1)]
+        rows, *later = (self._scan(table, path).where(F.lit(True) if where is None else where) for path in paths)
+        if later:
+            changes = _newest(table, later)
+            untouched = rows.join(changes, list(table.key), "left_anti") if table.key else rows
+            rows = changes.unionByName(untouched)
+        return rows.where("_live").drop("_live") if table.key else rows
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -91,29 +119,37 @@ class Store:
             yield Commit(folder)
         for table in self._tables:
             folder.add_folder(table.name)
-            if table.key and self.version > 0 and self.version % SNAPSHOT_EVERY == 0:
-                merged = self._merged(table, [*self._commits, name], self.version - 1)
-                write_table(merged, f"{folder.path}/{table.name}.snapshot")
+            if earlier := self._changes(table, self.version - _commits_covered(self.version), self.version - 1):
+                merged = _newest(table, [self._scan(table, path) for path in (*earlier, f"{folder.path}/{table.name}")])
+                # The hash lets the rows of a hot id fill several files.
+                in_ranges = merged.repartitionByRange(merged[0], F.xxhash64(F.to_json(F.struct(merged.columns))))
+                _write_sorted(in_ranges, f"{folder.path}/{table.name}.merged")
         if self._markers.holds(f"{number}-*"):
             raise RuntimeError(f"Another job has written to {self.root} in the meantime")
         self._markers.add_empty_file(name)
         self._commits.append(name)
 
-    def _merged(self, table: Table, commits: list[str], last_published: int) -> DataFrame:
-        """The newest published snapshot with all later changes applied."""
+    def _changes(self, table: Table, after: int, last: int) -> list[str]:
+        """The fewest folders that hold the changes of a run of commits, oldest first."""
+        if last <= after:
+            return []
+        covered = _commits_covered(last)
+        own = f"{self.root}/{self._commits[last]}/{table.name}{'.merged' if covered > 1 else ''}"
+        return [*self._changes(table, after, last - covered), own]
 
-        def scan(number: int, suffix: str = "") -> DataFrame:
-            reader = self.spark.read.schema(f"{table.schema}, _live boolean")
-            return reader.parquet(f"{self.root}/{commits[number]}/{table.name}{suffix}")
+    def _scan(self, table: Table, path: str) -> DataFrame:
+        return self.spark.read.schema(f"{table.schema}, _live boolean" if table.key else table.schema).parquet(path)
 
-        base = last_published - last_published % SNAPSHOT_EVERY
-        rows = scan(base, ".snapshot" if base else "")
-        later = [scan(number).withColumn("_commit", F.lit(number)) for number in range(base + 1, len(commits))]
-        if later:
-            changes = reduce(DataFrame.unionByName, later)
-            if len(later) > 1:
-                age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("_commit")))
-                changes = changes.withColumn("_age", age).where("_age = 1")
-            untouched = rows.join(changes, list(table.key), "left_anti")
-            rows = changes.select(rows.columns).unionByName(untouched)
-        return rows.where("_live")
+
+def _commits_covered(number: int) -> int:
+    """How many commits, up to and including this one, it merges."""
+    return MERGED_AT_ONCE * _commits_covered(number // MERGED_AT_ONCE) if number and number % MERGED_AT_ONCE == 0 else 1
+
+
+def _newest(table: Table, changes: Sequence[DataFrame]) -> DataFrame:
+    """Of changes in the order of their commits, those that no later one replaces."""
+    if not table.key or len(changes) == 1:
+        return reduce(DataFrame.unionByName, changes)
+    aged = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(-n)) for n, rows in enumerate(changes)))
+    ranked = aged.withColumn("_age", F.rank().over(Window.partitionBy(*table.key).orderBy("_age")))
+    return ranked.where("_age = 1").drop("_age")

@@ -14,9 +14,9 @@ BASE_TABLES = ("clinical_events", "mortality_events", "event_feature_map")
 
 @pytest.fixture
 def growing(awkward_dir, tmp_path):
-    """A data folder with one of the delivered files, and a function that delivers the others."""
+    """A data folder with parts of the delivered files, and a function that delivers the rest."""
     lines = arrow_table(awkward_dir, "event_csv_lines")
-    is_first = pc.field("file_name") == "delivery-1.csv"
+    is_first = (pc.field("file_name") == "delivery-1.csv") & (pc.bit_wise_and(pc.field("line_id"), pc.scalar(4)) == 0)
     tables = {name: arrow_table(awkward_dir, name) for name in BASE_TABLES}
     data_dir = write_tables(tmp_path / "in", event_csv_lines=lines.filter(is_first), **tables)
     return data_dir, lambda: add_file(data_dir, "event_csv_lines", lines.filter(~is_first))

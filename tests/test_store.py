@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -19,10 +20,10 @@ def frame(spark, rows, columns):
     return spark.sql(f"SELECT * FROM VALUES {listed} AS rows({columns})")
 
 
-def test_upserts_and_deletes_read_like_a_dictionary_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("eventlearn.sources.store.SNAPSHOT_EVERY", 3)
+def test_upserts_and_deletes_read_like_a_dictionary_across_merges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("eventlearn.sources.store.MERGED_AT_ONCE", 2)
     rng, expected = random.Random(3), {}
-    for version in range(8):
+    for version in range(9):
         store = Store(spark, str(tmp_path), [GROUPS, JOURNAL])
         rows = [(rng.randrange(8), 10 * version + i) for i in range(4)]
         cleared = [(rng.randrange(8),), (rows[0][0],)]
@@ -34,6 +35,19 @@ def test_upserts_and_deletes_read_like_a_dictionary_across_snapshots(spark, tmp_
         assert_rows(store.read(GROUPS), sum(expected.values(), []))
     assert_rows(store.read(JOURNAL), [(1,), (3,), (5,), (7,)])
     assert len({Path(file).parent for file in store.read(GROUPS).inputFiles()}) == 2
+    assert len({Path(file).parent for file in store.read(JOURNAL).inputFiles()}) == 1
+
+
+@pytest.mark.parametrize("ids", [[54_321], [3, 50_000, 99_999], [], range(500, 700, 2), range(20_000, 32_000)])
+def test_a_read_for_some_ids_scans_a_small_part_of_a_filled_store(spark, tmp_path, ids):
+    store = Store(spark, str(tmp_path), [JOURNAL])
+    with store.commit() as commit:
+        commit.append(JOURNAL, spark.range(400_000, numPartitions=2).selectExpr("int(id * 7919 % 100000) AS entry"))
+    wanted = spark.createDataFrame(pa.table({"entry": pa.array(ids, pa.int32())}))
+    found = store.read(JOURNAL, store.around(wanted, "entry"))
+    assert sum(entry in ids for (entry,) in found.collect()) == 4 * len(ids)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4 * len(ids) + 20_000
 
 
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
