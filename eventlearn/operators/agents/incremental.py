@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventlearn.operators.agents import log, model, replay
 from eventlearn.operators.agents.rules import AGENT, CELL, Rules
 from eventlearn.operators.skew import lookup
+from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import SCHEMAS
 
@@ -19,10 +20,12 @@ _CELL = "agent_id bigint, state_no int, action_no int"
 # Each agent's last applied step: how far its log was read, and where its next transition starts.
 PROGRESS = Table("progress", _STEP, key=("agent_id",))
 LATE_STEPS = Table("late_steps", _STEP, key=("agent_id", "seq"))
+SEEN_STEPS = Table("seen_steps", "agent_id bigint, seq bigint")
 Q_VALUES = Table("q_values", f"{_CELL}, q double, updates bigint", key=tuple(CELL))
 
 # The advice after each step. Where the step ended a transition, also the updated pair and its new value.
 ACTIONS = Table("actions", f"{_CELL}, seq bigint, q double, best_action int, state_value double")
+PLANNED_ACTIONS = Table("actions", "agent_id bigint, seq bigint, best_action int, state_value double")
 MODEL = Table(
     "model", f"{_CELL}, n bigint, next_state int, expected_reward double, counts map<int, bigint>", key=tuple(CELL)
 )
@@ -36,28 +39,37 @@ class Increment:
 
     def __init__(self, store: Store, commit: Commit, steps: DataFrame, rules: Rules):
         self._store, self._commit, self._steps, self._rules = store, commit, steps, rules
-        progress = store.read(PROGRESS)
+        self._near_agents = store.around(steps, "agent_id")
+        progress = store.read(PROGRESS, self._near_agents)
         placed = lookup(steps, progress.selectExpr("agent_id", "seq AS applied"), AGENT, "left")
         new = placed.where("applied IS NULL OR seq > applied").select(progress.columns)
         last = new.groupBy(*AGENT).agg(F.max(F.struct(*new.columns)).alias("last")).select("last.*")
         self._agents = commit.upsert(PROGRESS, last)
 
-        both = new.withColumn("is_new", F.lit(True)).unionByName(self._of_agents(progress), allowMissingColumns=True)
+        both = new.withColumn("is_new", F.lit(True)).unionByName(self._stored(PROGRESS), allowMissingColumns=True)
         self._linked = log.link_steps(both.drop("received_at"), sample_from=steps).where("is_new")
         self._moves = self._linked.where("state_no IS NOT NULL")
 
     def learn(self) -> None:
         """Apply the new transitions to ``Q_VALUES``."""
-        stored = self._of_agents(self._store.read(Q_VALUES))
+        stored = self._stored(Q_VALUES)
         self._upsert_cells(replay.q_tables(self._moves, self._rules, stored, self._steps), stored)
 
     def learn_and_advise(self) -> None:
         """Like ``learn``, and append the greedy action after every new step to ``ACTIONS``."""
-        stored = self._of_agents(self._store.read(Q_VALUES))
+        stored = self._stored(Q_VALUES)
         advice = self._commit.append(ACTIONS, replay.advise(self._linked, self._rules, stored, self._steps))
         learned = advice.where("state_no IS NOT NULL").groupBy(*CELL)
         self._upsert_cells(learned.agg(F.expr("max_by(q, seq) AS q"), F.expr("count(*) AS updates")), stored)
 
+    def plan_and_advise(self, sweeps: int) -> None:
+        """Learn and plan after every new transition, and append each step's greedy action to ``PLANNED_ACTIONS``."""
+        linked, stored = Scratch(self._store.spark).save(self._linked), self._stored(Q_VALUES)
+        advice, cells = replay.plan_and_advise(linked, stored, self._stored(MODEL), self._rules, sweeps)
+        self._commit.append(PLANNED_ACTIONS, advice)
+        self._upsert_cells(cells, stored)
+        self.update_model()
+
     def update_model(self) -> None:
         """Add the new transitions to the successor counts and moving average rewards in ``MODEL``."""
         news = model.successors(self._moves, AGENT, self._rules, self._steps).groupBy(*CELL).agg(
@@ -65,7 +77,7 @@ class Increment:
             F.expr("sum(reward_share) AS reward_new"),
             F.expr("map_from_entries(collect_list(struct(next_state, n))) AS counts_new"),
         )
-        merged = news.join(self._of_agents(self._store.read(MODEL)), CELL, "left").selectExpr(
+        merged = news.join(self._stored(MODEL), CELL, "left").selectExpr(
             *CELL,
             "zeroifnull(n) + n_new AS n",
             f"zeroifnull(expected_reward) * pow({1 - self._rules.alpha}D, n_new) + reward_new AS expected_reward",
@@ -75,19 +87,40 @@ class Increment:
         commonest = "array_min(transform(map_entries(counts), e -> struct(-e.value AS rarity, e.key AS state))).state"
         self._commit.upsert(MODEL, merged.withColumn("next_state", F.expr(commonest)))
 
-    def _of_agents(self, stored: DataFrame) -> DataFrame:
-        return stored.join(self._agents, AGENT, "left_semi")
+    def _stored(self, table: Table) -> DataFrame:
+        """The rows of the agents that have new steps."""
+        return self._store.read(table, self._near_agents).join(self._agents, AGENT, "left_semi")
 
     def _upsert_cells(self, learned: DataFrame, stored: DataFrame) -> None:
         counted = learned.join(stored.selectExpr(*CELL, "updates AS earlier"), CELL, "left")
         self._commit.upsert(Q_VALUES, counted.withColumn("updates", F.expr("updates + zeroifnull(earlier)")))
 
 
+def not_yet_in(store: Store, table: Table, steps: DataFrame) -> DataFrame:
+    """The distinct steps whose agent and ``seq`` a stored table lacks. Only their agents' recent rows are read."""
+    if store.version == 0:
+        return steps.distinct()
+    recent = store.around(steps, "agent_id") & (F.col("seq") >= F.lit(steps.agg(F.min("seq")).first()[0]))
+    return steps.distinct().join(store.read(table, recent), [*AGENT, "seq"], "left_anti")
+
+
+def set_aside_missed_steps(store: Store, commit: Commit, steps: DataFrame) -> DataFrame:
+    """For a log that is read again in full: return the steps that no earlier commit has seen.
+
+    Those at or below their agent's progress come too late to be learned from, and also go to ``LATE_STEPS``.
+    """
+    unseen = Scratch(store.spark).save(not_yet_in(store, SEEN_STEPS, steps))
+    commit.append(SEEN_STEPS, unseen)
+    applied = store.read(PROGRESS, store.around(unseen, "agent_id")).selectExpr("agent_id", "seq AS applied")
+    commit.upsert(LATE_STEPS, lookup(unseen, applied, AGENT).where("seq <= applied"))
+    return unseen
+
+
 def set_aside_late_steps(store: Store, commit: Commit, steps: DataFrame) -> DataFrame:
     """Move steps that were received after a later step of their agent to ``LATE_STEPS``; return the rest.
 
     The agent's last applied step stands in for everything that earlier commits have seen.
     """
-    marked = log.mark_late(steps.unionByName(store.read(PROGRESS)))
+    marked = log.mark_late(steps.unionByName(store.read(PROGRESS, store.around(steps, "agent_id"))))
     late = commit.upsert(LATE_STEPS, marked.where("is_late"))
     return lookup(steps, late, LATE_STEPS.key, "left_anti")

@@ -1,12 +1,19 @@
-"""The sequential part of Q-learning: one stretch of one agent's log, run inside one task.
+"""The sequential part of Q-learning, for stretches of many agents' logs inside one task.
 
-A learner's whole memory is a vector of ``num_slots`` numbers that starts as zeros. A Q table takes
-one slot per pair, at ``state_no * num_actions + action_no``.
+Order matters only within an agent. So all logs take their first step in one array operation, then their
+second, and so on. When too few are left for that to pay, each finishes in a plain loop that does the
+same arithmetic.
+
+A learner's whole memory of an agent is a row of ``num_slots`` numbers that starts as zeros. A Q table
+takes one slot per pair, at ``state_no * num_actions + action_no``.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from functools import cached_property
+from itertools import chain
+from typing import Protocol
 
 import numpy as np
 
@@ -14,15 +21,49 @@ from eventlearn.operators.agents.rules import TIE, Rules
 
 Columns = dict[str, np.ndarray]
 
+# An array operation costs about as much as this many updates in a plain loop.
+LEAST_SIDE_BY_SIDE = 32
+
 _MOVE = ("state_no", "action_no", "reward", "next_state")
 
 
-class Outcome(NamedTuple):
-    """The memory after a stretch, the share of each slot's own start that is still in it, and the output."""
+@dataclass(frozen=True)
+class Logs:
+    """The ``steps`` of several logs, one log after another, and how many each has."""
+
+    steps: Columns
+    sizes: np.ndarray
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    @cached_property
+    def ends(self) -> np.ndarray:
+        return np.cumsum(self.sizes)
 
-    end: np.ndarray
-    retention: np.ndarray
-    rows: Columns
+    def moves(self, rows: np.ndarray | slice) -> list[np.ndarray]:
+        return [self.steps[name][rows] for name in _MOVE]
+
+    def side_by_side(self, least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each step number that ``least`` logs or more reach: those logs, and the rows of their steps."""
+        going, firsts = np.arange(len(self.sizes)), self.ends - self.sizes
+        for number in range(self._shared_steps(least)):
+            going = going[self.sizes[going] > number]
+            yield going, firsts[going] + number
+
+    def tails(self, least: int) -> Iterator[tuple[int, slice]]:
+        """Each log that is longer than that, and its remaining rows."""
+        left = self.sizes - self._shared_steps(least)
+        return ((log, slice(self.ends[log] - left[log], self.ends[log])) for log in np.flatnonzero(left > 0))
+
+    def updates_per_pair(self, rules: Rules) -> np.ndarray:
+        pairs = self.steps["state_no"] * rules.num_actions + self.steps["action_no"]
+        cells = (self.owners * rules.num_pairs + pairs)[pairs >= 0]
+        return np.bincount(cells, minlength=len(self.sizes) * rules.num_pairs).reshape(-1, rules.num_pairs)
+
+    def _shared_steps(self, least: int) -> int:
+        return np.sort(self.sizes)[-least] if len(self.sizes) >= least else 0
 
 
 class Learner(Protocol):
@@ -31,16 +72,20 @@ class Learner(Protocol):
     num_slots: int
     updates_per_step: int
 
-    def run(self, start: np.ndarray, steps: Columns) -> Outcome: ...
+    def run(self, memory: np.ndarray, logs: Logs) -> Columns:
+        """Update each log's row of ``memory`` in place, and return output rows that each name their ``log``."""
+
+    def retention(self, logs: Logs) -> np.ndarray:
+        """Roughly what share of each slot's starting value is still in it after a log."""
 
 
-def _rows(steps: Columns, names: tuple[str, ...]):
-    return zip(*(steps[name].tolist() for name in names))
+def _updated(rules: Rules, old, reward, best):
+    return old + rules.alpha * (reward + rules.gamma * best - old)
 
 
-def _updates_per_pair(steps: Columns, rules: Rules) -> np.ndarray:
-    slots = steps["state_no"] * rules.num_actions + steps["action_no"]
-    return np.bincount(slots[slots >= 0], minlength=rules.num_pairs)
+def _advice(options: np.ndarray) -> Columns:
+    value = options.max(axis=1)
+    return {"best_action": (value[:, None] - options <= TIE).argmax(axis=1), "state_value": value}
 
 
 @dataclass(frozen=True)
@@ -61,28 +106,32 @@ class QTables:
     def num_slots(self) -> int:
         return len(self.rates) * self.rules.num_pairs
 
-    def run(self, start: np.ndarray, steps: Columns) -> Outcome:
-        shape = (len(self.rates), self.rules.num_states, self.rules.num_actions)
-        tables, errors = start.reshape(shape).tolist(), np.zeros(shape).tolist()
-        for (alpha, gamma), q, abs_error in zip(self.rates, tables, errors):
-            for state, action, reward, reached in _rows(steps, _MOVE):
-                error = reward + gamma * max(q[reached]) - q[state][action]
-                q[state][action] += alpha * error
-                abs_error[state][action] += abs(error)
-
-        setting, state_no, action_no = np.indices(shape).reshape(3, -1)
-        alpha, gamma = np.array(self.rates)[setting].T
-        updates = np.tile(_updates_per_pair(steps, self.rules), len(self.rates))
-        cells = {
-            "alpha": alpha,
-            "gamma": gamma,
-            "state_no": state_no,
-            "action_no": action_no,
-            "q": np.ravel(tables),
-            "updates": updates,
-            "abs_error": np.ravel(errors),
-        }
-        return Outcome(cells["q"], (1 - alpha) ** updates, {name: v[updates > 0] for name, v in cells.items()})
+    def run(self, memory: np.ndarray, logs: Logs) -> Columns:
+        q = memory.reshape(len(memory), self.rules.num_states, self.rules.num_actions, len(self.rates))
+        abs_errors, (alphas, gammas) = np.zeros_like(q), np.array(self.rates).T
+        least = max(LEAST_SIDE_BY_SIDE // len(self.rates), 1)
+        for going, rows in logs.side_by_side(least):
+            state, action, reward, reached = logs.moves(rows)
+            error = reward[:, None] + gammas * q[going, reached].max(axis=1) - q[going, state, action]
+            q[going, state, action] += alphas * error
+            abs_errors[going, state, action] += np.abs(error)
+        for log, rows in logs.tails(least):
+            moves = list(zip(*(column.tolist() for column in logs.moves(rows))))
+            for setting, (alpha, gamma) in enumerate(self.rates):
+                table, errors = q[log, ..., setting].tolist(), abs_errors[log, ..., setting].tolist()
+                for state, action, reward, reached in moves:
+                    error = reward + gamma * max(table[reached]) - table[state][action]
+                    table[state][action] += alpha * error
+                    errors[state][action] += abs(error)
+                q[log, ..., setting], abs_errors[log, ..., setting] = table, errors
+
+        updates = np.broadcast_to(logs.updates_per_pair(self.rules).reshape(*q.shape[:3], 1), q.shape)
+        cells = log, state, action, setting = np.nonzero(updates)
+        names = {"log": log, "alpha": alphas[setting], "gamma": gammas[setting], "state_no": state, "action_no": action}
+        return names | {"q": q[cells], "updates": updates[cells], "abs_error": abs_errors[cells]}
+
+    def retention(self, logs: Logs) -> np.ndarray:
+        return (1 - np.array(self.rates)[:, 0]) ** logs.updates_per_pair(self.rules)[..., None]
 
 
 @dataclass(frozen=True)
@@ -102,46 +151,84 @@ class Advisor:
     def num_slots(self) -> int:
         return self.rules.num_pairs
 
-    def run(self, start: np.ndarray, steps: Columns) -> Outcome:
-        alpha, gamma = self.rules.alpha, self.rules.gamma
-        q = start.reshape(self.rules.num_states, -1).tolist()
-        learned, faced = [], []
-        for state, action, reward, reached in _rows(steps, _MOVE):
-            if state >= 0:
-                q[state][action] += alpha * (reward + gamma * max(q[reached]) - q[state][action])
-            learned.append(q[state][action])
-            faced.extend(q[reached])
+    def run(self, memory: np.ndarray, logs: Logs) -> Columns:
+        q = memory.reshape(len(memory), self.rules.num_states, -1)
+        learned, options = np.zeros(len(logs.owners)), np.zeros((len(logs.owners), self.rules.num_actions))
+        for going, rows in logs.side_by_side(LEAST_SIDE_BY_SIDE):
+            state, action, reward, reached = logs.moves(rows)
+            old = q[going, state, action]
+            new = np.where(state >= 0, _updated(self.rules, old, reward, q[going, reached].max(axis=1)), old)
+            q[going, state, action] = learned[rows] = new
+            options[rows] = q[going, reached]
+        for log, rows in logs.tails(LEAST_SIDE_BY_SIDE):
+            table, new, faced = q[log].tolist(), [], []
+            for state, action, reward, reached in zip(*(column.tolist() for column in logs.moves(rows))):
+                if state >= 0:
+                    table[state][action] = _updated(self.rules, table[state][action], reward, max(table[reached]))
+                new.append(table[state][action])
+                faced.extend(table[reached])
+            q[log], learned[rows], options[rows] = table, new, np.reshape(faced, (len(new), -1))
+        named = {name: logs.steps[name] for name in ("seq", "state_no", "action_no")}
+        return named | {"log": logs.owners, "q": learned} | _advice(options)
+
+    def retention(self, logs: Logs) -> np.ndarray:
+        return (1 - self.rules.alpha) ** logs.updates_per_pair(self.rules)
 
-        options = np.reshape(faced, (-1, self.rules.num_actions))
-        value = options.max(axis=1)
-        rows = {name: steps[name] for name in ("seq", "state_no", "action_no")}
-        rows |= {"q": np.array(learned), "state_value": value}
-        rows["best_action"] = (value[:, None] - options <= TIE).argmax(axis=1)
-        return Outcome(np.ravel(q), (1 - alpha) ** _updates_per_pair(steps, self.rules), rows)
 
+@dataclass(frozen=True)
+class _ModelLearner:
+    """Remembers three tables: Q, the expected rewards, and each pair's likeliest next state plus 1, or 0 if unseen.
 
-def random_draws(seeds: np.ndarray, count: int):
-    """For each 64-bit seed, a list of ``count`` random 30-bit numbers that depends on nothing else.
-
-    This is the SplitMix64 generator (Steele, Lea and Flood, 2014), a thousand seeds at a time.
+    Each step brings the ``likely_state`` of its pair as of that step.
     """
-    strides = np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    for first in range(0, len(seeds), 1000):
-        bits = seeds[first : first + 1000].astype(np.uint64)[:, None] + strides
-        bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-        bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-        yield from (bits >> 34).tolist()
 
+    rules: Rules
 
-@dataclass(frozen=True)
-class Dyna:
-    """Follows each real update with ``planning_updates`` more, on pairs drawn from those seen so far.
+    @property
+    def num_slots(self) -> int:
+        return 3 * self.rules.num_pairs
+
+    def retention(self, logs: Logs) -> np.ndarray:
+        updates = logs.updates_per_pair(self.rules)
+        return np.hstack([np.zeros(updates.shape), (1 - self.rules.alpha) ** updates, updates == 0])
+
+    def _tables(self, memory: np.ndarray) -> np.ndarray:
+        return memory.reshape(len(memory), 3, self.rules.num_states, -1).swapaxes(0, 1)
+
+    def _observe(self, memory: np.ndarray, logs: Logs, going: np.ndarray, rows: np.ndarray) -> None:
+        (q, expected, leads_to), (state, action, reward, reached) = self._tables(memory), logs.moves(rows)
+        cell = going, state, action
+        q[cell] = _updated(self.rules, q[cell], reward, q[going, reached].max(axis=-1))
+        expected[cell] += self.rules.alpha * (reward - expected[cell])
+        leads_to[cell] = logs.steps["likely_state"][rows] + 1
+
+    def _seen(self, memory: np.ndarray, going: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the flattened memory these logs keep the Q values of the pairs that they have seen, and how many."""
+        log, pair = np.nonzero(memory[going, 2 * self.rules.num_pairs :] > 0)
+        return going[log] * self.num_slots + pair, np.bincount(log, minlength=len(going))
 
-    Its memory holds three tables: Q, the expected rewards, and each pair's likeliest next state
-    plus 1, so that 0 means unseen. Each step brings its own random ``seed``.
+    def _model_of(self, flat: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For such places, the expected reward and the place of the first Q value of the likeliest next state."""
+        reached = flat.take(cells + 2 * self.rules.num_pairs).astype(np.int64) - 1
+        ahead = cells - cells % self.num_slots + reached * self.rules.num_actions
+        return flat.take(cells + self.rules.num_pairs), ahead
+
+
+def random_draws(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each 64-bit seed, ``count`` random 30-bit numbers that depend on nothing else.
+
+    This is the SplitMix64 generator (Steele, Lea and Flood, 2014).
     """
+    bits = seeds.astype(np.uint64)[..., None] + np.arange(1, count + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits >> 34).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Dyna(_ModelLearner):
+    """Follows each real update with ``planning_updates`` more, on pairs drawn by the step's own random ``seed``."""
 
-    rules: Rules
     planning_updates: int
 
     inputs = (*_MOVE, "likely_state", "seed")
@@ -151,23 +238,35 @@ class Dyna:
     def updates_per_step(self) -> int:
         return 1 + self.planning_updates
 
-    @property
-    def num_slots(self) -> int:
-        return 3 * self.rules.num_pairs
-
-    def run(self, start: np.ndarray, steps: Columns) -> Outcome:
-        alpha, gamma = self.rules.alpha, self.rules.gamma
-        tables = start.reshape(3, self.rules.num_states, -1)
-        q, expected, leads_to = tables.tolist()
+    def run(self, memory: np.ndarray, logs: Logs) -> Columns:
+        flat, actions = memory.ravel(), np.arange(self.rules.num_actions)[:, None]
+        for going, rows in logs.side_by_side(LEAST_SIDE_BY_SIDE):
+            self._observe(memory, logs, going, rows)
+            seen, n_seen = self._seen(memory, going)
+            draws = random_draws(logs.steps["seed"][rows], self.planning_updates).T
+            drawn = seen.take(np.cumsum(n_seen) - n_seen + draws % n_seen)
+            for cells, payoff, ahead in zip(drawn, *self._model_of(flat, drawn)):
+                flat[cells] = _updated(self.rules, flat.take(cells), payoff, flat.take(ahead + actions).max(axis=0))
+        for log, rows in logs.tails(LEAST_SIDE_BY_SIDE):
+            self._finish(self._tables(memory)[:, log], logs, rows)
+
+        q, _, leads_to = self._tables(memory)
+        cells = log, state, action = np.nonzero(leads_to)
+        updates = logs.updates_per_pair(self.rules).reshape(q.shape)
+        return {"log": log, "state_no": state, "action_no": action, "q": q[cells], "updates": updates[cells]}
+
+    def _finish(self, tables: np.ndarray, logs: Logs, rows: slice) -> None:
+        alpha, gamma, (q, expected, leads_to) = self.rules.alpha, self.rules.gamma, tables.tolist()
 
         def rehearsal(state, action):
             return q[state], action, expected[state][action], q[int(leads_to[state][action]) - 1]
 
         seen = [tuple(pair) for pair in np.argwhere(tables[2]).tolist()]
-        rehearsals = [rehearsal(*pair) for pair in seen]
-        moves = zip(_rows(steps, (*_MOVE, "likely_state")), random_draws(steps["seed"], self.planning_updates))
-        for (state, action, reward, reached, likely), draws in moves:
-            q[state][action] += alpha * (reward + gamma * max(q[reached]) - q[state][action])
+        rehearsals, seeds = [rehearsal(*pair) for pair in seen], logs.steps["seed"][rows]
+        some_draws = (random_draws(seeds[at : at + 1000], self.planning_updates) for at in range(0, len(seeds), 1000))
+        steps = zip(*(logs.steps[name][rows].tolist() for name in (*_MOVE, "likely_state")))
+        for (state, action, reward, reached, likely), draws in zip(steps, chain.from_iterable(some_draws)):
+            q[state][action] = _updated(self.rules, q[state][action], reward, max(q[reached]))
             place = bisect_left(seen, (state, action))
             if not leads_to[state][action]:
                 seen.insert(place, (state, action))
@@ -175,15 +274,46 @@ class Dyna:
             expected[state][action] += alpha * (reward - expected[state][action])
             leads_to[state][action] = likely + 1
             rehearsals[place] = rehearsal(state, action)
-
-            n_seen = len(seen)
-            for draw in draws:
-                values, choice, payoff, ahead = rehearsals[draw % n_seen]
+            for draw in (draws % len(seen)).tolist():
+                values, choice, payoff, ahead = rehearsals[draw]
                 values[choice] += alpha * (payoff + gamma * max(ahead) - values[choice])
+        tables[:] = q, expected, leads_to
+
+
+@dataclass(frozen=True)
+class Planner(_ModelLearner):
+    """Follows each real update with ``sweeps`` simultaneous updates of all pairs seen so far, and then advises.
+
+    It takes steps as ``Advisor`` does. It outputs the advice for every step, with a ``pair`` of -1, and then the final
+    ``q`` and the real ``updates`` of each pair seen.
+    """
 
-        updates = _updates_per_pair(steps, self.rules)
-        retention = np.concatenate([np.zeros(len(updates)), (1 - alpha) ** updates, updates == 0])
-        slots = np.flatnonzero(leads_to)
-        state_no, action_no = np.divmod(slots, self.rules.num_actions)
-        rows = {"state_no": state_no, "action_no": action_no, "q": np.ravel(q)[slots], "updates": updates[slots]}
-        return Outcome(np.ravel([q, expected, leads_to]), retention, rows)
+    sweeps: int
+
+    inputs = (*_MOVE, "likely_state")
+    schema = "seq bigint, best_action int, state_value double, pair int, q double, updates bigint"
+
+    @property
+    def updates_per_step(self) -> int:
+        return 2 * LEAST_SIDE_BY_SIDE * (1 + self.sweeps)
+
+    def run(self, memory: np.ndarray, logs: Logs) -> Columns:
+        flat, actions = memory.ravel(), np.arange(self.rules.num_actions)[:, None]
+        q, options = self._tables(memory)[0], np.zeros((len(logs.owners), self.rules.num_actions))
+        for going, rows in logs.side_by_side(1):
+            moving = logs.steps["state_no"][rows] >= 0
+            self._observe(memory, logs, going[moving], rows[moving])
+            cells, _ = self._seen(memory, going[moving])
+            payoff, ahead = self._model_of(flat, cells)
+            for _ in range(self.sweeps):
+                flat[cells] = _updated(self.rules, flat.take(cells), payoff, flat.take(ahead + actions).max(axis=0))
+            options[rows] = q[going, logs.steps["next_state"][rows]]
+
+        log, pair = np.divmod(self._seen(memory, np.flatnonzero(logs.sizes))[0], self.num_slots)
+        advice = {"log": logs.owners, "seq": logs.steps["seq"]} | _advice(options)
+        updates = logs.updates_per_pair(self.rules)
+        cells = {"log": log, "pair": pair, "q": memory[log, pair], "updates": updates[log, pair]}
+        return {
+            name: np.concatenate([part.get(name, np.full(len(part["log"]), -1)) for part in (advice, cells)])
+            for name in advice | cells
+        }

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlearn.operators.agents.rules import CELL, PAIR, Rules
-from eventlearn.operators.ordered import with_running, running_count, running_max
+from eventlearn.operators.ordered import running_count, running_max, with_running
+from eventlearn.operators.skew import lookup
 
 # The count with which every possible next state starts.
 PRIOR_COUNT = 1e-9
@@ -66,12 +67,19 @@ def frequencies(moves: DataFrame, keys: Sequence[str]) -> DataFrame:
     return edges.withColumns({"prob": F.col("n") / visits, "reward": F.sum("reward").over(pair) / visits})
 
 
-def with_likely_state(moves: DataFrame) -> DataFrame:
+def with_likely_state(moves: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Add ``likely_state``: the pair's commonest next state for the agent, just after each transition.
 
     Counts only grow, so the leader at any time is the running maximum of the counts reached so far.
+    They go on from the ``counts`` in ``earlier``, whose leader is its ``next_state``.
     """
     counted = with_running(moves, [*CELL, "next_state"], ["seq"], {"seen": running_count()})
     claim = "struct(seen, -next_state AS negated)"
+    if earlier is not None:
+        held = "struct(counts[next_state] - 1 AS seen, -next_state AS negated) AS held"
+        before = earlier.selectExpr(*CELL, "counts", held)
+        counted = lookup(counted, before, CELL, "left", sample_from=moves)
+        counted = counted.withColumn("seen", F.expr("seen + zeroifnull(counts[next_state])")).drop("counts")
+        claim = f"greatest(held, {claim})"
     led = with_running(counted, CELL, ["seq"], {"leader": running_max(F.expr(claim))}, sample_from=moves)
     return led.selectExpr(*moves.columns, f"-greatest(leader, {claim}).negated AS likely_state")

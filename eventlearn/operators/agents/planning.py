@@ -24,43 +24,47 @@ def _sweep_in_task(edges: pa.Table, rules: Rules, sweeps: int) -> pa.Table:
     for _ in range(sweeps):
         q[action, state] = values
         ahead = np.bincount(pair, prob * q.max(axis=0)[reached])[pair]
-        values = values + rules.alpha * (reward + rules.gamma * ahead - values)
+        values = np.where(prob > 0, values + rules.alpha * (reward + rules.gamma * ahead - values), values)
     return edges.set_column(edges.column_names.index("q"), "q", pa.array(values))
 
 
 def _sweep_by_joins(edges: DataFrame, keys: Sequence[str], rules: Rules, sweeps: int) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     pair = [*keys, *PAIR]
-    edges = scratch.save(edges)
-    values = edges.groupBy(*pair).agg(F.expr("max(reward) AS reward"), F.expr("max(q) AS q"))
+    values = edges.groupBy(*pair).agg(F.expr("max(IF(prob > 0, reward, NULL)) AS reward"), F.expr("max(q) AS q"))
     for _ in range(sweeps):
         best = policy.greedy(values, keys, rules).selectExpr(*keys, "state_no AS next_state", "state_value")
         reached = lookup(edges, best, [*keys, "next_state"], "left")
         ahead = reached.groupBy(*pair).agg(F.expr("sum(prob * coalesce(state_value, 0)) AS ahead"))
-        update = f"q + {rules.alpha}D * (reward + {rules.gamma}D * ahead - q) AS q"
+        update = f"coalesce(q + {rules.alpha}D * (reward + {rules.gamma}D * ahead - q), q) AS q"
         previous, values = values, scratch.save(values.join(ahead, pair).selectExpr(*pair, "reward", update))
         scratch.release(previous)
     return edges.drop("q").join(values.drop("reward"), pair).select(edges.columns)
 
 
 def _sweep(edges: DataFrame, keys: Sequence[str], rules: Rules, sweeps: int, model_rows: int) -> DataFrame:
-    """Replace ``q`` after ``sweeps`` simultaneous updates of all pairs in ``edges``. Other pairs stay 0.
+    """Replace ``q`` after ``sweeps`` simultaneous updates of all pairs in ``edges`` that have a positive ``prob``.
 
-    A model is an aggregate of at most ``model_rows`` rows, however long the logs were. If that fits
-    a task, one shuffle serves all sweeps. A larger world takes a distributed join per sweep.
+    A model is an aggregate of at most ``model_rows`` rows, however long the logs were. If the largest
+    one fits a task, one shuffle serves all sweeps. Otherwise each sweep is a distributed join.
     """
-    if model_rows > ROWS_PER_TASK.get(edges.sparkSession):
-        return _sweep_by_joins(edges, keys, rules, sweeps)
+    rows_per_task = ROWS_PER_TASK.get(edges.sparkSession)
+    if model_rows > rows_per_task:
+        edges = Scratch(edges.sparkSession).save(edges)
+        if not edges.groupBy(*keys).count().where(f"count > {rows_per_task}").isEmpty():
+            return _sweep_by_joins(edges, keys, rules, sweeps)
     return edges.groupBy(*keys).applyInArrow(lambda one: _sweep_in_task(one, rules, sweeps), edges.schema.toNullable())
 
 
 def plan(pairs: DataFrame, keys: Sequence[str], rules: Rules = Rules(), sweeps: int = 99) -> DataFrame:
     """Sweep on the assumption that each pair always earns ``expected_reward`` and leads to ``next_state``.
 
-    ``pairs`` holds the starting ``q``, and is returned with the final one.
+    ``pairs`` holds the starting ``q``, and is returned with the final one. A pair without a
+    ``next_state`` keeps its value, and an absent pair is worth 0.
     """
-    edges = pairs.selectExpr("*", "1D AS prob", "expected_reward AS reward")
-    return _sweep(edges, keys, rules, sweeps, rules.num_pairs).select(pairs.columns)
+    edges = pairs.selectExpr("*", "double(isnotnull(next_state)) AS prob", "expected_reward AS reward")
+    swept = _sweep(edges.fillna({"next_state": 0}), keys, rules, sweeps, rules.num_pairs)
+    return swept.withColumn("next_state", F.expr("IF(prob > 0, next_state, NULL)")).select(pairs.columns)
 
 
 def converge(edges: DataFrame, keys: Sequence[str], rules: Rules = Rules(), precision: float = 1e-15) -> DataFrame:

@@ -1,16 +1,15 @@
 """Replay every agent's log in order, without ever handing one task an unbounded log.
 
-Agents are independent. Spark groups and sorts their steps, and a task streams through them a batch
-at a time. A very long log is also cut into slices that run side by side, although each needs
+Agents are independent. Spark groups and sorts their steps, and a task streams through them, many
+agents at a time. A very long log is also cut into slices that run side by side, although each needs
 the Q table that the one before it ends with. Those starting tables are found by iteration, as in
-parallel-in-time solvers (Lions, Maday and Turinici, 2001): run all slices from a guess, pass each
-end on as the next start, and repeat until no start moves. Q-learning forgets its start
-geometrically, so long slices settle within a few passes. In any case the first k slices are exact
-after k passes.
+parallel-in-time solvers (Lions, Maday and Turinici, 2001): run the slices from a guess, pass each
+end on as the next start, and run again those whose start has changed. The iteration ends when every
+start equals the end before it to the last bit, so the result is that of one sequential replay.
+Q-learning forgets its start geometrically, so long slices get there within a few passes.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from eventlearn.operators.agents import model
-from eventlearn.operators.agents.learners import Advisor, Columns, Dyna, Learner, Outcome, QTables
+from eventlearn.operators.agents.learners import Advisor, Columns, Dyna, Learner, Logs, Planner, QTables
 from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, Rules
 from eventlearn.operators.ordered import SLICE, slice_hot_groups
 from eventlearn.operators.skew import find_hot_keys
@@ -29,8 +28,8 @@ from eventlearn.sources.folders import Scratch
 
 _AGENT_SLICE = [*AGENT, SLICE]
 
-# A start that changes by less than this, relative to its size, differs only by floating-point noise.
-_SETTLED = 1e-12
+# A task replays up to this many rows side by side, in as many agents as have this many slots together.
+_ROWS_AT_ONCE, _SLOTS_AT_ONCE = 250_000, 2_000_000
 
 
 def _in_order(steps: DataFrame, starts: DataFrame | None, group: Sequence[str]) -> DataFrame:
@@ -51,93 +50,104 @@ def _in_order(steps: DataFrame, starts: DataFrame | None, group: Sequence[str])
     return rows.withColumn("opens_group", place == 1).sortWithinPartitions(*group, "is_step", "seq")
 
 
-def _stretches(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[Columns]:
-    """The runs of rows with equal keys in a sorted batch."""
-    columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names}
-    changes = np.any([columns[key][1:] != columns[key][:-1] for key in keys], axis=0)
-    for first, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
-        yield {name: values[first:end] for name, values in columns.items()}
-
-
-def _run_groups(
-    steps: DataFrame,
-    starts: DataFrame | None,
-    group: Sequence[str],
-    learner: Learner,
-    output: Callable[[np.ndarray, Outcome], Columns] = lambda _, outcome: outcome.rows,
-    output_schema: str | None = None,
-) -> DataFrame:
+def _waves(batches: Iterator[pa.RecordBatch], max_groups: int) -> Iterator[Columns]:
+    """Recut sorted batches into bounded runs of rows, in which ``log`` numbers the groups from 0."""
+    while True:
+        held = []
+        while sum(map(len, held)) < _ROWS_AT_ONCE and (batch := next(batches, None)) is not None:
+            held.append(batch)
+        if not held:
+            return
+        rows = pa.Table.from_batches(held)
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        log = np.cumsum(columns["opens_group"]) - columns["opens_group"][0]
+        for first in range(0, log[-1] + 1, max_groups):
+            some = slice(*np.searchsorted(log, [first, first + max_groups]))
+            yield {name: values[some] for name, values in columns.items()} | {"log": log[some] - first}
+
+
+def _run_groups(steps: DataFrame, starts: DataFrame | None, group: Sequence[str], learner: Learner) -> DataFrame:
     """Run the learner along each group's steps, a stretch at a time, from the slot values in ``starts``.
 
-    ``output`` makes rows from a stretch's starting memory and its outcome. They also get the
-    group's columns and the stretch's ``last_seq``.
+    Its output rows also get the group's columns and the stretch's ``last_seq``.
     """
-    own_fields = StructType.fromDDL(f"last_seq bigint, {output_schema or learner.schema}").fields
+    own_fields = StructType.fromDDL(f"last_seq bigint, {learner.schema}").fields
     schema = StructType([*steps.select(*group).schema, *own_fields]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         memory = None
-        for batch in batches:
-            results = []
-            for stretch in _stretches(batch, [*group, "is_step"]):
-                if stretch["opens_group"][0]:
-                    memory = np.zeros(learner.num_slots)
-                if not stretch["is_step"][0]:
-                    memory[stretch["slot"]] = stretch["value"]
-                    continue
-                outcome = learner.run(memory, stretch)
-                rows = {name: stretch[name][0] for name in group} | {"last_seq": stretch["seq"][-1]}
-                rows |= output(memory, outcome)
-                results.append(np.broadcast_arrays(*(rows[name] for name in arrow_schema.names)))
-                memory = outcome.end
-            if results:
-                yield pa.record_batch([np.concatenate(column) for column in zip(*results)], schema=arrow_schema)
+        for wave in _waves(iter(batches), max(_SLOTS_AT_ONCE // learner.num_slots, 1)):
+            log, is_step = wave["log"], wave["is_step"] == 1
+            carried, memory = memory, np.zeros((log[-1] + 1, learner.num_slots))
+            if not wave["opens_group"][0]:
+                memory[0] = carried[-1]
+            if not is_step.all():
+                memory[log[~is_step], wave["slot"][~is_step]] = wave["value"][~is_step]
+            sizes = np.bincount(log[is_step], minlength=len(memory))
+            rows = learner.run(memory, Logs({name: wave[name][is_step] for name in ("seq", *learner.inputs)}, sizes))
+            last = (np.cumsum(np.bincount(log)) - 1)[rows["log"]]
+            rows |= {name: wave[name][last] for name in group} | {"last_seq": wave["seq"][last]}
+            output = pa.record_batch([rows[name] for name in arrow_schema.names], schema=arrow_schema)
+            yield output.filter(is_step[last])
 
     return _in_order(steps, starts, group).mapInArrow(run, schema)
 
 
-def _slot_rows(start: np.ndarray, outcome: Outcome) -> Columns:
-    return {"slot": np.arange(len(start)), "start": start, "end": outcome.end, "retention": outcome.retention}
+class _Memories:
+    """Runs a learner only to output how each stretch changes its memory."""
+
+    schema = "slot int, start double, end double, retention double"
+
+    def __init__(self, learner: Learner):
+        self._learner, self.inputs, self.num_slots = learner, learner.inputs, learner.num_slots
+
+    def run(self, memory: np.ndarray, logs: Logs) -> Columns:
+        (log, slot), start = np.indices(memory.shape), memory.copy()
+        self._learner.run(memory, logs)
+        tables = {"log": log, "slot": slot, "start": start, "end": memory, "retention": self._learner.retention(logs)}
+        return {name: table.ravel() for name, table in tables.items()}
 
 
 def _pass_ends_on(slot_rows: pa.Table) -> pa.Table:
-    """New starts for one slot along one agent's slices.
+    """Add ``value``, the new start, for a few slots along one agent's slices.
 
-    A slice hands on its end, corrected by the part of its own start's change that it would have
-    retained. A slot that many slices never touch thus crosses them all in one pass.
+    A slice whose own start stays hands on its end as it is. Any other adds the part of its start's
+    change that it would have retained, so a slot that many slices never touch crosses them in one pass.
     """
-    ordered = slot_rows.sort_by(SLICE)
-    old = ordered["start"].to_numpy()
-    new = [old[0]]
-    for start, end, retention in zip(old[:-1], ordered["end"].to_numpy(), ordered["retention"].to_numpy()):
-        new.append(retention * new[-1] + (end - retention * start))
-    moved = np.abs(new - old) > _SETTLED * np.maximum(1.0, np.abs(new))
-    keys = ordered.select([*_AGENT_SLICE, "slot"])
-    return keys.append_column("value", pa.array(new)).append_column("moved", pa.array(moved))
+    ordered = slot_rows.sort_by([(SLICE, "ascending"), ("slot", "ascending")])
+    shape = -1, len(ordered["slot"].unique())
+    starts, ends, retentions = (ordered[name].to_numpy().reshape(shape) for name in ("start", "end", "retention"))
+    new = [starts[0]]
+    for start, end, retention in zip(starts[:-1], ends, retentions):
+        stays = (new[-1] == start) | (np.isnan(new[-1]) & np.isnan(start))
+        new.append(np.where(stays, end, retention * new[-1] + (end - retention * start)))
+    return ordered.append_column("value", pa.array(np.ravel(new)))
 
 
 def _settle_starts(sliced: DataFrame, start: DataFrame | None, learner: Learner) -> DataFrame:
     """The memory with which each slice begins."""
     scratch = Scratch(sliced.sparkSession)
     # The number of slices is bounded by the number of cuts.
-    guess = None if start is None else start.join(F.broadcast(sliced.select(*_AGENT_SLICE).distinct()), AGENT)
+    due, known = F.broadcast(sliced.select(*_AGENT_SLICE).distinct()), None
+    guess = None if start is None else start.join(due, AGENT)
     while True:
-        stretches = _run_groups(
-            sliced, guess, _AGENT_SLICE, learner, _slot_rows, "slot int, start double, end double, retention double"
-        )
+        stretches = _run_groups(sliced.join(due, _AGENT_SLICE), guess, _AGENT_SLICE, _Memories(learner))
         slices = stretches.groupBy(*_AGENT_SLICE, "slot").agg(
             F.min_by("start", "last_seq").alias("start"),
             F.max_by("end", "last_seq").alias("end"),
             F.product("retention").alias("retention"),
         )
-        better = slices.groupBy(*AGENT, "slot").applyInArrow(
-            _pass_ends_on, f"agent_id bigint, {SLICE} int, slot int, value double, moved boolean"
-        )
-        previous, guess = guess, scratch.save(better)
+        if known is not None:
+            slices = slices.unionByName(known.drop("value").join(due, _AGENT_SLICE, "left_anti"))
+        schema = slices.withColumn("value", F.col("end")).schema.toNullable()
+        passed_on = slices.groupBy(*AGENT, F.expr("slot DIV 8")).applyInArrow(_pass_ends_on, schema)
+        previous, known = known, scratch.save(passed_on)
         scratch.release(previous)
-        if guess.where("moved").isEmpty():
-            return guess
+        due = F.broadcast(known.where("value != start").select(*_AGENT_SLICE).distinct())
+        if due.isEmpty():
+            return known
+        guess = known.join(due, _AGENT_SLICE)
 
 
 def replay(
@@ -158,10 +168,11 @@ def replay(
     return _run_groups(hot.outside(steps), start, AGENT, learner).unionByName(in_slices.drop(SLICE))
 
 
-def _as_slots(q_values: DataFrame | None, rules: Rules) -> DataFrame | None:
-    if q_values is None:
+def _as_slots(cells: DataFrame | None, rules: Rules, value: str = "q", table: int = 0) -> DataFrame | None:
+    if cells is None:
         return None
-    return q_values.selectExpr("agent_id", f"state_no * {rules.num_actions} + action_no AS slot", "q AS value")
+    slot = f"{table * rules.num_pairs} + state_no * {rules.num_actions} + action_no"
+    return cells.selectExpr("agent_id", f"{slot} AS slot", f"{value} AS value")
 
 
 def _final_cells(stretches: DataFrame) -> DataFrame:
@@ -213,6 +224,26 @@ def advise(
     return advice.withColumns({name: F.expr(f"IF(state_no < 0, NULL, {name})") for name in (*PAIR, "q")})
 
 
+def plan_and_advise(
+    linked_steps: DataFrame, q_values: DataFrame, pairs: DataFrame, rules: Rules = Rules(), sweeps: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``advise``, but each transition is followed by ``sweeps`` over the agent's whole model so far.
+
+    Agents start from their ``q_values`` and from ``pairs``, which hold their ``expected_reward``,
+    ``next_state`` and successor ``counts``. Returns the advice, and the final cells of the agents' models.
+    """
+    moves = model.with_likely_state(linked_steps.where("state_no IS NOT NULL"), pairs)
+    steps = moves.unionByName(linked_steps.where("state_no IS NULL"), allowMissingColumns=True)
+    steps = steps.fillna({"state_no": -1, "action_no": -1, "reward": 0.0, "likely_state": -1})
+    start = _as_slots(q_values, rules)
+    for table, value in enumerate(("expected_reward", "double(next_state + 1)"), 1):
+        start = start.union(_as_slots(pairs, rules, value, table))
+    output = Scratch(steps.sparkSession).save(replay(steps, Planner(rules, sweeps), start, linked_steps))
+    pair = f"int(pair DIV {rules.num_actions}) AS state_no", f"pair % {rules.num_actions} AS action_no"
+    advice = output.where("pair < 0").select(*AGENT, "seq", "best_action", "state_value")
+    return advice, _final_cells(output.where("pair >= 0").selectExpr("*", *pair))
+
+
 def dyna_q_tables(moves: DataFrame, rules: Rules = Rules(), planning_updates: int = 99, seed: int = 1) -> DataFrame:
     """Like ``q_tables``, but each transition is followed by updates on randomly drawn, already seen pairs.
 

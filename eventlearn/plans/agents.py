@@ -1,16 +1,17 @@
 """Learn action values, models and policies from the agents' observation log."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlearn.operators.agents import log, model, planning, policy, replay
-from eventlearn.operators.agents.incremental import PROGRESS, Q_VALUES, Increment
+from eventlearn.operators.agents import evaluation, incremental, log, model, planning, policy, replay
+from eventlearn.operators.agents.incremental import LATE_STEPS, MODEL, PROGRESS, Q_VALUES, SEEN_STEPS, Increment
 from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, POOLED, TIE, Rules
 from eventlearn.sources.folders import Output, Scratch, scratch_scope
-from eventlearn.sources.store import Store
+from eventlearn.sources.store import Store, Table
 from eventlearn.sources.tables import read_table
 
 
@@ -28,6 +29,23 @@ def _successors(spark: SparkSession, data_dir: str, keys: Sequence[str], rules:
     return model.successors(log.transitions(observations, rules), keys, rules, sample_from=observations)
 
 
+def _store_from_priors(spark: SparkSession, data_dir: str, root: str | None, *tables: Table) -> Store:
+    """A store whose Q tables begin as a copy of the priors."""
+    store = Store(spark, root, [Q_VALUES, PROGRESS, SEEN_STEPS, LATE_STEPS, *tables])
+    if store.version == 0:
+        with store.commit() as commit:
+            commit.upsert(Q_VALUES, read_table(spark, data_dir, "q_priors").withColumn("updates", F.lit(0)))
+    return store
+
+
+@contextmanager
+def _unread_log(store: Store, data_dir: str, rules: Rules) -> Iterator[Increment]:
+    """One commit for the steps that the store has not seen."""
+    with store.commit() as commit:
+        steps = _observations(store.spark, data_dir).where(log.is_step(rules))
+        yield Increment(store, commit, incremental.set_aside_missed_steps(store, commit, steps), rules)
+
+
 @scratch_scope()
 def rl_transitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, rules: Rules = Rules()
@@ -91,15 +109,13 @@ def rl_q_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Continue learning in a stored copy of the priors, from the part of the log not applied before.
 
     ``status`` tells whether learning has updated a prior, inserted a new cell or left a prior unchanged.
+    A step that turns up after a later one of its agent was applied goes to the store's ``late_steps``.
     """
-    priors = read_table(spark, data_dir, "q_priors")
-    store = Store(spark, out_dir, [Q_VALUES, PROGRESS])
-    if store.version == 0:
-        with store.commit() as commit:
-            commit.upsert(Q_VALUES, priors.withColumn("updates", F.lit(0)))
-    with store.commit() as commit:
-        Increment(store, commit, _observations(spark, data_dir).where(log.is_step(rules)), rules).learn()
-    cells = store.read(Q_VALUES).join(priors.selectExpr(*CELL, "q AS prior"), CELL, "left")
+    store = _store_from_priors(spark, data_dir, out_dir)
+    with _unread_log(store, data_dir, rules) as increment:
+        increment.learn()
+    priors = read_table(spark, data_dir, "q_priors").selectExpr(*CELL, "q AS prior")
+    cells = store.read(Q_VALUES).join(priors, CELL, "left")
     status = "CASE WHEN prior IS NULL THEN 'inserted' WHEN updates > 0 THEN 'updated' ELSE 'unchanged' END"
     return cells.selectExpr(*CELL, "q", f"{status} AS status")
 
@@ -164,6 +180,57 @@ def rl_plan(
     return Output(spark, out_dir, overwrite).save("q_values", planning.plan(start, POOLED, rules, sweeps))
 
 
+@scratch_scope()
+def plan_stored_agents(
+    spark: SparkSession,
+    store_dir: str,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+    sweeps: int = 99,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Plan on the models and Q tables in a store, without any log, and write the new ``q_values`` and ``policy``.
+
+    Cells that an agent's model lacks keep their value. Returns every cell with its state's best action.
+    """
+    store, out = Store(spark, store_dir), Output(spark, out_dir, overwrite)
+    if store.version == 0:
+        raise ValueError(f"{store_dir} holds no stored agents")
+    pairs = store.read(MODEL).select(*CELL, "next_state", "expected_reward")
+    cells = store.read(Q_VALUES).drop("updates").join(pairs, CELL, "full").fillna({"q": 0.0})
+    planned = out.save("q_values", planning.plan(cells, AGENT, rules, sweeps).select(*CELL, "q"))
+    chosen = out.save("policy", policy.greedy(planned, AGENT, rules, TIE))
+    return planned.join(chosen.drop("state_value"), [*AGENT, "state_no"])
+
+
+def rl_plan_from_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+    sweeps: int = 99,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Bring each agent's model in ``store`` up to date with the log, then improve its prior Q table by planning on it.
+
+    ``plan_stored_agents`` runs the second half alone.
+    """
+    out = Output(spark, out_dir)
+    store = _store_from_priors(spark, data_dir, out.path("store"), MODEL)
+    with _unread_log(store, data_dir, rules) as increment:
+        increment.update_model()
+    return plan_stored_agents(spark, store.root, out.root, overwrite, sweeps, rules)
+
+
+def rl_policy_evaluation(spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> DataFrame:
+    """Estimate, from all agents' logs, the discounted reward of each agent's stored greedy policy from every state.
+
+    ``n_transitions`` tells how much experience the estimate of the first step rests on.
+    """
+    edges = model.frequencies(log.transitions(_observations(spark, data_dir), rules), POOLED)
+    return evaluation.policy_values(rl_greedy_policy(spark, data_dir, rules), edges, rules)
+
+
 def rl_plan_converged(
     spark: SparkSession, data_dir: str, tolerance: float = 1e-6, rules: Rules = Rules()
 ) -> DataFrame:

@@ -8,6 +8,10 @@ DEFAULTS = {
     "spark.app.name": "eventlearn",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of streaming aggregates grows with their keys, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Iterative jobs generate the same code at every level, and more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation slows the building of plans.

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.operators.agents import incremental, log, policy
-from eventlearn.operators.agents.incremental import ACTIONS, LATE_STEPS, MODEL, PROGRESS, Q_VALUES, Increment
+from eventlearn.operators.agents.incremental import (
+    ACTIONS,
+    LATE_STEPS,
+    MODEL,
+    PLANNED_ACTIONS,
+    PROGRESS,
+    Q_VALUES,
+    Increment,
+)
 from eventlearn.operators.agents.rules import CELL, Rules
 from eventlearn.plans.agents import rl_greedy_policy
 from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import stream_table
-from eventlearn.streaming.runner import Pace, first_deliveries, run_stream
+from eventlearn.streaming.runner import Pace, run_stream
 
 RECOMMENDATIONS = Table(
     "recommendations", "agent_id bigint, seq bigint, received_on date, best_action int, followed boolean"
@@ -43,6 +51,28 @@ def rl_q_stream(
     return store.read(ACTIONS).select("agent_id", "seq", "best_action", "state_value")
 
 
+def rl_plan_and_act_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    sweeps: int = 1,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """For each arriving step, update the agent's Q table and model, plan on the model, and only then emit its action.
+
+    After each transition, ``sweeps`` updates of all pairs seen so far spread its reward. Each agent's
+    rows must arrive in ``seq`` order from batch to batch.
+    """
+    store = Store(spark, out_dir, [PROGRESS, Q_VALUES, MODEL, PLANNED_ACTIONS])
+
+    def plan_and_advise(steps: DataFrame, commit: Commit) -> None:
+        Increment(store, commit, steps, rules).plan_and_advise(sweeps)
+
+    _follow_steps(store, data_dir, pace, rules, plan_and_advise)
+    return store.read(PLANNED_ACTIONS)
+
+
 def rl_q_stream_late_rows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace(), rules: Rules = Rules()
 ) -> DataFrame:
@@ -80,6 +110,7 @@ def rl_policy_stream(
 ) -> DataFrame:
     """Append one recommendation from the stored Q tables per observation, however often it is delivered.
 
+    Redeliveries are recognized in the stored recommendations, so the stream itself keeps no state.
     Returns, per day and recommended action, how many recommendations were made and followed.
     """
     store = Store(spark, out_dir, [RECOMMENDATIONS])
@@ -87,12 +118,12 @@ def rl_policy_stream(
     policies = scratch.save(rl_greedy_policy(spark, data_dir, rules))
 
     def recommend(observations: DataFrame, commit: Commit) -> None:
-        # Written down first, so that the stateful operator behind it runs once per batch.
-        commit.append(RECOMMENDATIONS, policy.recommend(Scratch(spark).save(observations), policies))
+        new = incremental.not_yet_in(store, RECOMMENDATIONS, observations)
+        commit.append(RECOMMENDATIONS, policy.recommend(new, policies, sample_from=observations))
 
     arriving = stream_table(spark, data_dir, "agent_observations", pace.files_per_batch)
     seen = arriving.where(log.has_valid_state(rules)).selectExpr(*CELL, "seq", "date(received_at) AS received_on")
-    run_stream(first_deliveries(seen), store, recommend, pace, "update")
+    run_stream(seen, store, recommend, pace)
     scratch.release(policies)
     return store.read(RECOMMENDATIONS).groupBy("received_on", "best_action").agg(
         F.count("*").alias("n_recommended"), F.count_if("followed").alias("n_followed")

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlearn.sources.store import Commit, Store
 
@@ -21,17 +20,6 @@ class Pace:
     every: str | None = None
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Run it in update mode.
-
-    ``dropDuplicates`` would shuffle every copy of a row to one task, while an aggregate merges them
-    first. The current timestamp stands for the batch: Spark fixes it per batch, also on a retry.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.expr("min(_batch) = max(_batch) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
 def run_stream(
     stream: DataFrame,
     store: Store,

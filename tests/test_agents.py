@@ -1,13 +1,17 @@
+import datetime
 import statistics
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from eventlearn.operators.agents import learners, log, model, planning, policy, replay
+from eventlearn.operators.agents.incremental import LATE_STEPS
 from eventlearn.operators.agents.rules import AGENT, Rules
 from eventlearn.plans import agents
 from eventlearn.sources.folders import checkpoint
+from eventlearn.sources.store import Store
 from eventlearn.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import Agent
@@ -57,7 +61,7 @@ def test_worked_example_of_model_and_planning(spark, trace, rows_per_task):
 def test_value_iteration_by_joins_equals_the_one_in_a_task(spark, trace):
     edges = model.frequencies(trace, AGENT)
     in_one_task = planning.converge(edges, AGENT, SMALL_WORLD, precision=0.7)
-    with limits(spark, rows_per_task=10):
+    with limits(spark, rows_per_task=3):
         assert_rows(planning.converge(edges, AGENT, SMALL_WORLD, precision=0.7), in_one_task)
 
 
@@ -93,11 +97,46 @@ def test_a_log_replayed_in_parallel_slices_equals_the_sequential_replay(spark, a
         assert_rows(agents.rl_rate_sweep(spark, awkward_dir), expected_rate_sweep(awkward_dir), tolerance=1e-11)
 
 
-def expected_resume(data_dir):
+def test_slices_and_side_by_side_steps_change_no_bit(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(learners, "LEAST_SIDE_BY_SIDE", 1)
+    side_by_side = tuples(agents.rl_q_replay(spark, awkward_dir))
+    monkeypatch.setattr(learners, "LEAST_SIDE_BY_SIDE", 10**6)
+    with limits(spark, updates_per_task=200):
+        assert_rows(agents.rl_q_replay(spark, awkward_dir), side_by_side, tolerance=0)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        learners.QTables(SMALL_WORLD, ((0.2, 0.9), (0.5, 0.5))),
+        learners.Advisor(SMALL_WORLD),
+        learners.Dyna(SMALL_WORLD, 5),
+    ],
+    ids=lambda learner: type(learner).__name__,
+)
+def test_array_steps_and_plain_loops_do_the_same_arithmetic(learner, monkeypatch):
+    rng = np.random.default_rng(1)
+    sizes = rng.integers(0, 40, 20)
+    ranges = {"state_no": 3, "action_no": 2, "next_state": 3, "likely_state": 3, "seed": 2**60, "seq": 100}
+    steps = {name: rng.integers(0, end, sizes.sum()) for name, end in ranges.items()}
+    logs, results = learners.Logs(steps | {"reward": rng.normal(size=sizes.sum())}, sizes), []
+    for least in (1, 10, 1000):
+        monkeypatch.setattr(learners, "LEAST_SIDE_BY_SIDE", least)
+        memory = np.zeros((len(sizes), learner.num_slots))
+        output = learner.run(memory, logs) | {"end": memory}
+        results.append({name: column.tolist() for name, column in output.items()})
+    assert results[0] == results[1] == results[2]
+
+
+def prior_tables(data_dir) -> dict[int, dict]:
     priors = defaultdict(dict)
     for agent, state, action, q in tuples(arrow_table(data_dir, "q_priors")):
         priors[agent][state, action] = q
-    logs = experience(data_dir)
+    return priors
+
+
+def expected_resume(data_dir):
+    priors, logs = prior_tables(data_dir), experience(data_dir)
     for agent in {*priors, *logs}:
         run = Agent(logs.get(agent, ()), start=priors[agent])
         for pair, q in run.q.items():
@@ -121,6 +160,42 @@ def test_resume_applies_each_part_of_a_growing_log_once(spark, small_dir, tmp_pa
         assert_rows(agents.rl_q_resume(spark, data_dir, out_dir), expected_resume(small_dir))
 
 
+def test_resume_sets_a_late_step_aside_once(spark, tmp_path):
+    steps = [(1, seq, 0, seq, 0, 1.0, datetime.datetime(2024, 1, 1)) for seq in range(4)]
+    data_dir, out_dir = write_tables(tmp_path / "in", q_priors=[], agent_observations=steps[::2]), f"{tmp_path}/out"
+    agents.rl_q_resume(spark, data_dir, out_dir)
+    add_file(data_dir, "agent_observations", [*steps, steps[1]])
+    for _ in range(2):
+        assert_rows(agents.rl_q_resume(spark, data_dir, out_dir), [(1, state, 0, 0.2, "inserted") for state in (0, 2)])
+        assert_rows(Store(spark, out_dir).read(LATE_STEPS), [steps[1]])
+
+
+@pytest.mark.parametrize(("sweeps", "rows_per_task"), [(99, 10_000), (2, 2)], ids=["in one task", "by joins"])
+def test_planning_from_a_store_needs_no_log(spark, small_dir, tmp_path, sweeps, rows_per_task):
+    priors, logs, expected = prior_tables(small_dir), experience(small_dir), []
+    for agent in {*priors, *logs}:
+        run = Agent(logs.get(agent, ()))
+        run.q = priors[agent]
+        run.sweep(sweeps)
+        expected += [(agent, *pair, q, run.best_action(pair[0])) for pair, q in run.q.items()]
+    assert_rows(agents.rl_plan_from_store(spark, small_dir, str(tmp_path), sweeps=sweeps), expected)
+    with limits(spark, rows_per_task=rows_per_task):
+        assert_rows(agents.plan_stored_agents(spark, f"{tmp_path}/store", sweeps=sweeps), expected)
+
+
+def test_policy_values_solve_each_agent_s_own_equations(spark, data_dir):
+    outcomes = defaultdict(list)
+    for _, pair, reward, reached in pooled(data_dir):
+        outcomes[pair].append((reward, reached))
+    rows, expected = tuples(agents.rl_policy_evaluation(spark, data_dir)), []
+    value = {row[:2]: row[-1] for row in rows}
+    for agent, q in prior_tables(data_dir).items():
+        for state, action in enumerate(map(Agent(start=q).best_action, range(100), [0] * 100)):
+            returns = [reward + 0.9 * value[agent, reached] for reward, reached in outcomes[state, action]]
+            expected.append((agent, state, action, len(returns), statistics.fmean(returns or [0])))
+    assert_rows(rows, expected)
+
+
 def test_learn_and_plan(spark, data_dir):
     expected = []
     for agent, moves in experience(data_dir).items():

@@ -76,12 +76,13 @@ def test_interrupted_stream_matches_sql(run_interrupted, awkward_dir, name, stre
     assert_matches_sql(run_interrupted(name, streamed, order), awkward_dir, sql_of(name))
 
 
-def expected_actions(data_dir):
+def expected_actions(data_dir, sweeps=0):
     for agent, steps in brute_force.steps(records(data_dir, "agent_observations")).items():
         run, moves = Agent(), {seq: move for seq, *move in brute_force.moves(steps)}
         for step in steps:
             if step["seq"] in moves:
                 run.learn(*moves[step["seq"]])
+                run.sweep(sweeps)
             yield agent, step["seq"], run.best_action(step["state_no"]), run.value(step["state_no"])
 
 
@@ -94,6 +95,16 @@ def test_q_stream_slices_a_large_backlog(spark, awkward_dir):
         assert_rows(JOBS["rl_q_stream"](spark, awkward_dir), expected_actions(awkward_dir))
 
 
+def test_interrupted_planning_stream_plans_before_each_action(run_interrupted, awkward_dir):
+    emitted = run_interrupted("rl_plan_and_act_stream", ["agent_observations"], ["seq"])
+    assert_rows(emitted, expected_actions(awkward_dir, sweeps=1))
+
+
+def test_planning_stream_slices_a_large_backlog_and_takes_any_number_of_sweeps(spark, awkward_dir):
+    with limits(spark, updates_per_task=60_000):
+        assert_rows(JOBS["rl_plan_and_act_stream"](spark, awkward_dir, sweeps=2), expected_actions(awkward_dir, 2))
+
+
 def test_late_steps_are_set_aside_once_and_not_learned_from(spark, run_interrupted, awkward_dir, tmp_path):
     cells, late = [], []
     for agent, steps in brute_force.steps(records(awkward_dir, "agent_observations")).items():
