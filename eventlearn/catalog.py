@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from eventlearn.plans import (
     agents,
     cohorts,
+    deployment,
     evaluation,
     export,
     extraction,
@@ -23,13 +24,14 @@ from eventlearn.streaming import agents as agent_streams
 from eventlearn.streaming import clinical as clinical_streams
 from eventlearn.streaming import scoring as scoring_streams
 
-_BATCH = (ingest, cohorts, extraction, export, profiling, refresh, stages, models, risk, evaluation, trees, agents)
+_FEATURES = (ingest, cohorts, extraction, export, profiling, refresh, stages)
+_MODELS = (models, deployment, risk, evaluation, trees, agents)
 _STREAMING = (clinical_streams, scoring_streams, agent_streams)
 
 # Each public function of these modules is a job.
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (*_BATCH, *_STREAMING)
+    for module in (*_FEATURES, *_MODELS, *_STREAMING)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

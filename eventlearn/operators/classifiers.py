@@ -1,6 +1,6 @@
-"""The four mortality classifiers, trained with MLlib on sparse, unscaled vectors."""
+"""The four mortality classifiers, trained on sparse, unscaled vectors."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,28 +9,30 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.operators import metrics
+from eventlearn.operators.histogram_trees import HistogramTrees
+from eventlearn.operators.svm import SquaredHingeSVC
 from eventlearn.settings import ROWS_PER_TASK
-from eventlearn.sources.folders import shared_root
 
-# Each builds an estimator from the L2 penalty per training row. MLlib averages the loss over the
+_MAX_ITERATIONS = 2_000
+
+# Each builds an estimator from C and the number of training rows. MLlib averages the loss over the
 # n rows, so a penalty of 1 / (C * n) minimizes C times the summed loss plus half the squared weights.
-ESTIMATORS: dict[str, Callable[[float], Estimator]] = {
-    "logistic": lambda penalty: LogisticRegression(regParam=penalty, standardization=False, maxIter=500),
-    "svm": lambda penalty: LinearSVC(regParam=penalty, standardization=False),
-    "tree": lambda _: DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=1),
-    "gbt": lambda _: GBTClassifier(maxIter=50, stepSize=0.17, maxDepth=6, seed=1),
+ESTIMATORS: dict[str, Callable[[float, int], Estimator]] = {
+    "logistic": lambda c, n: LogisticRegression(regParam=1 / (c * n), standardization=False, maxIter=_MAX_ITERATIONS),
+    "svm": lambda c, n: SquaredHingeSVC(c),
+    "tree": lambda c, n: HistogramTrees(depth=5),
+    "gbt": lambda c, n: HistogramTrees(depth=6, n_trees=50, rate=0.17),
 }
-LINEAR_MODELS = ("logistic", "svm")
 
-# MLlib's trees hold every row densely, some 13 kB at the usual width, so partitions stay this small.
-_ROWS_PER_PARTITION = 25_000
+# A pass over sparse rows is so cheap that a further core pays only for this many of them.
+_ROWS_PER_CORE = 25_000
 
 # A fit alternates between short jobs and solver steps, so several at once keep the executors busy.
 CONCURRENT_FITS = 12
@@ -47,9 +49,10 @@ class Trial:
 
 @contextmanager
 def _cached(examples: DataFrame) -> Iterator[DataFrame]:
-    """The examples in memory. Every core gets as many partitions, since each of many passes waits for the last."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    cached = examples.repartition(cores * (1 + examples.count() // (cores * _ROWS_PER_PARTITION))).persist()
+    """The examples in memory. Every core in use gets as many partitions, since each pass waits for the last."""
+    spark, n_rows = examples.sparkSession, examples.count()
+    cores = min(spark.sparkContext.defaultParallelism, 2 + n_rows // _ROWS_PER_CORE)
+    cached = examples.repartition(cores * (1 + n_rows // (cores * ROWS_PER_TASK.get(spark)))).persist()
     try:
         yield cached
     finally:
@@ -62,37 +65,43 @@ def _fit_one(examples: DataFrame, trial: Trial) -> tuple[Model, int]:
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError(f"There are no training examples for {trial}")
-    is_linear = trial.model in LINEAR_MODELS
-    if is_linear:
-        # A gradient over sparse rows is so cheap that fewer, larger tasks finish sooner.
-        busy_cores = min(spark.sparkContext.defaultParallelism, 3 + n_rows // _ROWS_PER_PARTITION)
-        rows = rows.coalesce(max(busy_cores, n_rows // ROWS_PER_TASK.get(spark)))
-    fitted = ESTIMATORS[trial.model](1 / (trial.c * n_rows)).fit(rows)
-    if is_linear:
+    fitted = ESTIMATORS[trial.model](trial.c, n_rows).fit(rows)
+    if trial.model == "logistic":
+        if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+            raise ArithmeticError(f"{trial} has not converged after {_MAX_ITERATIONS} iterations")
         # The training summary holds the session. It would travel with every scoring task, and
         # fails to serialize once anything in that session has used an Observation.
         fitted._java_obj.setSummary(spark._jvm.scala.Option.empty())
     return fitted, n_rows
 
 
-def _fit_all(examples: DataFrame, trials: Sequence[Trial]) -> list[tuple[Model, int]]:
-    """Fit the trials side by side on one cached copy. Returns each model with its number of examples."""
+def fit_all(examples: DataFrame, trials: Sequence[Trial]) -> dict[Trial, tuple[Model, int]]:
+    """Fit the trials side by side on one cached copy. Returns each one's model and number of examples."""
     spark = examples.sparkSession
-    # Boosting cuts its own lineage with reliable checkpoints, provided that their folder is set.
-    shared_root(spark)
     folds = ["fold"] if any(trial.fold is not None for trial in trials) else []
-    with _cached(examples.select("label", "features", *folds)) as cached:
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            fits = [pool.submit(inheritable_thread_target(spark)(_fit_one), cached, t) for t in trials]
-            return [future.result() for future in fits]
+    with _cached(examples.select("label", "features", *folds)) as cached, ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        fits = [pool.submit(inheritable_thread_target(spark)(_fit_one), cached, trial) for trial in trials]
+        return {trial: future.result() for trial, future in zip(trials, fits)}
 
 
 def fit(examples: DataFrame, model: str, c: float = 1.0) -> Model:
-    """Fit one of the ``ESTIMATORS`` to the ``label`` and ``features`` of the examples."""
-    [(fitted, _)] = _fit_all(examples, [Trial(model, c)])
+    """Fit one of the ``ESTIMATORS`` to the ``label`` and sparse ``features`` of the examples."""
+    [(fitted, _)] = fit_all(examples, [Trial(model, c)]).values()
     return fitted
 
 
+def save(model: Model, path: str) -> None:
+    """Store a model of any kind in a new folder."""
+    (model if isinstance(model, PipelineModel) else PipelineModel([model])).save(path)
+
+
+def predict_with_stored(path: str, rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by a stored model's ``score``, a probability or else a margin, and its ``prediction``."""
+    scored = PipelineModel.load(path).transform(rows)
+    score = positive_score("probability" if "probability" in scored.columns else "rawPrediction")
+    return scored.select(*rows.drop("features").columns, score.alias("score"), F.col("prediction").cast("int"))
+
+
 def weights(spark: SparkSession, linear: Model) -> DataFrame:
     """A linear model's ``weight`` per vector ``position``, with its intercept at position -1."""
     values = np.r_[linear.intercept, linear.coefficients.toArray()]
@@ -106,8 +115,13 @@ def positive_score(column: str) -> Column:
 
 def evaluate(train: DataFrame, test: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Fit each trial on ``train`` and report its metrics on ``test``, or on its held-out fold of it."""
+    return validate(fit_all(train, trials), test)
+
+
+def validate(fitted: Mapping[Trial, tuple[Model, int]], test: DataFrame) -> DataFrame:
+    """The metrics of the results of ``fit_all`` on ``test``, or on each one's held-out fold of it."""
     scored = []
-    for trial, (model, n_train) in zip(trials, _fit_all(train, trials)):
+    for trial, (model, n_train) in fitted.items():
         rows = test if trial.fold is None else test.where(f"fold = {trial.fold}")
         names = {
             "model": F.lit(trial.model),

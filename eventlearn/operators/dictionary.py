@@ -34,6 +34,12 @@ class Dictionary:
         by_kind = self.entries.withColumn("kind", F.explode(codes.kinds("event_id")))
         return lookup(events, by_kind, ["event_id"], table_rows=len(codes.KIND_MARKERS) * self.size)
 
+    def with_own_ids(self, features: DataFrame, last_id: int) -> DataFrame:
+        """Where a code is both summed and counted, give its count an id of its own: ``last_id`` plus the code's."""
+        twofold = self.entries.select("feature_id", codes.has_two_classes("event_id").alias("_twofold"))
+        own_id = F.expr(f"feature_id + IF(_twofold AND kind = 'count', {last_id}, 0)")
+        return self.attach(features, twofold).withColumn("feature_id", own_id).drop("_twofold")
+
     def attach(self, features: DataFrame, per_feature: DataFrame) -> DataFrame:
         """Join a table that has at most one row per ``feature_id`` of this dictionary."""
         return lookup(features, per_feature, ["feature_id"], table_rows=self.size)

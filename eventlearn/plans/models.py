@@ -3,7 +3,9 @@
 Only well-formed SVMLight lines are used. Absent features are 0, and nothing is rescaled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from eventlearn.operators.cohort import Horizon
 from eventlearn.operators.skew import use_all_cores
 from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
-from eventlearn.sources.folders import Output, Scratch
+from eventlearn.sources.folders import Output, Scratch, scratch_scope
 from eventlearn.sources.svmlight import Layout
 from eventlearn.sources.tables import read_table
 
@@ -27,6 +29,7 @@ def _parse_both(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame
     return svmlight.parse_lines(train.unionByName(validate), layout)
 
 
+@scratch_scope()
 def svmlight_read(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, layout: Layout = Layout()
 ) -> DataFrame:
@@ -35,7 +38,7 @@ def svmlight_read(
     Malformed lines go to ``quarantine``. The result shows the vectors as positions and values.
     """
     out = Output(spark, out_dir, overwrite)
-    parsed = _parse_both(spark, data_dir, layout)
+    parsed = Scratch(spark).save(_parse_both(spark, data_dir, layout))
     out.save("quarantine", svmlight.malformed_lines(parsed))
     return out.save("examples", svmlight.examples(parsed, layout)).drop("features")
 
@@ -57,7 +60,7 @@ def classify_logistic(spark: SparkSession, data_dir: str, layout: Layout = Layou
 
 
 def classify_svm(spark: SparkSession, data_dir: str, layout: Layout = Layout()) -> DataFrame:
-    """Train a linear support vector classifier (hinge loss, L2, C=1); it predicts 1 on a positive margin."""
+    """Train a linear support vector classifier (squared hinge, L2, C=1); it predicts 1 on a positive margin."""
     margin = positive_score("rawPrediction").alias("margin")
     return _classify(spark, data_dir, "svm", layout).select("line_id", "label", margin, "prediction")
 
@@ -73,12 +76,14 @@ def classify_gbt(spark: SparkSession, data_dir: str, layout: Layout = Layout())
     return _classify(spark, data_dir, "gbt", layout).select("line_id", "label", probability, "prediction")
 
 
-def _compare(train_lines: DataFrame, validate_lines: DataFrame, quarantine: Output, layout: Layout) -> DataFrame:
-    examples = []
-    for name, lines in (("train", train_lines), ("validate", validate_lines)):
-        parsed = svmlight.parse_lines(use_all_cores(lines), layout)
-        quarantine.save(name, svmlight.malformed_lines(parsed))
-        examples.append(inputs.saved_examples(parsed, layout))
+def _parsed(lines: DataFrame, quarantine: Output, name: str, layout: Layout) -> DataFrame:
+    parsed = Scratch(lines.sparkSession).save(svmlight.parse_lines(use_all_cores(lines), layout))
+    quarantine.save(name, svmlight.malformed_lines(parsed))
+    return parsed
+
+
+def _compare(train: DataFrame, validate: DataFrame, layout: Layout) -> DataFrame:
+    examples = svmlight.examples(train, layout), inputs.saved_examples(validate, layout)
     return classifiers.evaluate(*examples, [Trial(model) for model in ESTIMATORS]).drop("c", "fold")
 
 
@@ -94,17 +99,19 @@ def compare_classifiers(
 
     Malformed lines go to ``train`` and ``validate`` in the quarantine folder.
     """
-    train, validate = svmlight.read_lines(spark, train_path), svmlight.read_lines(spark, validate_path)
-    return _compare(train, validate, Output(spark, quarantine_dir, overwrite), layout).drop("n_train")
+    quarantine = Output(spark, quarantine_dir, overwrite)
+    train = _parsed(svmlight.read_lines(spark, train_path), quarantine, "train", layout)
+    validate = _parsed(svmlight.read_lines(spark, validate_path), quarantine, "validate", layout)
+    return _compare(train, validate, layout).drop("n_train")
 
 
-def _write_training_text(spark: SparkSession, data_dir: str, path: str, overwrite: bool, horizon: Horizon) -> None:
-    """A well-formed line names each id once, so if a code is both summed and counted, its two values are added."""
+def _write_training_text(
+    spark: SparkSession, data_dir: str, path: str, overwrite: bool, horizon: Horizon, layout: Layout
+) -> None:
     events, notices, dictionary = inputs.clinical(spark, data_dir)
     dictionary.require_one_to_one()
     scaled = features.scale(features.training_features(events, notices, dictionary, horizon), dictionary)
-    per_id = scaled.repartition("patient_id").groupBy("patient_id", "label", "feature_id")
-    examples = features.nest(per_id.agg(F.sum("feature_value").alias("feature_value")), ["patient_id", "label"])
+    examples = features.nest(dictionary.with_own_ids(scaled, layout.width), ["patient_id", "label"])
     lines = examples.select(svmlight.format_line("label", "feature_ids", "feature_values").alias("line"))
     svmlight.write_lines(lines, "line", path, overwrite)
 
@@ -121,17 +128,65 @@ def mortality_model_job(
     """Extract features from the clinical tables, then train the four classifiers on them and validate each.
 
     The features are handed over as the SVMLight text ``train``. Pass that text as ``train_path`` to
-    run the comparison again without the extraction.
+    run the comparison again without the extraction. The count of a code that is also summed has an id
+    of its own beyond the layout, which widens the models and is 0 in the validation lines.
     """
     out = Output(spark, out_dir, overwrite)
     if train_path is None:
         train_path = out.path("train")
-        _write_training_text(spark, data_dir, train_path, overwrite, horizon)
-    train, validate = svmlight.read_lines(spark, train_path), read_table(spark, data_dir, "svmlight_validate")
-    report = _compare(train, validate, Output(spark, out.path("quarantine"), overwrite), layout)
+        _write_training_text(spark, data_dir, train_path, overwrite, horizon, layout)
+    quarantine = Output(spark, out.path("quarantine"), overwrite)
+    doubled = replace(layout, width=2 * layout.width)
+    train = _parsed(svmlight.read_lines(spark, train_path), quarantine, "train", doubled)
+    validate = _parsed(read_table(spark, data_dir, "svmlight_validate"), quarantine, "validate", layout)
+    (last_position,) = train.where("reason IS NULL").agg(F.max(F.array_max("positions"))).first()
+    report = _compare(train, validate, replace(layout, width=max(layout.width, (last_position or 0) + 1)))
     return report.selectExpr("model", "n_train", "n AS n_validate", *metrics.METRICS)
 
 
+def _score_lines(lines: DataFrame, model_dirs: Mapping[str, str], out: Output, layout: Layout) -> DataFrame:
+    parsed = Scratch(lines.sparkSession).save(svmlight.parse_unlabelled(use_all_cores(lines), layout))
+    out.save("quarantine", svmlight.malformed_lines(parsed))
+    examples = inputs.saved_examples(parsed, layout)
+    scored = [
+        classifiers.predict_with_stored(path, examples).select(F.lit(name).alias("model"), "*")
+        for name, path in model_dirs.items()
+    ]
+    return out.save("predictions", reduce(DataFrame.unionByName, scored))
+
+
+@scratch_scope()
+def score_with_stored_model(
+    spark: SparkSession,
+    model_dir: str,
+    lines_path: str,
+    out_dir: str | None = None,
+    overwrite: bool = False,
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Score a Parquet table of SVMLight ``line_text``, with or without labels, by any one stored classifier.
+
+    Writes ``predictions``, with the table's other columns, and ``quarantine``.
+    """
+    name = model_dir.rstrip("/").rpartition("/")[2]
+    return _score_lines(spark.read.parquet(lines_path), {name: model_dir}, Output(spark, out_dir, overwrite), layout)
+
+
+@scratch_scope()
+def predict_unlabelled(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layout: Layout = Layout()
+) -> DataFrame:
+    """Train and store the four classifiers below ``models``, then load each to score the validation lines.
+
+    A line needs no label. ``score`` is the chance of label 1, or the support vector classifier's margin.
+    """
+    out, trials = Output(spark, out_dir), [Trial(model) for model in ESTIMATORS]
+    model_dirs = {trial.model: out.path(f"models/{trial.model}") for trial in trials}
+    for trial, (model, _) in classifiers.fit_all(inputs.examples(spark, data_dir, "train", layout), trials).items():
+        classifiers.save(model, model_dirs[trial.model])
+    return _score_lines(read_table(spark, data_dir, "svmlight_validate"), model_dirs, out, layout)
+
+
 def logistic_coefficients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False, layout: Layout = Layout()
 ) -> DataFrame:

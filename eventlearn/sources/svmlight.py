@@ -66,6 +66,13 @@ def parse_lines(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
     )
 
 
+def parse_unlabelled(lines: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Like ``parse_lines`` for lines that are only to be scored: they need no label, and any they have is dropped."""
+    padded = F.expr("IF(line_text RLIKE '^ *+[^ #:]*+:', '0 ' || line_text, line_text)")
+    parsed = parse_lines(lines.withColumns({"_original": F.col("line_text"), "line_text": padded}), layout)
+    return parsed.withColumn("line_text", F.col("_original")).drop("_original", "label")
+
+
 def examples(parsed: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The well-formed lines, each with its sparse MLlib vector in ``features``."""
     vector = sparse_vector(layout.width, F.col("positions"), F.col("feature_values"))

@@ -150,6 +150,17 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, c: float = 1.0) -> np.ndarray
     raise ArithmeticError("Newton's method did not converge")
 
 
+def squared_hinge_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The exact minimizer, intercept first: ridge regression on the examples within the margin, until those stay."""
+    design, sign = np.column_stack([np.ones(len(x)), x]), 2.0 * y - 1
+    penalty, within = np.diag(np.r_[0.0, np.ones(x.shape[1])]), np.ones(len(x), bool)
+    for _ in range(50):
+        found = np.linalg.solve(2 * design[within].T @ design[within] + penalty, 2 * design[within].T @ sign[within])
+        if np.array_equal(within, within := sign * (design @ found) < 1):
+            return found
+    raise ArithmeticError("The set of examples within the margin did not settle")
+
+
 def mean_recall(labels, predictions) -> float:
     labels, predictions = np.array(labels), np.array(predictions)
     return ((predictions[labels == 1] == 1).mean() + (predictions[labels == 0] == 0).mean()) / 2

@@ -47,6 +47,7 @@ def trained(spark, medium_dir):
     # Once a session has observed anything, a model that still refers to it cannot be sent to tasks.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     jobs = [models.classify_logistic, models.classify_svm, models.classify_tree, models.classify_gbt]
+    jobs += [models.cross_validate_classifiers, models.predict_unlabelled]
     with ThreadPoolExecutor() as pool:
         yield {job: pool.submit(lambda job: job(spark, medium_dir).toArrow(), job) for job in jobs}
 
@@ -97,6 +98,61 @@ def test_held_out_accuracy(trained, validate, job, score, cutoff):
     assert mean_recall(result["label"], result["prediction"]) >= 0.72
 
 
+def test_svm_margins_are_those_of_the_exact_minimizer(trained, train, validate):
+    weights = brute_force.squared_hinge_weights(*train[1:])
+    margins = trained[models.classify_svm].result().sort_by("line_id")["margin"].to_numpy()
+    errors = np.abs(margins - weights[0] - validate[1] @ weights[1:])
+    assert np.quantile(errors, 0.99) < 0.03
+
+
+def test_every_model_is_accurate_in_cross_validation(trained):
+    means = trained[models.cross_validate_classifiers].result().group_by("model").aggregate([("auc", "mean")])
+    assert set(means["model"].to_pylist()) == MODELS and min(means["auc_mean"].to_pylist()) >= 0.72
+
+
+def test_every_model_is_accurate_in_the_comparison_of_text_files(spark, medium_dir, validate, tmp_path):
+    for name in ("train", "validate"):
+        (tmp_path / name).write_text("\n".join(arrow_table(medium_dir, f"svmlight_{name}")["line_text"].to_pylist()))
+    rows = models.compare_classifiers(spark, f"{tmp_path}/train", f"{tmp_path}/validate").collect()
+    assert {row.model for row in rows} == MODELS and all(row.n == len(validate[0]) and row.auc >= 0.72 for row in rows)
+
+
+def test_stored_models_score_as_accurately_as_fresh_ones(trained, validate, exact_weights):
+    line_ids, x, y = validate
+    rows = trained[models.predict_unlabelled].result().to_pandas().set_index(["model", "line_id"]).sort_index()
+    for model in MODELS:
+        assert (rows.loc[model].prediction == (rows.loc[model].score > (0 if model == "svm" else 0.5))).all()
+        assert mean_recall(y, rows.loc[model].prediction[line_ids]) >= 0.72
+    assert np.quantile(abs(rows.loc["logistic"].score[line_ids] - probabilities(exact_weights, x)), 0.99) < 0.02
+
+
+def test_scored_lines_need_no_label_and_any_one_model_scores_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "ESTIMATORS", ["svm", "tree"])
+    lines = ["1:1", " 0 1:1 # wrong label", "1 1:1", "2:1", "0", "", "# note", "2 1:1", "2:1 1:1"]
+    train = list(enumerate(["1 1:1", "0 2:1", "0"] * 9))
+    data_dir = write_tables(tmp_path / "in", svmlight_train=train, svmlight_validate=list(enumerate(lines)))
+    both = models.predict_unlabelled(spark, data_dir, f"{tmp_path}/out", Layout(2))
+    assert_rows(both.drop("score"), [(model, line, int(line < 3)) for model in ("svm", "tree") for line in range(5)])
+    rejected = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_rows(rejected, [(7, "2 1:1", "bad_label"), (8, "2:1 1:1", "id_order")])
+    paths = f"{tmp_path}/out/models/svm", f"{data_dir}/svmlight_validate.parquet"
+    assert_rows(models.score_with_stored_model(spark, *paths, layout=Layout(2)), both.where("model = 'svm'"))
+
+
+def test_a_code_in_two_classes_stays_two_features_in_the_training_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "ESTIMATORS", ["logistic"])
+    data_dir = write_tables(
+        tmp_path / "in",
+        clinical_events=[(1, "DRUGLAB1", None, "2020-1-1", 4.0), (2, "LAB2", None, "2020-1-1", 1.0)],
+        mortality_events=[(1, "2020-3-1", 1)],
+        event_feature_map=[(1, "DRUGLAB1"), (2, "LAB2")],
+        svmlight_validate=[(1, "1 1:1"), (2, "0 2:1"), (3, "1 3191:1")],
+    )
+    (report,) = models.mortality_model_job(spark, data_dir, f"{tmp_path}/out").collect()
+    assert (report.n_train, report.n_validate, report.auc) == (2, 2, 1.0)
+    assert_rows(spark.read.text(f"{tmp_path}/out/train"), [("1 1:1.000000 3191:0.250000 ",), ("0 2:1.000000 ",)])
+
+
 def test_tuning_matches_exact_minimizers(spark, medium_dir, train, validate):
     line_ids, x, y = train
 
