@@ -9,13 +9,14 @@ from eventlearn.operators import cohort, quality
 from eventlearn.operators.skew import lookup
 from eventlearn.plans import inputs
 from eventlearn.sources import event_lines
-from eventlearn.sources.folders import Output
+from eventlearn.sources.folders import Output, Scratch, scratch_scope
 
 
+@scratch_scope()
 def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False) -> DataFrame:
     """Load delivered CSV lines into the typed table ``events``; bad lines go to ``quarantine``."""
     out = Output(spark, out_dir, overwrite)
-    parsed = inputs.deliveries(spark, data_dir)
+    parsed = Scratch(spark).save(inputs.deliveries(spark, data_dir))
     out.save("quarantine", event_lines.bad_lines(parsed))
     return out.save("events", event_lines.good_records(parsed))
 

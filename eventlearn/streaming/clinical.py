@@ -11,6 +11,7 @@ from eventlearn.operators.skew import use_all_cores
 from eventlearn.plans import inputs
 from eventlearn.plans.refresh import QUARANTINE
 from eventlearn.sources import event_lines
+from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import stream_table
 from eventlearn.streaming.runner import Pace, run_stream
@@ -36,7 +37,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = Store(spark, out_dir, [EVENTS, QUARANTINE])
 
     def load(lines: DataFrame, commit: Commit) -> None:
-        parsed = event_lines.parse_lines(use_all_cores(lines))
+        parsed = Scratch(spark).save(event_lines.parse_lines(use_all_cores(lines)))
         commit.append(EVENTS, event_lines.good_records(parsed))
         commit.append(QUARANTINE, event_lines.bad_lines(parsed))
 

@@ -9,7 +9,7 @@ from eventlearn.operators.skew import use_all_cores
 from eventlearn.operators.trees.predict import Forest
 from eventlearn.plans import inputs
 from eventlearn.sources import svmlight
-from eventlearn.sources.folders import write_once
+from eventlearn.sources.folders import Scratch, write_once
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.svmlight import Layout
 from eventlearn.sources.tables import stream_table
@@ -50,7 +50,7 @@ def stream_classifier_scoring(
     model = LogisticRegressionModel.load(write_once(spark, f"{store.root}/model", train))
 
     def score(lines: DataFrame, commit: Commit) -> None:
-        parsed = svmlight.parse_lines(use_all_cores(lines), layout)
+        parsed = Scratch(spark).save(svmlight.parse_lines(use_all_cores(lines), layout))
         scored = model.transform(svmlight.examples(parsed, layout))
         commit.append(SCORES, scored.withColumn("probability", classifiers.positive_score("probability")))
         commit.append(QUARANTINE, svmlight.malformed_lines(parsed))
