@@ -45,7 +45,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies or repeated rows, keep one with the smallest id. Texts without words stay."""
+    """Keep one row, with the smallest id, of each group of near copies or repeated rows. Texts without words stay."""
     return find_near_duplicates(docs.select(COLUMNS), shingle_words=5, similarity=0.8).survivors()
 
 
