@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from eventlearn.llm.fitting import most_frequent
 from eventlearn.llm.pieces import Splitter
 from eventlearn.llm.ragged import Ragged, offsets_of
-from eventlearn.llm.tasks import map_blocks, share, struct_of, text_blocks
+from eventlearn.llm.tasks import map_blocks, struct_of, text_blocks
 from eventlearn.llm.vocabulary import Vocabulary
 from eventlearn.llm.words import hash_spans, scramble
+from eventlearn.operators.sharing import share
 
 _BLOCK_BYTES = 1 << 21
 _LEAST_CHUNK_BYTES = 32
@@ -166,7 +167,8 @@ class BpeCodec:
             for chunks, keys in hashed_chunks(batches):
                 found = {key: row for row, key in enumerate(keys.tolist()) if key in missing}
                 missing.difference_update(found)
-                yield pa.record_batch({"chunk": pa.array([chunks[row].tobytes() for row in found.values()], pa.binary())})
+                rows = pa.array(found.values(), pa.int64())
+                yield pa.record_batch({"chunk": chunks.to_binary().take(rows).cast(pa.binary())})
 
         def encode_apart(chunks: pa.Array) -> pa.Array:
             return plain.value.encode_apart(Ragged.of_texts(chunks)).to_lists()

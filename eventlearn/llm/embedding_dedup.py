@@ -2,7 +2,7 @@
 
 After Becker, Ducas, Gama and Laarhoven, "New Directions in Nearest Neighbor Searching with Applications to Lattice
 Sieving" (2016). A filter is a direction, and a vector passes it if their inner product exceeds a height. The filters of
-a product code are all sums of one word per block, so the few that a vector passes can be listed without trying the rest.
+a product code are all sums of one word per block, so the few that a vector passes are found without trying the rest.
 """
 
 import math
@@ -102,7 +102,7 @@ def find_similar_vectors(
     label_col: str | None = None,
     block_vectors: int = 1000,
 ) -> DataFrame:
-    """Per row: its id, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept`` (they are equal).
+    """Per row: its id, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept`` (if its own).
 
     Vectors that share a filter are linked if their cosine, in double precision, is ``cosine`` or more. ``n_links`` then
     counts all other rows of the component that are that close. Only vectors of equal length, and of equal label if
@@ -189,7 +189,8 @@ def _count_links(members: DataFrame, cosine: float, block_vectors: int) -> DataF
     def count(rows: pa.RecordBatch, tiles: list[Tile]) -> dict:
         units, n, n_near = _unit_rows(rows["payload"]), rows["n"].to_numpy(), np.zeros(len(rows), np.int64)
         for tile in tiles:
-            hosts, others = slice(tile.start, tile.guests), slice(tile.start if tile.diagonal else tile.guests, tile.end)
+            hosts = slice(tile.start, tile.guests)
+            others = slice(tile.start if tile.diagonal else tile.guests, tile.end)
             close = units[hosts] @ units[others].T >= cosine
             close = np.triu(close, 1) if tile.diagonal else close
             n_near[hosts] += close @ n[others]

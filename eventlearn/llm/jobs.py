@@ -39,7 +39,7 @@ def fingerprint_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's address, by ``URL_RULES`` or else by its likeness to the addresses that they cover."""
+    """Allow or block every page's address, by ``URL_RULES`` or else by its likeness to the addresses they cover."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
@@ -95,7 +95,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each page's language from its visible text, its markup and its address. The documents teach the languages."""
+    """Name each page's language from its visible text, its markup and its address."""
     profiles = fit_language_profiles(read_table(spark, data_dir, "documents"))
     clues = read_table(spark, data_dir, "pages").select(
         "page_id",

@@ -17,7 +17,8 @@ GROUP BY ALL"""
 EMBEDDING_DUPLICATES = """
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, embedding::double[] AS v FROM embeddings
-    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])),
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])),
 links AS MATERIALIZED (
     SELECT a.vec_id, b.vec_id AS other FROM usable a JOIN usable b ON a.label = b.label AND a.vec_id <> b.vec_id
     WHERE CASE WHEN len(a.v) = len(b.v) THEN list_cosine_similarity(a.v, b.v) >= 0.93 END),
@@ -30,12 +31,13 @@ FROM reached LEFT JOIN degrees USING (vec_id) GROUP BY vec_id, n"""
 NEAR_DUPLICATES = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words), 3) - 1)])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words), 3) - 1)]) AS shingle
     FROM split WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 overlap AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a.doc_id, other FROM overlap JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 85 * (a.n + b.n - common)),

@@ -2,8 +2,8 @@
 
     P(language | row)  is proportional to  P(text | language) * P(declared | language) * P(language | host)
 
-Only the text model needs labels. How far a declaration can be trusted, and which languages a suffix, a domain and a host
-tend to serve, is learned from the rows being judged, by summing up what their texts say.
+Only the text model needs labels. How far a declaration can be trusted, and which languages a suffix, a domain and a
+host tend to serve, is learned from the rows being judged, by summing up what their texts say.
 """
 
 from dataclasses import dataclass
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from eventlearn.llm.columns import as_column, spare_name
 from eventlearn.llm.fitting import sample_examples
 from eventlearn.llm.ragged import Ragged
-from eventlearn.llm.tasks import blocks, map_blocks, share
+from eventlearn.llm.tasks import blocks, map_blocks
 from eventlearn.llm.words import lower_ascii
+from eventlearn.operators.sharing import share
 from eventlearn.operators.skew import lookup
 from eventlearn.sources.folders import Scratch
 
@@ -70,7 +71,8 @@ class LanguageProfiles:
         at, scores = grams.values.astype(np.intp), np.zeros((len(grams), len(self.languages)))
         for language, table in enumerate(self.log_ratios):
             # Grams overlap, so each byte would otherwise be counted several times.
-            scores[:, language] = np.where(grams.sizes > 0, grams.like(table.take(at)).sums() / _GRAM_BYTES, _IMPOSSIBLE)
+            evidence = grams.like(table.take(at)).sums() / _GRAM_BYTES
+            scores[:, language] = np.where(grams.sizes > 0, evidence, _IMPOSSIBLE)
         likelihoods = np.exp(scores - scores.max(1, keepdims=True))
         return likelihoods / likelihoods.sum(1, keepdims=True)
 
@@ -127,11 +129,11 @@ def identify_languages(
     is smoothed towards that of its domain, that towards its suffix's, and that towards the whole table's, each with the
     weight of ``strength`` rows. A row's own text is left out of all of them.
 
-    A null declaration says nothing, and one of an unknown language speaks for ``UNDETERMINED``. Null hosts are one host.
-    A host without a dot, such as the name of a source, has an empty domain and suffix. Ties go to the first language.
+    A null declaration says nothing, and one of an unknown language speaks for ``UNDETERMINED``. Null hosts are one
+    host. One without a dot, such as a source's name, has an empty domain and suffix. Ties go to the first language.
     """
     languages = profiles.languages
-    declared, host = (F.lit(None).cast("string") if column is None else as_column(column) for column in (declared, host))
+    declared, host = (F.lit(None).cast("string") if clue is None else as_column(clue) for clue in (declared, host))
     own, said, site, counts, fused = (spare_name(rows, stem) for stem in ("own", "said", "site", "counts", "fused"))
     place = F.coalesce(F.nullif(F.array_position(F.lit(list(languages)), declared), F.lit(0)), F.lit(len(languages)))
     name = F.regexp_replace(F.coalesce(host, F.lit("")), r"^.*@|:\d*$", "")
@@ -139,7 +141,8 @@ def identify_languages(
     seen = rows.withColumn(own, as_column(evidence))
 
     scratch = Scratch(rows.sparkSession)
-    totals = scratch.save(_summed(seen.select(site, said, own).toDF("host", "said", "n"), len(languages), "host", "said"))
+    clues = seen.select(site, said, own).toDF("host", "said", "n")
+    totals = scratch.save(_summed(clues, len(languages), "host", "said"))
     hosts = scratch.save(_host_counts(scratch, totals, len(languages)).toDF(site, counts))
     by_declaration = dict(_summed(totals, len(languages), "said").collect())
     nothing = [0.0] * len(languages)
@@ -166,7 +169,8 @@ def identify_languages(
         "confidence": F.array_max(fused) / _total(F.col(fused)),
         "text_language": likeliest(own),
     }
-    return judged.withColumn(fused, F.transform(own, posterior)).withColumns(verdicts).drop(own, said, site, counts, fused)
+    judged = judged.withColumn(fused, F.transform(own, posterior))
+    return judged.withColumns(verdicts).drop(own, said, site, counts, fused)
 
 
 def _total(numbers: Column) -> Column:
@@ -181,9 +185,8 @@ def _summed(rows: DataFrame, n_languages: int, *keys: str) -> DataFrame:
 def _host_counts(scratch: Scratch, totals: DataFrame, n_languages: int) -> DataFrame:
     """For each host, the expected rows per language of its suffix, of its domain and of itself."""
     parents = {"suffix": r"\.([^.]*)$", "domain": r"(?:^|\.)([^.]*\.[^.]*)$"}
-    hosts = _summed(totals, n_languages, "host")
-    hosts = scratch.save(hosts.withColumns({level: F.regexp_extract("host", tail, 1) for level, tail in parents.items()}))
-    joined = hosts
+    names = {level: F.regexp_extract("host", tail, 1) for level, tail in parents.items()}
+    joined = hosts = scratch.save(_summed(totals, n_languages, "host").withColumns(names))
     for level in parents:
         joined = joined.join(scratch.save(_summed(hosts, n_languages, level).toDF(level, f"n_{level}")), level)
     return joined.selectExpr("host", "struct(n_suffix AS suffix, n_domain AS domain, n AS host)")

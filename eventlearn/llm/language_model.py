@@ -21,7 +21,8 @@ from eventlearn.llm.columns import spare_name
 from eventlearn.llm.fitting import most_frequent
 from eventlearn.llm.maxent import N_GROUPS, WIDTH, MaxEnt, Tokens, group_bounds, groups_of
 from eventlearn.llm.ragged import Ragged
-from eventlearn.llm.tasks import map_blocks, share, struct_of, text_blocks
+from eventlearn.llm.tasks import map_blocks, struct_of, text_blocks
+from eventlearn.operators.sharing import share
 from eventlearn.sources.folders import Scratch
 
 _TOKENS_PER_TALLY = 2_000_000
@@ -35,7 +36,7 @@ _SLICE_ROWS = 512
 
 @dataclass(frozen=True)
 class Scorer:
-    """The bounded part of a model. A group's mass is the count of its tokens plus one each, and a share of one unknown."""
+    """The bounded part of a model. A group's mass is its tokens' counts plus one each, and a share of one unknown."""
 
     maxent: MaxEnt
     group_masses: np.ndarray
@@ -49,7 +50,8 @@ class Scorer:
     def score(self, texts: pa.Array) -> pa.Array:
         """All of each text's score but for the counts of its ``rare`` tokens."""
         tokens, (index, log_counts) = Tokens.of(Ragged.of_texts(texts)), self._common
-        hashes, groups = tokens.hashes.like(tokens.hashes.values.view(np.int64)), groups_of(self.maxent.bounds, tokens.prefixes)
+        hashes = tokens.hashes.like(tokens.hashes.values.view(np.int64))
+        groups = groups_of(self.maxent.bounds, tokens.prefixes)
         per_count = self.maxent.log_chances(tokens, groups) / math.log(10) - np.log10(self.group_masses)[groups]
         found = index.get_indexer(hashes.values)
         rare = hashes.where(found < 0)
@@ -77,9 +79,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens, then learn from every one of them once, in ``rounds`` that each take a part of the texts.
 
-    In a round, each task descends the gradient on its own texts, and the tasks' changes are averaged by how many examples
-    they rest on. Tokens are the words of a text, with A-Z lower-cased, and its end. A null text is an empty one, repeated
-    rows count each time, and a model of no texts gives every token the chance 1 of being unknown.
+    In a round, each task descends the gradient on its own texts, and the tasks' changes are averaged by how many
+    examples they rest on. Tokens are the words of a text, with A-Z lower-cased, and its end. A null text is an empty
+    one, repeated rows count each time, and a model of no texts gives every token the chance 1 of being unknown.
     """
     texts = docs.select(F.col(text_col).alias("text"))
     tallies = texts.mapInArrow(_tally, "hash long, prefix long, n long")
@@ -98,7 +100,7 @@ def train_language_model(
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
-    """Replace the text by its ``n_tokens``, the ``n_known`` of them that occur in training, and two log10 probabilities.
+    """Replace the text by its ``n_tokens``, the ``n_known`` of them seen in training, and two log10 probabilities.
 
     ``score`` is the model's. ``base_score`` is that of add-one unigrams, the yardstick for what context adds. A null or
     empty text has one token, its end.
@@ -127,7 +129,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         which, hashes = pd.factorize(np.concatenate([tokens.hashes.values for tokens in held]), size_hint=1 << 18)
         prefixes = np.empty_like(hashes)
         prefixes[which] = np.concatenate([tokens.prefixes for tokens in held])
-        return pa.record_batch({"hash": hashes.view(np.int64), "prefix": prefixes.view(np.int64), "n": np.bincount(which)})
+        tokens = {"hash": hashes.view(np.int64), "prefix": prefixes.view(np.int64)}
+        return pa.record_batch(tokens | {"n": np.bincount(which)})
 
     held = []
     for block in text_blocks(batches):
@@ -183,7 +186,8 @@ def _learn(texts: DataFrame, start: MaxEnt) -> MaxEnt:
 
 
 def _packed(first: int, examples: np.ndarray, change: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"first": [first], "examples": [examples.tobytes()], "change": [change.astype(np.float16).tobytes()]})
+    arrays = {"examples": examples, "change": change.astype(np.float16)}
+    return pa.record_batch({"first": [first]} | {name: [array.tobytes()] for name, array in arrays.items()})
 
 
 def _unpacked(slices: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -48,7 +48,7 @@ def link_groups(members: DataFrame, relation: Relation, capacity: int) -> DataFr
     """Labels for nodes that are each in one bucket and have a large payload.
 
     ``members`` is a stored table of ``bucket, node, payload, weight`` and the ``bucket_weight``. A bucket within
-    ``capacity`` is one tile. In a larger one each member first visits two random blocks, which ties the blocks together.
+    ``capacity`` is one tile. In a larger one each member first visits two random blocks, which ties them together.
     """
     large = F.col("bucket_weight") > capacity
     n_blocks = F.when(large, F.ceil(2 * F.col("bucket_weight") / capacity)).otherwise(1)
@@ -59,7 +59,8 @@ def link_groups(members: DataFrame, relation: Relation, capacity: int) -> DataFr
     split = members.where(large)
     if split.isEmpty():
         return labels
-    return _settle(split.select("bucket", "node", "weight"), labels, split.select("node", "payload"), relation, capacity)
+    payloads = split.select("node", "payload")
+    return _settle(split.select("bucket", "node", "weight"), labels, payloads, relation, capacity)
 
 
 def _shared_postings(postings: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ class MaxEnt:
                 steps = (errors * rate[:, None]).view(np.complex64)
                 np.add.at(pairs, (feature_rows[:, None] * len(columns) + columns).ravel(), steps.ravel())
 
-    def _predictions(self, tokens: Tokens, groups: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    def _predictions(self, tokens: Tokens, groups: np.ndarray) -> Iterator[tuple]:
         """For each batch and both factors: the features' rows, the softmax, and where in it the true outcomes lie."""
         features, ones = _features(tokens, groups), np.ones(WIDTH, np.float32)
         table_rows = len(self.weights) // (2 * N_FEATURES)
@@ -120,7 +120,7 @@ class MaxEnt:
 
 
 def _features(tokens: Tokens, groups: np.ndarray) -> np.ndarray:
-    """Each token's contexts: the group before it, the two words before it, and by skips the groups two and three back."""
+    """Each token's contexts: the group before it, the two words before it, and the groups two and three back."""
     one_back = tokens.hashes.like(groups.view(np.uint64)).previous(N_GROUPS)
     two_back = one_back.previous(N_GROUPS)
     last_word = tokens.hashes.previous(END_HASH)

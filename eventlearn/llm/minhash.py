@@ -55,7 +55,7 @@ class MinHash:
         return Ragged.of_texts(signatures).values.view(self.symbol_type).reshape(-1, self.permutations)
 
     def radius(self, similarity: float, miss_rate: float) -> int:
-        """The least Hamming distance that sets of this Jaccard similarity exceed with a chance of ``miss_rate`` at most."""
+        """The least Hamming distance that sets of this Jaccard similarity exceed with at most that chance."""
         if not 0 < similarity <= 1:
             raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}")
         n, differ, beyond = self.permutations, (1 - similarity) * (1 - 0.5**self.bits), 0.0

@@ -52,7 +52,7 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """Add each row's ``size``, its source's ``source_size`` and ``target``, and the ``copies`` of it that the mix takes.
+    """Add each row's ``size``, its source's ``source_size`` and ``target``, and how many ``copies`` the mix takes.
 
     What is taken from a source misses its target by half a document's size at most. So a size of 1 fixes the number of
     documents, and a word count the number of words. Chances of the last copy are proportional to ``preference``, up to
@@ -64,19 +64,19 @@ def plan_mix(
     scratch = Scratch(docs.sparkSession)
     turn, key, own, terms = (spare_name(docs, stem) for stem in ("turn", "source", "own", "terms"))
     sized = _with_turns(scratch, docs, id_col, turn).withColumn(own, F.greatest(as_column(size).cast("long"), F.lit(0)))
-    preference = F.log1p(own) if preference is None else as_column(preference).cast("double")
+    preference = F.log1p(own) if preference is None else F.nanvl(as_column(preference).cast("double"), F.lit(0.0))
     traits = F.struct(
         F.col(own).alias("size"),
         # Steps of 4% keep the number of different preferences bounded.
-        F.coalesce(F.pow(2, F.round(16 * F.log2(F.nanvl(preference, F.lit(0.0)))) / 16), F.lit(0.0)).alias("preference"),
+        F.coalesce(F.pow(2, F.round(16 * F.log2(preference)) / 16), F.lit(0.0)).alias("preference"),
         ((F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), id_col, turn), 12) + 0.5) / 2**52).alias("draw"),
     )
     # In a struct, a null source joins like any other.
     sized = sized.withColumns({key: F.struct(F.col(source_col).alias("name")), own: traits})
     slim = scratch.save(sized.select(F.col(key).alias("source"), f"{own}.*"))
 
-    sources = slim.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("n_bins"))
-    sources = scratch.save(sources)
+    totals = F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("n_bins")
+    sources = scratch.save(slim.groupBy("source").agg(*totals))
     per_source = F.broadcast if sources.count() <= BROADCAST_ROWS.get(docs.sparkSession) else lambda table: table
     sources = scratch.save(_with_targets(sources, recipe))
     for step in (_chance_scales, _cutoffs):
@@ -85,8 +85,8 @@ def plan_mix(
     planned = sized.join(per_source(sources.select("source", F.struct("*")).toDF(key, terms)), key)
     doc, source = F.col(own), F.col(terms)
     drawn = F.when(_position(doc, source) < source["cutoff"], 1).otherwise(0)
-    added = {name: source[name] for name in ("source_size", "target")} | {"copies": (source["whole"] + drawn).cast("int")}
-    return planned.withColumns({"size": doc["size"], **added}).drop(turn, key, own, terms)
+    added = {"size": doc["size"], "source_size": source["source_size"], "target": source["target"]}
+    return planned.withColumns(added | {"copies": (source["whole"] + drawn).cast("int")}).drop(turn, key, own, terms)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe, size: Column | str, **options) -> DataFrame:
@@ -175,5 +175,6 @@ def _cutoffs(slim: DataFrame, sources: DataFrame) -> DataFrame:
     bins = placed.groupBy("source", "remainder", "bin").agg(F.sum("size").alias("size"))
     last = bins.withColumn("before", size_before("bin")).where("before < remainder AND remainder <= before + size")
     contested = placed.join(last.select("source", "bin", "before"), ["source", "bin"])
-    contested = contested.withColumn("out", F.col("before") + size_before("position") + F.col("size") / 2 > F.col("remainder"))
+    middle = F.col("before") + size_before("position") + F.col("size") / 2
+    contested = contested.withColumn("out", middle > F.col("remainder"))
     return contested.groupBy("source").agg(F.expr("min(IF(out, position, bin + 1)) AS cutoff"))

@@ -101,7 +101,7 @@ class Splitter:
         symbols[np.concatenate([texts.offsets, special_starts, special_ends])] += len(_KINDS)
 
         n_maps = len(self._composed)
-        maps = prefix_scan(self._map_of.take(symbols), lambda first, second: self._composed.take(first * n_maps + second))
+        maps = prefix_scan(self._map_of.take(symbols), lambda first, then: self._composed.take(first * n_maps + then))
         emitted = self._emitted.take(symbols * len(_STATES) + np.roll(self._state_after.take(maps), 1))
 
         starts, earlier = (emitted & _HERE).view(bool), np.flatnonzero(emitted >= _BEFORE) - 1
@@ -110,7 +110,8 @@ class Splitter:
         starts[earlier] = True
         starts[ranges(special_starts + 1, special_ends - special_starts - 1)] = False
         offsets = np.flatnonzero(starts)
-        return Pieces(Ragged(texts.values, offsets), *(np.searchsorted(offsets, at) for at in (texts.offsets, special_starts)))
+        of_text, special = np.searchsorted(offsets, texts.offsets), np.searchsorted(offsets, special_starts)
+        return Pieces(Ragged(texts.values, offsets), of_text, special)
 
     def _kinds(self, data: np.ndarray) -> np.ndarray:
         kinds = self._byte_kinds.take(data)

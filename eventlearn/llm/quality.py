@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from eventlearn.llm.fitting import fit_sigmoid, sample_examples, sigmoid
 from eventlearn.llm.ragged import Ragged
-from eventlearn.llm.tasks import block_bounds, blocks, map_blocks, share
+from eventlearn.llm.tasks import block_bounds, blocks, map_blocks
 from eventlearn.llm.words import GOLDEN, scramble, split_words
+from eventlearn.operators.sharing import share
 
 _FEATURE_BITS = 20
 _FOLDS = 3

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from eventlearn.llm.pieces import Splitter
 from eventlearn.llm.ragged import Ragged, offsets_of, ranges
-from eventlearn.llm.tasks import map_blocks, share
+from eventlearn.llm.tasks import map_blocks
 from eventlearn.llm.vocabulary import Vocabulary
 from eventlearn.llm.words import GOLDEN
+from eventlearn.operators.sharing import share
 
 # A prime, so that within a long repetition the chunks start in every phase and soon have met all its states.
 _CHUNK_SYMBOLS = 61
@@ -95,7 +96,7 @@ class CountingTransducer:
     def _compile(self, state: int, symbol: int) -> int:
         """The next state and the count, in one number.
 
-        Whatever follows, the tokens begin as those of the pending bytes up to some point from which a longer token could
+        Whatever follows, the tokens begin as those of the pending bytes up to some point from which a longer token can
         grow. Each such point is a **way**, kept as the sizes of its tokens. What all ways begin with is final.
         """
         if symbol == _PIECE_END:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from eventlearn.llm.columns import spare_name
 from eventlearn.llm.fitting import fit_sigmoid, most_frequent
 from eventlearn.llm.ragged import Ragged
-from eventlearn.llm.tasks import blocks, map_blocks, share
+from eventlearn.llm.tasks import blocks, map_blocks
 from eventlearn.llm.web import url_host, url_path
 from eventlearn.llm.words import lower_ascii
+from eventlearn.operators.sharing import share
 from eventlearn.sources.folders import Scratch
 
 ALLOW, BLOCK = "allow", "block"
@@ -93,9 +94,9 @@ def judge_urls(
     """Add ``host``, ``path``, the ``rule`` that fits or null, the models' ``block_chance`` and the ``verdict``.
 
     The longest rule decides, and of equally long ones the first. Without a rule, an address is blocked if its chance
-    exceeds ``block_above``. The models count every address that has a rule and keep the ``max_grams`` commonest grams.
-    Chances are calibrated on a fifth of those addresses as if both verdicts were equally common. Unless that fifth holds
-    both, nothing has been learned: every chance is then 0.5, which by default allows.
+    exceeds ``block_above``. The models count every address that has a rule and keep the ``max_grams`` commonest
+    grams. Chances are calibrated on a fifth of those addresses as if both verdicts were equally common. Unless that
+    fifth holds both, nothing has been learned: every chance is then 0.5, which by default allows.
 
     A null address is an empty one. Without ``://``, host and path are empty and the models judge what text there is.
     """
@@ -141,7 +142,8 @@ def _fit(examples: DataFrame, order: int, max_grams: int) -> tuple[MarkovPair, f
     kind = F.col("blocked").cast("int") + F.when(F.pmod(F.xxhash64("url"), _KEPT_BACK_ONE_IN) == 0, 2).otherwise(0)
     examples = scratch.save(examples.withColumn("kind", kind)).where("kind IS NOT NULL")
     counts = examples.select("url", "kind").mapInArrow(count, "gram long, kind long, n long").groupBy("gram")
-    counts = scratch.save(counts.agg(*[F.expr(f"sum(IF(kind = {k}, n, 0)) AS {name}") for k, name in enumerate(_KINDS)]))
+    by_kind = [F.expr(f"sum(IF(kind = {kind}, n, 0)) AS {name}") for kind, name in enumerate(_KINDS)]
+    counts = scratch.save(counts.agg(*by_kind))
     kept = most_frequent(counts, F.expr(" + ".join(_KINDS)), max_grams)
     grams, n = kept["gram"].to_numpy(), np.column_stack([kept[name].to_numpy() for name in _KINDS])
 

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -66,7 +67,7 @@ def test_links_and_components_are_those_of_all_pairs_also_with_tiny_blocks(spark
 
 def test_job_agrees_with_its_sql_also_on_unusable_vectors(spark, embeddings, tmp_path):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 2.0], [1.0, 2.0, 0.0]]
-    rows = [(-n, vector, label) for n, (vector, label) in enumerate(((v, k) for v in odd for k in (1, 1, None, None)), 1)]
+    rows = [(-n, *row) for n, row in enumerate(product(odd, (1, 1, None, None)), 1)]
     table(spark, embeddings + rows, SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
     found = jobs.embedding_duplicates(spark, str(tmp_path))
     assert_rows(found, run_sql(tmp_path, jobs_sql.EMBEDDING_DUPLICATES))

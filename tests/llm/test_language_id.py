@@ -22,7 +22,8 @@ UNSURE, SURELY_AA, SURELY_BB = [0.55, 0.45, 0.0], [1.0, 0.0, 0.0], [0.0, 1.0, 0.
 def profiles(spark):
     rng = random.Random(1)
     rows = [(n, prose(rng, 80, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
-    return fit_language_profiles(table(spark, [*rows, *rows, (None, None, "aa"), (50, "x", None), (51, "x", "")], LABELLED))
+    odd = [(None, None, "aa"), (50, "x", None), (51, "x", "")]
+    return fit_language_profiles(table(spark, [*rows, *rows, *odd], LABELLED))
 
 
 def fuse(spark, profiles, rows):
@@ -100,5 +101,6 @@ def test_markup_is_read_leniently(spark):
         "<html xml:lang='fr'>1 < 2<style>never closed": ("fr", ["1", "<", "2"]),
         '<html data-lang="en"><p lang="es">': (None, []),
     }
-    read = table(spark, [(html,) for html in pages], "html string").select("html", declared_language("html"), visible_text("html"))
+    rows = table(spark, [(html,) for html in pages], "html string")
+    read = rows.select("html", declared_language("html"), visible_text("html"))
     assert {html: (declared, text.split()) for html, declared, text in tuples(read)} == pages

@@ -71,4 +71,4 @@ def test_empty_tables(spark):
     model = train_language_model(documents(spark, []), hash_bits=9)
     assert score_texts(documents(spark, []), model).isEmpty()
     scored = score_texts(documents(spark, ["a b"]), model).first()
-    assert (scored.n_tokens, scored.n_known, scored.base_score) == (3, 0, 0) and scored.score == pytest.approx(0, abs=1e-5)
+    assert scored[1:] == (3, 0, 0, pytest.approx(0, abs=1e-5))

@@ -41,7 +41,8 @@ def assert_meets_targets(planned, recipe):
 def test_job_meets_every_target_without_python(spark, medium_dir):
     mixed = jobs.source_mix(spark, medium_dir)
     rows = mixed.collect()
-    assert_rows([row[:2] for row in rows], [(d["doc_id"], len(words(d["text"]))) for d in records(medium_dir, "documents")])
+    sizes = [(doc["doc_id"], len(words(doc["text"]))) for doc in records(medium_dir, "documents")]
+    assert_rows([row[:2] for row in rows], sizes)
     assert all(row.taken == row.copies * row["size"] for row in rows)
     assert_meets_targets(rows, jobs.RECIPE)
     assert not re.search("Python|Arrow|Pandas|RDD", mixed._jdf.queryExecution().executedPlan().toString())
@@ -50,8 +51,10 @@ def test_job_meets_every_target_without_python(spark, medium_dir):
 def test_odd_sources_and_a_third_of_repeated_rows_in_any_layout(spark):
     rng = random.Random(1)
     counts = {"B": 400, "a": 30, "": 5, "é": 200, "😀": 3, "～": 60, None: 90}
-    rows = [(rng.randrange(10**9), source, int(rng.paretovariate(1.5) * 20)) for source, n in counts.items() for _ in range(n)]
-    rows += [(7, "B", 25)] * 400 + [(None, "é", size) for size in range(50)] + [(8, "empty", 0), (9, "a", None), (10, "a", -4)]
+    sources = Counter(counts).elements()
+    rows = [(rng.randrange(10**9), source, int(rng.paretovariate(1.5) * 20)) for source in sources]
+    rows += [(7, "B", 25)] * 400 + [(None, "é", size) for size in range(50)]
+    rows += [(8, "empty", 0), (9, "a", None), (10, "a", -4)]
     first = plan_mix(table(spark, rows, SIZED, 1), jobs.RECIPE, "size").collect()
     assert len(first) == len(rows)
     assert_meets_targets(first, jobs.RECIPE)
@@ -83,7 +86,8 @@ def test_a_share_beyond_the_caps_takes_every_copy_and_an_empty_table_none(spark)
 
 def test_word_counts_of_odd_texts(spark):
     texts = [*ODD_TEXTS, "a " * 300_000]
-    assert_rows(documents(spark, texts).select("text", word_count("text")), [(text, len(words(text))) for text in texts])
+    counted = documents(spark, texts).select("text", word_count("text"))
+    assert_rows(counted, [(text, len(words(text))) for text in texts])
 
 
 @pytest.mark.parametrize("settings", [{"weights": []}, {"weights": [1, -1]}, {"weights": [1], "max_copies": 0}])

@@ -58,7 +58,7 @@ def test_stage_takes_nulls_repeats_clashing_columns_and_an_empty_table(spark, sm
     good = tuple(clean[0].values())
     long = (None, " ".join(doc["text"] for doc in clean if doc["lang"] == "en") * 5, None, None, None)
     rows = [good, good, long, *((None, text, None, None, None) for text in ODD_TEXTS)]
-    docs = with_clashing_columns(table(spark, rows, SCHEMAS["documents"])).selectExpr("*", "1 AS language", "2 AS coded")
+    docs = with_clashing_columns(table(spark, rows, SCHEMAS["documents"])).selectExpr("*", "1 language", "2 coded")
     result = stage(spark, docs, small_dir)
     assert stage(spark, docs.limit(0), small_dir).isEmpty()
     if name == "bpe":

@@ -50,7 +50,8 @@ def test_coordinate_descent_reaches_the_minimum_that_projected_gradients_bound()
     kernel, duals = signed @ signed.T, np.zeros(120)
     for _ in range(20_000):
         duals = np.clip(duals + (1 - kernel @ duals) / 240, 0, 1)
-    objective = (model.weights @ model.weights + model.bias**2) / 2 + np.maximum(1 - sign * model.margins(features), 0).sum()
+    loss = np.maximum(1 - sign * model.margins(features), 0).sum()
+    objective = (model.weights @ model.weights + model.bias**2) / 2 + loss
     assert objective == pytest.approx(duals.sum() - duals @ kernel @ duals / 2, rel=0.01)
 
 
@@ -64,9 +65,10 @@ def test_odd_texts_odd_labels_and_repeated_rows_beside_clashing_columns(spark):
     rng = random.Random(2)
     docs = documents(spark, [*(made_up_text(rng, n % 2) for n in range(60)), *ODD_TEXTS])
     labels = [(n, n % 2) for n in range(64)] + [(0, 0), (1, 0), (2, None), (3, 7), (None, 1), (999, 1)]
-    model = fit_quality_model(with_clashing_columns(docs.union(docs)), with_clashing_columns(table(spark, labels, LABELS)))
+    model = fit_quality_model(*map(with_clashing_columns, (docs.union(docs), table(spark, labels, LABELS))))
     unseen = [made_up_text(rng, False), made_up_text(rng, True), prose(rng, 100_000), *ODD_TEXTS]
-    scores = [score for _, score in sorted(documents(spark, unseen).select("doc_id", quality_score(spark, "text", model)).collect())]
+    scored = documents(spark, unseen).select("doc_id", quality_score(spark, "text", model))
+    scores = [score for _, score in sorted(scored.collect())]
     assert scores[0] < 0.3 and scores[1] > 0.7 and scores[3:6] == [0, 0, 0]
     assert all(0 <= score <= 1 for score in scores)
 

@@ -21,7 +21,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_c
 
 TRICKY = [*" ''strelvd1!=\n\t\x1c\x85\xa0é٣😀", "  ", "the", "aaaa", "日本", "<|endoftext|>", "<|", "endoftext|>"]
 TEXTS = st.lists(st.text() | st.lists(st.sampled_from(TRICKY), max_size=40).map("".join), min_size=1, max_size=10)
-LONG_RUNS = ["a" * 20_001, " " + "=" * 9_000, "ab" * 5_000, " " * 3_000 + "x", "'s" * 900, "!" + "'s" * 900, "7" * 4_000]
+LONG_RUNS = ["a" * 20_001, " " + "=" * 9000, "ab" * 5000, " " * 3000 + "x", "'s" * 900, "!" + "'s" * 900, "7" * 4000]
 
 
 def ragged(texts):

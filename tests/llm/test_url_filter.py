@@ -34,7 +34,7 @@ def witten_bell_log_chance(urls, url, order):
 @pytest.mark.parametrize("order", [0, 2, 6])
 def test_ratio_is_that_of_two_witten_bell_models(order):
     classes, unseen = (["news.a/one", "news.b/two", "blog.a/"], ["bet.x/win", "bet.y/win2"]), ["news.x/win", "", "zzz"]
-    counts = [Counter(gram for grams in character_grams(pa.array(urls), order) for gram in grams.values) for urls in classes]
+    counts = [Counter(np.concatenate([g.values for g in character_grams(pa.array(urls), order)])) for urls in classes]
     grams = sorted(counts[0] + counts[1])
     pair = MarkovPair(np.array(grams), np.array([[of_class[gram] for of_class in counts] for gram in grams]), order)
     allowed, blocked = (np.array([witten_bell_log_chance(urls, url, order) for url in unseen]) for urls in classes)
