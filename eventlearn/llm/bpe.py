@@ -70,6 +70,10 @@ class ChunkEncoder:
         return Ragged(marked.values, marked.offsets[pieces.of_text])
 
     def encode(self, texts: Ragged) -> Ragged:
+        parts = [self._encode_part(part) for part in self._splitter.parts(texts, _BLOCK_BYTES)]
+        return Ragged(np.concatenate([part.values for part in parts]), sum(part.offsets for part in parts))
+
+    def _encode_part(self, texts: Ragged) -> Ragged:
         chunks = self.chunks(texts)
         coded = chunks.to_binary().dictionary_encode()
         rows = np.array([self._known_rows.get(chunk, -1) for chunk in coded.dictionary.to_pylist()], np.int64)

@@ -6,8 +6,9 @@ tabulated once, so a prefix scan finds the state before every byte of a block in
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from tokenizers.pre_tokenizers import ByteLevel
@@ -72,8 +73,10 @@ class Pieces:
 class Splitter:
     """The compiled transducer. Each special token is a piece, and the text on either side is split on its own."""
 
-    def __init__(self, specials: Iterable[bytes]):
+    def __init__(self, specials: Collection[bytes]):
         self._specials = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
+        # White space after a visible character starts a piece, unless a special token can span it.
+        self._sure_start = re.compile(b"(?!)" if re.search(rb"\s", b"".join(specials)) else rb"(?<=[!-~])\s")
         self._kind_of = {ord(char): kind for chars, kind in _NAMED_KINDS.items() for char in chars}
         self._byte_kinds = np.array([self._kind(code) for code in range(128)] + [_TRAILING] * 128, np.uint8)
 
@@ -88,11 +91,21 @@ class Splitter:
         self._composed = np.array([[number[_then(first, second)] for second in maps] for first in maps], np.uint16)
         self._state_after = np.array([state_map[_NOTHING] for state_map in maps], np.uint8)
 
+    def parts(self, texts: Ragged, size: int) -> Iterator[Ragged]:
+        """Cut a block with very long texts between pieces, so that each part can be tokenized on its own.
+
+        Every part has a row for each text, which is empty where the text lies outside it.
+        """
+        cuts, end = [0], len(texts.values)
+        while end - cuts[-1] > 2 * size and (found := self._sure_start.search(texts.values, cuts[-1] + size)):
+            cuts.append(found.start())
+        return (Ragged(texts.values[a:b], texts.offsets.clip(a, b) - a) for a, b in pairwise([*cuts, end]))
+
     def special_spans(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Where special tokens start and end among the block's bytes."""
         data = texts.values.tobytes()
         bounds = texts.offsets.tolist() if self._specials.search(data) else []
-        spans = [match.span() for text in zip(bounds, bounds[1:]) for match in self._specials.finditer(data, *text)]
+        spans = [match.span() for text in pairwise(bounds) for match in self._specials.finditer(data, *text)]
         return tuple(np.array(spans, np.int64).reshape(-1, 2).T)
 
     def split(self, texts: Ragged) -> Pieces:

@@ -126,6 +126,9 @@ class TokenCounter:
         return CountingTransducer(self._vocabulary)
 
     def count(self, texts: Ragged) -> np.ndarray:
+        return sum(self._count_part(part) for part in self._splitter.parts(texts, _BLOCK_BYTES))
+
+    def _count_part(self, texts: Ragged) -> np.ndarray:
         if self._transducer.transitions.size > self._max_transitions:
             self._transducer.forget()
         chunks, first_chunks = self._chunks(texts)

@@ -65,6 +65,16 @@ def test_pieces_that_span_many_chunks(counter, encoders, library_ids):
     assert all(encoder.encode(ragged(texts)).to_lists().to_pylist() == expected for encoder in encoders)
 
 
+def test_very_long_texts_are_tokenized_in_parts(counter, encoders, library_ids, monkeypatch):
+    for module in ("bpe", "token_counts"):
+        monkeypatch.setattr(f"eventlearn.llm.{module}._BLOCK_BYTES", 50)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(TRICKY, k=n)) for n in (3000, 0, 5, 2000)]
+    expected = [library_ids(text) for text in texts]
+    assert counter.count(ragged(texts)).tolist() == [len(ids) for ids in expected]
+    assert encoders[1].encode(ragged(texts)).to_lists().to_pylist() == expected
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands_and_then_not_encoded_again(vocabulary, library_ids, monkeypatch):
     rng, encoder = random.Random(2), ChunkEncoder(vocabulary)
     passage = prose(rng, 3_000)
