@@ -94,17 +94,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each page's language from its visible text, its markup and its address."""
-    profiles = fit_language_profiles(read_table(spark, data_dir, "documents"))
-    clues = read_table(spark, data_dir, "pages").select(
-        "page_id",
-        url_host("url").alias("host"),
-        declared_language("html").alias("declared"),
-        text_evidence(spark, visible_text("html"), profiles).alias("evidence"),
-    )
-    identified = identify_languages(Scratch(spark).save(clues), profiles, "evidence", declared="declared", host="host")
-    return identified.drop("evidence")
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the language of every page and every document; a row has a ``page_id`` or a ``doc_id``.
+
+    A page is judged by its visible text, its markup and its address, a document by its text and its source. The
+    documents' own ``lang`` only teaches what the languages look like.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    profiles = fit_language_profiles(docs)
+    clues = {"host": url_host("url"), "declared": declared_language("html"), "text": visible_text("html")}
+    pages = read_table(spark, data_dir, "pages").withColumns(clues).select("page_id", *clues)
+    both = docs.selectExpr("doc_id", "source AS host", "text").unionByName(pages, allowMissingColumns=True)
+    both = Scratch(spark).save(both.withColumn("evidence", text_evidence(spark, "text", profiles)).drop("text"))
+    identified = identify_languages(both, profiles, "evidence", declared="declared", host="host")
+    return identified.select("doc_id", "page_id", "language", "confidence", "text_language", "declared", "host")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 3, similarity: float = 0.85) -> DataFrame:

@@ -10,7 +10,7 @@ from eventlearn.llm import jobs
 from eventlearn.llm.language_id import fit_language_profiles, identify_languages, text_evidence
 from eventlearn.llm.tables import read_table
 from eventlearn.llm.web import declared_language, visible_text
-from tests.helpers import assert_rows, limits, tuples
+from tests.helpers import assert_rows, limits, records, tuples
 from tests.llm.corpus import CLASHING, documents, prose, table, with_clashing_columns
 
 SYLLABLES = {"aa": "ka ki ku ro mo", "bb": "sch ün eß ro mo"}
@@ -39,10 +39,13 @@ def test_held_out_accuracy_by_text_alone(spark, medium_dir):
     assert judged.agg(F.expr("avg(int(language = lang))")).first()[0] >= 0.98
 
 
-def test_job_names_the_language_that_pages_declare(spark, medium_dir):
-    rows = jobs.page_languages(spark, medium_dir).collect()
-    assert len(rows) == read_table(spark, medium_dir, "pages").count()
-    assert np.mean([row.language == row.declared for row in rows]) >= 0.98
+def test_job_names_the_language_of_every_page_and_document(spark, medium_dir):
+    rows = jobs.languages(spark, medium_dir).collect()
+    of_page, of_doc = ({row[key]: row for row in rows} for key in ("page_id", "doc_id"))
+    pages, docs = [of_page[page["page_id"]] for page in records(medium_dir, "pages")], records(medium_dir, "documents")
+    assert len(rows) == len(pages) + len(docs)
+    assert np.mean([page.language == page.declared for page in pages]) >= 0.98
+    assert np.mean([of_doc[doc["doc_id"]].language == doc["lang"] for doc in docs]) >= 0.98
 
 
 @pytest.mark.parametrize("broadcast_rows", [1000, 1], ids=["hosts broadcast", "hosts joined"])
