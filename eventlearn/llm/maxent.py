@@ -82,26 +82,27 @@ class MaxEnt:
     def log_chances(self, tokens: Tokens, groups: np.ndarray) -> np.ndarray:
         """The natural logarithm of the chance of each token's group, given the tokens before it in its text."""
         logs = np.zeros(len(groups))
-        for batch, _, chances, outcome in self._predictions(tokens, groups):
-            logs[batch] += np.log(chances.take(outcome))
+        for batch, _, odds, totals, outcome in self._predictions(tokens, groups):
+            logs[batch] += np.log(odds.take(outcome) / totals)
         return logs
 
     def learn(self, tokens: Tokens) -> None:
         """Descend the log loss in place, a batch at a time. A row's steps shrink with the examples that it has seen."""
         # Pairs of weights as complex numbers halve the entries that have to be scattered.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for _, rows, errors, outcome in self._predictions(tokens, groups_of(self.bounds, tokens.prefixes)):
-            errors.ravel()[outcome] -= 1
+        pairs, columns = self.weights.view(np.complex64).ravel(), np.tile(np.arange(WIDTH // 2), _BATCH_TOKENS)
+        for _, rows, errors, totals, outcome in self._predictions(tokens, groups_of(self.bounds, tokens.prefixes)):
+            errors.ravel()[outcome] -= totals
             earlier = self.seen.take(rows)
             np.add.at(self.seen, rows.ravel(), 1)
             # The last term keeps a row that occurs many times in one batch from overshooting.
             rates = (-1 / (_DAMPING + np.sqrt(earlier) / 2 + (self.seen.take(rows) - earlier) / 4)).astype(np.float32)
-            for feature_rows, rate in zip(rows, rates):
-                steps = (errors * rate[:, None]).view(np.complex64)
-                np.add.at(pairs, (feature_rows[:, None] * len(columns) + columns).ravel(), steps.ravel())
+            for firsts, rate in zip(rows * (WIDTH // 2), rates / totals):
+                cells = np.repeat(firsts, WIDTH // 2)
+                cells += columns[: len(cells)]
+                np.add.at(pairs, cells, (errors * rate[:, None]).view(np.complex64).ravel())
 
     def _predictions(self, tokens: Tokens, groups: np.ndarray) -> Iterator[tuple]:
-        """For each batch and both factors: the features' rows, the softmax, and where in it the true outcomes lie."""
+        """For each batch and both factors: the features' rows, the odds, their totals and the true outcomes' places."""
         features, ones = _features(tokens, groups), np.ones(WIDTH, np.float32)
         table_rows = len(self.weights) // (2 * N_FEATURES)
         tables = table_rows * np.arange(2 * N_FEATURES).reshape(2, N_FEATURES, 1)
@@ -114,9 +115,8 @@ class MaxEnt:
                 logits = self.biases.take(given, 0)
                 for feature_rows in rows:
                     logits += self.weights.take(feature_rows, 0)
-                chances = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-                chances /= (chances @ ones)[:, None]
-                yield batch, rows, chances, WIDTH * np.arange(len(outcome)) + outcome
+                odds = np.exp(np.clip(logits, -_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+                yield batch, rows, odds, odds @ ones, WIDTH * np.arange(len(outcome)) + outcome
 
 
 def _features(tokens: Tokens, groups: np.ndarray) -> np.ndarray:
