@@ -19,6 +19,7 @@ from eventlearn.llm.tasks import map_blocks, struct_of, text_blocks
 from eventlearn.llm.vocabulary import Vocabulary
 from eventlearn.llm.words import hash_spans, scramble
 from eventlearn.operators.sharing import share
+from eventlearn.sources.folders import Scratch, scratch_scope
 
 _BLOCK_BYTES = 1 << 21
 _LEAST_CHUNK_BYTES = 32
@@ -164,7 +165,8 @@ class BpeCodec:
             return (pa.record_batch({"key": keys, "size": chunks.sizes}) for chunks, keys in hashed_chunks(batches))
 
         counts = texts.mapInArrow(describe, "key long, size long").groupBy("key", "size").count().where("count > 1")
-        wanted = most_frequent(counts, "count", shared_bytes, cost="size")["key"].to_numpy()
+        with scratch_scope():
+            wanted = most_frequent(Scratch(spark).save(counts), "count", shared_bytes, cost="size")["key"].to_numpy()
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             missing = set(wanted.tolist())
