@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlearn.llm.components import LINKS, connected_components, merge_components, with_label
+from eventlearn.llm.ragged import Ragged
 from eventlearn.llm.tiles import Tile, deal_to_tiles, map_tiles
 from eventlearn.operators.skew import find_hot_keys
 from eventlearn.settings import shuffle_partitions
@@ -54,7 +55,7 @@ def link_groups(members: DataFrame, relation: Relation, capacity: int) -> DataFr
     n_blocks = F.when(large, F.ceil(2 * F.col("bucket_weight") / capacity)).otherwise(1)
     visits = F.array_distinct(F.array(*[F.pmod(F.xxhash64("node", F.lit(visit)), n_blocks) for visit in range(2)]))
     dealt = members.select("bucket", F.col("node").alias("label"), "payload", F.explode(visits).alias("block"))
-    dealt = dealt.withColumns({"other_block": F.col("block"), "guest": F.lit(False)})
+    dealt = dealt.withColumns({"other_block": F.col("block"), "guest": F.lit(False), "own_buckets": F.array("bucket")})
     labels = connected_components(_spanning_links(dealt, relation))
     split = members.where(large)
     if split.isEmpty():
@@ -79,35 +80,45 @@ def _shared_postings(postings: DataFrame) -> DataFrame:
 
 
 def _settle(members: DataFrame, labels: DataFrame, nodes: DataFrame, relation: Relation, capacity: int) -> DataFrame:
-    """Test every pair that shares a bucket but no component yet. A bucket's heaviest component is its core."""
+    """Test every pair that shares a bucket but no component yet. A bucket's heaviest component is its core.
+
+    A group of near copies is the core of nearly all its members' buckets. So that it travels once and not with each of
+    them, buckets are pooled if their cores have the same smallest node, which is in only so many.
+    """
     scratch = Scratch(members.sparkSession)
     members = scratch.save(with_label(members, labels))
-    parts = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("label", "weight").alias("core"),
-        F.max("weight").alias("core_weight"),
-        (F.sum("weight") - F.max("weight")).alias("rest_weight"),
-    )
-    mixed = scratch.save(buckets.where("rest_weight > 0"))
+    parts = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"), F.min("node").alias("pool"))
+    heaviest = [F.max_by(name, F.struct("weight", "label")).alias(f"core_{name}") for name in ("label", "pool")]
+    mixed = scratch.save(parts.groupBy("bucket").agg(F.count("*").alias("n"), *heaviest).where("n > 1"))
     if not mixed.isEmpty():
-        unsettled = members.join(mixed, "bucket").withColumn("in_core", F.expr("label = core")).drop("core", "weight")
-        dealt = deal_to_tiles(unsettled.join(nodes, "node"), capacity).drop("node")
+        pools = members.join(mixed, "bucket").withColumn("in_core", F.expr("label = core_label"))
+        pools = pools.groupBy("core_pool", "node", "label", "weight", "in_core").agg(F.collect_list("bucket"))
+        pools = scratch.save(pools.toDF("bucket", "node", "label", "weight", "in_core", "own_buckets"))
+        weights = ["sum(IF(in_core, weight, 0)) AS core_weight", "sum(IF(in_core, 0, weight)) AS rest_weight"]
+        pools = pools.join(scratch.save(pools.groupBy("bucket").agg(*map(F.expr, weights))), "bucket")
+        dealt = deal_to_tiles(pools.join(nodes, "node"), capacity).drop("node", "weight")
         labels = merge_components(labels, _spanning_links(dealt, relation))
-    scratch.release(members, mixed)
+    scratch.release_all()
     return labels
 
 
 def _spanning_links(dealt: DataFrame, relation: Relation) -> DataFrame:
-    """Just enough links between labels to connect whatever is linked within each tile."""
+    """Just enough links between labels to connect whatever is linked within a tile and one of its ``own_buckets``."""
 
     def connect(rows: pa.RecordBatch, tiles: list[Tile]) -> dict:
         linked, label, links = relation(rows["payload"]), rows["label"].to_numpy().copy(), []
+        buckets = Ragged.of_lists(rows["own_buckets"])
+
+        def bucket_mates(row: int, others: np.ndarray) -> list[int]:
+            own = set(buckets[row].tolist())
+            return [other for other in others.tolist() if not own.isdisjoint(buckets[other].tolist())]
+
         for tile in tiles:
             in_tile = label[tile.start : tile.end]
             for row in range(tile.start, tile.guests):
                 first = row + 1 if tile.diagonal else tile.guests
                 apart = first + np.flatnonzero(label[first : tile.end] != label[row])
-                if len(apart) and len(found := apart[linked(row, apart)]):
+                if len(apart) and (found := bucket_mates(row, apart[linked(row, apart)])):
                     joined = np.unique(label[found])
                     links.extend((label[row], other) for other in joined)
                     in_tile[np.isin(in_tile, joined)] = label[row]
