@@ -24,19 +24,20 @@ def most_frequent(counts: DataFrame, count: Column | str, budget: int, cost: str
     return counts.where(level >= F.lit(lowest)).toArrow()
 
 
-def sample_examples(examples: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """Whole ``label, text`` rows, drawn by a hash of their ``id`` until either bound is reached. Repeats count once."""
+def sample_examples(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Whole ``label, text`` rows, drawn by a hash of their ``id`` until either bound is reached. Repeats count once.
+
+    ``turn`` gives them a random order that does not depend on the layout.
+    """
     drawn = examples.select(F.xxhash64("id").alias("draw"), "label", F.coalesce("text", F.lit("")).alias("text"))
     (last_draw,) = drawn.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
     drawn = drawn.where(F.col("draw") <= F.lit(last_draw)).distinct()
-    scratch = Scratch(examples.sparkSession)
-    drawn = scratch.save(drawn.selectExpr("*", "xxhash64(draw, label, text) AS turn", "octet_length(text) AS size"))
-    turns = drawn.where(F.col("size") <= max_bytes).select("turn", "size").orderBy("turn").limit(max_rows).toArrow()
+    drawn = drawn.selectExpr("label", "text", "xxhash64(draw, label, text) AS turn", "octet_length(text) AS size")
+    drawn = Scratch(examples.sparkSession).save(drawn.where(F.col("size") <= max_bytes))
+    turns = drawn.select("turn", "size").orderBy("turn").limit(max_rows).toArrow()
     n_fitting = np.count_nonzero(np.cumsum(turns["size"].to_numpy(), dtype=np.int64) <= max_bytes)
     last_turn = turns["turn"][n_fitting - 1].as_py() if n_fitting else None
-    sample = drawn.where((F.col("turn") <= F.lit(last_turn)) & (F.col("size") <= max_bytes)).toArrow()
-    scratch.release_all()
-    return sample.sort_by("turn").select(["label", "text"])
+    return drawn.where(F.col("turn") <= F.lit(last_turn)).drop("size")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

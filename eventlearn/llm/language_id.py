@@ -6,6 +6,7 @@ Only the text model needs labels. How far a declaration can be trusted, and whic
 host tend to serve, is learned from the rows being judged, by summing up what their texts say.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,13 +93,20 @@ def fit_language_profiles(
     """
     examples = docs.select(id_col, label_col, text_col).toDF("id", "label", "text")
     sample = sample_examples(examples.where(~F.col("label").isin("", UNDETERMINED)), max_rows, max_bytes)
-    known = sorted(sample["label"].unique().to_pylist())
+    known = sorted(label for (label,) in sample.select("label").distinct().take(MAX_LANGUAGES + 1))
     if len(known) > MAX_LANGUAGES:
-        raise ValueError(f"{label_col} names {len(known)} languages, more than {MAX_LANGUAGES}")
+        raise ValueError(f"{label_col} names more than {MAX_LANGUAGES} languages")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, language in enumerate(known):
+                for texts in blocks(batch["text"].filter(pc.equal(batch["label"], language))):
+                    grams, n = np.unique(letter_grams(Ragged.of_texts(texts)).values, return_counts=True)
+                    yield pa.record_batch({"cell": grams.astype(np.int64) + (number << _GRAM_BITS), "n": n})
+
+    cells, n = sample.mapInArrow(tally, "cell long, n long").groupBy("cell").sum("n").toArrow().columns
     counts = np.zeros((len(known), 1 << _GRAM_BITS), np.float32)
-    for language, of_language in zip(known, counts):
-        for texts in blocks(sample["text"].filter(pc.equal(sample["label"], language)).combine_chunks()):
-            of_language += np.bincount(letter_grams(Ragged.of_texts(texts)).values, minlength=len(of_language))
+    counts.flat[cells.to_numpy()] = n.to_numpy()
     shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
     return LanguageProfiles(tuple(known), np.log((1 - _SMOOTHING) * shares * (1 << _GRAM_BITS) + _SMOOTHING))
 

@@ -4,6 +4,7 @@ After Wang and Manning, "Baselines and Bigrams" (2012), fitted as in Hsieh et al
 Large-scale Linear SVM" (2008).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.llm.fitting import fit_sigmoid, sample_examples, sigmoid
 from eventlearn.llm.ragged import Ragged
-from eventlearn.llm.tasks import block_bounds, blocks, map_blocks
+from eventlearn.llm.tasks import map_blocks
 from eventlearn.llm.words import GOLDEN, scramble, split_words
 from eventlearn.operators.sharing import share
 
@@ -68,7 +69,7 @@ class QualityModel:
         return np.where(features.sizes > 0, sigmoid(self.slope * self.margins(features) + self.offset), 0.0)
 
 
-def fit_svm(features: Ragged, good: np.ndarray, rows: np.ndarray, cost: float) -> QualityModel:
+def fit_svm(features: Sequence[np.ndarray], good: np.ndarray, rows: np.ndarray, cost: float) -> QualityModel:
     """On ``rows``, minimize half the squared weights and bias plus ``cost`` times the summed hinge loss."""
     counts = np.ones((2, 1 << _FEATURE_BITS), np.float32)
     for row in rows:
@@ -120,18 +121,20 @@ def fit_quality_model(
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col).toDF("id", "label").distinct()
     sample = sample_examples(docs.select(id_col, text_col).toDF("id", "text").join(known, "id"), max_rows, max_bytes)
-    good, rows = sample["label"].to_numpy() == 1, np.arange(len(sample))
+    indicators = map_blocks("text", lambda texts: ngram_indicators(Ragged.of_texts(texts)).to_lists(), "array<int>")
+    sample = sample.select("label", "turn", indicators.alias("features")).toArrow()
+    good, rows = sample["label"].to_numpy() == 1, np.argsort(sample["turn"].to_numpy())
     if good.all() or not good.any():
         nothing = np.zeros(1 << _FEATURE_BITS, np.float32)
         return QualityModel(nothing, nothing, float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
 
-    texts = blocks(sample["text"].combine_chunks())
-    features, margins = Ragged.stack([ngram_indicators(Ragged.of_texts(block)) for block in texts]), np.zeros(len(rows))
-    for fold in range(_FOLDS):
-        model, held_out = fit_svm(features, good, rows[rows % _FOLDS != fold], cost), rows[fold::_FOLDS]
-        for start, end in block_bounds(features.sizes[held_out]):
-            margins[held_out[start:end]] = model.margins(features.take(held_out[start:end]))
-    slope, offset = fit_sigmoid(margins, good, np.ones(len(rows)))
+    batches = [Ragged.of_lists(batch) for batch in sample["features"].chunks]
+    features, margins = [batch[row] for batch in batches for row in range(len(batch))], np.zeros(len(rows))
+    for fold in (slice(first, None, _FOLDS) for first in range(_FOLDS)):
+        model = fit_svm(features, good, np.delete(rows, fold), cost)
+        for row in rows[fold]:
+            (margins[row],) = model.margins(Ragged(features[row], np.array([0, len(features[row])])))
+    slope, offset = fit_sigmoid(margins[rows], good[rows], np.ones(len(rows)))
     model = fit_svm(features, good, rows, cost)
     # Folds of a handful of examples can turn the order round, which calibration must not do.
     return replace(model, slope=slope, offset=offset) if slope > 0 else model

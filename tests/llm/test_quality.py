@@ -84,9 +84,10 @@ def test_without_both_kinds_of_examples_every_text_scores_their_share(spark, lab
 def test_the_sample_keeps_both_bounds_and_ignores_the_layout(spark):
     rows = [(n % 150, n % 2, f"text {n:04}") for n in range(300)] * 2
     first, second = (table(spark, rows, "id long, label int, text string", partitions) for partitions in (1, 5))
-    assert len(sample_examples(first, 40, 10_000)) == 40
-    assert sample_examples(first, 40, 95) == sample_examples(second, 40, 95)
-    assert len(sample_examples(second, 40, 95)) == 10
+    assert sample_examples(first, 40, 10_000).count() == 40
+    within_bytes = sample_examples(first, 40, 95).collect()
+    assert len(within_bytes) == 10
+    assert_rows(sample_examples(second, 40, 95), within_bytes)
 
 
 def test_most_frequent_rows_fill_the_budget_from_the_top(spark):
