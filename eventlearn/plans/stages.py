@@ -82,7 +82,8 @@ def shift_dates(spark: SparkSession, data_dir: str, horizon: Horizon = Horizon()
 def attach_index_date(spark: SparkSession, data_dir: str, horizon: Horizon = Horizon()) -> DataFrame:
     """The events of patients with an index date, beside that date, before the window is applied."""
     index = cohorts.index_dates(spark, data_dir, horizon).drop("label")
-    return lookup(cast_columns(spark, data_dir), index, PATIENT)
+    dated = cohort.with_dates(project_events(spark, data_dir))
+    return lookup(dated, index, PATIENT)
 
 
 def sum_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
