@@ -1,5 +1,8 @@
 """The three CSV files of a clinical extract. Each has a header, and may be a folder of part files."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +57,14 @@ class Extract:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._scratch = Scratch(spark)
-        entries, notices, events = (
-            read_csv(self._scratch, spark.read.text(f"{folder}/{name}"), layout)
-            for name, layout in ((DICTIONARY_FILE, _DICTIONARY), (NOTICES_FILE, _NOTICES), (EVENTS_FILE, _EVENTS))
-        )
+
+        def read(name: str, layout: CsvFormat) -> DataFrame:
+            return read_csv(self._scratch, spark.read.text(f"{folder}/{name}"), layout)
+
+        files = (DICTIONARY_FILE, _DICTIONARY), (NOTICES_FILE, _NOTICES), (EVENTS_FILE, _EVENTS)
+        with ThreadPoolExecutor() as pool:
+            reads = [pool.submit(inheritable_thread_target(spark)(read), *file) for file in files]
+            entries, notices, events = (future.result() for future in reads)
         self.rejected_events, self.rejected_notices = _rejected(events), _rejected(notices)
         if bad := _rejected(entries).union(self.rejected_notices).where("status != 'bad_date'").first():
             raise ValueError(f"{bad.file_name} has an unreadable record ({bad.status}): {bad.raw_text[:200]}")
