@@ -28,8 +28,9 @@ ROWS_PER_TASK = Limit("spark.eventlearn.rowsPerTask", 250_000)
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 1_000_000)
 
-# An agent whose log needs more Q updates than this is replayed in parallel slices.
-UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 20_000_000)
+# An agent whose log needs more Q updates than this is replayed in parallel slices. Those run several
+# times each, so they pay only where one task would take half a minute or more.
+UPDATES_PER_TASK = Limit("spark.eventlearn.updatesPerTask", 50_000_000)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
