@@ -30,6 +30,9 @@ def sample_examples(examples: DataFrame, max_rows: int, max_bytes: int) -> DataF
     ``turn`` gives them a random order that does not depend on the layout.
     """
     drawn = examples.select(F.xxhash64("id").alias("draw"), "label", F.coalesce("text", F.lit("")).alias("text"))
+    # Draws are uniform, so all but about twice the wanted rows can go before anything is sorted.
+    (n_draws,) = drawn.agg(F.approx_count_distinct("draw")).first()
+    drawn = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / (n_draws or 1))
     (last_draw,) = drawn.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()
     drawn = drawn.where(F.col("draw") <= F.lit(last_draw)).distinct()
     drawn = drawn.selectExpr("label", "text", "xxhash64(draw, label, text) AS turn", "octet_length(text) AS size")
