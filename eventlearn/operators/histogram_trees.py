@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlearn.operators.sharing import share
-from eventlearn.operators.sparse_blocks import Block, cached, entries, to_blocks
+from eventlearn.operators.sparse_blocks import Block, add_up, cached, entries, to_blocks
 
 # The thresholds tried for a feature: these quantiles of its non-zero values, and both sides of zero.
 _QUANTILES = [step / 8 for step in range(1, 8)]
@@ -195,7 +195,7 @@ def _grow(examples: RDD, bins: _Bins, depth: int) -> tuple[list[_Split], np.ndar
     while to_count and to_count[0] < 1 << depth:
         slot_of, counted = np.full(1 << depth, -1), np.zeros((3, len(to_count), n_cells))
         slot_of[to_count] = range(len(to_count))
-        cells, sums = examples.mapPartitions(partial(_histograms, splits, slot_of, n_cells)).treeReduce(_added)
+        cells, sums = add_up(examples.mapPartitions(partial(_histograms, splits, slot_of, n_cells)), _added)
         counted.reshape(3, -1)[:, cells] = sums
         level = dict(zip(to_count, counted.swapaxes(0, 1)))
         level |= {node ^ 1: parents[node // 2] - level[node] for node in to_count if node > 1}

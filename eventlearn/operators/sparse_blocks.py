@@ -4,7 +4,7 @@ Like MLlib's own solvers, such fits run on an RDD: planning a query for each pas
 """
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -14,6 +14,8 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GATHERED_AT_ONCE = 64
+
 
 class Block(NamedTuple):
     """A label per example, and a row, a position and a value per stored entry."""
@@ -41,6 +43,11 @@ def to_blocks(examples: DataFrame) -> RDD:
     return packed.rdd.map(lambda row: Block(*pickle.loads(row.arrays)))
 
 
+def add_up(parts: RDD, add: Callable = np.add):
+    """The sum of the tasks' results. Only where tasks are many is it worth a shuffle to add them up in two steps."""
+    return parts.treeReduce(add, depth=1 if parts.getNumPartitions() <= _GATHERED_AT_ONCE else 2)
+
+
 @contextmanager
 def cached(blocks: RDD) -> Iterator[RDD]:
     """Cached blocks keep their lineage, so those of a lost executor are simply computed again."""

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LinearSVCModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
-from eventlearn.operators.sparse_blocks import Block, cached, to_blocks
+from eventlearn.operators.sparse_blocks import Block, add_up, cached, to_blocks
 
 _MAX_PASSES, _REMEMBERED_STEPS = 1_000, 50
 
@@ -38,10 +38,10 @@ class SquaredHingeSVC(Estimator):
         with cached(to_blocks(dataset)) as blocks:
 
             def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-                sums = self.c * blocks.map(partial(_gradient_and_loss, weights)).treeReduce(np.add)
+                sums = self.c * add_up(blocks.map(partial(_gradient_and_loss, weights)))
                 return sums[-1] + weights[penalized] @ weights[penalized] / 2, sums[:-1] + penalized * weights
 
-            curvature = 1 + self.c * blocks.map(partial(_squares, width)).treeReduce(np.add)
+            curvature = 1 + self.c * add_up(blocks.map(partial(_squares, width)))
             *weights, intercept = _minimize(objective, curvature).tolist()
         java_class = "org.apache.spark.ml.classification.LinearSVCModel"
         return LinearSVCModel(LinearSVCModel._new_java_obj(java_class, self.uid, Vectors.dense(weights), intercept))
