@@ -54,10 +54,13 @@ def read_csv(scratch: Scratch, text: DataFrame, layout: CsvFormat) -> DataFrame:
         if split.split == 0 and split.header != split.first:
             raise ValueError(f"{split.file_name} does not begin with the header {','.join(layout.header)}")
     if any(split.odd for split in splits):
-        lines = _numbered(lines, splits)
-        joined = scratch.save(_joined_records(lines, layout))
+        numbered = _numbered(lines, splits)
+        joined = scratch.save(_joined_records(numbered, layout))
         used = joined.selectExpr("explode(sequence(opening, closing)) AS line")
-        lines = lines.join(used, "line", "left_anti").unionByName(joined, allowMissingColumns=True)
+        # Good lines, nearly all there are, need not be looked up unless some field holds what looks like a record.
+        standalone = (F.col("status") == "good") & F.lit(joined.where("holds_good_line").isEmpty())
+        unused = numbered.where(~standalone).join(used, "line", "left_anti").select(lines.columns)
+        lines = lines.where(standalone).union(unused).unionByName(joined, allowMissingColumns=True)
     return lines.where("status NOT IN ('header', 'blank')").select("file_name", "raw_text", "status", "record")
 
 
