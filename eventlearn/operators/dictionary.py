@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlearn.functions import codes
+from eventlearn.functions.sizes import narrow_rows
 from eventlearn.operators.skew import lookup
 
 
@@ -12,7 +13,7 @@ class Dictionary:
 
     def __init__(self, feature_map: DataFrame):
         self.entries = feature_map.selectExpr("idx AS feature_id", "event_id")
-        self.size = self.entries.count()
+        self.size, self._broadcast_size = self.entries.agg(F.count("*"), narrow_rows(self.entries)).first()
 
     def require_one_to_one(self) -> None:
         """Stop on a repeated or missing code or id, which would double events or mix up features."""
@@ -24,7 +25,7 @@ class Dictionary:
 
     def encode(self, events: DataFrame, how: str = "inner") -> DataFrame:
         """Add the ``feature_id`` of each event's exact code."""
-        return lookup(events, self.entries, ["event_id"], how, table_rows=self.size)
+        return lookup(events, self.entries, ["event_id"], how, table_rows=self._broadcast_size)
 
     def encode_by_kind(self, events: DataFrame) -> DataFrame:
         """One row per event and feature that it feeds, with ``feature_id`` and ``kind``.
@@ -32,7 +33,7 @@ class Dictionary:
         Codes are classified here, once per entry rather than once per event.
         """
         by_kind = self.entries.withColumn("kind", F.explode(codes.kinds("event_id")))
-        return lookup(events, by_kind, ["event_id"], table_rows=len(codes.KIND_MARKERS) * self.size)
+        return lookup(events, by_kind, ["event_id"], table_rows=len(codes.KIND_MARKERS) * self._broadcast_size)
 
     def with_own_ids(self, features: DataFrame, last_id: int) -> DataFrame:
         """Where a code is both summed and counted, give its count an id of its own: ``last_id`` plus the code's."""

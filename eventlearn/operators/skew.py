@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlearn.functions.sizes import broadcast_size
 from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK, shuffle_partitions
 from eventlearn.sources.folders import Scratch
 
@@ -36,6 +37,11 @@ class HotKeys:
     def outside(self, rows: DataFrame) -> DataFrame:
         return self._match(rows, "left_anti")
 
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Other keys take a shuffle join. Rows of hot keys stay where they are and meet a broadcast of just those."""
+        ordinary = self.outside(rows).join(table, self.keys.columns, how)
+        return ordinary.unionByName(self.within(rows).join(F.broadcast(self.within(table)), self.keys.columns, how))
+
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         same = [rows[name].eqNullSafe(self.keys[name]) for name in self.keys.columns]
         return rows.join(F.broadcast(self.keys), same, how)
@@ -89,9 +95,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to a ``table`` that has only a few rows per key.
 
-    The table is written down and counted, unless ``table_rows`` is an upper bound that the caller
-    has established. A small table is then broadcast. With a large one, ordinary keys take a shuffle
-    join, while the rows of hot keys stay where they are and meet a broadcast of just those keys.
+    The table is written down and measured, unless ``table_rows`` is an upper bound on its
+    ``broadcast_size`` that the caller has established. A small table is then broadcast, and of a
+    large one only the rows of hot keys.
 
     ``sample_from`` names a frame with the same keys that is cheaper to scan than ``rows``. A stream
     cannot be sampled, so to split its hot keys, look up each micro-batch instead.
@@ -104,11 +110,8 @@ def lookup(
         if rows.isStreaming or _is_small(sample_from, ROWS_PER_TASK.get(spark)):
             return rows.join(table, keys, how)
         table = Scratch(spark).save(table)
-        table_rows = table.count()
+        table_rows = broadcast_size(table)
     if table_rows <= BROADCAST_ROWS.get(spark):
         return rows.join(F.broadcast(table), keys, how)
     hot = None if rows.isStreaming else find_hot_keys(sample_from, keys)
-    if hot is None:
-        return rows.join(table, keys, how)
-    ordinary = hot.outside(rows).join(table, keys, how)
-    return ordinary.unionByName(hot.within(rows).join(F.broadcast(hot.within(table)), keys, how))
+    return rows.join(table, keys, how) if hot is None else hot.join(rows, table, how)

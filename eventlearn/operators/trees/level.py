@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlearn.functions.sizes import broadcast_size, narrow_rows
 from eventlearn.functions.statistics import correlation
 from eventlearn.functions.values import finite_or_null, is_finite
 from eventlearn.operators.ordered import weighted_median
@@ -81,15 +82,15 @@ class Level:
         self.rows = rows
         self._scratch = Scratch(rows.sparkSession)
         self.nodes = self._scratch.save(node_stats(rows))
-        sizes = self.nodes.selectExpr("count(*)", "min(n)", "max(n)", "sum(n)").first()
-        self.n_nodes, self.smallest, self.largest, self.n_rows = (size or 0 for size in sizes)
+        sizes = self.nodes.agg(F.count("*"), F.min("n"), F.max("n"), F.sum("n"), narrow_rows(self.nodes)).first()
+        self.n_nodes, self.smallest, self.largest, self.n_rows, self._broadcast_size = (size or 0 for size in sizes)
 
     def release(self) -> None:
         """Delete the level's intermediate tables, once everything derived from them is written."""
         self._scratch.release_all()
 
     def rows_in(self, some_nodes: DataFrame) -> DataFrame:
-        return lookup(self.rows, some_nodes, NODE, "left_semi", table_rows=self.n_nodes)
+        return lookup(self.rows, some_nodes, NODE, "left_semi", table_rows=self._broadcast_size)
 
     def medians(self, wanted: DataFrame) -> DataFrame:
         """Add the exact ``median``, and the count ``n_left`` at or below it, to rows of ``feature_stats``.
@@ -121,14 +122,14 @@ class Level:
     def route(self, decided: DataFrame) -> DataFrame:
         """Move the rows of split nodes one level down: left if at or below the threshold, else right."""
         splits = decided.where("feature IS NOT NULL").select(*NODE_FEATURE, "threshold")
-        placed = lookup(self.rows, splits, NODE, table_rows=self.n_nodes)
+        placed = lookup(self.rows, splits, NODE, table_rows=self._broadcast_size)
         child = F.expr("concat(path, IF(features[feature] <= threshold, 'L', 'R'))")
         return placed.withColumn("path", child).select(self.rows.columns)
 
     def _readings(self, wanted: DataFrame) -> DataFrame:
         """Each row of a table per node and feature, repeated for every reading ``x`` of it."""
         saved = self._scratch.save(wanted)
-        joined = lookup(self.rows, saved, NODE, table_rows=saved.count())
+        joined = lookup(self.rows, saved, NODE, table_rows=broadcast_size(saved))
         return joined.selectExpr(*wanted.columns, "features[feature] AS x")
 
     def _in_few_tasks(self, readings: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ class Limit:
 # How many rows of one key a task should take. A key with more can be spread over several tasks.
 ROWS_PER_TASK = Limit("spark.eventlearn.rowsPerTask", 250_000)
 
-# The most rows of a narrow table that are sent to every executor.
+# The most rows of a table that are sent to every executor. A row counts once for every 128 bytes or part of them.
 BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 1_000_000)
 
 # An agent whose log needs more Q updates than this is replayed in parallel slices. Those run several

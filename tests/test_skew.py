@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventlearn.functions.sizes import broadcast_size
 from eventlearn.operators import ordered
 from eventlearn.operators.skew import find_hot_keys, lookup
-from tests.helpers import assert_rows, limits, tuples
+from tests.helpers import assert_rows, configured, limits, tuples
 
 
 @pytest.fixture
@@ -35,6 +36,33 @@ def test_lookup_leaves_a_hot_key_spread_out(spark, rows):
     assert len({task for key, *_, task in tuples(joined) if key == 7}) == 8
 
 
+@pytest.mark.parametrize(
+    ("value", "narrow_rows"),
+    [
+        ("id", 1),
+        ("CAST(NULL AS array<string>)", 1),
+        ("repeat('é', 60)", 1),
+        ("repeat('é', 61)", 2),
+        ("sequence(1, 160)", 11),
+        ("named_struct('inner', array(binary(space(300)), NULL))", 3),
+        ("map(id, space(1000))", 9),
+    ],
+)
+def test_a_wide_row_counts_as_several_narrow_ones(spark, value, narrow_rows):
+    table = spark.range(5).selectExpr(f"{value} AS `odd.name`")
+    assert [broadcast_size(table), broadcast_size(table.limit(0))] == [5 * narrow_rows, 0]
+
+
+@pytest.mark.parametrize(("width", "broadcast"), [(1, True), (1000, False)])
+def test_a_few_wide_rows_are_not_broadcast(spark, rows, width, broadcast):
+    table = spark.range(100).selectExpr("id AS position", f"array_repeat(0D, {width}) AS weights")
+    by_hint_only = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with by_hint_only, limits(spark, rows_per_task=1000, broadcast_rows=100):
+        joined = lookup(rows, table, ["position"])
+        assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+        assert joined.count() == 10
+
+
 def test_slices_are_small_and_in_order(rows):
     hot = find_hot_keys(rows, ["key"], 1000)
     sliced = ordered.slice_hot_groups(hot.within(rows), hot, ["position"], 1000, rows).where("key = 7")
