@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlearn.functions.sizes import broadcast_size
 from eventlearn.llm.columns import as_column, spare_name
 from eventlearn.llm.fitting import sample_examples
 from eventlearn.llm.ragged import Ragged
@@ -171,7 +172,7 @@ def identify_languages(
     def likeliest(chances: str) -> Column:
         return F.get(F.lit(list(languages)), (F.array_position(chances, F.array_max(chances)) - 1).cast("int"))
 
-    judged = lookup(seen, hosts, [site], table_rows=hosts.count(), sample_from=rows)
+    judged = lookup(seen, hosts, [site], table_rows=broadcast_size(hosts), sample_from=rows)
     verdicts = {
         "language": likeliest(fused),
         "confidence": F.array_max(fused) / _total(F.col(fused)),
