@@ -5,19 +5,24 @@ its source's target makes certain. For the remainder, documents get unequal incl
 odds divided by their inclusion odds. The sample is the start of that order, of a size that is fixed beforehand.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlearn.functions.sizes import broadcast_size
 from eventlearn.llm.columns import as_column, spare_name
 from eventlearn.operators.ordered import number_rows
-from eventlearn.settings import BROADCAST_ROWS
+from eventlearn.operators.skew import MAX_HOT_KEYS, HotKeys
+from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK
 from eventlearn.sources.folders import Scratch
 
 _REPEATS_PER_TASK = 10_000
 
+# Joins rows to a table with at most one row per source, on that table's first column.
+_SourceJoin = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -75,14 +80,14 @@ def plan_mix(
     sized = sized.withColumns({key: F.struct(F.col(source_col).alias("name")), own: traits})
     slim = scratch.save(sized.select(F.col(key).alias("source"), f"{own}.*"))
 
-    totals = F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("n_bins")
-    sources = scratch.save(slim.groupBy("source").agg(*totals))
-    per_source = F.broadcast if sources.count() <= BROADCAST_ROWS.get(docs.sparkSession) else lambda table: table
+    totals = ["sum(size) AS source_size", "count(*) AS n_rows", "ceil(sqrt(count(*))) AS n_bins"]
+    sources = scratch.save(slim.groupBy("source").agg(*map(F.expr, totals)))
     sources = scratch.save(_with_targets(sources, recipe))
-    for step in (_chance_scales, _cutoffs):
-        sources = scratch.save(sources.join(step(slim, per_source(sources)), "source", "left"))
+    join = _source_join(scratch, sources)
+    sources = scratch.save(sources.join(_chance_scales(slim, sources), "source", "left"))
+    sources = scratch.save(sources.join(_cutoffs(scratch, join(slim, sources), join), "source", "left"))
 
-    planned = sized.join(per_source(sources.select("source", F.struct("*")).toDF(key, terms)), key)
+    planned = join(sized, sources.select("source", F.struct("*").dropFields("source")).toDF(key, terms))
     doc, source = F.col(own), F.col(terms)
     drawn = F.when(_position(doc, source) < source["cutoff"], 1).otherwise(0)
     added = {"size": doc["size"], "source_size": source["source_size"], "target": source["target"]}
@@ -112,6 +117,17 @@ def _with_turns(scratch: Scratch, docs: DataFrame, id_col: str, turn: str) -> Da
     return single.union(numbered.select(f"{key}.*", F.xxhash64(F.to_json(key), turn)))
 
 
+def _source_join(scratch: Scratch, sources: DataFrame) -> _SourceJoin:
+    """Broadcast all sources if they are few, and else the largest, so that no large one's rows come together."""
+    spark = sources.sparkSession
+    if broadcast_size(sources) <= BROADCAST_ROWS.get(spark):
+        return lambda rows, table: rows.join(F.broadcast(table), table.columns[0])
+    large = sources.where(F.col("n_rows") > ROWS_PER_TASK.get(spark)).select("source", "n_rows")
+    largest = scratch.save(large.orderBy(F.desc("n_rows")).limit(MAX_HOT_KEYS))
+    (n_rows,) = largest.selectExpr("zeroifnull(sum(n_rows))").first()
+    return lambda rows, table: HotKeys(largest.select("source").toDF(table.columns[0]), n_rows).join(rows, table)
+
+
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the ``target``, the ``whole`` copies that it holds and the ``remainder`` to be drawn."""
     name = F.col("source.name")
@@ -153,20 +169,21 @@ def _chance_scales(slim: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _position(doc: Column, source: Column) -> Column:
-    """A row's Pareto rank ``q``, spread over its source's bins as ``q / (1 + q)``. Certain rows are at 0."""
+    """A row's Pareto rank ``q``, spread over its source's bins as ``q / (1 + q)``, from certain to impossible."""
     chance = F.least(F.greatest(source["scale"] * doc["preference"], F.lit(0.0)), F.lit(1.0))
     against, in_favour = doc["draw"] * (1 - chance), (1 - doc["draw"]) * chance
-    return source["n_bins"] * against / (against + in_favour)
+    return source["n_bins"] * (against / (against + in_favour))
 
 
-def _cutoffs(slim: DataFrame, sources: DataFrame) -> DataFrame:
-    """Per source, the position before which the sizes add up nearest to the remainder.
+def _cutoffs(scratch: Scratch, rows: DataFrame, join: _SourceJoin) -> DataFrame:
+    """Per source, the position before which the sizes of ``rows`` add up nearest to the remainder.
 
     A histogram finds the bin in which that happens and only that bin is sorted. With as many bins as rows per bin, both
-    windows hold about the square root of a source's rows.
+    windows hold about the square root of a source's rows. Those that are certain or have no chance, however many, tie
+    at the two ends and are added up first.
     """
     position = _position(F.struct("preference", "draw"), F.struct("scale", "n_bins"))
-    placed = slim.join(sources, "source").select("source", "size", "remainder", position.alias("position"))
+    placed = rows.select("source", "size", "remainder", "n_bins", position.alias("position"))
     placed = placed.withColumn("bin", F.floor("position"))
 
     def size_before(order: str) -> Column:
@@ -174,7 +191,9 @@ def _cutoffs(slim: DataFrame, sources: DataFrame) -> DataFrame:
 
     bins = placed.groupBy("source", "remainder", "bin").agg(F.sum("size").alias("size"))
     last = bins.withColumn("before", size_before("bin")).where("before < remainder AND remainder <= before + size")
-    contested = placed.join(last.select("source", "bin", "before"), ["source", "bin"])
+    last = scratch.save(last.selectExpr("source", "bin AS last_bin", "before"))
+    contested = join(placed, last).where("bin = last_bin")
+    contested = contested.groupBy(contested.drop("size").columns).agg(F.sum("size").alias("size"))
     middle = F.col("before") + size_before("position") + F.col("size") / 2
     contested = contested.withColumn("out", middle > F.col("remainder"))
-    return contested.groupBy("source").agg(F.expr("min(IF(out, position, bin + 1)) AS cutoff"))
+    return contested.groupBy("source").agg(F.expr("min(IF(out, position, least(bin + 1, n_bins))) AS cutoff"))

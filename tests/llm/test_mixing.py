@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.llm import jobs
 from eventlearn.llm.mixing import Recipe, mix_sources, plan_mix, word_count
-from tests.helpers import assert_rows, limits, records, tuples
+from tests.helpers import assert_rows, configured, limits, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns, words
 
 SIZED = "doc_id long, source string, size long"
@@ -70,6 +70,24 @@ def test_the_sample_has_a_fixed_size_and_chances_proportional_to_preference(spar
     assert (taken[1], taken[4]) == pytest.approx((1_000, 4_000), abs=80)
 
 
+def test_a_hot_source_stays_spread_out_among_too_many_sources_to_broadcast(spark):
+    source = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE string(id % 50) END AS source"
+    docs = spark.range(0, 9000, 1, 8).selectExpr("id AS doc_id", source, "1 + id % 70 AS size")
+    expected = plan_mix(docs, jobs.RECIPE, "size").collect()
+    by_hint_only = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with by_hint_only, limits(spark, broadcast_rows=10, rows_per_task=1000):
+        planned = plan_mix(docs, jobs.RECIPE, "size").withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([row[:-1] for row in planned], expected)
+    assert [len({row.task for row in planned if row.source == hot}) for hot in ("hot", None)] == [8, 8]
+
+
+@pytest.mark.parametrize("n_unwanted", [1, 3000])
+def test_rows_without_preference_are_not_drawn_even_to_reach_the_target(spark, n_unwanted):
+    docs = spark.range(20 + n_unwanted).selectExpr("id AS doc_id", "'one' AS source", "int(id < 20) AS merit")
+    planned = plan_mix(docs, Recipe([1], share=0.9999), F.lit(5), preference="merit")
+    assert_rows(planned.groupBy("merit").sum("copies"), [(0, 0), (1, 20)])
+
+
 def test_named_weights_repeat_rows_unchanged_beside_clashing_columns(spark):
     rows = [(n, source, 10) for n, source in enumerate(["up", "down", "unnamed", None] * 20)]
     docs = with_clashing_columns(table(spark, rows, SIZED)).withColumn("copies", F.lit("kept"))
