@@ -3,20 +3,22 @@
 MLlib's trees visit every feature of every row at every level, a hundred times what clinical examples store. Here tasks
 count only stored entries into histograms, and a feature's zeros are what is left of its node (Chen and Guestrin,
 "XGBoost", 2016). Of two children only the smaller is counted. A level is one pass, and only histograms leave the tasks.
+They are shuffled by ranges of features and searched there, so that the driver gets just each node's best splits.
 
 Nodes are numbered as in a heap: the root is 1, and the children of ``n`` are ``2n`` and ``2n + 1``.
 """
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, Broadcast
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlearn.operators.sharing import share
-from eventlearn.operators.sparse_blocks import Block, add_up, cached, entries, to_blocks
+from eventlearn.operators.sparse_blocks import Block, cached, entries, to_blocks
 
 # The thresholds tried for a feature: these quantiles of its non-zero values, and both sides of zero.
 _QUANTILES = [step / 8 for step in range(1, 8)]
@@ -37,6 +39,12 @@ _TREES_PER_STAGE = 10
 
 _SCORED_AT_ONCE = 1_000
 
+# The histograms of this many tasks are searched on the driver, which saves a shuffle per level.
+_SEARCHED_ON_DRIVER = 2
+
+# The features are cut into one more range for every so many counting tasks.
+_TASKS_PER_RANGE = 8
+
 
 class _Bins(NamedTuple):
     """One entry per bin, by feature and then by ``top``, the largest value that falls into it."""
@@ -64,6 +72,26 @@ class _Split(NamedTuple):
     end: int
 
 
+class _Counts(NamedTuple):
+    """The filled ``cells`` of the histograms that a task has counted for a level, in a range of bins."""
+
+    bin_range: tuple[int, int]
+    level: int
+    task: int
+    cells: np.ndarray
+    sums: np.ndarray
+
+
+class _Candidate(NamedTuple):
+    """A split at a bin's top, with the sums of its node and of the examples that go the other way than zeros."""
+
+    node: int
+    bin: int
+    gain: float
+    total: list[float]
+    unusual: list[float]
+
+
 class _Tree(NamedTuple):
     """``splits`` lists parents before their children. ``values`` has an entry per node."""
 
@@ -106,20 +134,20 @@ class HistogramTrees(Estimator):
         shared = share(dataset.sparkSession, bins)
         with cached(to_blocks(dataset).map(lambda block: _binned(block, shared.value))) as examples:
             if self.rate is None:
-                splits, (n, residual, _) = _grow(examples, bins, self.depth)
+                splits, (n, residual, _) = _grow(examples, bins, shared, self.depth)
                 trees = [_Tree(splits, 0.5 + residual / np.maximum(n, 1))]
             else:
                 n, n_positive = dataset.agg(F.count("*"), F.sum("label")).first()
-                trees = self._boost(examples, bins, math.log((n_positive + 1) / (n - n_positive + 1)))
+                trees = self._boost(examples, bins, shared, math.log((n_positive + 1) / (n - n_positive + 1)))
         stored = json.dumps([(tree.values.tolist(), [split[:3] for split in tree.splits]) for tree in trees])
         return TreesModel()._set(trees=stored, logistic=self.rate is not None)
 
-    def _boost(self, stage: RDD, bins: _Bins, start: float) -> list[_Tree]:
+    def _boost(self, stage: RDD, bins: _Bins, shared: Broadcast, start: float) -> list[_Tree]:
         trees, n_applied = [_Tree([], np.full(2 << self.depth, start))], 0
         with ExitStack() as caches:
             for number in range(1, self.n_trees + 1):
                 examples = caches.enter_context(cached(stage.map(partial(_after, trees[n_applied:]))))
-                splits, (_, residual, curvature) = _grow(examples, bins, self.depth)
+                splits, (_, residual, curvature) = _grow(examples, bins, shared, self.depth)
                 if number % _TREES_PER_STAGE == 0:
                     stage, examples, n_applied = examples, stage, len(trees)
                 examples.unpersist()
@@ -165,8 +193,14 @@ def _after(trees: Sequence[_Tree], block: _Binned) -> _Binned:
     return block._replace(margins=block.margins + sum(tree.values[_nodes(block, tree.splits)] for tree in trees))
 
 
-def _histograms(splits: Sequence[_Split], slot_of: np.ndarray, n_cells: int, blocks: Iterator[_Binned]) -> Iterator:
-    """A task's count, residual and curvature per cell. A node's slot has a cell per bin, and one for its total."""
+def _histograms(
+    splits: Sequence[_Split], slot_of: np.ndarray, cuts: list[int], level: int, task: int, blocks: Iterator[_Binned]
+) -> Iterator[tuple[int, _Counts]]:
+    """A task's count, residual and curvature per cell, for each numbered range of bins between two ``cuts``.
+
+    A node's slot has a cell per bin, and one for its total, which every range gets.
+    """
+    n_cells = cuts[-1] + 1
     sums = np.zeros((3, (slot_of.max() + 1) * n_cells))
     for block in blocks:
         chances, slots = 0.5 + np.tanh(block.margins / 2) / 2, slot_of[_nodes(block, splits)]
@@ -176,43 +210,81 @@ def _histograms(splits: Sequence[_Split], slot_of: np.ndarray, n_cells: int, blo
         for total, terms in zip(sums, (np.ones(len(slots)), block.labels - chances, chances * (1 - chances))):
             np.add.at(total, cells, terms[rows])
     filled = np.flatnonzero(sums[0] > 0)
-    yield filled, sums[:, filled]
-
-
-def _added(left: tuple, right: tuple) -> tuple:
-    cells, which = np.unique(np.append(left[0], right[0]), return_inverse=True)
-    return cells, np.array([np.bincount(which, terms) for terms in np.hstack([left[1], right[1]])])
+    slot, cell = np.divmod(filled, n_cells)
+    for number, (first, end) in enumerate(pairwise(cuts)):
+        own = (cell >= first) & (cell < end) | (cell == n_cells - 1)
+        cells = slot[own] * (end - first + 1) + np.minimum(cell[own], end) - first
+        yield number, _Counts((first, end), level, task, cells, sums[:, filled[own]])
 
 
-def _grow(examples: RDD, bins: _Bins, depth: int) -> tuple[list[_Split], np.ndarray]:
-    """One tree's splits, and the count, residual and curvature of each node."""
-    splits, totals, n_cells = [], np.zeros((3, 2 << depth)), len(bins.top) + 1
+def _unusual_bins(bins: _Bins) -> tuple[np.ndarray, np.ndarray]:
+    """For each bin's top as a threshold, the first and the end of the bins on the other side of it than zero."""
     firsts, ends = (np.searchsorted(bins.feature, bins.feature, side) for side in ("left", "right"))
-    # For each bin's top as a threshold, the bins that lie on the other side of it than zero does.
-    above = np.arange(1, n_cells)
-    firsts, ends = np.where(bins.top < 0, firsts, above), np.where(bins.top < 0, above, ends)
-    parents, to_count = {}, [1]
-    while to_count and to_count[0] < 1 << depth:
-        slot_of, counted = np.full(1 << depth, -1), np.zeros((3, len(to_count), n_cells))
-        slot_of[to_count] = range(len(to_count))
-        cells, sums = add_up(examples.mapPartitions(partial(_histograms, splits, slot_of, n_cells)), _added)
-        counted.reshape(3, -1)[:, cells] = sums
-        level = dict(zip(to_count, counted.swapaxes(0, 1)))
-        level |= {node ^ 1: parents[node // 2] - level[node] for node in to_count if node > 1}
-        parents, to_count = level, []
-        for node, histogram in level.items():
-            total = totals[:, node] = histogram[:, -1]
-            running = np.cumsum(histogram, axis=1) - histogram
+    above = np.arange(len(bins.top)) + 1
+    return np.where(bins.top < 0, firsts, above), np.where(bins.top < 0, above, ends)
+
+
+def _last_level(levels: Sequence[list[int]], n_cells: int, parts: Iterable[_Counts]) -> dict[int, np.ndarray]:
+    """The histogram of every node of the last level, from those of the nodes counted in all ``levels``."""
+    counted, level = [np.zeros((3, len(nodes), n_cells)) for nodes in levels], {}
+    for part in parts:
+        for total, terms in zip(counted[part.level].reshape(3, -1), part.sums):
+            total[part.cells] += terms
+    for nodes, sums in zip(levels, counted):
+        parents, level = level, dict(zip(nodes, sums.swapaxes(0, 1)))
+        level |= {node ^ 1: parents[node // 2] - level[node] for node in nodes if node > 1}
+    return level
+
+
+def _search(bins: _Bins, levels: Sequence[list[int]], counts: Iterable[tuple[int, _Counts]]) -> Iterator[_Candidate]:
+    """Per range and node, the splits that can still be the first of those tied for the best of all ranges."""
+    # Sums are rounded alike in whatever order the shuffle delivers their terms.
+    ordered = sorted((part for _, part in counts), key=lambda part: part[:3])
+    for (first, end), parts in groupby(ordered, lambda part: part.bin_range):
+        firsts, ends = _unusual_bins(_Bins(bins.feature[first:end], bins.top[first:end]))
+        for node, histogram in _last_level(levels, end - first + 1, parts).items():
+            total, running = histogram[:, -1], np.cumsum(histogram, axis=1) - histogram
             unusual = running.take(ends, 1) - running.take(firsts, 1)
-            n_usual = total[0] - unusual[0]
-            balance = unusual[0] * n_usual / total[0]
+            balance = unusual[0] * (total[0] - unusual[0]) / total[0]
             gains = (unusual[1] - unusual[0] * total[1] / total[0]) ** 2 / np.where(balance > 0, balance, np.inf)
-            best = np.argmax(gains >= gains.max() - _LEAST_GAIN)
-            if gains[best] > 2 * _LEAST_GAIN:
-                splits.append(_Split(node, *(column[best].item() for column in (*bins, firsts, ends))))
+            tied = np.flatnonzero(gains >= gains.max() - _LEAST_GAIN)
+            rising = np.diff(np.maximum.accumulate(gains[tied]), prepend=-1) > 0
+            for at in tied[rising].tolist():
+                yield _Candidate(node, first + at, gains[at].item(), total.tolist(), unusual[:, at].tolist())
+
+
+def _grow(examples: RDD, bins: _Bins, shared: Broadcast, depth: int) -> tuple[list[_Split], np.ndarray]:
+    """One tree's splits, and the count, residual and curvature of each node. ``shared`` holds the bins."""
+    splits, totals, (firsts, ends) = [], np.zeros((3, 2 << depth)), _unusual_bins(bins)
+    n_tasks, n_bins = examples.getNumPartitions(), len(bins.top)
+    n_ranges = 1 + n_tasks // _TASKS_PER_RANGE
+    leading = np.unique(bins.feature[np.arange(n_ranges) * n_bins // n_ranges])
+    cuts = [*np.searchsorted(bins.feature, leading).tolist(), n_bins]
+    levels, to_count, gathered, shuffled = [], [1], [], None
+    while to_count and to_count[0] < 1 << depth:
+        slot_of = np.full(1 << depth, -1)
+        slot_of[to_count] = range(len(to_count))
+        counts = examples.mapPartitionsWithIndex(partial(_histograms, tuple(splits), slot_of, cuts, len(levels)))
+        levels, to_count = [*levels, to_count], []
+        if n_tasks <= _SEARCHED_ON_DRIVER:
+            gathered += counts.collect()
+            found = _search(bins, levels, gathered)
+        else:
+            # Earlier levels are read again from their shuffles, whose partitions line up with the new one's.
+            counts = counts.partitionBy(n_ranges)
+            shuffled = counts if shuffled is None else shuffled.union(counts).partitionBy(n_ranges)
+            found = shuffled.mapPartitions(lambda parts, levels=levels: _search(shared.value, levels, parts)).collect()
+        for node, (*rivals,) in groupby(sorted(found), lambda candidate: candidate.node):
+            highest = max(rival.gain for rival in rivals)
+            best = next(rival for rival in rivals if rival.gain >= highest - _LEAST_GAIN)
+            totals[:, node] = best.total
+            if best.gain > 2 * _LEAST_GAIN:
+                splits.append(_Split(node, *(column[best.bin].item() for column in (*bins, firsts, ends))))
                 child = 2 * node + (splits[-1].threshold >= 0)
-                totals[:, child], totals[:, child ^ 1] = unusual[:, best], total - unusual[:, best]
-                to_count.append(child if unusual[0, best] <= n_usual[best] else child ^ 1)
+                totals[:, child], totals[:, child ^ 1] = best.unusual, totals[:, node] - best.unusual
+                to_count.append(child if totals[0, child] <= totals[0, child ^ 1] else child ^ 1)
+    if shuffled is not None:
+        shuffled.cleanShuffleDependencies()
     return splits, totals
 
 

@@ -1,7 +1,11 @@
 """The sparse tree and boosting against recursive versions on dense rows."""
 
+import json
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import SparseVector
 
 from eventlearn.operators.classifiers import positive_score
@@ -61,3 +65,27 @@ def test_boosting_takes_damped_newton_steps(spark, data):
 
 def test_examples_that_nothing_can_split_get_their_share(spark):
     assert fitted_chances(spark, HistogramTrees(depth=3), np.zeros((2, 8)), np.array([0, 1])) == [0.5, 0.5]
+
+
+def test_many_tasks_grow_the_same_trees_and_send_the_driver_only_splits(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    x = np.tile(rng.choice([-1.0, 2.0], (600, 150)) * (rng.random((600, 150)) < 0.3), 2)
+    y = (x[:, 3] - x[:, 140] + rng.normal(size=600) > 0).astype(int)
+    rows = [(n, int(y[n]), SparseVector(300, {i: v for i, v in enumerate(row) if v})) for n, row in enumerate(x)]
+    examples = spark.createDataFrame(rows, ["n", "label", "features"])
+
+    def fitted(n_tasks):
+        model = HistogramTrees(3, 2, 0.3).fit(examples.repartition(n_tasks))
+        return zip(*json.loads(model.getOrDefault(model.trees)))
+
+    def measured(rdd):
+        results = collect(rdd)
+        sizes.append(len(pickle.dumps(results)))
+        return results
+
+    (expected_values, expected_splits), sizes, collect = fitted(1), [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", measured)
+    values, splits = fitted(9)
+    assert splits == expected_splits
+    assert np.array(values) == pytest.approx(np.array(expected_values))
+    assert 0 < max(sizes) < 5_000
