@@ -4,7 +4,7 @@ Like MLlib's own solvers, such fits run on an RDD: planning a query for each pas
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_GATHERED_AT_ONCE = 64
+_GATHERED_AT_ONCE = 16
 
 
 class Block(NamedTuple):
@@ -43,9 +43,9 @@ def to_blocks(examples: DataFrame) -> RDD:
     return packed.rdd.map(lambda row: Block(*pickle.loads(row.arrays)))
 
 
-def add_up(parts: RDD, add: Callable = np.add):
+def add_up(parts: RDD) -> np.ndarray:
     """The sum of the tasks' results. Only where tasks are many is it worth a shuffle to add them up in two steps."""
-    return parts.treeReduce(add, depth=1 if parts.getNumPartitions() <= _GATHERED_AT_ONCE else 2)
+    return parts.treeReduce(np.add, depth=1 if parts.getNumPartitions() <= _GATHERED_AT_ONCE else 2)
 
 
 @contextmanager
