@@ -2,7 +2,7 @@
 
 A window function sends each group to one task. Here a hot group is first cut into slices of
 consecutive rows. Each slice is computed on its own and then corrected with a one-row summary of
-the slices before it.
+the slices before it. The number of partitions grows with the rows, so that a task's sort does not.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlearn.operators.skew import HotKeys, find_hot_keys
+from eventlearn.operators.skew import HotKeys, KeyCounts, count_keys, spread
 from eventlearn.settings import ROWS_PER_TASK
 from eventlearn.sources.folders import Scratch, checkpoint
 
@@ -108,7 +108,8 @@ def with_running(
     """
     rows_per_task = ROWS_PER_TASK.get(rows.sparkSession)
     sample_from = rows if sample_from is None else sample_from
-    hot = find_hot_keys(sample_from, keys) if group_rows is None or group_rows > rows_per_task else None
+    counts = count_keys(sample_from, keys) if group_rows is None or group_rows > rows_per_task else KeyCounts()
+    hot = counts.hot(rows.sparkSession)
     if hot is not None and sample_from is not rows:
         rows = Scratch(rows.sparkSession).save(rows)
 
@@ -116,18 +117,20 @@ def with_running(
         added = {name: c.combine(c.over_earlier(c.value, partition, order), carry(name)) for name, c in columns.items()}
         return frame.withColumns(added).select(*rows.columns, *columns)
 
-    whole = rows if hot is None else hot.outside(rows)
-    whole = aggregated(whole.repartition(*keys).distinct() if distinct else whole, keys, lambda _: F.lit(None))
+    whole, n_whole = (rows, counts.n_rows) if hot is None else (hot.outside(rows), counts.n_rows - hot.n_rows)
+    whole = spread(whole.repartition(*keys) if distinct else whole, keys, n_whole)
+    whole = aggregated(whole.distinct() if distinct else whole, keys, lambda _: F.lit(None))
     if hot is None:
         return whole
 
     # Copies of one row cannot be cut apart, so here they are merged before any shuffle by group.
-    hot_rows = hot.within(rows).distinct() if distinct else hot.within(rows)
+    hot_rows = spread(hot.within(rows), [*keys, *order], hot.n_rows).distinct() if distinct else hot.within(rows)
     sliced = slice_hot_groups(hot_rows, hot, order, rows_per_task, sample_from)
     part = [*keys, SLICE]
     summaries = sliced.groupBy(*part).agg(*[c.aggregate(c.value).alias(name) for name, c in columns.items()])
     carries = [c.over_earlier(name, keys, [SLICE]).alias(f"_{name}") for name, c in columns.items()]
-    with_carries = _attach(sliced.repartition(*part), summaries.select(*part, *carries), part)
+    by_slice = spread(sliced.repartition(*part), part, hot.n_rows)
+    with_carries = _attach(by_slice, summaries.select(*part, *carries), part)
     return whole.unionByName(aggregated(with_carries, part, lambda name: F.col(f"_{name}")))
 
 

@@ -4,14 +4,16 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 side is nearly always an aggregate on the join key, so the split has to be written out.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlearn.functions.sizes import broadcast_size
-from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_TASK, shuffle_partitions
+from eventlearn.settings import BROADCAST_ROWS, ROWS_PER_PARTITION, ROWS_PER_TASK, shuffle_partitions
 from eventlearn.sources.folders import Scratch
 
 # Only this many of the largest keys count as hot; any other holds under 0.01% of the rows.
@@ -37,9 +39,13 @@ class HotKeys:
     def outside(self, rows: DataFrame) -> DataFrame:
         return self._match(rows, "left_anti")
 
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Other keys take a shuffle join. Rows of hot keys stay where they are and meet a broadcast of just those."""
-        ordinary = self.outside(rows).join(table, self.keys.columns, how)
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner", n_rows: int = 0) -> DataFrame:
+        """Other keys take a shuffle join. Rows of hot keys stay where they are and meet a broadcast of just those.
+
+        ``n_rows`` is about the number of all rows, if known.
+        """
+        others = spread(self.outside(rows), self.keys.columns, n_rows - self.n_rows)
+        ordinary = others.join(table, self.keys.columns, how)
         return ordinary.unionByName(self.within(rows).join(F.broadcast(self.within(table)), self.keys.columns, how))
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
@@ -47,6 +53,21 @@ class HotKeys:
         return rows.join(F.broadcast(self.keys), same, how)
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """A sample's estimates of a table's rows and of the ``sizes`` of its ``large`` keys, the largest first."""
+
+    n_rows: int = 0
+    large: pa.Table | None = None
+    sizes: Sequence[float] = ()
+
+    def hot(self, spark: SparkSession, n_partitions: int | None = None) -> HotKeys | None:
+        """The large keys that exceed an average partition, of ``n_partitions`` or of as many as the rows need."""
+        n_partitions = n_partitions or max(partitions_for(spark, self.n_rows), shuffle_partitions(spark))
+        sizes = [size for size in self.sizes if size > self.n_rows / n_partitions]
+        return HotKeys(spark.createDataFrame(self.large[: len(sizes)]), int(sum(sizes))) if sizes else None
+
+
 def _is_small(rows: DataFrame, rows_per_task: int) -> bool:
     """Judged by the planner's size estimate, which starts from the sizes of the files."""
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -59,29 +80,66 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys | None:
-    """The keys with more rows than a task should take and than an average shuffle partition gets, or None.
+def count_if_large(rows: DataFrame) -> int:
+    """The number of rows, or 0 if they are too few to be worth a job."""
+    return 0 if _is_small(rows, ROWS_PER_TASK.get(rows.sparkSession)) else rows.count()
 
-    Runs one job over a small sample of the key columns, unless the whole input is small. The sample
-    only decides which route a key takes; every route processes all of its rows.
+
+def count_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> KeyCounts:
+    """Estimate the rows, and those of each key that has more than a task should take.
+
+    Runs one job over a small sample of the key columns, unless the whole input is small or a stream.
+    The sample only decides which route a key takes; every route processes all of its rows.
     """
-    spark = rows.sparkSession
-    rows_per_task = rows_per_task or ROWS_PER_TASK.get(spark)
-    if _is_small(rows, min(rows_per_task, ROWS_PER_TASK.get(spark))):
-        return None
-    fraction = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+    usual = ROWS_PER_TASK.get(rows.sparkSession)
+    rows_per_task = rows_per_task or usual
+    if rows.isStreaming or _is_small(rows, min(rows_per_task, usual)):
+        return KeyCounts()
+    fraction = min(1.0, _SAMPLED_PER_TASK / min(rows_per_task, usual))
     sample = rows.select(*keys).sample(fraction, seed=1)
     # The empty grouping set adds the size of the whole sample, which sorts first.
     counts = sample.groupingSets([list(keys), []], *keys).agg(F.expr("count(*) AS _n"), F.expr("grouping_id() AS _all"))
-    large = counts.where(f"_n > {fraction * rows_per_task}").orderBy(F.desc("_all"), F.desc("_n"))
+    large = counts.where(f"_all > 0 OR _n > {fraction * rows_per_task}").orderBy(F.desc("_all"), F.desc("_n"))
     found = large.limit(1 + MAX_HOT_KEYS).toArrow()
-    total, *sizes = found["_n"].to_pylist() or [0]
-    average_partition = total / shuffle_partitions(spark)
-    hot_sizes = [size for size in sizes if size > average_partition]
-    if not hot_sizes:
-        return None
-    hot_keys = found.slice(1, len(hot_sizes)).select(list(keys))
-    return HotKeys(spark.createDataFrame(hot_keys), int(sum(hot_sizes) / fraction))
+    total, *sizes = [n / fraction for n in found["_n"].to_pylist()] or [0]
+    return KeyCounts(math.ceil(total), found[1:].select(list(keys)), sizes)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> HotKeys | None:
+    """The keys with more rows than a task should take and than an average shuffle partition gets, or None."""
+    return count_keys(rows, keys, rows_per_task).hot(rows.sparkSession, shuffle_partitions(rows.sparkSession))
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    return math.ceil(n_rows / ROWS_PER_PARTITION.get(spark))
+
+
+def _outgrows_shuffle(spark: SparkSession, n_rows: int) -> bool:
+    """Adaptive execution may merge the session's partitions down to one per core."""
+    return partitions_for(spark, n_rows) > min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Before a sort, join or aggregate by ``keys``: shuffle about ``n_rows`` rows into partitions of bounded size.
+
+    Rows for which Spark's own shuffle suffices are left to it.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(partitions_for(spark, n_rows), *keys) if _outgrows_shuffle(spark, n_rows) else rows
+
+
+def gather(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], sample_from: DataFrame
+) -> DataFrame:
+    """Like ``spread``, for aggregates that have nearly as many groups as rows, except within hot keys.
+
+    Aggregating before the shuffle would hold most of an input split in memory. So only the rows of hot keys
+    are, by ``combine``, which must return fewer rows with the same columns.
+    """
+    counts = count_keys(sample_from, keys)
+    if _outgrows_shuffle(rows.sparkSession, counts.n_rows) and (hot := counts.hot(rows.sparkSession)):
+        rows = hot.outside(rows).unionByName(combine(hot.within(rows)))
+    return spread(rows, keys, counts.n_rows)
 
 
 def lookup(
@@ -113,5 +171,7 @@ def lookup(
         table_rows = broadcast_size(table)
     if table_rows <= BROADCAST_ROWS.get(spark):
         return rows.join(F.broadcast(table), keys, how)
-    hot = None if rows.isStreaming else find_hot_keys(sample_from, keys)
-    return rows.join(table, keys, how) if hot is None else hot.join(rows, table, how)
+    counts = KeyCounts() if rows.isStreaming else count_keys(sample_from, keys)
+    if hot := counts.hot(spark):
+        return hot.join(rows, table, how, counts.n_rows)
+    return spread(rows, keys, counts.n_rows).join(table, keys, how)

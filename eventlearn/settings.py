@@ -25,6 +25,9 @@ class Limit:
 # How many rows of one key a task should take. A key with more can be spread over several tasks.
 ROWS_PER_TASK = Limit("spark.eventlearn.rowsPerTask", 250_000)
 
+# Large sorts and aggregates get one shuffle partition for this many rows, whatever the session's number of them.
+ROWS_PER_PARTITION = Limit("spark.eventlearn.rowsPerPartition", 250_000)
+
 # The most rows of a table that are sent to every executor. A row counts once for every 128 bytes or part of them.
 BROADCAST_ROWS = Limit("spark.eventlearn.broadcastRows", 1_000_000)
 

@@ -64,6 +64,10 @@ def tuples(rows) -> list[tuple]:
     return [tuple(row) for row in rows]
 
 
+def largest_partition(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return 2, [_sort_key(item) for item in value]

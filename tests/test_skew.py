@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventlearn.functions.sizes import broadcast_size
 from eventlearn.operators import ordered
 from eventlearn.operators.skew import find_hot_keys, lookup
-from tests.helpers import assert_rows, configured, limits, tuples
+from tests.helpers import assert_rows, configured, largest_partition, limits, tuples
 
 
 @pytest.fixture
@@ -97,3 +97,19 @@ def test_rows_are_numbered_across_partitions(spark, n_rows):
     numbered = ordered.number_rows(rows, ["place"], "number")
     assert numbered.where("place = number").count() == n_rows
     assert n_rows < 2 or numbered.rdd.getNumPartitions() > 1
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_running_aggregates_sort_partitions_of_bounded_size(spark, rows, distinct):
+    with limits(spark, rows_per_task=1000, rows_per_partition=1000):
+        result = ordered.with_running(rows, ["key"], ["position"], {"n": ordered.running_count()}, distinct=distinct)
+    assert largest_partition(result) < 4000
+    assert_rows(result, rows.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("position")) - 1))
+
+
+def test_a_lookup_by_shuffle_sorts_partitions_of_bounded_size(spark, rows):
+    table = spark.range(30_000).selectExpr("id * id AS position").hint("merge")
+    with limits(spark, rows_per_task=1000, rows_per_partition=2000, broadcast_rows=10):
+        joined = lookup(rows, table, ["position"])
+    assert largest_partition(joined) < 3000
+    assert_rows(joined.select(rows.columns), rows)
