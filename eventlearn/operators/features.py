@@ -2,6 +2,7 @@
 
 Features are kept in long form, one row per ``patient_id``, ``feature_id`` and ``kind``, until the
 last step. A patient has at most two such rows per dictionary entry, however many events they have.
+Many events are gathered by patient once, in bounded partitions that serve both totalling and nesting.
 """
 
 import datetime
@@ -14,8 +15,9 @@ from eventlearn.functions import codes
 from eventlearn.functions.statistics import sparse_correlation
 from eventlearn.functions.values import computed_once, is_finite
 from eventlearn.operators import cohort
-from eventlearn.operators.cohort import Horizon
+from eventlearn.operators.cohort import PATIENT, Horizon
 from eventlearn.operators.dictionary import Dictionary
+from eventlearn.operators.skew import gather
 
 FEATURE = ["patient_id", "feature_id", "kind"]
 
@@ -40,7 +42,12 @@ def training_features(
 ) -> DataFrame:
     """The unscaled features in each patient's own observation window, with the patient's ``label``."""
     index = cohort.index_dates(cohort.timelines(events, notices), horizon)
-    return total(cohort.keep_window(amounts(events, dictionary), index, horizon, sample_from=events), "label")
+    kept = cohort.keep_window(amounts(events, dictionary), index, horizon, sample_from=events)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return total(rows, "label").withColumnRenamed("raw_value", "amount")
+
+    return total(gather(kept.select(*FEATURE, "label", "amount"), PATIENT, combine, events), "label")
 
 
 def features_at(
@@ -49,8 +56,15 @@ def features_at(
     query_dates: Sequence[datetime.date],
     horizon: Horizon = Horizon(),
 ) -> DataFrame:
-    """Everyone's unscaled features as they stood on each ``query_date``, from one scan of the events."""
-    by_date = amounts(events, dictionary).withColumn("query_date", F.explode(F.lit(sorted(set(query_dates)))))
+    """Everyone's unscaled features as they stood on each ``query_date``. All dates share one shuffle of the events."""
+    dates = F.lit(sorted(set(query_dates)))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        """Events that lie in the same windows count as one, on any of their days."""
+        alike = rows.groupBy(*FEATURE, F.filter(dates, lambda date: horizon.in_window(date)).alias("windows"))
+        return alike.agg(F.expr("min(event_date) AS event_date"), F.expr("sum(amount) AS amount")).drop("windows")
+
+    by_date = gather(amounts(events, dictionary), PATIENT, combine, events).withColumn("query_date", F.explode(dates))
     return total(by_date.where(horizon.in_window("query_date")), "query_date")
 
 

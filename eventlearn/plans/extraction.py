@@ -89,8 +89,7 @@ def feature_backfill(
     """
     events, notices, dictionary = inputs.clinical(spark, data_dir)
     raw = features.features_at(events, dictionary, query_dates, horizon)
-    # Nesting and the join can share one shuffle, since both keep a patient's rows together.
-    nested = features.nest(raw.repartition("patient_id"), ["query_date", "patient_id"], "raw_value")
+    nested = features.nest(raw, ["query_date", "patient_id"], "raw_value")
     labelled = cohort.label_survivors(nested, notices, horizon)
     scratch = Scratch(spark)
     examples = scratch.save(labelled.select("query_date", "patient_id", "label", "feature_ids", "raw_values"))
