@@ -11,7 +11,7 @@ from eventlearn.functions.values import is_finite
 from eventlearn.operators import cohort
 from eventlearn.operators.cohort import PATIENT, Horizon
 from eventlearn.operators.dictionary import Dictionary
-from eventlearn.operators.skew import lookup
+from eventlearn.operators.skew import gather, lookup
 
 # The stages of feature extraction. Each keeps a part of the events of the one before.
 STAGES = ("read", "dated", "in_window", "valued", "classed", "mapped")
@@ -87,9 +87,13 @@ def horizon_sweep(
     usable = cohort.with_dates(events).where(is_finite("event_value") & codes.has_class("event_id"))
     encoded = dictionary.encode(usable).select("patient_id", "feature_id", "event_date")
     placed = lookup(encoded, cohort.timelines(events, notices), PATIENT, sample_from=events)
-    cells = placed.groupBy("patient_id", "label", "feature_id").agg(
-        *[F.count_if(h.in_window(h.index_date())).alias(f"n{i}") for i, h in enumerate(horizons)]
-    )
+    cell = ["patient_id", "label", "feature_id"]
+    hits = {f"n{i}": F.when(h.in_window(h.index_date()), 1).otherwise(0) for i, h in enumerate(horizons)}
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cell).agg(*[F.sum(name).alias(name) for name in hits])
+
+    cells = counted(gather(placed.withColumns(hits).select(*cell, *hits), PATIENT, counted, events))
     settings = [f"{h.gap_days} AS gap_days, {h.window_days} AS window_days" for h in horizons]
     tallies = [f"struct({s}, sum(n{i}) AS events, count_if(n{i} > 0) AS cells)" for i, s in enumerate(settings)]
     margins = cells.groupingSets([["patient_id", "label"], ["feature_id"]], "patient_id", "label", "feature_id")
