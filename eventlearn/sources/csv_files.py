@@ -59,7 +59,7 @@ def read_csv(scratch: Scratch, text: DataFrame, layout: CsvFormat) -> DataFrame:
         used = joined.selectExpr("explode(sequence(opening, closing)) AS line")
         # Good lines, nearly all there are, need not be looked up unless some field holds what looks like a record.
         standalone = (F.col("status") == "good") & F.lit(joined.where("holds_good_line").isEmpty())
-        unused = numbered.where(~standalone).join(used, "line", "left_anti").select(lines.columns)
+        unused = lookup(numbered.where(~standalone), used, ["line"], "left_anti").select(lines.columns)
         lines = lines.where(standalone).union(unused).unionByName(joined, allowMissingColumns=True)
     return lines.where("status NOT IN ('header', 'blank')").select("file_name", "raw_text", "status", "record")
 
@@ -98,7 +98,7 @@ def _joined_records(lines: DataFrame, layout: CsvFormat) -> DataFrame:
     spans = odd.withColumn("opening", F.lag("opens").over(Window.partitionBy("zone").orderBy("line")))
     spans = spans.where(f"closes AND zone = {zone} AND line - opening < {MAX_RECORD_LINES}")
     spans = spans.selectExpr("opening", "line AS closing", "explode(sequence(opening, line)) AS line")
-    parts = lines.join(spans, "line")
+    parts = lookup(lines, spans, ["line"])
     joined = parts.groupBy("file_name", "opening", "closing").agg(
         F.expr("array_join(sort_array(collect_list(struct(line, raw_text))).raw_text, '\n') AS raw_text"),
         F.expr("count(raw_text) = count(*) AS quotable"),
