@@ -22,7 +22,7 @@ from eventlearn.operators.agents import model
 from eventlearn.operators.agents.learners import Advisor, Columns, Dyna, Learner, Logs, Planner, QTables
 from eventlearn.operators.agents.rules import AGENT, CELL, PAIR, Rules
 from eventlearn.operators.ordered import SLICE, slice_hot_groups
-from eventlearn.operators.skew import find_hot_keys
+from eventlearn.operators.skew import count_if_large, count_keys, partitions_for, spread
 from eventlearn.settings import UPDATES_PER_TASK, shuffle_partitions
 from eventlearn.sources.folders import Scratch
 
@@ -32,17 +32,14 @@ _AGENT_SLICE = [*AGENT, SLICE]
 _ROWS_AT_ONCE, _SLOTS_AT_ONCE = 250_000, 2_000_000
 
 
-def _in_order(steps: DataFrame, starts: DataFrame | None, group: Sequence[str]) -> DataFrame:
+def _in_order(steps: DataFrame, starts: DataFrame | None, group: Sequence[str], n_steps: int) -> DataFrame:
     """Each group's rows in one partition: first its starting values, then its steps by ``seq``."""
-
-    def spread(frame: DataFrame) -> DataFrame:
-        # Rows are few for the work that they cause, so a fixed count keeps partitions from being merged by size.
-        return frame.repartition(shuffle_partitions(frame.sparkSession), *group)
-
-    rows = spread(steps).withColumn("is_step", F.lit(1))
+    # Rows are few for the work that they cause, so a fixed count keeps partitions from being merged by size.
+    n_partitions = max(shuffle_partitions(steps.sparkSession), partitions_for(steps.sparkSession, n_steps))
+    rows = steps.repartition(n_partitions, *group).withColumn("is_step", F.lit(1))
     if starts is not None:
         placeholders = [F.lit(0).alias(name) for name in rows.columns if name not in group]
-        start_rows = spread(starts).select(*group, "slot", "value", *placeholders)
+        start_rows = starts.repartition(n_partitions, *group).select(*group, "slot", "value", *placeholders)
         rows = rows.selectExpr("*", "0 AS slot", "0D AS value").unionByName(start_rows)
     # The window is what keeps a group together. Spark may drop a repartition that looks redundant, and
     # adaptive execution may then split the group, since a map over partitions demands no grouping.
@@ -66,7 +63,9 @@ def _waves(batches: Iterator[pa.RecordBatch], max_groups: int) -> Iterator[Colum
             yield {name: values[some] for name, values in columns.items()} | {"log": log[some] - first}
 
 
-def _run_groups(steps: DataFrame, starts: DataFrame | None, group: Sequence[str], learner: Learner) -> DataFrame:
+def _run_groups(
+    steps: DataFrame, starts: DataFrame | None, group: Sequence[str], learner: Learner, n_steps: int
+) -> DataFrame:
     """Run the learner along each group's steps, a stretch at a time, from the slot values in ``starts``.
 
     Its output rows also get the group's columns and the stretch's ``last_seq``.
@@ -91,7 +90,7 @@ def _run_groups(steps: DataFrame, starts: DataFrame | None, group: Sequence[str]
             output = pa.record_batch([rows[name] for name in arrow_schema.names], schema=arrow_schema)
             yield output.filter(is_step[last])
 
-    return _in_order(steps, starts, group).mapInArrow(run, schema)
+    return _in_order(steps, starts, group, n_steps).mapInArrow(run, schema)
 
 
 class _Memories:
@@ -125,14 +124,14 @@ def _pass_ends_on(slot_rows: pa.Table) -> pa.Table:
     return ordered.append_column("value", pa.array(np.ravel(new)))
 
 
-def _settle_starts(sliced: DataFrame, start: DataFrame | None, learner: Learner) -> DataFrame:
+def _settle_starts(sliced: DataFrame, start: DataFrame | None, learner: Learner, n_steps: int) -> DataFrame:
     """The memory with which each slice begins."""
     scratch = Scratch(sliced.sparkSession)
     # The number of slices is bounded by the number of cuts.
     due, known = F.broadcast(sliced.select(*_AGENT_SLICE).distinct()), None
     guess = None if start is None else start.join(due, AGENT)
     while True:
-        stretches = _run_groups(sliced.join(due, _AGENT_SLICE), guess, _AGENT_SLICE, _Memories(learner))
+        stretches = _run_groups(sliced.join(due, _AGENT_SLICE), guess, _AGENT_SLICE, _Memories(learner), n_steps)
         slices = stretches.groupBy(*_AGENT_SLICE, "slot").agg(
             F.min_by("start", "last_seq").alias("start"),
             F.max_by("end", "last_seq").alias("end"),
@@ -160,12 +159,14 @@ def replay(
     steps = steps.select(*AGENT, "seq", *learner.inputs)
     sample_from = steps if sample_from is None else sample_from
     steps_per_task = UPDATES_PER_TASK.get(steps.sparkSession) // learner.updates_per_step or 1
-    hot = find_hot_keys(sample_from, AGENT, steps_per_task)
+    counts = count_keys(sample_from, AGENT, steps_per_task)
+    hot = counts.hot(steps.sparkSession, shuffle_partitions(steps.sparkSession))
     if hot is None:
-        return _run_groups(steps, start, AGENT, learner)
+        return _run_groups(steps, start, AGENT, learner, counts.n_rows)
     sliced = slice_hot_groups(hot.within(steps), hot, ["seq"], steps_per_task, sample_from)
-    in_slices = _run_groups(sliced, _settle_starts(sliced, start, learner), _AGENT_SLICE, learner)
-    return _run_groups(hot.outside(steps), start, AGENT, learner).unionByName(in_slices.drop(SLICE))
+    starts = _settle_starts(sliced, start, learner, hot.n_rows)
+    in_slices = _run_groups(sliced, starts, _AGENT_SLICE, learner, hot.n_rows)
+    return _run_groups(hot.outside(steps), start, AGENT, learner, counts.n_rows).unionByName(in_slices.drop(SLICE))
 
 
 def _as_slots(cells: DataFrame | None, rules: Rules, value: str = "q", table: int = 0) -> DataFrame | None:
@@ -175,6 +176,11 @@ def _as_slots(cells: DataFrame | None, rules: Rules, value: str = "q", table: in
     return cells.selectExpr("agent_id", f"{slot} AS slot", f"{value} AS value")
 
 
+def _by_cell(stretches: DataFrame, moves: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+    """Short logs have nearly as many cells as ``moves``."""
+    return spread(stretches, CELL, count_if_large(moves if sample_from is None else sample_from))
+
+
 def _final_cells(stretches: DataFrame) -> DataFrame:
     return stretches.groupBy(*CELL).agg(F.expr("max_by(q, last_seq) AS q"), F.expr("sum(updates) AS updates"))
 
@@ -188,7 +194,7 @@ def q_tables(
     value of the next state. Values begin as the ``q`` in ``start``, or else as 0.
     """
     learner = QTables(rules, ((rules.alpha, rules.gamma),))
-    return _final_cells(replay(moves, learner, _as_slots(start, rules), sample_from))
+    return _final_cells(_by_cell(replay(moves, learner, _as_slots(start, rules), sample_from), moves, sample_from))
 
 
 def rate_sweep(
@@ -199,7 +205,7 @@ def rate_sweep(
     All settings share one shuffle of the transitions.
     """
     stretches = replay(moves, QTables(rules, tuple(rates)), sample_from=sample_from)
-    cells = stretches.groupBy(*CELL, "alpha", "gamma").agg(
+    cells = _by_cell(stretches, moves, sample_from).groupBy(*CELL, "alpha", "gamma").agg(
         F.expr("max_by(q, last_seq) AS q"), F.expr("sum(updates) AS updates"), F.expr("sum(abs_error) AS abs_error")
     )
     return cells.groupBy(*AGENT, "alpha", "gamma").agg(
@@ -241,7 +247,8 @@ def plan_and_advise(
     output = Scratch(steps.sparkSession).save(replay(steps, Planner(rules, sweeps), start, linked_steps))
     pair = f"int(pair DIV {rules.num_actions}) AS state_no", f"pair % {rules.num_actions} AS action_no"
     advice = output.where("pair < 0").select(*AGENT, "seq", "best_action", "state_value")
-    return advice, _final_cells(output.where("pair >= 0").selectExpr("*", *pair))
+    cells = output.where("pair >= 0").selectExpr("*", *pair)
+    return advice, _final_cells(spread(cells, CELL, count_if_large(cells)))
 
 
 def dyna_q_tables(moves: DataFrame, rules: Rules = Rules(), planning_updates: int = 99, seed: int = 1) -> DataFrame:
@@ -251,4 +258,4 @@ def dyna_q_tables(moves: DataFrame, rules: Rules = Rules(), planning_updates: in
     draws depend only on the seed, the agent and ``seq``, so a retried task repeats them.
     """
     seeded = model.with_likely_state(moves).withColumn("seed", F.xxhash64(F.lit(seed), "agent_id", "seq"))
-    return _final_cells(replay(seeded, Dyna(rules, planning_updates), sample_from=moves))
+    return _final_cells(_by_cell(replay(seeded, Dyna(rules, planning_updates), sample_from=moves), moves))
