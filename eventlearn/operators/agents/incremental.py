@@ -48,7 +48,10 @@ class Increment:
 
         both = new.withColumn("is_new", F.lit(True)).unionByName(self._stored(PROGRESS), allowMissingColumns=True)
         self._linked = log.link_steps(both.drop("received_at"), sample_from=steps).where("is_new")
-        self._moves = self._linked.where("state_no IS NOT NULL")
+
+    @property
+    def _moves(self) -> DataFrame:
+        return self._linked.where("state_no IS NOT NULL")
 
     def learn(self) -> None:
         """Apply the new transitions to ``Q_VALUES``."""
@@ -64,8 +67,8 @@ class Increment:
 
     def plan_and_advise(self, sweeps: int) -> None:
         """Learn and plan after every new transition, and append each step's greedy action to ``PLANNED_ACTIONS``."""
-        linked, stored = Scratch(self._store.spark).save(self._linked), self._stored(Q_VALUES)
-        advice, cells = replay.plan_and_advise(linked, stored, self._stored(MODEL), self._rules, sweeps)
+        self._linked, stored = Scratch(self._store.spark).save(self._linked), self._stored(Q_VALUES)
+        advice, cells = replay.plan_and_advise(self._linked, stored, self._stored(MODEL), self._rules, sweeps)
         self._commit.append(PLANNED_ACTIONS, advice)
         self._upsert_cells(cells, stored)
         self.update_model()

@@ -24,6 +24,9 @@ Columns = dict[str, np.ndarray]
 # An array operation costs about as much as this many updates in a plain loop.
 LEAST_SIDE_BY_SIDE = 32
 
+# Sweeps run on the tables of at most this many logs, which fit a core's cache, and on single ones below the least.
+_MOST_SWEPT_TOGETHER, _LEAST_SWEPT_TOGETHER = 64, 6
+
 _MOVE = ("state_no", "action_no", "reward", "next_state")
 
 
@@ -295,19 +298,15 @@ class Planner(_ModelLearner):
 
     @property
     def updates_per_step(self) -> int:
-        return 2 * LEAST_SIDE_BY_SIDE * (1 + self.sweeps)
+        # A sweep over one log's tables takes about as long as a dozen updates in a plain loop.
+        return Advisor.updates_per_step + 12 * self.sweeps
 
     def run(self, memory: np.ndarray, logs: Logs) -> Columns:
-        flat, actions = memory.ravel(), np.arange(self.rules.num_actions)[:, None]
-        q, options = self._tables(memory)[0], np.zeros((len(logs.owners), self.rules.num_actions))
-        for going, rows in logs.side_by_side(1):
-            moving = logs.steps["state_no"][rows] >= 0
-            self._observe(memory, logs, going[moving], rows[moving])
-            cells, _ = self._seen(memory, going[moving])
-            payoff, ahead = self._model_of(flat, cells)
-            for _ in range(self.sweeps):
-                flat[cells] = _updated(self.rules, flat.take(cells), payoff, flat.take(ahead + actions).max(axis=0))
-            options[rows] = q[going, logs.steps["next_state"][rows]]
+        tables, options = self._tables(memory), np.zeros((len(logs.owners), self.rules.num_actions))
+        longest_first = np.argsort(-logs.sizes)
+        for first in range(0, len(longest_first), _MOST_SWEPT_TOGETHER):
+            some = longest_first[first : first + _MOST_SWEPT_TOGETHER]
+            tables[:, some] = self._plan(tables[:, some], logs, some, options)
 
         log, pair = np.divmod(self._seen(memory, np.flatnonzero(logs.sizes))[0], self.num_slots)
         advice = {"log": logs.owners, "seq": logs.steps["seq"]} | _advice(options)
@@ -317,3 +316,53 @@ class Planner(_ModelLearner):
             name: np.concatenate([part.get(name, np.full(len(part["log"]), -1)) for part in (advice, cells)])
             for name in advice | cells
         }
+
+    def _plan(self, tables: np.ndarray, logs: Logs, some: np.ndarray, options: np.ndarray) -> np.ndarray:
+        """The tables of ``some`` logs, the longest first, after all their steps. Fills in those steps' ``options``.
+
+        A sweep updates whole tables in place. An unseen pair has a rate of 0 and looks ahead to a value that stays 0.
+        """
+        rules, sizes, ends = self.rules, logs.sizes[some], logs.ends[some]
+        q, expected, leads_to = np.ascontiguousarray(tables.swapaxes(2, 3))
+        values = np.zeros((len(some), 1 + rules.num_states))
+        origins = values.shape[1] * np.arange(len(some))
+        ahead, rates = leads_to.astype(np.intp) + origins[:, None, None], np.where(leads_to > 0, rules.alpha, 0.0)
+        arrays = q, expected, ahead, rates, values[:, 1:], np.empty_like(q)
+
+        def observe(cell, reward, best, likely):
+            q[cell] = _updated(rules, q[cell], reward, best)
+            expected[cell] += rules.alpha * (reward - expected[cell])
+            ahead[cell], rates[cell] = origins[cell[0]] + likely + 1, rules.alpha
+
+        def sweep(q, expected, ahead, rates, discounted, change):
+            for _ in range(self.sweeps):
+                np.maximum.reduce(q, axis=-2, out=discounted)
+                discounted *= rules.gamma
+                values.take(ahead, out=change, mode="clip")
+                change += expected
+                change -= q
+                change *= rates
+                q += change
+
+        n_shared = sizes[_LEAST_SWEPT_TOGETHER - 1] if len(some) >= _LEAST_SWEPT_TOGETHER else 0
+        for number in range(n_shared):
+            going = np.flatnonzero(sizes > number)
+            rows = (ends - sizes)[going] + number
+            moves = logs.steps["state_no"][rows] >= 0
+            moving, resting, moved = going[moves], going[~moves], rows[moves]
+            state, action, reward, reached, likely = (logs.steps[name][moved] for name in self.inputs)
+            observe((moving, action, state), reward, q[moving, :, reached].max(axis=1), likely)
+            unswept = q[resting]
+            sweep(*(array[: len(going)] for array in arrays))
+            q[resting] = unswept
+            options[rows] = q[going, :, logs.steps["next_state"][rows]]
+        for log in np.flatnonzero(sizes > n_shared).tolist():
+            own, by_state = [array[log] for array in arrays], list(q[log].T)
+            rows = slice(ends[log] - sizes[log] + n_shared, ends[log])
+            steps = zip(*(logs.steps[name][rows].tolist() for name in self.inputs))
+            for row, (state, action, reward, reached, likely) in enumerate(steps, rows.start):
+                if state >= 0:
+                    observe((log, action, state), reward, max(by_state[reached].tolist()), likely)
+                    sweep(*own)
+                options[row] = by_state[reached]
+        return np.stack([q, expected, ahead - origins[:, None, None]]).swapaxes(2, 3)

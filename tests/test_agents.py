@@ -259,3 +259,18 @@ def test_dyna_carries_a_distant_reward_back_to_the_start(spark):
 def test_impossible_rules_are_refused(settings):
     with pytest.raises(ValueError):
         Rules(**settings)
+
+
+def test_planning_leaves_long_logs_to_a_plain_loop_with_the_same_arithmetic(monkeypatch):
+    rng, planner = np.random.default_rng(2), learners.Planner(SMALL_WORLD, 2)
+    sizes = rng.integers(0, 40, 70)
+    ranges = {"action_no": 2, "next_state": 3, "likely_state": 3, "seq": 100}
+    steps = {name: rng.integers(0, end, sizes.sum()) for name, end in ranges.items()}
+    steps |= {"state_no": rng.integers(-1, 3, sizes.sum()), "reward": rng.normal(size=sizes.sum())}
+    results = []
+    for least in (1, 10, 1000):
+        monkeypatch.setattr(learners, "_LEAST_SWEPT_TOGETHER", least)
+        memory = np.zeros((len(sizes), planner.num_slots))
+        output = planner.run(memory, learners.Logs(steps, sizes)) | {"end": memory}
+        results.append({name: column.tolist() for name, column in output.items()})
+    assert results[0] == results[1] == results[2]
