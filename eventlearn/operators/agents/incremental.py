@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlearn.operators.agents import log, model, replay
 from eventlearn.operators.agents.rules import AGENT, CELL, Rules
-from eventlearn.operators.skew import lookup
+from eventlearn.operators.skew import count_if_large, lookup, spread
 from eventlearn.sources.folders import Scratch
 from eventlearn.sources.store import Commit, Store, Table
 from eventlearn.sources.tables import SCHEMAS
@@ -101,10 +101,11 @@ class Increment:
 
 def not_yet_in(store: Store, table: Table, steps: DataFrame) -> DataFrame:
     """The distinct steps whose agent and ``seq`` a stored table lacks. Only their agents' recent rows are read."""
+    distinct = spread(steps, [*AGENT, "seq"], count_if_large(steps)).distinct()
     if store.version == 0:
-        return steps.distinct()
+        return distinct
     recent = store.around(steps, "agent_id") & (F.col("seq") >= F.lit(steps.agg(F.min("seq")).first()[0]))
-    return steps.distinct().join(store.read(table, recent), [*AGENT, "seq"], "left_anti")
+    return distinct.join(store.read(table, recent), [*AGENT, "seq"], "left_anti")
 
 
 def set_aside_missed_steps(store: Store, commit: Commit, steps: DataFrame) -> DataFrame:
