@@ -43,7 +43,7 @@ class Increment:
         progress = store.read(PROGRESS, self._near_agents)
         placed = lookup(steps, progress.selectExpr("agent_id", "seq AS applied"), AGENT, "left")
         new = placed.where("applied IS NULL OR seq > applied").select(progress.columns)
-        last = new.groupBy(*AGENT).agg(F.max(F.struct(*new.columns)).alias("last")).select("last.*")
+        last = new.groupBy(*AGENT).agg(*[F.max_by(name, "seq").alias(name) for name in new.drop(*AGENT).columns])
         self._agents = commit.upsert(PROGRESS, last)
 
         both = new.withColumn("is_new", F.lit(True)).unionByName(self._stored(PROGRESS), allowMissingColumns=True)
@@ -62,7 +62,7 @@ class Increment:
         """Like ``learn``, and append the greedy action after every new step to ``ACTIONS``."""
         stored = self._stored(Q_VALUES)
         advice = self._commit.append(ACTIONS, replay.advise(self._linked, self._rules, stored, self._steps))
-        learned = advice.where("state_no IS NOT NULL").groupBy(*CELL)
+        learned = spread(advice.where("state_no IS NOT NULL"), CELL, count_if_large(advice)).groupBy(*CELL)
         self._upsert_cells(learned.agg(F.expr("max_by(q, seq) AS q"), F.expr("count(*) AS updates")), stored)
 
     def plan_and_advise(self, sweeps: int) -> None:
