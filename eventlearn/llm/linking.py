@@ -28,6 +28,9 @@ def link_postings(postings: DataFrame, nodes: DataFrame, relation: Relation, blo
 
     ``nodes`` has ``node, payload``. The index is shuffled without payloads. Each member of a bucket is first tested
     against its smallest one, once however many buckets the two share.
+
+    A group of near copies fills nearly all its members' buckets. So that it travels once and not with each of them,
+    buckets are pooled before any join if they have the same smallest node, which is in only so many.
     """
 
     def test_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +43,8 @@ def link_postings(postings: DataFrame, nodes: DataFrame, relation: Relation, blo
     stars = shared.where("node != leader").select("node", "leader").distinct().toDF("a", "b")
     stars = stars.join(nodes.toDF("a", "of_a"), "a").join(nodes.toDF("b", "of_b"), "b")
     labels = connected_components(stars.mapInArrow(test_pairs, LINKS))
-    labels = _settle(shared.selectExpr("bucket", "node", "1 AS weight"), labels, nodes, relation, block_nodes)
+    pooled = shared.groupBy("pool", "node").agg(F.collect_list("bucket")).toDF("bucket", "node", "own_buckets")
+    labels = _settle(pooled.withColumn("weight", F.lit(1)), labels, nodes, relation, block_nodes)
     scratch.release(shared)
     return labels
 
@@ -61,11 +65,15 @@ def link_groups(members: DataFrame, relation: Relation, capacity: int) -> DataFr
     if split.isEmpty():
         return labels
     payloads = split.select("node", "payload")
-    return _settle(split.select("bucket", "node", "weight"), labels, payloads, relation, capacity)
+    unpooled = split.selectExpr("bucket", "node", "weight", "array(bucket) AS own_buckets")
+    return _settle(unpooled, labels, payloads, relation, capacity)
 
 
 def _shared_postings(postings: DataFrame) -> DataFrame:
-    """The postings of buckets with several members, each with a ``leader``. A hot bucket is salted and has many."""
+    """The postings of buckets with several members, each with a ``leader``. A hot bucket is salted and has many.
+
+    ``pool`` is the smallest node of the whole bucket.
+    """
 
     def with_leader(rows: DataFrame, *salt) -> DataFrame:
         bucket = Window.partitionBy("bucket", *salt)
@@ -73,29 +81,31 @@ def _shared_postings(postings: DataFrame) -> DataFrame:
 
     hot = find_hot_keys(postings, ["bucket"])
     shared = with_leader(postings if hot is None else hot.outside(postings)).where("n > 1")
+    shared = shared.withColumn("pool", F.col("leader"))
     if hot is not None:
         salt = F.pmod(F.xxhash64("bucket", "node"), shuffle_partitions(postings.sparkSession))
-        shared = shared.unionByName(with_leader(hot.within(postings), salt))
+        salted = Scratch(postings.sparkSession).save(with_leader(hot.within(postings), salt))
+        pools = salted.groupBy("bucket").agg(F.min("leader").alias("pool"))
+        shared = shared.unionByName(salted.join(F.broadcast(pools), "bucket"))
     return shared.drop("n")
 
 
 def _settle(members: DataFrame, labels: DataFrame, nodes: DataFrame, relation: Relation, capacity: int) -> DataFrame:
-    """Test every pair that shares a bucket but no component yet. A bucket's heaviest component is its core.
+    """Test every pair that shares one of its ``own_buckets`` but no component yet.
 
-    A group of near copies is the core of nearly all its members' buckets. So that it travels once and not with each of
-    them, buckets are pooled if their cores have the same smallest node, which is in only so many.
+    ``members`` has a row per node and pool of buckets, named in ``bucket``. A pool's heaviest component is its core.
     """
     scratch = Scratch(members.sparkSession)
     members = scratch.save(with_label(members, labels))
-    parts = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"), F.min("node").alias("pool"))
-    heaviest = [F.max_by(name, F.struct("weight", "label")).alias(f"core_{name}") for name in ("label", "pool")]
-    mixed = scratch.save(parts.groupBy("bucket").agg(F.count("*").alias("n"), *heaviest).where("n > 1"))
+    parts = members.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
+    cores = parts.groupBy("bucket").agg(
+        F.expr("max_by(label, struct(weight, label)) AS core_label"),
+        F.expr("max(weight) AS core_weight"),
+        F.expr("sum(weight) - max(weight) AS rest_weight"),
+    )
+    mixed = scratch.save(cores.where("rest_weight > 0"))
     if not mixed.isEmpty():
-        pools = members.join(mixed, "bucket").withColumn("in_core", F.expr("label = core_label"))
-        pools = pools.groupBy("core_pool", "node", "label", "weight", "in_core").agg(F.collect_list("bucket"))
-        pools = scratch.save(pools.toDF("bucket", "node", "label", "weight", "in_core", "own_buckets"))
-        weights = ["sum(IF(in_core, weight, 0)) AS core_weight", "sum(IF(in_core, 0, weight)) AS rest_weight"]
-        pools = pools.join(scratch.save(pools.groupBy("bucket").agg(*map(F.expr, weights))), "bucket")
+        pools = members.join(mixed, "bucket").withColumn("in_core", F.expr("label = core_label")).drop("core_label")
         dealt = deal_to_tiles(pools.join(nodes, "node"), capacity).drop("node", "weight")
         labels = merge_components(labels, _spanning_links(dealt, relation))
     scratch.release_all()

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from eventlearn.llm.components import connected_components
+from eventlearn.llm.components import connected_components, with_label
 from eventlearn.llm.linking import link_groups, link_postings
 from eventlearn.llm.ragged import Ragged
 from eventlearn.llm.tiles import deal_to_tiles
@@ -64,3 +64,14 @@ def test_a_chain_is_followed_through_a_group_of_many_blocks(spark):
     schema = "bucket long, node long, payload array<long>, weight long, bucket_weight long"
     expected = labels(120, all_links(places, lambda a, b: abs(a - b) <= 1))
     assert_rows(link_groups(table(spark, members, schema), within(1), 10), expected)
+
+
+def test_near_copies_are_joined_once_however_many_buckets_they_share(spark, monkeypatch):
+    joined = []
+    monkeypatch.setattr(
+        "eventlearn.llm.linking.with_label", lambda rows, found: joined.append(rows.count()) or with_label(rows, found)
+    )
+    postings = table(spark, [(bucket, node) for bucket in range(30) for node in range(42)], "bucket long, node long")
+    places = table(spark, [(node, [100 * (node >= 40)]) for node in range(42)], "node long, payload array<long>")
+    assert_rows(link_postings(postings, places, within(1), 10), [*((node, 0) for node in range(1, 40)), (41, 40)])
+    assert joined == [42]
